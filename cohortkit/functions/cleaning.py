@@ -87,14 +87,14 @@ def parse_dmy_date(c: ColumnOrName, pivot: int = CENTURY_PIVOT) -> Column:
 
     Day and month may have one or two digits. Years at or above ``pivot`` are
     19xx, the rest 20xx. Any other or impossible text (``31/02/01``) is null.
+    The text is read as 20yy first and moved back a century when needed; 19yy
+    and 20yy agree on leap years for every yy except 00, which stays in 2000.
     """
     text = _col(c)
-    day = F.regexp_extract(text, DMY_PATTERN, 1)
-    month = F.regexp_extract(text, DMY_PATTERN, 2)
-    yy = F.regexp_extract(text, DMY_PATTERN, 3).cast("int")
-    year = F.when(yy >= pivot, yy + 1900).otherwise(yy + 2000)
-    iso = F.concat_ws("-", year.cast("string"), month, day)
-    return F.when(text.rlike(DMY_PATTERN), F.try_to_date(iso, "yyyy-M-d"))
+    in_2000s = F.try_to_date(F.regexp_replace(text, DMY_PATTERN, "20$3-$2-$1"), "yyyy-M-d")
+    yy = F.substring(text, -2, 2).cast("int")
+    return F.when(text.rlike(DMY_PATTERN),
+                  F.when(yy >= pivot, F.add_months(in_2000s, -1200)).otherwise(in_2000s))
 
 
 def parse_iso_date(c: ColumnOrName) -> Column:

@@ -113,7 +113,7 @@ def marked_files(lines: DataFrame, marker: str, suffix: str = DEFAULT_SUFFIX) ->
 def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines after the header of the given files, with the header's columns and the parsed fields."""
     body = lines.where(F.col("line_no") > 1).withColumn("_text", strip_carriage_return(F.col("line")))
-    joined = body.join(files.select("file_name", "columns"), "file_name", "inner")
+    joined = body.join(files, "file_name", "inner")
     return joined.withColumn("fields", F.when(F.col("_text") != "", csv_fields(F.col("_text"))))
 
 
@@ -128,9 +128,17 @@ def parse_cells(lines: DataFrame, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
                         F.when(F.col("_value") != "", F.col("_value")).alias("value"))
 
 
+def _position_column(name: str) -> str:
+    return f"_pos_{name}"
+
+
 def _field(name: str) -> Column:
-    """The named field of the line, matched by header name; null when absent or empty."""
-    pos = F.array_position(F.col("columns"), F.lit(name)).cast("int")
+    """The named field of the line, matched by header name; null when absent or empty.
+
+    The header position of each target column is computed once per file (on the
+    header side of the join), so each line only indexes its field array.
+    """
+    pos = F.col(_position_column(name))
     value = F.when(pos > 0, F.try_element_at(F.col("fields"), F.greatest(pos, F.lit(1))))
     return F.when(value != "", value)
 
@@ -160,18 +168,28 @@ def typed_lines(lines: DataFrame, marker: str, fields: list[tuple[str, str]],
     count differs from the header's) and 'bad_value' (a field fails its type or
     date rule).
     """
-    body = data_lines(with_suffix(lines, suffix), marked_files(lines, marker, suffix))
-    values, bads = {}, []
-    for name, kind in fields:
-        value, bad = _typed(_field(name), kind)
-        values[name] = value
-        bads.append(bad)
-    any_bad = F.coalesce(F.greatest(*[b.cast("int") for b in bads]), F.lit(0)) > 0
-    reason = (F.when(F.col("fields").isNull(), F.lit("blank"))
-              .when(F.size("fields") != F.size("columns"), F.lit("field_count"))
-              .when(any_bad, F.lit("bad_value")))
-    return body.select("file_name", F.col("line_no").cast("int").alias("line_no"), reason.alias("reason"),
-                       *[values[n].alias(n) for n, _ in fields])
+    files = marked_files(lines, marker, suffix)
+    files = files.withColumns({_position_column(name): F.array_position(F.col("columns"), F.lit(name)).cast("int")
+                               for name, _ in fields})
+    body = data_lines(with_suffix(lines, suffix), files)
+    # Three projections, each computed once per line: field texts, typed values
+    # with their validity, then the verdict. Keeping them apart stops the text
+    # expressions from being repeated inside every rule that reads them.
+    texts = body.select("file_name", "line_no", "fields", "columns",
+                        *[_field(name).alias(f"_t{i}") for i, (name, _) in enumerate(fields)])
+    typed_cols, bad_cols = [], []
+    for i, (name, kind) in enumerate(fields):
+        value, bad = _typed(F.col(f"_t{i}"), kind)
+        typed_cols.append(value.alias(f"_v{i}"))
+        bad_cols.append(bad)
+    any_bad = F.greatest(*[b.cast("int") for b in bad_cols], F.lit(0)) > 0
+    typed = texts.select("file_name", "line_no",
+                         F.when(F.col("fields").isNull(), F.lit("blank"))
+                         .when(F.size("fields") != F.size("columns"), F.lit("field_count"))
+                         .when(any_bad, F.lit("bad_value")).alias("reason"),
+                         *typed_cols)
+    return typed.select("file_name", F.col("line_no").cast("int").alias("line_no"), "reason",
+                        *[F.col(f"_v{i}").alias(name) for i, (name, _) in enumerate(fields)])
 
 
 def stay_lines(lines: DataFrame, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
