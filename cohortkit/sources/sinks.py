@@ -89,3 +89,40 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType | None = No
         raise FileNotFoundError(f"no committed version of the table at {path}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(version)
+
+
+def version_for_key(spark: SparkSession, path: str, batch_key: str) -> str | None:
+    """Folder of the first committed version carrying ``batch_key``, or None."""
+    log = commit_log(spark, path)
+    if log is None:
+        return None
+    rows = (log.where(F.col("batch_key") == batch_key).orderBy("seq").limit(1).collect())
+    return rows[0]["path"] if rows else None
+
+
+def read_all_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Union of every committed version, one per batch key, for append-only tables.
+
+    Each batch is committed at most once under its key, so a replayed batch is
+    never counted twice.
+    """
+    log = commit_log(spark, path)
+    paths = []
+    if log is not None:
+        first = log.groupBy(F.coalesce("batch_key", F.col("seq").cast("string")).alias("k")).agg(
+            F.min(F.struct("seq", "path")).alias("v"))
+        paths = [r["v"]["path"] for r in first.collect()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def append_batch(df: DataFrame, path: str, batch_key: str) -> bool:
+    """Append ``df`` as the batch ``batch_key`` unless that batch is already committed.
+
+    Returns True when it wrote. Makes a replayed batch a no-op.
+    """
+    if batch_key in committed_batch_keys(df.sparkSession, path):
+        return False
+    write_version(df, path, batch_key=batch_key)
+    return True
