@@ -74,25 +74,37 @@ def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in exclude]
 
 
-def binary_column_report(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per column: ``is_binary`` (has values, all 0 or 1) and ``sum_distinct_is_one``
-    (the sum of its distinct values is 1, which also accepts {-1, 2}). One pass."""
+def _binary_flags(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, is_binary) from one aggregation pass without distinct aggregates."""
     aggs = []
     for i, c in enumerate(columns):
-        aggs += [F.count(c).alias(f"_n{i}"),
-                 F.count(F.when(~F.col(c).isin(0, 1), 1)).alias(f"_other{i}"),
-                 F.sum_distinct(c).alias(f"_sd{i}")]
-    summary = df.agg(*aggs)
+        aggs += [F.count(c).alias(f"_n{i}"), F.count(F.when(~F.col(c).isin(0, 1), 1)).alias(f"_other{i}")]
     rows = [F.struct(F.lit(c).alias("column_name"),
-                     ((F.col(f"_n{i}") > 0) & (F.col(f"_other{i}") == 0)).alias("is_binary"),
-                     F.coalesce(F.col(f"_sd{i}") == 1, F.lit(False)).alias("sum_distinct_is_one"))
+                     ((F.col(f"_n{i}") > 0) & (F.col(f"_other{i}") == 0)).alias("is_binary"))
             for i, c in enumerate(columns)]
-    return summary.select(F.inline(F.array(*rows)))
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def binary_column_report(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column: ``is_binary`` (has values, all 0 or 1) and ``sum_distinct_is_one``
+    (the sum of its distinct values is 1, which also accepts {-1, 2}).
+
+    The distinct sums come from (column, value) pairs de-duplicated with a hash
+    aggregation, which combines map-side, rather than one distinct aggregate per
+    column (which would copy every row once per column).
+    """
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])))
+    sums = (values.where(F.col("v").isNotNull()).distinct().groupBy("column_name")
+            .agg(F.sum("v").alias("_sum")))
+    flags = _binary_flags(df, columns)
+    return (flags.join(sums, "column_name", "left")
+            .select("column_name", "is_binary", F.coalesce(F.col("_sum") == 1, F.lit(False)).alias("sum_distinct_is_one")))
 
 
 def binary_columns(df: DataFrame, columns: list[str]) -> list[str]:
     """Names of the columns that are binary (at least one value; every value 0 or 1)."""
-    return [r["column_name"] for r in binary_column_report(df, columns).collect() if r["is_binary"]]
+    return [r["column_name"] for r in _binary_flags(df, columns).collect() if r["is_binary"]]
 
 
 def scaling_statistics(df: DataFrame, features: list[str]) -> DataFrame:

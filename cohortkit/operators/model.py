@@ -108,26 +108,25 @@ def fit_logistic(train: DataFrame, feature_names: list[str], features_col: str,
     return spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
 
 
-def confusion_matrix(df: DataFrame, actual: str, predicted: str, max_labels: int = MAX_CLASSES) -> DataFrame:
+def confusion_matrix(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     """Counts by actual and predicted label over rows where both are known, zero cells included.
 
-    Labels are the sorted union of the actual and predicted values.
+    Labels are the sorted union of the actual and predicted values. The cell
+    counts (at most labels^2 rows) are gathered into one row holding the label
+    list and a cell map, and the full grid is generated from it, so the whole
+    matrix is one lazy plan: no driver round trip and no join.
     """
     both = df.where(F.col(actual).isNotNull() & F.col(predicted).isNotNull())
-    counts = both.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
-        F.count(F.lit(1)).alias("count"))
-    labels = sorted({r["l"] for r in counts.select(F.explode(F.array("actual", "predicted")).alias("l"))
-                     .distinct().limit(max_labels + 1).collect()})
-    if len(labels) > max_labels:
-        raise ValueError(f"more than {max_labels} labels")
-    if not labels:
-        return counts
-    lab = F.array(*[F.lit(v) for v in labels])
-    grid = counts.sparkSession.range(1).select(F.explode(lab).alias("actual")).select(
-        "actual", F.explode(lab).alias("predicted"))
-    return (F.broadcast(grid).join(counts, ["actual", "predicted"], "left")
-            .select(F.col("actual").cast("int").alias("actual"), F.col("predicted").cast("int").alias("predicted"),
-                    F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
+    cells = both.groupBy(F.col(actual).cast("int").alias("a"), F.col(predicted).cast("int").alias("p")).agg(
+        F.count(F.lit(1)).alias("n"))
+    packed = cells.agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.array("a", "p"))))).alias("labels"),
+        F.map_from_entries(F.collect_list(F.struct(F.struct("a", "p"), "n"))).alias("cells"))
+    grid = packed.select(F.explode("labels").alias("actual"), "labels", "cells").select(
+        "actual", F.explode("labels").alias("predicted"), "cells")
+    count = F.coalesce(F.element_at("cells", F.struct(F.col("actual").alias("a"), F.col("predicted").alias("p"))),
+                       F.lit(0))
+    return grid.select("actual", "predicted", count.cast("long").alias("count"))
 
 
 def f1_summary(confusion: DataFrame) -> DataFrame:
@@ -136,12 +135,15 @@ def f1_summary(confusion: DataFrame) -> DataFrame:
     F1 of a label is 2TP / (2TP + FP + FN), 0 when that is 0/0. Both measures are
     null when no row was used.
     """
-    per_actual = confusion.groupBy(F.col("actual").alias("label")).agg(
-        F.sum("count").alias("support"), F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count"))).alias("tp"))
-    per_pred = confusion.groupBy(F.col("predicted").alias("label")).agg(F.sum("count").alias("pred_total"))
-    per_label = per_actual.join(per_pred, "label", "full_outer").select(
-        "label", F.coalesce("support", F.lit(0)).alias("support"), F.coalesce("tp", F.lit(0)).alias("tp"),
-        F.coalesce("pred_total", F.lit(0)).alias("pred_total"))
+    # Each cell counts towards its actual label's support and its predicted
+    # label's total; one aggregation over the (labels^2) cells gives both.
+    per_label = confusion.select(F.inline(F.array(
+        F.struct(F.col("actual").alias("label"), F.col("count").alias("support"),
+                 F.when(F.col("actual") == F.col("predicted"), F.col("count")).otherwise(0).alias("tp"),
+                 F.lit(0).cast("long").alias("pred_total")),
+        F.struct(F.col("predicted").alias("label"), F.lit(0).cast("long").alias("support"),
+                 F.lit(0).cast("long").alias("tp"), F.col("count").alias("pred_total"))))).groupBy("label").agg(
+        F.sum("support").alias("support"), F.sum("tp").alias("tp"), F.sum("pred_total").alias("pred_total"))
     fp = F.col("pred_total") - F.col("tp")
     fn = F.col("support") - F.col("tp")
     denom = 2 * F.col("tp") + fp + fn
