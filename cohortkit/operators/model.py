@@ -9,6 +9,8 @@ shipping a model object or calling Python.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -71,16 +73,94 @@ def predict(df: DataFrame, model: dict[int, dict[str, float]], inputs: dict[str,
     return df.withColumn(output, argmax_class(classes, scores, [inputs[f] for f in used]))
 
 
+def _partition_newton_terms(k: int, d: int, coef: np.ndarray):
+    """A ``mapInPandas`` function: per partition, the objective's loss, gradient and Hessian terms.
+
+    ``coef`` is the (k, d + 1) matrix of coefficients with the intercept last.
+    Yields one row per partition, so only model-sized arrays leave a task.
+    """
+
+    def run(batches):
+        size = k * (d + 1)
+        loss, grad, hess = 0.0, np.zeros(size), np.zeros((size, size))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.hstack([np.stack(pdf["_features"].to_numpy()), np.ones((len(pdf), 1))])
+            y = pdf["_label"].to_numpy().astype(int)
+            w = pdf["_weight"].to_numpy()
+            z = x @ coef.T
+            z -= z.max(axis=1, keepdims=True)
+            p = np.exp(z)
+            p /= p.sum(axis=1, keepdims=True)
+            loss -= float(np.sum(w * np.log(np.maximum(p[np.arange(len(y)), y], 1e-300))))
+            r = p.copy()
+            r[np.arange(len(y)), y] -= 1.0
+            grad += ((w[:, None] * r).T @ x).ravel()
+            for a in range(k):
+                for b in range(k):
+                    c = w * p[:, a] * ((1.0 if a == b else 0.0) - p[:, b])
+                    hess[a * (d + 1):(a + 1) * (d + 1), b * (d + 1):(b + 1) * (d + 1)] += (x * c[:, None]).T @ x
+        yield pd.DataFrame({"terms": [np.concatenate([[loss], grad, hess.ravel()]).tolist()]})
+
+    return run
+
+
+def _objective_terms(data: DataFrame, k: int, d: int, coef: np.ndarray, reg: float):
+    """Loss, gradient and Hessian of the penalised objective, summed over all partitions by Spark."""
+    parts = data.mapInPandas(_partition_newton_terms(k, d, coef), "terms array<double>")
+    summed = parts.select(F.posexplode("terms").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect()
+    size = k * (d + 1)
+    vec = np.zeros(1 + size + size * size)
+    for r in summed:
+        vec[r["i"]] = r["v"]
+    penalised = np.zeros(size, dtype=bool)
+    penalised.reshape(k, d + 1)[:, :d] = True
+    flat = coef.ravel()
+    loss = vec[0] + 0.5 * reg * float(np.sum(flat[penalised] ** 2))
+    grad = vec[1:1 + size] + reg * np.where(penalised, flat, 0.0)
+    hess = vec[1 + size:].reshape(size, size) + reg * np.diag(penalised.astype(float))
+    return loss, grad, hess
+
+
+def newton_refine(data: DataFrame, coef: np.ndarray, reg: float, max_steps: int = 4, grad_tol: float = 1e-7):
+    """Polish coefficients near the optimum with Newton steps; returns (coef, gradient norm).
+
+    Each step is one distributed pass over ``data`` (columns ``_features``,
+    ``_label`` as a class index, ``_weight``). The objective is flat along equal
+    shifts of all intercepts, so the step is the minimum-norm solution and the
+    intercepts are re-centred to sum to zero. A step is kept only if it lowers
+    the objective.
+    """
+    k, width = coef.shape
+    d = width - 1
+    loss, grad, hess = _objective_terms(data, k, d, coef, reg)
+    for _ in range(max_steps):
+        if np.linalg.norm(grad) < grad_tol:
+            break
+        step = np.linalg.lstsq(hess, grad, rcond=None)[0]
+        trial = coef - step.reshape(k, width)
+        trial[:, d] -= trial[:, d].mean()
+        t_loss, t_grad, t_hess = _objective_terms(data, k, d, trial, reg)
+        if t_loss > loss + 1e-12 * max(1.0, abs(loss)):
+            break
+        coef, loss, grad, hess = trial, t_loss, t_grad, t_hess
+    return coef, float(np.linalg.norm(grad))
+
+
 def fit_logistic(train: DataFrame, feature_names: list[str], features_col: str, label: str,
-                 weight_col: str | None = None, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-12
-                 ) -> DataFrame:
+                 weight_col: str | None = None, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-7,
+                 refine_steps: int = 4) -> DataFrame:
     """Fit a multinomial logistic regression and return its coefficient table.
 
     Minimises ``sum_i w_i * (-log p_i) + ||W||^2 / (2C)`` (intercepts unpenalised),
     the classic weighted-loss-plus-L2 objective. MLlib minimises the weighted
-    mean loss plus ``regParam / 2 * ||W||^2``, so ``regParam = 1 / (C * sum w)``.
-    Labels are indexed densely (classes absent from ``train`` get no model row)
-    and mapped back in the returned table. ``features_col`` holds array<double>.
+    mean loss plus ``regParam / 2 * ||W||^2``, so ``regParam = 1 / (C * sum w)``;
+    its L-BFGS result is then polished by up to ``refine_steps`` Newton steps on
+    the unscaled objective, which L-BFGS alone cannot resolve to a small
+    gradient once the weighted sum grows large. Labels are indexed densely
+    (classes absent from ``train`` get no model row) and mapped back in the
+    returned table. ``features_col`` holds array<double>.
     """
     spark = train.sparkSession
     stats = train.agg(F.sum(F.col(weight_col) if weight_col else F.lit(1.0)).alias("w"),
@@ -91,20 +171,21 @@ def fit_logistic(train: DataFrame, feature_names: list[str], features_col: str,
     if len(classes) < 2:
         raise ValueError("need at least two classes to fit a classifier")
     index = F.array_position(F.array(*[F.lit(k) for k in classes]), F.col(label)) - 1
-    data = train.select(array_to_vector(F.col(features_col)).alias("_features"),
-                        index.cast("double").alias("_label"),
+    data = train.select(F.col(features_col).alias("_features"), index.cast("double").alias("_label"),
                         (F.col(weight_col) if weight_col else F.lit(1.0)).cast("double").alias("_weight"))
-    lr = LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="_weight",
+    lr = LogisticRegression(featuresCol="_vector", labelCol="_label", weightCol="_weight",
                             family="multinomial", regParam=1.0 / (c * stats["w"]), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
-    model = lr.fit(data)
-    matrix = model.coefficientMatrix.toArray()
-    intercepts = model.interceptVector.toArray()
+    model = lr.fit(data.withColumn("_vector", array_to_vector("_features")))
+    coef = np.hstack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()[:, None]])
+    if refine_steps > 0:
+        coef, _ = newton_refine(data, coef, 1.0 / c, refine_steps)
+    d = len(feature_names)
     rows = []
     for i, k in enumerate(classes):
-        rows.append((int(k), INTERCEPT, float(intercepts[i])))
+        rows.append((int(k), INTERCEPT, float(coef[i, d])))
         for j, name in enumerate(feature_names):
-            rows.append((int(k), name, float(matrix[i][j])))
+            rows.append((int(k), name, float(coef[i, j])))
     return spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
 
 

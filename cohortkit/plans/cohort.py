@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators import profile
-from cohortkit.plans.patients import PATIENT_COLUMNS, TREATMENT_FLAGS, patient_table
+from cohortkit.plans.patients import PATIENT_COLUMNS, TREATMENT_FLAGS, materialized_patient_table, patient_table
 from cohortkit.session import ensure_checkpoint_dir
 
 # Measures shown against severity and treatment type.
@@ -130,12 +130,12 @@ def grouped_points(spark: SparkSession, data_dir: str, cap: int = 200, seed: int
 
 def histograms(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Equal-width histograms of the six numeric patient columns."""
-    return profile.histograms(patient_table(spark, data_dir), NUMERIC_COLUMNS, bins)
+    return profile.histograms(materialized_patient_table(spark, data_dir), NUMERIC_COLUMNS, bins)
 
 
 def pairwise_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Two-dimensional bin counts for every pair of the six numeric columns."""
-    return profile.pairwise_bins(patient_table(spark, data_dir), NUMERIC_COLUMNS, bins)
+    return profile.pairwise_bins(materialized_patient_table(spark, data_dir), NUMERIC_COLUMNS, bins)
 
 
 def pairwise_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

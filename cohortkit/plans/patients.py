@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions import cleaning as C
 from cohortkit.plans import sql_snippets as Q
 from cohortkit.operators.rollup import distinct_rows, latest_per_key, one_row_per_key, rollup
-from cohortkit.session import default_output
+from cohortkit.session import default_output, ensure_checkpoint_dir
 from cohortkit.sources import sinks
 from cohortkit.sources.tables import PATIENTS_SCHEMA, read_demographics, read_stays
 
@@ -123,6 +123,17 @@ def patient_table(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YE
     return build_patient_table(read_stays(spark, data_dir), read_demographics(spark, data_dir), as_of_year)
 
 
+def materialized_patient_table(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """The patient table checkpointed to the shared folder, for jobs that read it more than once.
+
+    Jobs that first collect a little state from the table (column ranges,
+    category levels, which columns are binary) and then process it again read
+    the checkpoint twice instead of recomputing the table from the stays.
+    """
+    ensure_checkpoint_dir(spark)
+    return patient_table(spark, data_dir, as_of_year).checkpoint()
+
+
 def write_patient_table(df: DataFrame, output_path: str, batch_key: str | None = None) -> DataFrame:
     """Write the patient table as a new committed version and read it back."""
     version = sinks.write_version(df, output_path, batch_key=batch_key)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators import features as FT
 from cohortkit.operators import model as M
 from cohortkit.operators import sampling as S
-from cohortkit.plans.patients import PATIENT_COLUMNS, patient_table
+from cohortkit.plans.patients import PATIENT_COLUMNS, materialized_patient_table, patient_table
 from cohortkit.session import default_output, ensure_checkpoint_dir
 from cohortkit.sources import sinks
 from cohortkit.sources.tables import read_model_coefficients, read_scaling_stats
@@ -80,7 +80,7 @@ def severity_class_counts(spark: SparkSession, data_dir: str, seed: int = SEED)
 
 def race_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race as indicator rows per distinct (id, race), leaving the smallest level out."""
-    patients = patient_table(spark, data_dir)
+    patients = materialized_patient_table(spark, data_dir)
     levels = FT.kept_levels(FT.category_levels(patients, "race"))
     return FT.one_hot_long(patients, ["id"], "race", levels)
 
@@ -103,7 +103,7 @@ def _scaled_features(patients: DataFrame) -> list[str]:
 
 def training_scaling_stats(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Standardisation statistics of the non-binary inputs over the training split."""
-    patients = patient_table(spark, data_dir)
+    patients = materialized_patient_table(spark, data_dir)
     train = patients.join(_training_ids(patients, seed), "id", "left_semi")
     return FT.scaling_statistics(train, _scaled_features(patients))
 
@@ -192,8 +192,7 @@ class SeverityData:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, seed: int = SEED):
-        ensure_checkpoint_dir(spark)
-        patients = patient_table(spark, data_dir).checkpoint()
+        patients = materialized_patient_table(spark, data_dir)
         levels = FT.kept_levels(FT.category_levels(patients, "race"))
         race_names = [FT.indicator_name("race", lv) for lv in levels]
         race_cols = [f"_race{i}" for i in range(len(levels))]
@@ -293,7 +292,7 @@ def _cv_models(spark: SparkSession, data_dir: str, folds: int, repeats: int, see
 
 
 def severity_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5, repeats: int = 5,
-                              seed: int = SEED, parallelism: int = 4) -> DataFrame:
+                              seed: int = SEED, parallelism: int = 8) -> DataFrame:
     """Weighted F1 of the model on each held-out fold of repeated k-fold cross-validation."""
     results = _cv_models(spark, data_dir, folds, repeats, seed, parallelism)
     return spark.createDataFrame([(r, f, n, f1) for r, f, n, f1, _ in results],
@@ -301,7 +300,7 @@ def severity_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5
 
 
 def coefficient_stability(spark: SparkSession, data_dir: str, folds: int = 5, repeats: int = 5,
-                          seed: int = SEED, parallelism: int = 4) -> DataFrame:
+                          seed: int = SEED, parallelism: int = 8) -> DataFrame:
     """Spread of every class's coefficients across the cross-validation fits."""
     results = _cv_models(spark, data_dir, folds, repeats, seed, parallelism)
     rows = [(c["class_label"], c["feature"], c["coefficient"]) for *_, coefs in results for c in coefs]

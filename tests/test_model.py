@@ -38,7 +38,7 @@ def test_gradient_is_zero_at_fit(fitted):
     Y[np.arange(len(y)), [index[c] for c in y]] = 1
     residual = w[:, None] * (P - Y)
     grad = np.concatenate([(residual.T @ X + W).ravel(), residual.sum(axis=0)])
-    assert np.linalg.norm(grad) < 1e-4
+    assert np.linalg.norm(grad) < 1e-6
     assert abs(b.sum()) < 1e-9
 
 
