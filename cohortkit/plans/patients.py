@@ -2,11 +2,10 @@
 
 The whole job is one lazy plan: clean and derive per-stay values, roll them up
 per patient id (a partial hash aggregation, so a catch-all id that holds a large
-share of stays is reduced map-side), join cleaned registrations on the id (a
-shuffle join whose side sizes Spark checks at run time; adaptive execution turns
-it into a broadcast only when the registrations turn out small), and collapse
-identical rows. The final de-duplication reuses the join's partitioning by id,
-so it adds no shuffle.
+share of stays is reduced map-side), collapse registrations that are identical
+after cleaning (also combined map-side), and join the two on the id (a shuffle
+join whose side sizes Spark checks at run time; adaptive execution turns it into
+a broadcast only when the registrations turn out small).
 """
 
 from __future__ import annotations
@@ -110,12 +109,20 @@ def patient_rollup(stays: DataFrame) -> DataFrame:
 
 
 def build_patient_table(stays: DataFrame, demographics: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    """Roll stays up per patient, join cleaned registrations, collapse identical rows."""
+    """Roll stays up per patient, join cleaned registrations, collapse identical rows.
+
+    The rollup has one row per id, so identical output rows can only come from
+    registrations that are identical after cleaning. Those are collapsed before
+    the join, by a hash aggregation that combines map-side: a registration number
+    repeated on a large share of the rows shrinks to its few distinct cleaned
+    values before any shuffle on the id, and the join's output is already free
+    of repeats.
+    """
     per_patient = patient_rollup(stays)
     registrations = clean_demographics(demographics, as_of_year).select(
         F.col("patient_id").alias("id"), "gender", "race", "age_years")
-    joined = per_patient.join(registrations, "id", "inner")
-    return distinct_rows(joined.select(*PATIENT_COLUMNS))
+    joined = per_patient.join(distinct_rows(registrations), "id", "inner")
+    return joined.select(*PATIENT_COLUMNS)
 
 
 def patient_table(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
