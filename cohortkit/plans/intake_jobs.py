@@ -162,3 +162,24 @@ def _intake_patient_features_sql() -> str:
 
 
 INTAKE_PATIENT_FEATURES_SQL = _intake_patient_features_sql()
+
+
+def patient_features_from_folder(spark: SparkSession, folder: str, output_path: str | None = None,
+                                 suffix: str = DEFAULT_SUFFIX, as_of_year: int = 2024) -> DataFrame:
+    """The patient table from a real folder of stay and registration CSV files.
+
+    Files are picked by name suffix, routed by header marker, parsed, typed and
+    validated exactly as for the intake line table; rejected lines are written
+    to a quarantine table next to the output.
+    """
+    from cohortkit.sources.folder import intake_lines_from_folder
+
+    output_path = output_path or default_output(spark, "folder_intake")
+    ensure_checkpoint_dir(spark)
+    lines = intake_lines_from_folder(spark, folder, suffix).checkpoint()
+    stays = intake.stay_lines(lines, suffix).checkpoint()
+    registrations = intake.registration_lines(lines, suffix).checkpoint()
+    sinks.write_version(intake.rejected(stays).unionByName(intake.rejected(registrations)),
+                        f"{output_path}/quarantine")
+    table = build_patient_table(intake.accepted(stays), intake.accepted(registrations), as_of_year)
+    return write_patient_table(table, f"{output_path}/patients")
