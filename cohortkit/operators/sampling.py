@@ -6,7 +6,7 @@ the seed and the data, never on partitioning or row order.
 Exact sizes need a global rank, but a global ``row_number`` would pull every row
 into one task. Instead, rows are bucketed by a prefix of their hash (which keeps
 the hash order between buckets); the bucket sizes, a table bounded by the number
-of buckets, give each bucket's starting offset; and a ``row_number`` within each
+of buckets, give each bucket's starting offset; and a running count within each
 bucket plus that offset is the global rank. The bucket table is broadcast: its
 size is fixed by ``bucket_chars`` (16^chars buckets per partition key), not by
 the data.
@@ -33,18 +33,27 @@ def floor_fraction(n: Column, fraction: float) -> Column:
 
 
 def exact_rank(df: DataFrame, hash_col: str, tie_cols: list[str], partition_cols: list[str] | None = None,
-               bucket_chars: int = DEFAULT_BUCKET_CHARS) -> DataFrame:
-    """Add ``_rank`` (1-based, by ``hash_col`` then ``tie_cols``) and ``_n`` (rows) within ``partition_cols``."""
+               bucket_chars: int = DEFAULT_BUCKET_CHARS, weight_col: str | None = None) -> DataFrame:
+    """Add ``_rank`` and ``_n`` within ``partition_cols``, ordering rows by ``hash_col`` then ``tie_cols``.
+
+    Without ``weight_col``, ``_rank`` is the 1-based row rank and ``_n`` the row
+    count. With it, each row stands for that many consecutive ranks: ``_rank``
+    is the last of them and ``_n`` the total weight.
+    """
     parts = list(partition_cols or [])
-    bucketed = df.withColumn("_bucket", F.substring(F.col(hash_col), 1, bucket_chars))
-    sizes = bucketed.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    bucketed = (df.withColumn("_bucket", F.substring(F.col(hash_col), 1, bucket_chars))
+                .withColumn("_weight", weight.cast("long")))
+    sizes = bucketed.groupBy(*parts, "_bucket").agg(F.sum("_weight").alias("_size"))
     w_order = Window.partitionBy(*parts).orderBy("_bucket")
     offsets = (sizes.withColumn("_offset", F.sum("_size").over(w_order) - F.col("_size"))
                .withColumn("_n", F.sum("_size").over(Window.partitionBy(*parts)))
                .drop("_size"))
     joined = bucketed.join(F.broadcast(offsets), [*parts, "_bucket"], "inner")
-    w_in = Window.partitionBy(*parts, "_bucket").orderBy(F.col(hash_col), *[F.col(c) for c in tie_cols])
-    return joined.withColumn("_rank", F.col("_offset") + F.row_number().over(w_in)).drop("_bucket", "_offset")
+    w_in = (Window.partitionBy(*parts, "_bucket").orderBy(F.col(hash_col), *[F.col(c) for c in tie_cols])
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (joined.withColumn("_rank", F.col("_offset") + F.sum("_weight").over(w_in))
+            .drop("_bucket", "_offset", "_weight"))
 
 
 def ranked_ids(df: DataFrame, id_col: str = "id", seed: int = 0, extra: list[Column] | None = None,
@@ -98,9 +107,21 @@ def repeated_kfold(df: DataFrame, folds: int = 5, repeats: int = 5, seed: int =
     return ranked.select(F.col("repeat").cast("int").alias("repeat"), id_col, fold.alias("fold"))
 
 
-def sample_fraction(df: DataFrame, fraction: float = 0.3, seed: int = 0) -> DataFrame:
-    """Exactly floor(n * fraction) rows without replacement, chosen by a seeded hash of each row's content."""
+def sample_fraction(df: DataFrame, fraction: float = 0.3, seed: int = 0, chunk: int = 10_000) -> DataFrame:
+    """Exactly floor(n * fraction) rows without replacement, chosen by a seeded hash of each row's content.
+
+    Identical rows are indistinguishable, so they are first counted per distinct
+    row (combined map-side: a group of copies holding a large share of the table
+    becomes one row with a count), ranked by weight, and the copies kept are
+    generated again in chunks of at most ``chunk`` rows per generator step.
+    """
     cols = df.columns
-    keyed = df.withColumn("_h", F.md5(F.concat_ws(":", F.lit(str(seed)), F.to_json(F.struct(*cols)))))
-    ranked = exact_rank(keyed, "_h", cols)
-    return ranked.where(F.col("_rank") <= floor_fraction(F.col("_n"), fraction)).select(*cols)
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    keyed = distinct.withColumn("_h", F.md5(F.concat_ws(":", F.lit(str(seed)), F.to_json(F.struct(*cols)))))
+    ranked = exact_rank(keyed, "_h", cols, weight_col="_copies")
+    first_rank = F.col("_rank") - F.col("_copies")
+    take = F.greatest(F.least(floor_fraction(F.col("_n"), fraction) - first_rank, F.col("_copies")), F.lit(0))
+    kept = ranked.withColumn("_take", take).where(F.col("_take") > 0)
+    chunks = kept.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_take") - 1) / chunk))))
+    size = F.least(F.lit(chunk).cast("long"), F.col("_take") - F.col("_chunk") * chunk)
+    return chunks.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), size))).select(*cols)

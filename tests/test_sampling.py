@@ -59,3 +59,15 @@ def test_approx_split_share(spark):
     got = as_dict(S.approx_split(ids_frame(spark, 20000), 0.3, 0))
     n_test = sum(v == "test" for v in got.values())
     assert abs(n_test - 6000) <= 0.01 * 20000 + 10
+
+
+def test_sample_fraction_with_many_copies(spark):
+    # One row repeated 3000 times next to 2000 distinct rows: the copies count
+    # like any other rows and the size stays exact.
+    distinct = spark.range(0, 2000).select("id", F.lit("x").alias("g"))
+    copies = spark.range(0, 3000).select(F.lit(-1).cast("long").alias("id"), F.lit("hot").alias("g"))
+    df = distinct.unionByName(copies)
+    a = S.sample_fraction(df.repartition(3), 0.3, 1, chunk=7).collect()
+    b = S.sample_fraction(df.repartition(8), 0.3, 1, chunk=7).collect()
+    assert len(a) == 1500 and sorted(a) == sorted(b)
+    assert sum(1 for r in a if r["id"] == -1) <= 3000
