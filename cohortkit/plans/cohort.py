@@ -148,9 +148,11 @@ def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The patient table is checkpointed once (to the shared checkpoint folder) and
     every profile reads it. The result is one long table: ``profile`` names the
-    statistic, ``variable`` the measure or column (pairs as ``x|y``), ``group``
-    the severity and treatment group where there is one, ``key`` the value, bin
-    or grid point, and ``value`` the number.
+    statistic (treatment_type, frequency, share_by_severity, box, density,
+    points, histogram, pair_bins, correlation), ``variable`` the measure or
+    column (pairs as ``x|y``), ``group`` the severity and treatment group where
+    there is one, ``key`` the value, bin, grid point or patient id, and
+    ``value`` the number.
     """
     ensure_checkpoint_dir(spark)
     patients = patient_table(spark, data_dir).checkpoint()
@@ -161,6 +163,10 @@ def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat_ws("|", F.coalesce(F.col(OUTCOME).cast("string"), F.lit("null")), F.col("treatment_type"))
 
     parts = []
+    labels = treatment_labels(patients).groupBy("treatment_type").agg(F.count(F.lit(1)).alias("n"))
+    parts.append(labels.select(F.lit("treatment_type").alias("profile"), F.lit("treatment_type").alias("variable"),
+                               F.lit(None).cast("string").alias("group"), F.col("treatment_type").alias("key"),
+                               F.col("n").cast("double").alias("value")))
     freq = profile.value_counts(patients, CATEGORICAL_COLUMNS)
     parts.append(freq.select(F.lit("frequency").alias("profile"), "variable", F.lit(None).cast("string").alias("group"),
                              F.col("value").alias("key"), F.col("count").cast("double").alias("value")))
@@ -177,6 +183,10 @@ def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     parts.append(dens.select(F.lit("density").alias("profile"), F.col("measure").alias("variable"),
                              grouped(dens).alias("group"), F.col("point").cast("string").alias("key"),
                              F.col("density").alias("value")))
+    points = profile.capped_points(long, COHORT_GROUPS, "value", ["id"], 200, 0)
+    parts.append(points.select(F.lit("points").alias("profile"), F.col("measure").alias("variable"),
+                               grouped(points).alias("group"), F.col("id").cast("string").alias("key"),
+                               F.col("value").alias("value")))
     hist = profile.histograms(patients, NUMERIC_COLUMNS, 20)
     parts.append(hist.select(F.lit("histogram").alias("profile"), "variable",
                              F.lit(None).cast("string").alias("group"), F.col("bin").cast("string").alias("key"),
