@@ -210,15 +210,15 @@ class SeverityData:
         binary = set(FT.binary_columns(wide, self.columns))
         self.scaled = [c for c in self.columns if c not in binary]
         splits = S.three_way_split(patients, 0.3, 0.5, seed)
-        with_split = wide.join(splits, "id", "inner")
+        # The split is ranked once; statistics and every later fit read this checkpoint.
+        with_split = wide.join(splits, "id", "inner").select("id", LABEL, "split", *self.columns).checkpoint()
         self.stats_table = FT.scaling_statistics(with_split.where(F.col("split") == "train"), self.scaled)
         self.stats = FT.collect_statistics(self.stats_table)
         scaled = FT.apply_scaling(with_split, self.stats)
         ready = FT.all_non_null([F.col(c) for c in self.columns])
         self.rows = (scaled.where(ready)
                      .select("id", LABEL, "split", FT.feature_array([F.col(c) for c in self.columns]).alias("features"),
-                             *self.columns)
-                     .checkpoint())
+                             *self.columns))
 
     def split(self, name: str, labelled: bool = True) -> DataFrame:
         df = self.rows.where(F.col("split") == name)
