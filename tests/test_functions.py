@@ -1,4 +1,7 @@
-"""Edge cases of the column functions and small table operators, on rows built here."""
+"""Edge cases of the column functions and small table operators, on rows built here.
+
+All values below are made up for the tests.
+"""
 
 import datetime as dt
 import math

@@ -21,7 +21,7 @@ def stays_schema():
     return T.StructType(fields)
 
 
-# Patients a-d: a stay across the century, padded and unpadded dates, two
+# Made-up stays and registrations for the test. Patients a-d: a stay across the century, padded and unpadded dates, two
 # treatment types, a leap day, nulls inside row-wise ORs, an all-null patient.
 STAYS = [
     ("a", "28/12/99", "3/1/00", 0, "Yes", 0, None, None, 0, 0, 1, 0, 1, 0, 0, 0, 1, 1, 1, 5, 3, 4, 200.0, 100.0),

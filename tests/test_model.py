@@ -58,6 +58,7 @@ def test_predict_ties_go_to_lowest_class_and_nulls_stay_null(spark):
 
 
 def test_confusion_and_f1_against_brute_force(spark):
+    # Made-up (actual, predicted) pairs, with unknowns on either side.
     pairs = [(0, 0), (0, 1), (1, 1), (2, 1), (2, 2), (2, 2), (None, 1), (3, None)]
     df = spark.createDataFrame(pairs, "a int, p int")
     cm = {(r["actual"], r["predicted"]): r["count"] for r in M.confusion_matrix(df, "a", "p").collect()}
