@@ -4,7 +4,8 @@ The intake lines arrive as a stream of Parquet files holding ``(file_name,
 line_no, line)`` rows, in any batches, with each file's header line arriving no
 later than its other lines. Each micro-batch is parsed, typed and validated by
 the same rules as the batch load (:mod:`cohortkit.sources.intake`), with the
-headers of earlier batches kept in a small table of their own.
+headers seen so far kept as a small snapshot table (one row per file) that each
+batch replaces by a new version.
 
 Exactly once: every write of a micro-batch is committed under its batch id in a
 versioned table (:mod:`cohortkit.sources.sinks`). Spark replays the last batch
@@ -48,14 +49,20 @@ def _process_batch(output_path: str, marker: str, fields, suffix: str):
         spark = batch.sparkSession
         key = str(batch_id)
         selected = intake.with_suffix(batch, suffix).persist(StorageLevel.MEMORY_AND_DISK)
-        new_headers = selected.where(F.col("line_no") == 1).select("file_name", "line_no", "line")
-        # Headers first: a replay after a crash between the two writes finds
-        # them committed and goes on to the lines.
-        sinks.append_batch(new_headers, headers_path, key)
+        # The header table is one small snapshot (a row per file), replaced by a
+        # new committed version whenever a batch brings header lines. Headers
+        # are committed before lines, so a replay after a crash between the two
+        # finds them and goes on to the lines.
+        if key not in sinks.committed_batch_keys(spark, headers_path):
+            previous = sinks.latest_version(spark, headers_path)
+            new_headers = selected.where(F.col("line_no") == 1).select("file_name", "line_no", "line")
+            known = (spark.read.schema(HEADER_SCHEMA).parquet(previous).unionByName(new_headers)
+                     if previous else new_headers)
+            sinks.write_version(known.dropDuplicates(["file_name"]).coalesce(1), headers_path, batch_key=key)
         if key not in sinks.committed_batch_keys(spark, lines_path):
-            known = sinks.read_all_versions(spark, headers_path, HEADER_SCHEMA)
+            headers = spark.read.schema(HEADER_SCHEMA).parquet(sinks.version_for_key(spark, headers_path, key))
             body = selected.where(F.col("line_no") > 1)
-            typed = intake.typed_lines(known.unionByName(body), marker, fields, suffix)
+            typed = intake.typed_lines(headers.unionByName(body), marker, fields, suffix)
             sinks.write_version(typed, lines_path, batch_key=key)
         selected.unpersist()
 
