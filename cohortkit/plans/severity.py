@@ -212,6 +212,7 @@ class SeverityData:
         splits = S.three_way_split(patients, 0.3, 0.5, seed)
         # The split is ranked once; statistics and every later fit read this checkpoint.
         with_split = wide.join(splits, "id", "inner").select("id", LABEL, "split", *self.columns).checkpoint()
+        self.train_ids = with_split.where(F.col("split") == "train").select("id").distinct()
         self.stats_table = FT.scaling_statistics(with_split.where(F.col("split") == "train"), self.scaled)
         self.stats = FT.collect_statistics(self.stats_table)
         scaled = FT.apply_scaling(with_split, self.stats)
@@ -273,7 +274,9 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, seed: int = SEED) ->
 def _cv_models(spark: SparkSession, data_dir: str, folds: int, repeats: int, seed: int, parallelism: int):
     data = SeverityData(spark, data_dir, seed)
     train = data.split("train")
-    assignment = S.repeated_kfold(train.select("id"), folds, repeats, seed)
+    # Folds are dealt over every training id (as the fold assignment job does);
+    # rows with a missing label or input then simply take no part.
+    assignment = S.repeated_kfold(data.train_ids, folds, repeats, seed)
     wide = assignment.groupBy("id").pivot("repeat", list(range(1, repeats + 1))).agg(F.first("fold"))
     wide = wide.select("id", *[F.col(str(r)).alias(f"_fold{r}") for r in range(1, repeats + 1)])
     rows = train.join(wide, "id", "inner").checkpoint()

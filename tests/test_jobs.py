@@ -37,3 +37,15 @@ def test_logistic_fit_saves_a_usable_model(spark, sf001):
     intercepts = [r["coefficient"] for r in rows if r["feature"] == "intercept"]
     assert len(intercepts) == len(classes) and abs(sum(intercepts)) < 1e-9
     assert coefs.where(F.col("coefficient").isNull()).count() == 0
+
+
+def test_cross_validation_folds_follow_the_fold_assignment(spark, sf001):
+    cv = severity.severity_cross_validation(spark, sf001, folds=3, repeats=2, parallelism=8).collect()
+    assert len(cv) == 6 and all(0.0 <= r["weighted_f1"] <= 1.0 for r in cv)
+    data = severity.SeverityData(spark, sf001)
+    used = data.split("train").select("id")
+    folds = severity.S.repeated_kfold(data.train_ids, 3, 2, 0)
+    expected = {(r["repeat"], r["fold"]): r["n"] for r in
+                used.join(folds, "id").groupBy("repeat", "fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert {(r["repeat"], r["fold"]): r["n_rows"] for r in cv} == expected
+    assert sum(r["n_rows"] for r in cv if r["repeat"] == 1) == used.count()
