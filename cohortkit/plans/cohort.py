@@ -7,7 +7,7 @@ stay aggregates are the same on all of them).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators import profile
@@ -93,6 +93,20 @@ def treatment_overlap_check(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("id", *TREATMENT_FLAGS, "n_types"))
 
 
+def treatment_severity_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity by treatment type: the contingency table behind the analysis's central question.
+
+    One row per treatment type ('untreated' for patients without one) and
+    severity level (null a level) over patient-table rows: n_rows, and share,
+    the level's fraction of that treatment type's rows.
+    """
+    rows = patient_table(spark, data_dir).select(
+        F.coalesce(treatment_type(), F.lit("untreated")).alias("treatment_type"), OUTCOME)
+    counts = rows.groupBy("treatment_type", OUTCOME).agg(F.count(F.lit(1)).alias("n_rows"))
+    total = F.sum("n_rows").over(Window.partitionBy("treatment_type"))
+    return counts.withColumn("share", F.col("n_rows") / total)
+
+
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of each value of the seven categorical patient columns, most frequent first."""
     return profile.value_counts(patient_table(spark, data_dir), CATEGORICAL_COLUMNS)
@@ -251,6 +265,14 @@ SELECT *, CAST((treatment_conv_cur = 1)::INT + (treatment_aug_cur = 1)::INT + (t
 WHERE (treatment_conv_cur = 1)::INT + (treatment_aug_cur = 1)::INT + (treatment_adt_only_cur = 1)::INT >= 2
 """)
 
+TREATMENT_SEVERITY_TABLE_SQL = _with_patients(f"""
+r AS (SELECT coalesce({_TYPE_SQL}, 'untreated') AS treatment_type, symptom_severity_cur FROM patients),
+c AS (SELECT treatment_type, symptom_severity_cur, count(*) AS n_rows FROM r GROUP BY ALL)
+SELECT treatment_type, symptom_severity_cur, n_rows,
+       n_rows / sum(n_rows) OVER (PARTITION BY treatment_type) AS share
+FROM c
+""")
+
 _CAT_UNION = " UNION ALL ".join(f"SELECT '{c}' AS variable, CAST({c} AS VARCHAR) AS value FROM patients"
                                 for c in CATEGORICAL_COLUMNS)
 CATEGORY_FREQUENCIES_SQL = _with_patients(f"""

@@ -25,7 +25,7 @@ for _name in ["missing_value_audit", "parse_failure_audit", "duplicate_audit", "
     PAIRS[_name] = (getattr(audits, _name), getattr(audits, _name.upper() + "_SQL"))
 for _name in ["treatment_label", "treated_cohort", "unpivot_treatments", "untreated_patients",
               "treatment_overlap_check", "category_frequencies", "share_by_severity", "grouped_box_stats",
-              "grouped_density", "histograms", "pairwise_bins", "pairwise_correlation"]:
+              "grouped_density", "histograms", "pairwise_bins", "pairwise_correlation", "treatment_severity_table"]:
     PAIRS[_name] = (getattr(cohort, _name), getattr(cohort, _name.upper() + "_SQL"))
 for _name in ["train_test_split", "three_way_split", "severity_class_counts", "race_one_hot", "binary_columns",
               "training_scaling_stats", "apply_scale", "balanced_weights", "feature_matrix", "logistic_predict",
