@@ -88,24 +88,27 @@ def merge_window(stays: DataFrame, demographics: DataFrame, output_path: str, lo
     spark = stays.sparkSession
     state_path, table_path = f"{output_path}/state", f"{output_path}/patients"
     key = window_key(lo, hi)
-    if key not in sinks.committed_batch_keys(spark, table_path):
-        state_version = sinks.version_for_key(spark, state_path, key)
-        if state_version is None:
-            cond = F.lit(True)
-            if lo is not None:
-                cond = cond & (F.col("recorded_at") >= _ntz(lo))
-            if hi is not None:
-                cond = cond & (F.col("recorded_at") < _ntz(hi))
-            previous_path = sinks.latest_version(spark, state_path)
-            previous = spark.read.parquet(previous_path) if previous_path else None
-            state = merge_states(previous, partial_state(stays.where(cond)))
-            state_version = sinks.write_version(state, state_path, batch_key=key)
-        state = spark.read.parquet(state_version)
-        registrations = clean_demographics(demographics, as_of_year).select(
-            F.col("patient_id").alias("id"), "gender", "race", "age_years")
-        table = distinct_rows(finish_state(state).join(registrations, "id", "inner").select(*PATIENT_COLUMNS))
-        sinks.write_version(table, table_path, batch_key=key)
-    return sinks.read_latest(spark, table_path, PATIENTS_SCHEMA)
+    table_log = sinks.TableLog(spark, table_path)
+    if key in table_log.keys():
+        return spark.read.schema(PATIENTS_SCHEMA).parquet(table_log.latest())
+    state_log = sinks.TableLog(spark, state_path)
+    state_version = state_log.path_for(key)
+    if state_version is None:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("recorded_at") >= _ntz(lo))
+        if hi is not None:
+            cond = cond & (F.col("recorded_at") < _ntz(hi))
+        previous_path = state_log.latest()
+        previous = spark.read.parquet(previous_path) if previous_path else None
+        state = merge_states(previous, partial_state(stays.where(cond)))
+        state_version = sinks.write_version(state, state_path, batch_key=key, log=state_log)
+    state = spark.read.parquet(state_version)
+    registrations = clean_demographics(demographics, as_of_year).select(
+        F.col("patient_id").alias("id"), "gender", "race", "age_years")
+    table = finish_state(state).join(distinct_rows(registrations), "id", "inner").select(*PATIENT_COLUMNS)
+    version = sinks.write_version(table, table_path, batch_key=key, log=table_log)
+    return spark.read.schema(PATIENTS_SCHEMA).parquet(version)
 
 
 def default_cutoffs(stays: DataFrame, parts: int = 4) -> list[dt.datetime]:

@@ -41,37 +41,59 @@ def commit_log(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _latest_entry(spark: SparkSession, path: str):
-    log = commit_log(spark, path)
-    if log is None:
-        return None
-    rows = log.orderBy(F.col("seq").desc(), F.col("committed_at_ms").desc()).limit(1).collect()
-    return rows[0] if rows else None
+class TableLog:
+    """The commit entries of one table, read once (one small job; one entry per write)."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        log = commit_log(spark, path)
+        rows = log.collect() if log is not None else []
+        self.entries = sorted(rows, key=lambda r: (r["seq"], r["committed_at_ms"]))
+
+    def latest(self) -> str | None:
+        """Folder of the newest committed version, or None."""
+        return self.entries[-1]["path"] if self.entries else None
+
+    def keys(self) -> set[str]:
+        """Batch keys of every committed version."""
+        return {r["batch_key"] for r in self.entries if r["batch_key"] is not None}
+
+    def path_for(self, batch_key: str) -> str | None:
+        """Folder of the first committed version carrying ``batch_key``, or None."""
+        return next((r["path"] for r in self.entries if r["batch_key"] == batch_key), None)
+
+    def first_paths_per_key(self) -> list[str]:
+        """One folder per batch key (the first commit of each), plus every unkeyed version."""
+        seen, paths = set(), []
+        for r in self.entries:
+            key = r["batch_key"] if r["batch_key"] is not None else f"#{r['seq']}"
+            if key not in seen:
+                seen.add(key)
+                paths.append(r["path"])
+        return paths
+
+    def next_seq(self) -> int:
+        return self.entries[-1]["seq"] + 1 if self.entries else 1
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest committed version, or None."""
-    entry = _latest_entry(spark, path)
-    return entry["path"] if entry else None
+    return TableLog(spark, path).latest()
 
 
 def committed_batch_keys(spark: SparkSession, path: str) -> set[str]:
     """Batch keys of every committed version (a small set: one per write)."""
-    log = commit_log(spark, path)
-    if log is None:
-        return set()
-    return {r["batch_key"] for r in log.where(F.col("batch_key").isNotNull()).select("batch_key").distinct().collect()}
+    return TableLog(spark, path).keys()
 
 
 def write_version(df: DataFrame, path: str, batch_key: str | None = None,
-                  partition_by: list[str] | None = None) -> str:
+                  partition_by: list[str] | None = None, log: TableLog | None = None) -> str:
     """Write ``df`` as a new version of the table at ``path`` and commit it.
 
+    ``log`` is the table's commit log as already read by the caller, if any.
     Returns the folder of the new version.
     """
     spark = df.sparkSession
-    entry = _latest_entry(spark, path)
-    seq = (entry["seq"] + 1) if entry else 1
+    seq = (log or TableLog(spark, path)).next_seq()
     version_dir = f"{path.rstrip('/')}/v{seq:08d}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -93,11 +115,7 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType | None = No
 
 def version_for_key(spark: SparkSession, path: str, batch_key: str) -> str | None:
     """Folder of the first committed version carrying ``batch_key``, or None."""
-    log = commit_log(spark, path)
-    if log is None:
-        return None
-    rows = (log.where(F.col("batch_key") == batch_key).orderBy("seq").limit(1).collect())
-    return rows[0]["path"] if rows else None
+    return TableLog(spark, path).path_for(batch_key)
 
 
 def read_all_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -106,12 +124,7 @@ def read_all_versions(spark: SparkSession, path: str, schema: T.StructType) -> D
     Each batch is committed at most once under its key, so a replayed batch is
     never counted twice.
     """
-    log = commit_log(spark, path)
-    paths = []
-    if log is not None:
-        first = log.groupBy(F.coalesce("batch_key", F.col("seq").cast("string")).alias("k")).agg(
-            F.min(F.struct("seq", "path")).alias("v"))
-        paths = [r["v"]["path"] for r in first.collect()]
+    paths = TableLog(spark, path).first_paths_per_key()
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -37,7 +37,7 @@ def upsert_patients(table_path: str, registrations: DataFrame):
         # The batch is read twice below; keep it rather than recompute the
         # stateful aggregation (the usual foreachBatch pattern).
         changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
-        fresh = distinct_rows(changed.join(registrations, "id", "inner").select(*PATIENT_COLUMNS))
+        fresh = changed.join(registrations, "id", "inner").select(*PATIENT_COLUMNS)
         previous = sinks.latest_version(spark, table_path)
         if previous is None:
             table = fresh
@@ -56,8 +56,8 @@ def start_patient_features_stream(spark: SparkSession, stays_source: str, demogr
     """Start the stream: stays Parquet files landing in ``stays_source`` update the table at ``table_path``."""
     stays = spark.readStream.schema(STAYS_SCHEMA).parquet(stays_source)
     per_id = rollup(stay_values(stays.where(F.col("id").isNotNull())), "id", PATIENT_AGGREGATES)
-    registrations = clean_demographics(demographics, as_of_year).select(
-        F.col("patient_id").alias("id"), "gender", "race", "age_years")
+    registrations = distinct_rows(clean_demographics(demographics, as_of_year).select(
+        F.col("patient_id").alias("id"), "gender", "race", "age_years"))
     writer = (per_id.writeStream.outputMode("update")
               .foreachBatch(upsert_patients(table_path, registrations))
               .option("checkpointLocation", checkpoint_path))
