@@ -46,9 +46,6 @@ REGISTRATION_FIELDS = [
     ("resident_status", "text"),
 ]
 
-REASONS = ["blank", "field_count", "bad_value"]
-
-
 def strip_carriage_return(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 

@@ -128,14 +128,3 @@ def read_all_versions(spark: SparkSession, path: str, schema: T.StructType) -> D
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
-
-
-def append_batch(df: DataFrame, path: str, batch_key: str) -> bool:
-    """Append ``df`` as the batch ``batch_key`` unless that batch is already committed.
-
-    Returns True when it wrote. Makes a replayed batch a no-op.
-    """
-    if batch_key in committed_batch_keys(df.sparkSession, path):
-        return False
-    write_version(df, path, batch_key=batch_key)
-    return True
