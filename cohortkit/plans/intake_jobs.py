@@ -76,7 +76,7 @@ def intake_patient_features(spark: SparkSession, data_dir: str, output_path: str
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------
 
-_FIELDS_SQL = ("list_transform(regexp_extract_all({x}, '(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
+_FIELDS_SQL = ("list_transform(regexp_extract_all(',' || {x}, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
                "lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '\"') AND ends_with(f, '\"') "
                "THEN replace(f[2:length(f) - 1], '\"\"', '\"') ELSE f END)")
 

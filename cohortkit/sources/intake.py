@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions import cleaning as C
 
-# One CSV field at a time: a double-quoted field (doubled quotes inside), or a
-# run of non-comma characters. Possessive quantifiers keep long lines cheap.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV field at a time, each led by its comma (the line gets one in front):
+# a double-quoted field (doubled quotes inside), or a run of non-comma
+# characters. Every match consumes its comma, so an empty field never yields an
+# empty match that would make the scan skip the next separator. Possessive
+# quantifiers keep long lines cheap.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 # A plain decimal number (no spaces), optional sign and exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -52,7 +55,7 @@ def strip_carriage_return(line: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV line (quotes removed, doubled quotes undone), as array<string>."""
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
