@@ -1,5 +1,6 @@
-"""Multinomial logistic regression: fitting with MLlib, scoring with plain column
-expressions, and evaluation (confusion matrix, weighted F1).
+"""Multinomial logistic regression: fitting with MLlib (polished by Newton steps
+computed as distributed passes), scoring with plain column expressions, and
+evaluation (confusion matrix, weighted F1).
 
 A fitted model is a small table ``(class_label, feature, coefficient)`` with an
 ``intercept`` row per class. Scoring turns that table into one linear expression
