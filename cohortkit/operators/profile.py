@@ -30,6 +30,21 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return cond
 
 
+def join_on_groups(left: DataFrame, right: DataFrame, groups: list[str], how: str = "inner") -> DataFrame:
+    """Join on group columns with nulls matching nulls (a null severity is a level of its own).
+
+    The right side's keys are renamed first, so the two sides may derive from
+    the same frame.
+    """
+    renamed = {g: f"_rk_{i}" for i, g in enumerate(groups)}
+    right = right.select(*[F.col(c).alias(renamed.get(c, c)) for c in right.columns])
+    cond = None
+    for g in groups:
+        part = F.col(g).eqNullSafe(F.col(renamed[g]))
+        cond = part if cond is None else cond & part
+    return left.join(right, cond, how).drop(*renamed.values())
+
+
 def melt(df: DataFrame, ids: list[str], columns: list[str], variable: str = "variable",
          value: str = "value", value_type: str | None = None) -> DataFrame:
     """Wide to long: one row per input row and listed column, nulls kept.
@@ -90,20 +105,47 @@ def _box_from_quartiles(counts: DataFrame, groups: list[str], value: str) -> Dat
     )
 
 
-def exact_quantile_columns(counts: DataFrame, groups: list[str], value: str,
-                           probs: dict[str, float]) -> DataFrame:
-    """Add exact quantiles (linear interpolation at position p(n-1)) and ``n`` per group to value counts."""
-    w_all = Window.partitionBy(*groups)
-    w_cum = w_all.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = counts.withColumn("_cum", F.sum("_count").over(w_cum)).withColumn("n", F.sum("_count").over(w_all))
+def exact_quantiles(counts: DataFrame, groups: list[str], value: str, probs: dict[str, float],
+                    slices: int | None = None) -> DataFrame:
+    """Exact quantiles per group (linear interpolation at position p(n-1)) from value counts.
+
+    ``counts`` holds ``groups..., value, _count``. The counts are range-partitioned
+    by (groups, value) into ``slices`` ordered slices, so a group with very many
+    distinct values spans many tasks. Each slice's starting rank within its group
+    comes from a table of slice sizes (at most groups + slices rows; adaptive
+    execution broadcasts it when it is small), values are ranked inside their
+    slice, and the order statistics are picked by a partial aggregation.
+    Returns ``groups..., n, <quantile names>``.
+    """
+    spark = counts.sparkSession
+    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = counts.repartitionByRange(slices, *[F.col(g).asc_nulls_first() for g in groups], F.col(value))
+    ordered = ordered.withColumn("_slice", F.spark_partition_id())
+    sizes = ordered.groupBy(*groups, "_slice").agg(F.sum("_count").alias("_size"))
+    w_groups = Window.partitionBy(*groups)
+    offsets = (sizes.withColumn("_offset", F.sum("_size").over(w_groups.orderBy("_slice")) - F.col("_size"))
+               .withColumn("n", F.sum("_size").over(w_groups)).drop("_size"))
+    # The offsets derive from the same frame, so their key columns get new names.
+    renamed = {g: f"_k{i}" for i, g in enumerate(groups)}
+    offsets = offsets.select(*[F.col(g).alias(renamed[g]) for g in groups],
+                             F.col("_slice").alias("_k_slice"), "_offset", "n")
+    cond = F.col("_slice") == F.col("_k_slice")
+    for g in groups:
+        cond = cond & F.col(g).eqNullSafe(F.col(renamed[g]))
+    joined = ordered.join(offsets, cond, "inner").select(*groups, value, "_count", "_slice", "_offset", "n")
+    w_in = (Window.partitionBy(*groups, "_slice").orderBy(value)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = joined.withColumn("_cum", F.col("_offset") + F.sum("_count").over(w_in))
     before = F.col("_cum") - F.col("_count")
+    picks, finals = [F.first("n").alias("n")], []
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("n") - 1)
-        k_lo, k_hi = F.floor(pos), F.ceil(pos)
-        lo_val = F.max(F.when((before <= k_lo) & (k_lo < F.col("_cum")), F.col(value))).over(w_all)
-        hi_val = F.max(F.when((before <= k_hi) & (k_hi < F.col("_cum")), F.col(value))).over(w_all)
-        x = x.withColumn(name, lo_val + (pos - k_lo) * (hi_val - lo_val))
-    return x
+        for side, k in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            picks.append(F.max(F.when((before <= k) & (k < F.col("_cum")), F.col(value))).alias(f"_{name}_{side}"))
+        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
+        pos_n = F.lit(p) * (F.col("n") - 1)
+        finals.append((lo + (pos_n - F.floor(pos_n)) * (hi - lo)).alias(name))
+    return ranked.groupBy(*groups).agg(*picks).select(*groups, "n", *finals)
 
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -114,11 +156,14 @@ def box_stats(df: DataFrame, groups: list[str], value: str) -> DataFrame:
 
     Quartiles by linear interpolation between order statistics; whiskers at the
     furthest values within 1.5 IQR of the quartiles; the count of values beyond.
-    Groups without values are absent.
+    Groups without values are absent. Every step is a partial aggregation or
+    works on range slices of the value counts, so no group is handled whole by
+    one task.
     """
     counts = grouped_value_counts(df, groups, value)
-    with_q = exact_quantile_columns(counts, groups, value, QUARTILES)
-    return _box_from_quartiles(with_q, groups, value)
+    quartiles = exact_quantiles(counts, groups, value, QUARTILES)
+    joined = join_on_groups(counts, quartiles, groups)
+    return _box_from_quartiles(joined, groups, value)
 
 
 def approx_box_stats(df: DataFrame, groups: list[str], value: str, accuracy: int = 10000) -> DataFrame:

@@ -117,3 +117,18 @@ def test_histogram_maximum_in_last_bin_and_constant_column(spark):
     assert got[("x", 4)] == 2 and got[("x", 1)] == 1 and sum(v for (c, _), v in got.items() if c == "x") == 3
     assert got[("y", 1)] == 3 and sum(v for (c, _), v in got.items() if c == "y") == 3
     assert len(got) == 8
+
+
+def test_exact_quantiles_with_a_hot_group_across_slices(spark):
+    import numpy as np
+    # Made-up values: one group holding most rows with many distinct values, a small group, a null group.
+    rng = np.random.default_rng(3)
+    hot = rng.normal(size=20000).round(3)
+    rows = [("hot", float(v)) for v in hot] + [("small", float(v)) for v in (5, 1, 3)] + [(None, 2.0), (None, 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    counts = PR.grouped_value_counts(df, ["g"], "v")
+    got = {r["g"]: r for r in PR.exact_quantiles(counts, ["g"], "v", PR.QUARTILES, slices=16).collect()}
+    for key, values in (("hot", hot), ("small", np.array([5.0, 1.0, 3.0])), (None, np.array([2.0, 4.0]))):
+        assert got[key]["n"] == len(values)
+        for name, p in PR.QUARTILES.items():
+            assert got[key][name] == pytest.approx(float(np.quantile(values, p)), abs=1e-12)
