@@ -21,6 +21,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.session import ensure_checkpoint_dir
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     cond = None
@@ -109,7 +111,8 @@ def exact_quantiles(counts: DataFrame, groups: list[str], value: str, probs: dic
                     slices: int | None = None) -> DataFrame:
     """Exact quantiles per group (linear interpolation at position p(n-1)) from value counts.
 
-    ``counts`` holds ``groups..., value, _count``. The counts are range-partitioned
+    ``counts`` holds ``groups..., value, _count``; the session needs a checkpoint
+    folder (``spark.checkpoint.dir``). The counts are range-partitioned
     by (groups, value) into ``slices`` ordered slices, so a group with very many
     distinct values spans many tasks. Each slice's starting rank within its group
     comes from a table of slice sizes (at most groups + slices rows; adaptive
@@ -118,9 +121,13 @@ def exact_quantiles(counts: DataFrame, groups: list[str], value: str, probs: dic
     Returns ``groups..., n, <quantile names>``.
     """
     spark = counts.sparkSession
+    ensure_checkpoint_dir(spark)
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = counts.repartitionByRange(slices, *[F.col(g).asc_nulls_first() for g in groups], F.col(value))
-    ordered = ordered.withColumn("_slice", F.spark_partition_id())
+    # Range bounds come from sampling, so the slice of a value must be fixed once
+    # and read by both uses below: the (small) value counts are checkpointed to
+    # the shared checkpoint folder with their slice ids.
+    ordered = ordered.withColumn("_slice", F.spark_partition_id()).checkpoint()
     sizes = ordered.groupBy(*groups, "_slice").agg(F.sum("_count").alias("_size"))
     w_groups = Window.partitionBy(*groups)
     offsets = (sizes.withColumn("_offset", F.sum("_size").over(w_groups.orderBy("_slice")) - F.col("_size"))
