@@ -57,3 +57,19 @@ def test_patient_table_from_folder(spark, folder):
         (1, 6, 4.5, 1, 0, 0, 1, 1, -1.5, 3, 25.0, 0, "Chinese", 44),
         (2, 7, 2.0, 0, 1, 1, 0, 0, 1.0, 1, 20.0, 1, "Indian", 59),
     }
+
+
+def test_large_file_read_in_many_splits(spark):
+    # A made-up file far larger than the split size: line numbers must stay exact.
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(path, "big.csv"), "w", newline="") as f:
+        for i in range(1, 30001):
+            f.write(f"{i},line {i}{chr(13) if i % 7 == 0 else ''}\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = intake_lines_from_folder(spark, path).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 30000
+    assert all(r["line"].split(",")[0] == str(r["line_no"]) for r in rows)
+    assert sum(1 for r in rows if r["line"].endswith(chr(13))) == 30000 // 7
