@@ -20,18 +20,21 @@ from pyspark.sql import functions as F
 from cohortkit.sources.intake import DEFAULT_SUFFIX
 
 
-def intake_lines_from_folder(spark: SparkSession, folder: str, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
-    """The files of ``folder`` whose names end with ``suffix``, one row per line.
+def raw_lines(spark: SparkSession, folder: str, suffix: str = DEFAULT_SUFFIX, stream: bool = False) -> DataFrame:
+    """Lines of the suffix-matched files with their file, split start and text (batch or stream)."""
+    reader = spark.readStream if stream else spark.read
+    lines = reader.option("pathGlobFilter", f"*{suffix}").option("lineSep", "\n").text(folder)
+    return lines.select(F.col("_metadata.file_name").alias("file_name"),
+                        F.col("_metadata.file_block_start").alias("_split"), F.col("value").alias("line"))
 
-    Raises ``ValueError`` when no file name in the folder ends with the suffix.
-    A final newline does not make an extra empty line.
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` from ``raw_lines`` rows of a batch DataFrame.
+
+    Rows of one split arrive in file order, so a row number within the split
+    plus the lines of the file's earlier splits is the line number.
     """
-    raw = (spark.read.option("pathGlobFilter", f"*{suffix}").option("lineSep", "\n").text(folder)
-           .select(F.col("_metadata.file_name").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("_split"),
-                   F.monotonically_increasing_id().alias("_order"), F.col("value").alias("line")))
-    if not raw.select("file_name").limit(1).collect():
-        raise ValueError(f"no file name in {folder} ends with {suffix!r}")
+    raw = raw.withColumn("_order", F.monotonically_increasing_id())
     sizes = raw.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_lines"))
     w_file = Window.partitionBy("file_name").orderBy("_split")
     offsets = sizes.select("file_name", "_split", (F.sum("_lines").over(w_file) - F.col("_lines")).alias("_before"))
@@ -39,3 +42,15 @@ def intake_lines_from_folder(spark: SparkSession, folder: str, suffix: str = DEF
     numbered = raw.withColumn("_in_split", F.row_number().over(w_split))
     return (numbered.join(offsets, ["file_name", "_split"], "inner")
             .select("file_name", (F.col("_before") + F.col("_in_split")).cast("int").alias("line_no"), "line"))
+
+
+def intake_lines_from_folder(spark: SparkSession, folder: str, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
+    """The files of ``folder`` whose names end with ``suffix``, one row per line.
+
+    Raises ``ValueError`` when no file name in the folder ends with the suffix.
+    A final newline does not make an extra empty line.
+    """
+    raw = raw_lines(spark, folder, suffix)
+    if not raw.select("file_name").limit(1).collect():
+        raise ValueError(f"no file name in {folder} ends with {suffix!r}")
+    return number_lines(raw)

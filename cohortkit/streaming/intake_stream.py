@@ -23,7 +23,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit.sources import intake, sinks
-from cohortkit.sources.intake import DEFAULT_SUFFIX, STAY_FIELDS, STAY_MARKER
+from cohortkit.sources.folder import number_lines, raw_lines
+from cohortkit.sources.intake import (DEFAULT_SUFFIX, REGISTRATION_FIELDS, REGISTRATION_MARKER, STAY_FIELDS,
+                                      STAY_MARKER)
 from cohortkit.sources.tables import INTAKE_LINES_SCHEMA
 
 HEADER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
@@ -87,6 +89,43 @@ def start_intake_stays_stream(spark: SparkSession, source_dir: str, output_path:
     return writer.start()
 
 
+def _process_folder_batch(output_path: str, suffix: str):
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        key = str(batch_id)
+        if key in sinks.committed_batch_keys(spark, f"{output_path}/lines"):
+            return
+        lines = number_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        stays = intake.typed_lines(lines, STAY_MARKER, STAY_FIELDS, suffix)
+        registrations = intake.typed_lines(lines, REGISTRATION_MARKER, REGISTRATION_FIELDS, suffix)
+        sinks.write_version(intake.rejected(registrations), f"{output_path}/registration_quarantine", batch_key=key)
+        sinks.write_version(intake.accepted(registrations), f"{output_path}/registrations", batch_key=key)
+        sinks.write_version(stays, f"{output_path}/lines", batch_key=key)
+        lines.unpersist()
+
+    return process
+
+
+def start_intake_folder_stream(spark: SparkSession, folder: str, output_path: str, checkpoint_path: str,
+                               available_now: bool = True, suffix: str = DEFAULT_SUFFIX) -> StreamingQuery:
+    """Load stay and registration CSV files as they land in a real folder.
+
+    The file source hands each new file to one micro-batch whole, so its header
+    and lines are numbered, routed, parsed and validated together, with the same
+    rules as the batch load. Stay lines (accepted and quarantined) go to
+    ``<output_path>/lines`` (read them with :func:`stream_accepted` and
+    :func:`stream_quarantine`); registrations and their quarantine get tables of
+    their own. The registrations and registration quarantine of a batch are
+    committed before its stay lines, and a batch whose stay lines are committed
+    is skipped on replay.
+    """
+    lines = raw_lines(spark, folder, suffix, stream=True)
+    writer = (lines.writeStream.foreachBatch(_process_folder_batch(output_path, suffix))
+              .option("checkpointLocation", checkpoint_path))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
 def stream_lines(spark: SparkSession, output_path: str) -> DataFrame:
     """Every typed line the stream has committed (``reason`` null when accepted)."""
     return sinks.read_all_versions(spark, f"{output_path}/lines", STAY_LINES_SCHEMA)

@@ -73,3 +73,21 @@ def test_large_file_read_in_many_splits(spark):
     assert len(rows) == 30000
     assert all(r["line"].split(",")[0] == str(r["line_no"]) for r in rows)
     assert sum(1 for r in rows if r["line"].endswith(chr(13))) == 30000 // 7
+
+
+def test_folder_stream_matches_batch_load(spark, folder):
+    import uuid
+
+    from cohortkit.session import checkpoint_root
+    from cohortkit.sources import intake
+    from cohortkit.streaming import intake_stream
+
+    root = f"{checkpoint_root(spark)}/tests/folder-stream-{uuid.uuid4().hex[:8]}"
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("stays_a.csv", "registrations.csv"):
+        with open(os.path.join(folder, name)) as src, open(os.path.join(landing, name), "w", newline="") as dst:
+            dst.write(src.read())
+        intake_stream.start_intake_folder_stream(spark, landing, f"{root}/out", f"{root}/cp").awaitTermination()
+    batch = intake.stay_lines(intake_lines_from_folder(spark, folder))
+    got = sorted(map(tuple, intake_stream.stream_lines(spark, f"{root}/out").collect()), key=repr)
+    assert got == sorted(map(tuple, batch.collect()), key=repr)
