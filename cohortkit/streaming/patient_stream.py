@@ -4,8 +4,10 @@ Stays are rolled up per patient id by Spark's streaming aggregation: its state
 store keeps, per id, the running maxima and the sums and counts behind the
 means, so late rows and re-exports simply update their id. In update mode each
 micro-batch emits the ids it changed; ``foreachBatch`` joins those to the
-registrations (a static table) and writes a new version of the patient table in
-which exactly those ids are replaced.
+registrations (a static table) and commits just those ids' rows as a change
+version, so a batch costs in proportion to what it changed. Every few batches
+the whole table is written as a snapshot; readers take the newest snapshot and
+replace the ids of the change versions after it.
 
 Exactly once: the state and the source progress live in the checkpoint folder,
 and each table version is committed under its batch id, so a batch replayed
@@ -19,32 +21,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortkit.operators.rollup import rollup
-from cohortkit.operators.rollup import distinct_rows
+from cohortkit.operators.rollup import distinct_rows, rollup
 from cohortkit.plans.patients import AS_OF_YEAR, PATIENT_AGGREGATES, PATIENT_COLUMNS, clean_demographics, stay_values
 from cohortkit.sources import sinks
 from cohortkit.sources.tables import PATIENTS_SCHEMA, STAYS_SCHEMA
 
 
-def upsert_patients(table_path: str, registrations: DataFrame):
-    """A ``foreachBatch`` function replacing the changed ids' rows in the patient table."""
+SNAPSHOT_EVERY = 10
+
+
+def _paths(table_path: str) -> tuple[str, str]:
+    return f"{table_path.rstrip('/')}/snapshots", f"{table_path.rstrip('/')}/changes"
+
+
+def _batch_of(entry) -> int:
+    return int(entry["batch_key"])
+
+
+def _changes_since_snapshot(snapshots: sinks.TableLog, changes: sinks.TableLog) -> list:
+    """Change versions committed after the newest snapshot, one per batch, in batch order."""
+    last = max((_batch_of(e) for e in snapshots.entries), default=-1)
+    first_per_batch = {}
+    for e in changes.entries:
+        first_per_batch.setdefault(_batch_of(e), e)
+    return [first_per_batch[b] for b in sorted(first_per_batch) if b > last]
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """The patient table: the newest snapshot, with the ids of later change versions replaced.
+
+    For every id in a change version, the rows of the latest such version win.
+    At most ``SNAPSHOT_EVERY`` change versions follow a snapshot.
+    """
+    snap_path, change_path = _paths(table_path)
+    snapshots, changes = sinks.TableLog(spark, snap_path), sinks.TableLog(spark, change_path)
+    base = snapshots.latest()
+    table = (spark.read.schema(PATIENTS_SCHEMA).parquet(base) if base
+             else spark.createDataFrame([], PATIENTS_SCHEMA))
+    pending = _changes_since_snapshot(snapshots, changes)
+    if not pending:
+        return table
+    delta = None
+    for e in pending:
+        part = spark.read.schema(PATIENTS_SCHEMA).parquet(e["path"]).withColumn("_batch", F.lit(_batch_of(e)))
+        delta = part if delta is None else delta.unionByName(part)
+    newest = delta.groupBy("id").agg(F.max("_batch").alias("_batch"))
+    latest_rows = delta.join(newest, ["id", "_batch"], "inner").select(*PATIENT_COLUMNS)
+    return table.join(newest.select("id"), "id", "left_anti").unionByName(latest_rows)
+
+
+def upsert_patients(table_path: str, registrations: DataFrame, snapshot_every: int = SNAPSHOT_EVERY):
+    """A ``foreachBatch`` function replacing the changed ids' rows in the patient table.
+
+    Each batch writes only the rows of the ids it changed (a change version);
+    every ``snapshot_every`` batches the whole current table is written as a
+    snapshot instead, which bounds what a reader has to combine.
+    """
+    snap_path, change_path = _paths(table_path)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         key = str(batch_id)
-        if key in sinks.committed_batch_keys(spark, table_path):
+        snapshots, changes = sinks.TableLog(spark, snap_path), sinks.TableLog(spark, change_path)
+        if key in snapshots.keys() or key in changes.keys():
             return
-        # The batch is read twice below; keep it rather than recompute the
-        # stateful aggregation (the usual foreachBatch pattern).
+        # The batch is read more than once below; keep it rather than recompute
+        # the stateful aggregation (the usual foreachBatch pattern).
         changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
         fresh = changed.join(registrations, "id", "inner").select(*PATIENT_COLUMNS)
-        previous = sinks.latest_version(spark, table_path)
-        if previous is None:
-            table = fresh
+        if len(_changes_since_snapshot(snapshots, changes)) + 1 >= snapshot_every:
+            current = read_current(spark, table_path).join(changed.select("id"), "id", "left_anti")
+            sinks.write_version(current.unionByName(fresh), snap_path, batch_key=key, log=snapshots)
         else:
-            kept = spark.read.schema(PATIENTS_SCHEMA).parquet(previous).join(changed.select("id"), "id", "left_anti")
-            table = kept.unionByName(fresh)
-        sinks.write_version(table, table_path, batch_key=key)
+            sinks.write_version(fresh, change_path, batch_key=key, log=changes)
         changed.unpersist()
 
     return upsert
@@ -52,14 +101,15 @@ def upsert_patients(table_path: str, registrations: DataFrame):
 
 def start_patient_features_stream(spark: SparkSession, stays_source: str, demographics: DataFrame,
                                   table_path: str, checkpoint_path: str, available_now: bool = True,
-                                  as_of_year: int = AS_OF_YEAR) -> StreamingQuery:
+                                  as_of_year: int = AS_OF_YEAR, snapshot_every: int = SNAPSHOT_EVERY
+                                  ) -> StreamingQuery:
     """Start the stream: stays Parquet files landing in ``stays_source`` update the table at ``table_path``."""
     stays = spark.readStream.schema(STAYS_SCHEMA).parquet(stays_source)
     per_id = rollup(stay_values(stays.where(F.col("id").isNotNull())), "id", PATIENT_AGGREGATES)
     registrations = distinct_rows(clean_demographics(demographics, as_of_year).select(
         F.col("patient_id").alias("id"), "gender", "race", "age_years"))
     writer = (per_id.writeStream.outputMode("update")
-              .foreachBatch(upsert_patients(table_path, registrations))
+              .foreachBatch(upsert_patients(table_path, registrations, snapshot_every))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -67,4 +117,4 @@ def start_patient_features_stream(spark: SparkSession, stays_source: str, demogr
 
 def current_patients(spark: SparkSession, table_path: str) -> DataFrame:
     """The patient table as of the last committed batch."""
-    return sinks.read_latest(spark, table_path, PATIENTS_SCHEMA)
+    return read_current(spark, table_path)

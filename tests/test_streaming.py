@@ -3,6 +3,8 @@
 import os
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cohortkit.plans import intake_jobs, merge, patients
@@ -36,13 +38,14 @@ def test_intake_stream_equals_batch_load(spark, sf001):
     assert_same_rows(intake_stream.stream_quarantine(spark, f"{root}/out"), quarantine_sql, sf001)
 
 
-def test_patient_stream_equals_batch_table(spark, sf001):
+@pytest.mark.parametrize("snapshot_every", [10, 2])
+def test_patient_stream_equals_batch_table(spark, sf001, snapshot_every):
     root = fresh(spark, "stream")
     stays = read_stays(spark, sf001)
-    part = F.pmod(F.xxhash64(*stays.columns), F.lit(3))
+    part = F.pmod(F.xxhash64(*stays.columns), F.lit(4))
     demo = read_demographics(spark, sf001)
     land_in_parts(stays, part, f"{root}/src", lambda: patient_stream.start_patient_features_stream(
-        spark, f"{root}/src", demo, f"{root}/patients", f"{root}/cp"), 3)
+        spark, f"{root}/src", demo, f"{root}/patients", f"{root}/cp", snapshot_every=snapshot_every), 4)
     assert_same_rows(patient_stream.current_patients(spark, f"{root}/patients"), patients.PATIENT_FEATURES_SQL, sf001)
 
 
