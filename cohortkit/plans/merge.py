@@ -4,9 +4,12 @@ instead of rebuilding the table from every stay.
 Per patient id the job keeps a state table of the running aggregates: maxima,
 and the sums and counts behind the two means, so means merge exactly. A run
 takes the stays recorded in one time window, rolls them up per id (a partial
-aggregation), unions them with the previous state and re-aggregates by id: ids
-seen for the first time are inserted, known ids updated. The patient table is
-then the finished state joined with the cleaned registrations.
+aggregation), combines them with the previous state of just those ids and
+re-aggregates by id: ids seen for the first time are inserted, known ids
+updated. The touched ids' state and patient rows (the finished state joined with
+the cleaned registrations) are committed as change versions of keyed tables
+(:func:`cohortkit.sources.sinks.upsert_keyed`), with a full snapshot every few
+runs, so a run costs in proportion to the ids it touches.
 
 Each run is committed under a key naming its window, in both the state and the
 patient table, so running a window again (after a failure, say) changes
@@ -83,32 +86,37 @@ def time_windows(cutoffs: list[dt.datetime]) -> list[tuple[dt.datetime | None, d
 
 
 def merge_window(stays: DataFrame, demographics: DataFrame, output_path: str, lo: dt.datetime | None,
-                 hi: dt.datetime | None, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    """Merge the stays recorded in [lo, hi) into the patient table at ``output_path``; return the table."""
+                 hi: dt.datetime | None, as_of_year: int = AS_OF_YEAR,
+                 snapshot_every: int = sinks.SNAPSHOT_EVERY) -> DataFrame:
+    """Merge the stays recorded in [lo, hi) into the patient table at ``output_path``; return the table.
+
+    Only the ids with stays in the window are touched: their previous state is
+    read, combined with the window's partial rollup, and committed (state and
+    patient rows) as a change under the window's key. Running a window that is
+    already committed changes nothing.
+    """
     spark = stays.sparkSession
     state_path, table_path = f"{output_path}/state", f"{output_path}/patients"
     key = window_key(lo, hi)
-    table_log = sinks.TableLog(spark, table_path)
-    if key in table_log.keys():
-        return spark.read.schema(PATIENTS_SCHEMA).parquet(table_log.latest())
-    state_log = sinks.TableLog(spark, state_path)
-    state_version = state_log.path_for(key)
-    if state_version is None:
+    if key not in sinks.keyed_batches(sinks.TableLog(spark, table_path)):
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (F.col("recorded_at") >= _ntz(lo))
         if hi is not None:
             cond = cond & (F.col("recorded_at") < _ntz(hi))
-        previous_path = state_log.latest()
-        previous = spark.read.parquet(previous_path) if previous_path else None
-        state = merge_states(previous, partial_state(stays.where(cond)))
-        state_version = sinks.write_version(state, state_path, batch_key=key, log=state_log)
-    state = spark.read.parquet(state_version)
-    registrations = clean_demographics(demographics, as_of_year).select(
-        F.col("patient_id").alias("id"), "gender", "race", "age_years")
-    table = finish_state(state).join(distinct_rows(registrations), "id", "inner").select(*PATIENT_COLUMNS)
-    version = sinks.write_version(table, table_path, batch_key=key, log=table_log)
-    return spark.read.schema(PATIENTS_SCHEMA).parquet(version)
+        partial = partial_state(stays.where(cond))
+        schema = partial.schema
+        touched = partial.select("id")
+        state_log = sinks.TableLog(spark, state_path)
+        if key not in sinks.keyed_batches(state_log):
+            previous = sinks.read_keyed(spark, state_path, schema, ["id"], state_log).join(touched, "id", "left_semi")
+            sinks.upsert_keyed(merge_states(previous, partial), state_path, schema, ["id"], key, snapshot_every)
+        state = sinks.read_keyed(spark, state_path, schema, ["id"]).join(touched, "id", "left_semi")
+        registrations = clean_demographics(demographics, as_of_year).select(
+            F.col("patient_id").alias("id"), "gender", "race", "age_years")
+        table = finish_state(state).join(distinct_rows(registrations), "id", "inner").select(*PATIENT_COLUMNS)
+        sinks.upsert_keyed(table, table_path, PATIENTS_SCHEMA, ["id"], key, snapshot_every)
+    return sinks.read_keyed(spark, table_path, PATIENTS_SCHEMA, ["id"])
 
 
 def default_cutoffs(stays: DataFrame, parts: int = 4) -> list[dt.datetime]:

@@ -128,3 +128,80 @@ def read_all_versions(spark: SparkSession, path: str, schema: T.StructType) -> D
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+# ---------------------------------------------------------------------------
+# Keyed tables: snapshots plus change versions in one commit log.
+# ---------------------------------------------------------------------------
+
+SNAPSHOT, CHANGE = "snapshot", "change"
+SNAPSHOT_EVERY = 10
+
+
+def _split_key(entry) -> tuple[str, str]:
+    kind, _, key = (entry["batch_key"] or "").partition(":")
+    return kind, key
+
+
+def keyed_batches(log: TableLog) -> set[str]:
+    """Batch keys committed to a keyed table, as snapshot or as change."""
+    return {_split_key(e)[1] for e in log.entries if e["batch_key"]}
+
+
+def _since_snapshot(log: TableLog):
+    """(newest snapshot path or None, change paths committed after it, first commit per batch)."""
+    last, seen, changes = None, set(), []
+    for e in log.entries:
+        kind, key = _split_key(e)
+        if key in seen:
+            continue
+        seen.add(key)
+        if kind == SNAPSHOT:
+            last, changes = e["path"], []
+        elif kind == CHANGE:
+            changes.append(e["path"])
+    return last, changes
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+               log: TableLog | None = None) -> DataFrame:
+    """The current rows of a keyed table: the newest snapshot with the keys of later changes replaced.
+
+    For each key present in a change version, the rows of the latest such
+    version win. A change never removes a key's rows, it replaces them.
+    """
+    log = log or TableLog(spark, path)
+    base, changes = _since_snapshot(log)
+    table = spark.read.schema(schema).parquet(base) if base else spark.createDataFrame([], schema)
+    if not changes:
+        return table
+    delta = None
+    for order, change in enumerate(changes):
+        part = spark.read.schema(schema).parquet(change).withColumn("_order", F.lit(order))
+        delta = part if delta is None else delta.unionByName(part)
+    newest = delta.groupBy(*keys).agg(F.max("_order").alias("_order"))
+    latest_rows = delta.join(newest, [*keys, "_order"], "inner").select(*schema.fieldNames())
+    return table.join(newest.select(*keys), keys, "left_anti").unionByName(latest_rows)
+
+
+def upsert_keyed(rows: DataFrame, path: str, schema: T.StructType, keys: list[str], batch_key: str,
+                 snapshot_every: int = SNAPSHOT_EVERY) -> bool:
+    """Replace the rows of the keys in ``rows`` as batch ``batch_key``; a no-op when already committed.
+
+    Usually only ``rows`` is written (a change version, costing what the batch
+    changed); every ``snapshot_every`` batches the whole current table is
+    written as a snapshot, which bounds what readers combine. Returns True when
+    it wrote.
+    """
+    spark = rows.sparkSession
+    log = TableLog(spark, path)
+    if batch_key in keyed_batches(log):
+        return False
+    _, changes = _since_snapshot(log)
+    if len(changes) + 1 >= snapshot_every:
+        current = read_keyed(spark, path, schema, keys, log).join(rows.select(*keys).distinct(), keys, "left_anti")
+        write_version(current.unionByName(rows.select(*schema.fieldNames())), path,
+                      batch_key=f"{SNAPSHOT}:{batch_key}", log=log)
+    else:
+        write_version(rows.select(*schema.fieldNames()), path, batch_key=f"{CHANGE}:{batch_key}", log=log)
+    return True

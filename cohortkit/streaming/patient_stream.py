@@ -27,73 +27,22 @@ from cohortkit.sources import sinks
 from cohortkit.sources.tables import PATIENTS_SCHEMA, STAYS_SCHEMA
 
 
-SNAPSHOT_EVERY = 10
-
-
-def _paths(table_path: str) -> tuple[str, str]:
-    return f"{table_path.rstrip('/')}/snapshots", f"{table_path.rstrip('/')}/changes"
-
-
-def _batch_of(entry) -> int:
-    return int(entry["batch_key"])
-
-
-def _changes_since_snapshot(snapshots: sinks.TableLog, changes: sinks.TableLog) -> list:
-    """Change versions committed after the newest snapshot, one per batch, in batch order."""
-    last = max((_batch_of(e) for e in snapshots.entries), default=-1)
-    first_per_batch = {}
-    for e in changes.entries:
-        first_per_batch.setdefault(_batch_of(e), e)
-    return [first_per_batch[b] for b in sorted(first_per_batch) if b > last]
-
-
-def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The patient table: the newest snapshot, with the ids of later change versions replaced.
-
-    For every id in a change version, the rows of the latest such version win.
-    At most ``SNAPSHOT_EVERY`` change versions follow a snapshot.
-    """
-    snap_path, change_path = _paths(table_path)
-    snapshots, changes = sinks.TableLog(spark, snap_path), sinks.TableLog(spark, change_path)
-    base = snapshots.latest()
-    table = (spark.read.schema(PATIENTS_SCHEMA).parquet(base) if base
-             else spark.createDataFrame([], PATIENTS_SCHEMA))
-    pending = _changes_since_snapshot(snapshots, changes)
-    if not pending:
-        return table
-    delta = None
-    for e in pending:
-        part = spark.read.schema(PATIENTS_SCHEMA).parquet(e["path"]).withColumn("_batch", F.lit(_batch_of(e)))
-        delta = part if delta is None else delta.unionByName(part)
-    newest = delta.groupBy("id").agg(F.max("_batch").alias("_batch"))
-    latest_rows = delta.join(newest, ["id", "_batch"], "inner").select(*PATIENT_COLUMNS)
-    return table.join(newest.select("id"), "id", "left_anti").unionByName(latest_rows)
+SNAPSHOT_EVERY = sinks.SNAPSHOT_EVERY
 
 
 def upsert_patients(table_path: str, registrations: DataFrame, snapshot_every: int = SNAPSHOT_EVERY):
-    """A ``foreachBatch`` function replacing the changed ids' rows in the patient table.
-
-    Each batch writes only the rows of the ids it changed (a change version);
-    every ``snapshot_every`` batches the whole current table is written as a
-    snapshot instead, which bounds what a reader has to combine.
-    """
-    snap_path, change_path = _paths(table_path)
+    """A ``foreachBatch`` function replacing the changed ids' rows in the patient table."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         key = str(batch_id)
-        snapshots, changes = sinks.TableLog(spark, snap_path), sinks.TableLog(spark, change_path)
-        if key in snapshots.keys() or key in changes.keys():
+        if key in sinks.keyed_batches(sinks.TableLog(spark, table_path)):
             return
-        # The batch is read more than once below; keep it rather than recompute
-        # the stateful aggregation (the usual foreachBatch pattern).
+        # The batch may be read more than once below; keep it rather than
+        # recompute the stateful aggregation (the usual foreachBatch pattern).
         changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
         fresh = changed.join(registrations, "id", "inner").select(*PATIENT_COLUMNS)
-        if len(_changes_since_snapshot(snapshots, changes)) + 1 >= snapshot_every:
-            current = read_current(spark, table_path).join(changed.select("id"), "id", "left_anti")
-            sinks.write_version(current.unionByName(fresh), snap_path, batch_key=key, log=snapshots)
-        else:
-            sinks.write_version(fresh, change_path, batch_key=key, log=changes)
+        sinks.upsert_keyed(fresh, table_path, PATIENTS_SCHEMA, ["id"], key, snapshot_every)
         changed.unpersist()
 
     return upsert
@@ -117,4 +66,4 @@ def start_patient_features_stream(spark: SparkSession, stays_source: str, demogr
 
 def current_patients(spark: SparkSession, table_path: str) -> DataFrame:
     """The patient table as of the last committed batch."""
-    return read_current(spark, table_path)
+    return sinks.read_keyed(spark, table_path, PATIENTS_SCHEMA, ["id"])

@@ -49,16 +49,17 @@ def test_patient_stream_equals_batch_table(spark, sf001, snapshot_every):
     assert_same_rows(patient_stream.current_patients(spark, f"{root}/patients"), patients.PATIENT_FEATURES_SQL, sf001)
 
 
-def test_merge_repeated_window_is_a_no_op(spark, sf001):
+@pytest.mark.parametrize("snapshot_every", [10, 2])
+def test_merge_repeated_window_is_a_no_op(spark, sf001, snapshot_every):
     root = fresh(spark, "merge")
     stays, demo = read_stays(spark, sf001), read_demographics(spark, sf001)
     cutoffs = merge.default_cutoffs(stays, 3)
     windows = merge.time_windows(cutoffs)
-    merge.merge_window(stays, demo, root, *windows[0])
-    merge.merge_window(stays, demo, root, *windows[1])
-    merge.merge_window(stays, demo, root, *windows[0])
-    merge.merge_window(stays, demo, root, *windows[1])
-    last = merge.merge_window(stays, demo, root, *windows[2])
+    merge.merge_window(stays, demo, root, *windows[0], snapshot_every=snapshot_every)
+    merge.merge_window(stays, demo, root, *windows[1], snapshot_every=snapshot_every)
+    merge.merge_window(stays, demo, root, *windows[0], snapshot_every=snapshot_every)
+    merge.merge_window(stays, demo, root, *windows[1], snapshot_every=snapshot_every)
+    last = merge.merge_window(stays, demo, root, *windows[2], snapshot_every=snapshot_every)
     assert_same_rows(last, patients.PATIENT_FEATURES_SQL, sf001)
 
 
