@@ -24,14 +24,6 @@ from pyspark.sql import functions as F
 from cohortkit.session import ensure_checkpoint_dir
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def join_on_groups(left: DataFrame, right: DataFrame, groups: list[str], how: str = "inner") -> DataFrame:
     """Join on group columns with nulls matching nulls (a null severity is a level of its own).
 
@@ -187,9 +179,7 @@ def approx_box_stats(df: DataFrame, groups: list[str], value: str, accuracy: int
         F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("_q"))
     stats = stats.select(*groups, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                          F.col("_q")[2].alias("q3"))
-    joined = counts.join(stats, _null_safe_on(counts, stats, groups), "inner").select(
-        *[counts[g] for g in groups], counts[value], counts["_count"], "n", "q1", "median", "q3")
-    return _box_from_quartiles(joined, groups, value)
+    return _box_from_quartiles(join_on_groups(counts, stats, groups), groups, value)
 
 
 def _group_spread(df: DataFrame, groups: list[str], value: str) -> DataFrame:
@@ -203,8 +193,7 @@ def _group_spread(df: DataFrame, groups: list[str], value: str) -> DataFrame:
 def _density_from_points(points: DataFrame, stats: DataFrame, groups: list[str], grid: int,
                          bandwidth_factor: float) -> DataFrame:
     """``points`` holds ``groups, _v, _w`` (a value and its weight); returns the density grid."""
-    joined = points.join(stats, _null_safe_on(points, stats, groups), "inner").select(
-        *[points[g] for g in groups], "_v", "_w", "_n", "_min", "_max", "_sd")
+    joined = join_on_groups(points, stats, groups).select(*groups, "_v", "_w", "_n", "_min", "_max", "_sd")
     h = F.lit(bandwidth_factor) * F.col("_sd")
     expanded = joined.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
     x = F.col("_min") + F.col("point") * (F.col("_max") - F.col("_min")) / F.lit(grid - 1)
@@ -244,8 +233,7 @@ def binned_kernel_density(df: DataFrame, groups: list[str], value: str, grid: in
     stats = _group_spread(df, groups, value)
     v = F.col(value)
     rows = df.where(v.isNotNull()).select(*groups, v.alias("_x"))
-    joined = rows.join(stats, _null_safe_on(rows, stats, groups), "inner").select(
-        *[rows[g] for g in groups], "_x", "_min", "_sd")
+    joined = join_on_groups(rows, stats, groups).select(*groups, "_x", "_min", "_sd")
     width = F.lit(bandwidth_factor) * F.col("_sd") / F.lit(bins_per_bandwidth)
     binned = joined.withColumn("_bin", F.floor((F.col("_x") - F.col("_min")) / width))
     points = binned.groupBy(*groups, "_bin").agg(
