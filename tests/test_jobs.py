@@ -49,3 +49,26 @@ def test_cross_validation_folds_follow_the_fold_assignment(spark, sf001):
                 used.join(folds, "id").groupBy("repeat", "fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert {(r["repeat"], r["fold"]): r["n_rows"] for r in cv} == expected
     assert sum(r["n_rows"] for r in cv if r["repeat"] == 1) == used.count()
+
+
+def test_cohort_profile_agrees_with_the_single_profiles(spark, sf0001):
+    from cohortkit.plans import cohort
+
+    prof = cohort.cohort_profile(spark, sf0001).cache()
+
+    def section(name):
+        return prof.where(F.col("profile") == name)
+
+    freq = {(r["variable"], r["key"]): r["value"] for r in section("frequency").collect()}
+    assert freq == {(r["variable"], r["value"]): float(r["count"])
+                    for r in cohort.category_frequencies(spark, sf0001).collect()}
+    box = {(r["variable"], r["group"], r["key"]): r["value"] for r in section("box").collect()}
+    for r in cohort.grouped_box_stats(spark, sf0001).collect():
+        group = f"{'null' if r['symptom_severity_cur'] is None else r['symptom_severity_cur']}|{r['treatment_type']}"
+        assert box[(r["measure"], group, "median")] == r["median"]
+        assert box[(r["measure"], group, "n_outliers")] == float(r["n_outliers"])
+    types = {r["key"]: r["value"] for r in section("treatment_type").collect()}
+    labels = cohort.treatment_label(spark, sf0001).groupBy("treatment_type").count().collect()
+    assert types == {r["treatment_type"]: float(r["count"]) for r in labels}
+    assert section("density").count() == cohort.grouped_density(spark, sf0001).count()
+    prof.unpersist()
