@@ -237,11 +237,18 @@ class SeverityData:
 
 
 def logistic_fit(spark: SparkSession, data_dir: str, output_path: str | None = None, seed: int = SEED) -> DataFrame:
-    """Fit the class-balanced model on the training split; save and return its coefficients."""
+    """Fit the class-balanced model on the training split; save and return its coefficients.
+
+    The model is saved for later scoring as two tables under ``output_path``
+    (default ``<checkpoint dir>/cohortkit/severity_fit``): ``coefficients``
+    (class_label, feature, coefficient) and the training ``scaling_stats``
+    (feature, n, mean, std), the same layout the stored-model scoring reads.
+    """
     data = SeverityData(spark, data_dir, seed)
     coefs = data.fit(data.split("train"))
-    output_path = output_path or default_output(spark, "severity_model/coefficients")
-    return spark.read.parquet(sinks.write_version(coefs, output_path))
+    output_path = output_path or default_output(spark, "severity_fit")
+    sinks.write_version(data.stats_table, f"{output_path}/scaling_stats")
+    return spark.read.parquet(sinks.write_version(coefs, f"{output_path}/coefficients"))
 
 
 def severity_model(spark: SparkSession, data_dir: str, output_path: str | None = None, seed: int = SEED) -> DataFrame:

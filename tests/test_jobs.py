@@ -30,7 +30,16 @@ def test_severity_model_rows(spark, sf001):
 
 
 def test_logistic_fit_saves_a_usable_model(spark, sf001):
-    coefs = severity.logistic_fit(spark, sf001)
+    import uuid
+
+    from cohortkit.session import checkpoint_root
+    from cohortkit.sources import sinks
+
+    out = f"{checkpoint_root(spark)}/tests/fit-{uuid.uuid4().hex[:8]}"
+    coefs = severity.logistic_fit(spark, sf001, output_path=out)
+    stats = spark.read.parquet(sinks.latest_version(spark, f"{out}/scaling_stats"))
+    assert {r["feature"] for r in stats.collect()} == {
+        "gaf_lv_24", "ips_duration_mean", "cgis_change_mean", "bmi_cur", "age_years"}
     rows = coefs.collect()
     classes = {r["class_label"] for r in rows}
     assert len(classes) >= 2
