@@ -19,6 +19,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.session import ensure_checkpoint_dir
+
 DEFAULT_BUCKET_CHARS = 3
 
 
@@ -42,8 +44,12 @@ def exact_rank(df: DataFrame, hash_col: str, tie_cols: list[str], partition_cols
     """
     parts = list(partition_cols or [])
     weight = F.col(weight_col) if weight_col else F.lit(1)
+    # The keyed rows feed both the bucket sizes and the ranking; checkpointing them
+    # once (they are far smaller than the tables they come from) keeps their
+    # upstream, such as a scan of every stay, from running twice.
+    ensure_checkpoint_dir(df.sparkSession)
     bucketed = (df.withColumn("_bucket", F.substring(F.col(hash_col), 1, bucket_chars))
-                .withColumn("_weight", weight.cast("long")))
+                .withColumn("_weight", weight.cast("long"))).checkpoint()
     sizes = bucketed.groupBy(*parts, "_bucket").agg(F.sum("_weight").alias("_size"))
     w_order = Window.partitionBy(*parts).orderBy("_bucket")
     offsets = (sizes.withColumn("_offset", F.sum("_size").over(w_order) - F.col("_size"))

@@ -55,7 +55,9 @@ def cohort_measures(treated: DataFrame) -> DataFrame:
 
 
 def _treated_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_measures(treated_rows(patient_table(spark, data_dir)))
+    # The profiles read the treated rows in several branches (statistics, values,
+    # grid); the patient table is checkpointed once instead of recomputed per branch.
+    return cohort_measures(treated_rows(materialized_patient_table(spark, data_dir)))
 
 
 # ---------------------------------------------------------------------------
