@@ -57,3 +57,11 @@ def test_patient_table_shuffles_stays_once(spark, sf001):
     # de-duplicated (one shuffle) and then shuffled by id for the join.
     assert plan.count("Exchange hashpartitioning") == 3
     assert plan.count("stays.parquet") == 1 and "partial_max" in plan
+
+
+@pytest.mark.parametrize("name", ["grouped_density", "binned_density", "approx_box_stats", "three_way_split",
+                                  "sample_fraction", "logistic_predict"])
+def test_stays_scanned_at_most_once_per_plan(spark, sf001, name):
+    jobs = {**LAZY_JOBS, "binned_density": cohort.binned_density, "three_way_split": severity.three_way_split}
+    plan = physical(jobs[name](spark, sf001))
+    assert plan.count("stays.parquet") <= 1
