@@ -75,31 +75,46 @@ def spelled(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return context * SYMBOLS + text[at], owner
 
 
-def spelling(cells: np.ndarray, customers: np.ndarray, before: np.ndarray, sweep: int) -> np.ndarray:
-    """Predictive probability of every byte after every context, after one sweep over the spelling restaurants.
+@dataclass
+class Spelling:
+    """Seated spelling restaurants: for each depth of context, from the longest to none, what the seen cells
+    add to their parent's chance, and the share that each context leaves to its parent."""
 
-    ``before`` holds the probabilities of the last sweep.
-    """
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+    def chances(self) -> np.ndarray:
+        """Predictive probability of every byte after every context."""
+        found = np.full((1, SYMBOLS), 1 / SYMBOLS, dtype=np.float32)
+        for cells, own, escape in reversed(self.levels):
+            found = np.tile(found, (len(escape) // len(found), 1)) * escape[:, None]
+            found.reshape(-1)[cells] += own
+        return found.reshape(-1)
+
+
+def seat_spelling(cells: np.ndarray, customers: np.ndarray, before: np.ndarray, sweep: int) -> Spelling:
+    """One sweep over the spelling restaurants; ``before`` holds the chances of the last one."""
     levels = []
-    for depth in range(DEPTH, -1, -1):  # from the longest contexts to none: tables become the parent's customers
+    for depth in range(DEPTH, -1, -1):  # tables become the customers of the parent
         discount = discount_of((customers == 1).sum(), (customers == 2).sum())
         rooms = cells // SYMBOLS
-        held = np.bincount(rooms, customers, 32 ** depth)
-        dishes = np.bincount(rooms, minlength=32 ** depth)
-        share = before.reshape(-1, 32 ** depth, SYMBOLS).mean(axis=0).reshape(-1)[cells]
-        tables = seat(customers, (STRENGTH + discount * dishes[rooms]) * share, discount, cells.astype(np.uint64), sweep)
-        opened = np.bincount(rooms, tables, 32 ** depth)
-        own = np.zeros(32 ** depth * SYMBOLS)
-        own[cells] = (customers - discount * tables) / (STRENGTH + held[rooms])
-        levels.append((own, (STRENGTH + discount * opened) / (STRENGTH + held)))
+        held, dishes = np.bincount(rooms, customers, 32 ** depth), np.bincount(rooms, minlength=32 ** depth)
+        before = before.reshape(-1, 32 ** depth, SYMBOLS).mean(axis=0, dtype=np.float32)
+        appeal = (STRENGTH + discount * dishes[rooms]) * before.reshape(-1)[cells]
+        tables = seat(customers, appeal, discount, cells.astype(np.uint64), sweep)
+        escape = (STRENGTH + discount * np.bincount(rooms, tables, 32 ** depth)) / (STRENGTH + held)
+        levels.append((cells.astype(np.int32), ((customers - discount * tables) / (STRENGTH + held[rooms])).astype(np.float32),
+                       escape.astype(np.float32)))
         if depth:
-            parents = cells % (32 ** (depth - 1) * SYMBOLS)
-            cells, at = np.unique(parents, return_inverse=True)
+            cells, at = np.unique(cells % (32 ** (depth - 1) * SYMBOLS), return_inverse=True)
             customers = np.bincount(at, tables).astype(np.int64)
-    chances = np.full((1, SYMBOLS), 1 / SYMBOLS)
-    for own, escape in reversed(levels):
-        chances = own.reshape(-1, SYMBOLS) + escape[:, None] * np.tile(chances, (len(escape) // len(chances), 1))
-    return chances.reshape(-1)
+    return Spelling(levels)
+
+
+def _average(kept: list[Spelling]) -> np.ndarray:
+    """Mean chances of several sweeps; equal chances before the first."""
+    if not kept:
+        return np.full(32 ** DEPTH * SYMBOLS, 1 / SYMBOLS, dtype=np.float32)
+    return sum(s.chances() for s in kept) / np.float32(len(kept))
 
 
 def context_of(text: bytes | None) -> int:
@@ -136,20 +151,20 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class _State:
-    """What all tasks know of the last sweep: spelling chances, tables of each context and of the word restaurant."""
+    """What all tasks know of the last sweep: spelling, tables of each context and of the word restaurant."""
 
-    chances: np.ndarray
+    spelling: list[Spelling]
     context_customers: np.ndarray
     context_tables: np.ndarray
     tables: float
     distinct: int
     discount: float
 
-    def reseat(self, batch: pa.RecordBatch, sweep: int):
+    def reseat(self, batch: pa.RecordBatch, chances: np.ndarray, sweep: int):
         """Reseat the words of a batch: tables of each word in its contexts, then in the word restaurant."""
         tokens, keys = batch["word"].to_pylist(), batch["key"].to_numpy().astype(np.uint64)
         cells, owner = spelled(tokens)
-        base = (np.exp(np.bincount(owner, np.log(self.chances[cells]), len(tokens))) + 1 / (self.distinct + 1)) / 2
+        base = (np.exp(np.bincount(owner, np.log(chances[cells]), len(tokens))) + 1 / (self.distinct + 1)) / 2
         held = batch["held"]
         word = np.repeat(np.arange(len(tokens)), np.diff(held.offsets.to_numpy()))
         context, count = (held.flatten().field(i).to_numpy() for i in (0, 1))
@@ -193,15 +208,16 @@ def fit_words(counts: DataFrame, sweeps: int = 3, burn_in: int = 1, draws: int =
         return np.bincount(contexts["context"].astype(int), contexts[column].fillna(0).astype(float), CONTEXTS)
 
     keyed = counts.select("word", "n", "held", F.xxhash64("word").alias("key"))
-    state = _State(np.full(32 ** DEPTH * SYMBOLS, 1 / SYMBOLS), by_context("n"), by_context("words"), float(total.v), total.v,
+    state = _State([], by_context("n"), by_context("words"), float(total.v), total.v,
                    discount_of(total.once, total.twice))
-    kept = np.zeros(len(state.chances))
+    kept = []
     for sweep in range(sweeps):
         current = spread(state)
 
         def spell_tables(batches, current=current, sweep=sweep):
+            chances = _average(current.value.spelling)
             for batch in batches:
-                cells, owner, _, context, _, seated, opened, _ = current.value.reseat(batch, sweep)
+                cells, owner, _, context, _, seated, opened, _ = current.value.reseat(batch, chances, sweep)
                 cells, at = np.unique(cells, return_inverse=True)
                 # Tables of the contexts travel along as cells below zero.
                 cells = np.concatenate([cells, np.arange(-CONTEXTS, 0)])
@@ -214,17 +230,19 @@ def fit_words(counts: DataFrame, sweeps: int = 3, burn_in: int = 1, draws: int =
         state.context_tables = np.bincount(cells[cells < 0] + CONTEXTS, customers[cells < 0], CONTEXTS)
         cells, customers = cells[cells >= 0], customers[cells >= 0]
         state.tables = float(customers[cells % SYMBOLS == 32].sum())
-        state.chances = spelling(cells, customers, state.chances, sweep)
-        if sweep >= burn_in:
-            kept += state.chances / (sweeps - burn_in)
-    state.chances = kept
+        state.spelling = [seat_spelling(cells, customers, _average(state.spelling), sweep)]
+        kept += state.spelling if sweep >= burn_in else []
+        current.destroy()
+    state.spelling = kept
     final = spread(state)
 
     def average(batches):
+        model = final.value
+        chances = _average(model.spelling)
         for batch in batches:
-            model, parent, own = final.value, 0, 0
+            parent = own = 0
             for draw in range(draws):
-                _, _, _, context, count, seated, _, chance = model.reseat(batch, sweeps + draw)
+                _, _, _, context, count, seated, _, chance = model.reseat(batch, chances, sweeps + draw)
                 parent = parent + chance / draws
                 own = own + (count - model.discount * seated) / (STRENGTH + model.context_customers[context]) / draws
             pairs = pa.StructArray.from_arrays([pa.array(context), pa.array(own, pa.float64())], ["key", "value"])
@@ -263,12 +281,16 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
     common = table.filter(band >= least).toArrow().combine_chunks()
     known = {w: i for i, w in enumerate(common["word"].to_pylist())}
     counts = np.column_stack([common["n"].to_numpy() > 0, common["base"].to_numpy()]).reshape(-1, 2)
-    chances = np.outer(common["parent"].to_numpy(), model.escape)
+    # A column for each context that was seen, and a last one for all others, which leave everything to the parent.
+    used = np.flatnonzero(model.escape < 1)
+    column = np.full(CONTEXTS, len(used))
+    column[used] = np.arange(len(used))
+    chances = np.outer(common["parent"].to_numpy(), np.append(model.escape[used], 1.0))
     for own in common["own"].chunks:
         pairs = own.flatten()
-        chances[np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy())), pairs.field(0).to_numpy()] += pairs.field(1).to_numpy()
+        chances[np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy())), column[pairs.field(0).to_numpy()]] += pairs.field(1).to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (known, np.vstack([counts, np.zeros(2)]), np.vstack([np.log10(chances), np.zeros(CONTEXTS)]).astype(np.float32)))
+        (known, np.vstack([counts, np.zeros(2)]), np.vstack([np.log10(chances), np.zeros(len(used) + 1)]).astype(np.float32)))
 
     def look_up(batches):
         known, counts, chances = shared.value
@@ -283,7 +305,7 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
                 keys += [b" %d" % row, *rare]
                 times += [0, *rare.values()]
                 places += [context] * (len(rare) + 1)
-                score = chances[at, context].sum(dtype=np.float64) + model_prior[context]
+                score = chances[at, column[context]].sum(dtype=np.float64) + model_prior[context]
                 sums += [(len(tokens), *counts[at].sum(axis=0), score)] + [(0, 0.0, 0.0, 0.0)] * len(rare)
             sums = np.array(sums, dtype=float).reshape(-1, 4)
             yield pa.RecordBatch.from_arrays(
