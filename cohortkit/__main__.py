@@ -62,6 +62,8 @@ JOBS = {
     "repeated_kfold": severity.repeated_kfold,
     "sample_fraction": severity.sample_fraction,
     "severity_class_counts": severity.severity_class_counts,
+    "scale_with_partial_stats": severity.scale_with_partial_stats,
+    "stay_length_by_treatment": cohort.stay_length_by_treatment,
     "race_one_hot": severity.race_one_hot,
     "binary_columns": severity.binary_columns,
     "training_scaling_stats": severity.training_scaling_stats,
@@ -93,7 +95,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cohortkit", description="Run one cohortkit job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables (or the CSV folder)")
-    parser.add_argument("--output", help="write the result here as a new version of a Parquet table")
+    parser.add_argument("--output", help="write the result to this new folder as Parquet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -104,7 +106,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"cohortkit-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.data_dir)
     if args.output:
-        print(sinks.write_version(result, args.output))
+        sinks.write_table(result, args.output)
+        print(args.output)
     else:
         result.show(20, truncate=False)
     return 0

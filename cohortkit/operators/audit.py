@@ -79,8 +79,8 @@ def duplicate_profile(df: DataFrame, key: str | list[str], table_name: str) -> D
     per_key = distinct_counts.groupBy(*keys).agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
     return per_key.agg(
-        F.sum("_rows").cast("long").alias("n_rows"),
-        F.sum("_distinct").cast("long").alias("n_distinct_rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce(F.sum("_distinct"), F.lit(0)).cast("long").alias("n_distinct_rows"),
         F.count(F.lit(1)).alias("n_keys"),
         F.count(F.when(F.col("_rows") > 1, 1)).alias("n_keys_repeated"),
         F.count(F.when(F.col("_distinct") >= 2, 1)).alias("n_keys_conflicting"),

@@ -10,23 +10,16 @@ broadcast of data-sized tables.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_LEVELS = 10_000
-
 
-def category_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list[str | None]:
-    """Distinct values of a column in byte order, null (if present) last.
-
-    Raises when there are more than ``max_levels`` values: an indicator column per
-    level would not be a sensible design matrix.
-    """
-    rows = df.select(column).distinct().limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} distinct values; too many for indicators")
-    values = [r[0] for r in rows]
+def category_levels(df: DataFrame, column: str) -> list[str | None]:
+    """Distinct values of a column in byte order, null (if present) last."""
+    values = [r[0] for r in df.select(column).distinct().collect()]
     non_null = sorted((v for v in values if v is not None), key=lambda s: s.encode("utf-8"))
     return non_null + ([None] if any(v is None for v in values) else [])
 
@@ -62,9 +55,10 @@ def one_hot_columns(df: DataFrame, column: str, levels: list[str | None],
 def one_hot_long(df: DataFrame, keys: list[str], column: str, levels: list[str | None]) -> DataFrame:
     """Indicators in long form: one row per distinct (keys, value) and level."""
     pairs = df.select(*keys, column).distinct()
-    cells = F.array(*[F.struct(F.lit(indicator_name(column, lv)).alias("column_name"),
-                               indicator(column, lv).alias("value")) for lv in levels])
-    return pairs.select(*keys, column, F.inline(cells))
+    listed = F.from_json(F.lit(json.dumps(levels)), "array<string>")
+    return pairs.withColumn("_level", F.explode(listed)).select(
+        *keys, column, F.concat(F.lit(f"{column}_"), F.coalesce("_level", F.lit("null"))).alias("column_name"),
+        F.col(column).eqNullSafe(F.col("_level")).cast("int").alias("value"))
 
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -119,12 +113,9 @@ def scaling_statistics(df: DataFrame, features: list[str]) -> DataFrame:
     return summary.select(F.inline(F.array(*rows)))
 
 
-def collect_statistics(stats: DataFrame, max_rows: int = MAX_LEVELS) -> dict[str, tuple[float, float]]:
+def collect_statistics(stats: DataFrame) -> dict[str, tuple[float, float]]:
     """A statistics table (feature, mean, std) as a dict, for use as literals."""
-    rows = stats.select("feature", "mean", "std").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} scaling statistics; expected one row per feature")
-    return {r["feature"]: (r["mean"], r["std"]) for r in rows}
+    return {r["feature"]: (r["mean"], r["std"]) for r in stats.select("feature", "mean", "std").collect()}
 
 
 def scaled(column: str, mean: float | None, std: float | None) -> Column:
@@ -137,13 +128,10 @@ def apply_scaling(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataF
     return df.withColumns({c: scaled(c, m, s) for c, (m, s) in stats.items()})
 
 
-def class_counts(df: DataFrame, label: str, max_classes: int = MAX_LEVELS) -> dict[int, int]:
-    """Rows per non-null label (collected; a classifier has few classes)."""
-    rows = (df.where(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-            .limit(max_classes + 1).collect())
-    if len(rows) > max_classes:
-        raise ValueError(f"{label} has more than {max_classes} classes")
-    return {r[label]: r["n"] for r in rows}
+def class_counts(df: DataFrame, label: str) -> dict[int, int]:
+    """Rows per non-null label."""
+    counts = df.where(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1)).alias("n"))
+    return {r[label]: r["n"] for r in counts.collect()}
 
 
 def balanced_weights(df: DataFrame, label: str) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INTERCEPT = "intercept"
-MAX_CLASSES = 1000
+# A fit is only returned when its gradient norm is below this.
+CONVERGED = 1e-4
 
 COEFFICIENT_SCHEMA = T.StructType([
     T.StructField("class_label", T.IntegerType()),
@@ -28,11 +29,9 @@ COEFFICIENT_SCHEMA = T.StructType([
 ])
 
 
-def collect_coefficients(coefs: DataFrame, max_rows: int = 1_000_000) -> dict[int, dict[str, float]]:
+def collect_coefficients(coefs: DataFrame) -> dict[int, dict[str, float]]:
     """A coefficient table as ``{class: {feature: coefficient}}`` (model state, small by construction)."""
-    rows = coefs.select("class_label", "feature", "coefficient").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError("coefficient table too large for a linear model")
+    rows = coefs.select("class_label", "feature", "coefficient").collect()
     model: dict[int, dict[str, float]] = {}
     for r in rows:
         model.setdefault(r["class_label"], {})[r["feature"]] = r["coefficient"]
@@ -124,7 +123,7 @@ def _objective_terms(data: DataFrame, k: int, d: int, coef: np.ndarray, reg: flo
     return loss, grad, hess
 
 
-def newton_refine(data: DataFrame, coef: np.ndarray, reg: float, max_steps: int = 4, grad_tol: float = 1e-7):
+def newton_refine(data: DataFrame, coef: np.ndarray, reg: float, max_steps: int = 25, grad_tol: float = 1e-7):
     """Polish coefficients near the optimum with Newton steps; returns (coef, gradient norm).
 
     Each step is one distributed pass over ``data`` (columns ``_features``,
@@ -151,7 +150,7 @@ def newton_refine(data: DataFrame, coef: np.ndarray, reg: float, max_steps: int
 
 def fit_logistic(train: DataFrame, feature_names: list[str], features_col: str, label: str,
                  weight_col: str | None = None, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-7,
-                 refine_steps: int = 4) -> DataFrame:
+                 refine_steps: int = 25) -> DataFrame:
     """Fit a multinomial logistic regression and return its coefficient table.
 
     Minimises ``sum_i w_i * (-log p_i) + ||W||^2 / (2C)`` (intercepts unpenalised),
@@ -167,8 +166,6 @@ def fit_logistic(train: DataFrame, feature_names: list[str], features_col: str,
     stats = train.agg(F.sum(F.col(weight_col) if weight_col else F.lit(1.0)).alias("w"),
                       F.collect_set(label).alias("classes")).collect()[0]
     classes = sorted(stats["classes"])
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
     if len(classes) < 2:
         raise ValueError("need at least two classes to fit a classifier")
     index = F.array_position(F.array(*[F.lit(k) for k in classes]), F.col(label)) - 1
@@ -180,7 +177,9 @@ def fit_logistic(train: DataFrame, feature_names: list[str], features_col: str,
     model = lr.fit(data.withColumn("_vector", array_to_vector("_features")))
     coef = np.hstack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()[:, None]])
     if refine_steps > 0:
-        coef, _ = newton_refine(data, coef, 1.0 / c, refine_steps)
+        coef, slope = newton_refine(data, coef, 1.0 / c, refine_steps)
+        if not slope < CONVERGED:
+            raise ArithmeticError(f"the fit has not converged: gradient norm {slope:g} after {refine_steps} steps")
     d = len(feature_names)
     rows = []
     for i, k in enumerate(classes):

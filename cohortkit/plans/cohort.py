@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators import profile
-from cohortkit.plans.patients import PATIENT_COLUMNS, TREATMENT_FLAGS, materialized_patient_table, patient_table
+from cohortkit.plans.patients import (CLEAN_STAYS_SQL, PATIENT_COLUMNS, TREATMENT_FLAGS, materialized_patient_table,
+                                      patient_table, stay_values)
 from cohortkit.session import ensure_checkpoint_dir
+from cohortkit.sources.tables import read_stays
 
 # Measures shown against severity and treatment type.
 COHORT_MEASURES = ["gaf_lv_24", "bmi_cur", "age_years", "cgis_change_mean"]
@@ -109,6 +111,20 @@ def treatment_severity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("n_rows") / total)
 
 
+def stay_length_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long stays last per treatment type and severity: stays of each length and their running share.
+
+    Stays are counted per patient and length before the join, so a patient with very many stays is no burden.
+    """
+    lengths = stay_values(read_stays(spark, data_dir)).where(F.col("ips_duration").isNotNull()).groupBy(
+        "id", F.col("ips_duration").cast("int").alias("days")).agg(F.count(F.lit(1)).alias("n"))
+    treated = treated_rows(patient_table(spark, data_dir)).select("id", "treatment_type", OUTCOME).distinct()
+    counts = lengths.join(treated, "id").groupBy("treatment_type", OUTCOME, "days").agg(F.sum("n").alias("n_stays"))
+    group = Window.partitionBy("treatment_type", OUTCOME)
+    running = F.sum("n_stays").over(group.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return counts.withColumn("cumulative_share", running / F.sum("n_stays").over(group))
+
+
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of each value of the seven categorical patient columns, most frequent first."""
     return profile.value_counts(patient_table(spark, data_dir), CATEGORICAL_COLUMNS)
@@ -247,6 +263,15 @@ t AS (SELECT *, {_TYPE_SQL} AS treatment_type FROM patients)
 SELECT * FROM t WHERE treatment_type IS NOT NULL
 """)
 
+STAY_LENGTH_BY_TREATMENT_SQL = _with_patients(f"""
+t AS (SELECT DISTINCT id, symptom_severity_cur, {_TYPE_SQL} AS treatment_type FROM patients),
+c AS (SELECT treatment_type, symptom_severity_cur, ips_duration AS days, count(*) AS n_stays
+      FROM ({CLEAN_STAYS_SQL}) s JOIN t USING (id)
+      WHERE treatment_type IS NOT NULL AND ips_duration IS NOT NULL GROUP BY ALL)
+SELECT *, sum(n_stays) OVER (PARTITION BY treatment_type, symptom_severity_cur ORDER BY days)
+          / sum(n_stays) OVER (PARTITION BY treatment_type, symptom_severity_cur) AS cumulative_share FROM c
+""")
+
 UNPIVOT_TREATMENTS_SQL = _with_patients("""
 d AS (SELECT DISTINCT id, treatment_conv_cur, treatment_aug_cur, treatment_adt_only_cur FROM patients)
 SELECT id, 'treatment_conv_cur' AS variable, treatment_conv_cur AS value FROM d

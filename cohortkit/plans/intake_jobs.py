@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans.patients import build_patient_table, write_patient_table
+from cohortkit.plans.patients import build_patient_table
 from cohortkit.plans import sql_snippets as Q
 from cohortkit.session import default_output, ensure_checkpoint_dir
 from cohortkit.sources import intake, sinks
@@ -34,8 +34,8 @@ def _load(spark: SparkSession, typed: DataFrame, output_path: str, name: str) ->
     """Write accepted rows and quarantined lines as two tables; return the accepted rows."""
     ensure_checkpoint_dir(spark)
     typed = typed.checkpoint()
-    sinks.write_version(intake.rejected(typed), f"{output_path}/{name}_quarantine")
-    return spark.read.parquet(sinks.write_version(intake.accepted(typed), f"{output_path}/{name}"))
+    sinks.write_table(intake.rejected(typed), f"{output_path}/{name}_quarantine")
+    return sinks.write_table(intake.accepted(typed), f"{output_path}/{name}")
 
 
 def intake_stays(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def intake_quarantine(spark: SparkSession, data_dir: str, output_path: str | Non
     lines = read_intake_lines(spark, data_dir)
     rejected = intake.rejected(intake.stay_lines(lines)).unionByName(
         intake.rejected(intake.registration_lines(lines)))
-    return spark.read.parquet(sinks.write_version(rejected, f"{output_path}/quarantine"))
+    return sinks.write_table(rejected, f"{output_path}/quarantine")
 
 
 def intake_patient_features(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -69,7 +69,7 @@ def intake_patient_features(spark: SparkSession, data_dir: str, output_path: str
     output_path = output_path or default_output(spark, "intake")
     stays = intake_stays(spark, data_dir, output_path)
     registrations = intake_registrations(spark, data_dir, output_path)
-    return write_patient_table(build_patient_table(stays, registrations), f"{output_path}/patients")
+    return sinks.write_table(build_patient_table(stays, registrations), f"{output_path}/patients")
 
 
 # ---------------------------------------------------------------------------
@@ -179,7 +179,6 @@ def patient_features_from_folder(spark: SparkSession, folder: str, output_path:
     lines = intake_lines_from_folder(spark, folder, suffix).checkpoint()
     stays = intake.stay_lines(lines, suffix).checkpoint()
     registrations = intake.registration_lines(lines, suffix).checkpoint()
-    sinks.write_version(intake.rejected(stays).unionByName(intake.rejected(registrations)),
-                        f"{output_path}/quarantine")
+    sinks.write_table(intake.rejected(stays).unionByName(intake.rejected(registrations)), f"{output_path}/quarantine")
     table = build_patient_table(intake.accepted(stays), intake.accepted(registrations), as_of_year)
-    return write_patient_table(table, f"{output_path}/patients")
+    return sinks.write_table(table, f"{output_path}/patients")

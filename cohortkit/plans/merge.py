@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators.rollup import distinct_rows
 from cohortkit.plans.patients import (AS_OF_YEAR, PATIENT_AGGREGATES, PATIENT_COLUMNS, clean_demographics,
                                       stay_values)
-from cohortkit.session import scratch_path
+from cohortkit.session import ensure_checkpoint_dir, scratch_path
 from cohortkit.sources import sinks
 from cohortkit.sources.tables import PATIENTS_SCHEMA, read_demographics, read_stays
 
@@ -104,7 +104,9 @@ def merge_window(stays: DataFrame, demographics: DataFrame, output_path: str, lo
             cond = cond & (F.col("recorded_at") >= _ntz(lo))
         if hi is not None:
             cond = cond & (F.col("recorded_at") < _ntz(hi))
-        partial = partial_state(stays.where(cond))
+        # The window is rolled up once; the touched ids and both merges read the stored rows.
+        ensure_checkpoint_dir(spark)
+        partial = partial_state(stays.where(cond)).checkpoint()
         schema = partial.schema
         touched = partial.select("id")
         state_log = sinks.TableLog(spark, state_path)

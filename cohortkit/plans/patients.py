@@ -18,7 +18,8 @@ from cohortkit.plans import sql_snippets as Q
 from cohortkit.operators.rollup import distinct_rows, latest_per_key, one_row_per_key, rollup
 from cohortkit.session import default_output, ensure_checkpoint_dir
 from cohortkit.sources import sinks
-from cohortkit.sources.tables import PATIENTS_SCHEMA, read_demographics, read_stays
+from cohortkit.sources.tables import (PATIENTS_SCHEMA, STAY_SYMPTOMS, read_demographics, read_stays,
+                                      read_stays_with_symptoms)
 
 AS_OF_YEAR = 2024
 
@@ -51,9 +52,9 @@ PATIENT_COLUMNS = [f.name for f in PATIENTS_SCHEMA.fields]
 TREATMENT_FLAGS = ["treatment_conv_cur", "treatment_aug_cur", "treatment_adt_only_cur"]
 
 
-def symptom_columns(df: DataFrame, marker: str = SYMPTOM_MARKER, exclude: tuple[str, ...] = ()) -> list[str]:
+def symptom_columns(df: DataFrame, marker: str = SYMPTOM_MARKER) -> list[str]:
     """Columns whose name contains ``marker``, in name order."""
-    return sorted(c for c in df.columns if marker in c and c not in exclude)
+    return sorted(c for c in df.columns if marker in c)
 
 
 def stay_values(stays: DataFrame) -> DataFrame:
@@ -62,7 +63,6 @@ def stay_values(stays: DataFrame) -> DataFrame:
     Works on any frame with the clinical stay columns (``id`` to ``weight``),
     whether from the extract or from the intake folder.
     """
-    symptoms = symptom_columns(stays, exclude=("symptom_severity",))
     hbp = C.yes_no_to_number("medical_history_hbp")
     df = stays.withColumns({
         "admission": C.parse_dmy_date("date_of_admission"),
@@ -82,7 +82,7 @@ def stay_values(stays: DataFrame) -> DataFrame:
         "treatment_aug": C.rule_flag([adt == 1, other == 1]),
         "treatment_adt_only": C.rule_flag([adt == 1, the == 0, other == 0]),
         "cgis_change": C.difference("cgis_dis", "cgis_adm"),
-        "symptom_severity": C.row_sum(symptoms),
+        "symptom_severity": C.row_sum(STAY_SYMPTOMS),
         "bmi": C.bmi("height", "weight"),
     })
 
@@ -141,25 +141,18 @@ def materialized_patient_table(spark: SparkSession, data_dir: str, as_of_year: i
     return patient_table(spark, data_dir, as_of_year).checkpoint()
 
 
-def write_patient_table(df: DataFrame, output_path: str, batch_key: str | None = None) -> DataFrame:
-    """Write the patient table as a new committed version and read it back."""
-    version = sinks.write_version(df, output_path, batch_key=batch_key)
-    return df.sparkSession.read.schema(PATIENTS_SCHEMA).parquet(version)
-
-
 # ---------------------------------------------------------------------------
 # Jobs over a data folder. Each takes (spark, data_dir) and returns a DataFrame.
 # ---------------------------------------------------------------------------
 
 def patient_features(spark: SparkSession, data_dir: str, output_path: str | None = None,
                      as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    """Build the patient feature table and write it, replacing the previous version.
+    """Build the patient feature table, write it and read it back.
 
-    The output goes to ``output_path`` (default: ``<checkpoint dir>/cohortkit/patients``)
-    as a new committed version; the returned frame reads that version back.
+    The table is plain Parquet in ``output_path``, which must not exist yet; without one, every run
+    writes a fresh folder, so that a result still in use is never touched.
     """
-    output_path = output_path or default_output(spark, "patients")
-    return write_patient_table(patient_table(spark, data_dir, as_of_year), output_path)
+    return sinks.write_table(patient_table(spark, data_dir, as_of_year), output_path or default_output(spark, "patients"))
 
 
 def clean_stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,13 +202,13 @@ def comorbidity_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_symptoms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symptom columns of each stay packed into one list, in column-name order."""
-    stays = read_stays(spark, data_dir)
+    stays = read_stays_with_symptoms(spark, data_dir)
     return stays.select("stay_id", "recorded_at", C.pack_columns(symptom_columns(stays)).alias("symptoms"))
 
 
 def symptom_severity_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of whatever symptom columns the extract carries, chosen by name."""
-    stays = read_stays(spark, data_dir)
+    stays = read_stays_with_symptoms(spark, data_dir)
     cols = symptom_columns(stays)
     return stays.select("stay_id", "recorded_at", F.lit(len(cols)).alias("n_symptom_columns"),
                         C.row_sum(cols).alias("symptom_severity"))

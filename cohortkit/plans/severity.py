@@ -65,7 +65,7 @@ def sample_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.3, s
 
 def severity_class_counts(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Class balance of the severity label over all patient rows and over each split."""
-    patients = patient_table(spark, data_dir)
+    patients = materialized_patient_table(spark, data_dir)
     splits = S.three_way_split(patients, 0.3, 0.5, seed)
     rows = patients.select("id", LABEL).join(splits, "id", "inner")
     both = rows.select(F.explode(F.array(F.lit("all"), F.col("split"))).alias("split"), LABEL)
@@ -108,14 +108,15 @@ def training_scaling_stats(spark: SparkSession, data_dir: str, seed: int = SEED)
     return FT.scaling_statistics(train, _scaled_features(patients))
 
 
-def _stored_inputs(stats: dict[str, tuple[float, float]]) -> dict[str, Column]:
+def _model_inputs(names: list[str], stats: dict[str, tuple[float, float]]) -> dict[str, Column]:
+    """Each input's value as a column: scaled where statistics are given, ``race_<level>`` as an indicator."""
     inputs: dict[str, Column] = {}
-    for name in STORED_MODEL_INPUTS:
+    for name in names:
         if name in stats:
             inputs[name] = FT.scaled(name, *stats[name])
         elif name.startswith("race_"):
-            level = name[len("race_"):]
-            inputs[name] = F.coalesce(F.col("race") == F.lit(level), F.lit(False)).cast("double")
+            level = None if name == FT.indicator_name("race", None) else name[len("race_"):]
+            inputs[name] = FT.indicator("race", level).cast("double")
         else:
             inputs[name] = F.col(name).cast("double")
     return inputs
@@ -129,9 +130,26 @@ def apply_scale(spark: SparkSession, data_dir: str) -> DataFrame:
                            *[FT.scaled(c, *stats[c]).alias(c) for c in STORED_SCALED_INPUTS])
 
 
+def scale_with_partial_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patient table standardised with only the stored means, then with only the stored deviations.
+
+    The other statistic is taken from the table itself, over all rows with a value.
+    """
+    stored = FT.collect_statistics(read_scaling_stats(spark, data_dir))
+    patients = materialized_patient_table(spark, data_dir)
+    own = FT.collect_statistics(FT.scaling_statistics(patients, STORED_SCALED_INPUTS))
+    result = None
+    for given in ("mean", "std"):
+        means, deviations = (stored, own) if given == "mean" else (own, stored)
+        part = patients.select(F.lit(given).alias("given"), "id", "gender", "race", LABEL, *[
+            FT.scaled(c, means[c][0], deviations[c][1]).alias(c) for c in STORED_SCALED_INPUTS])
+        result = part if result is None else result.unionAll(part)
+    return result
+
+
 def balanced_weights(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Class weights N / (K * n_c) over the training split."""
-    patients = patient_table(spark, data_dir)
+    patients = materialized_patient_table(spark, data_dir)
     train = patients.join(_training_ids(patients, seed), "id", "left_semi")
     return FT.balanced_weights(train, LABEL)
 
@@ -139,7 +157,7 @@ def balanced_weights(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient row's 14 stored-model inputs as one ordered vector, with its label."""
     stats = FT.collect_statistics(read_scaling_stats(spark, data_dir))
-    inputs = _stored_inputs(stats)
+    inputs = _model_inputs(STORED_MODEL_INPUTS, stats)
     ordered = [inputs[n] for n in STORED_MODEL_INPUTS]
     patients = patient_table(spark, data_dir)
     return (patients.where(FT.all_non_null(ordered))
@@ -150,13 +168,19 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 # Scoring with the stored model.
 # ---------------------------------------------------------------------------
 
-def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every patient row scored with the stored coefficients: the most probable class."""
-    stats = FT.collect_statistics(read_scaling_stats(spark, data_dir))
-    model = M.collect_coefficients(read_model_coefficients(spark, data_dir))
-    inputs = _stored_inputs(stats)
-    patients = patient_table(spark, data_dir)
-    scored = M.predict(patients, model, inputs, "symptoms_pred")
+def logistic_predict(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every patient row scored with a stored model: the most probable class.
+
+    The model is the one in the data folder, or the one that :func:`logistic_fit` or
+    :func:`severity_model` saved to ``model_path``.
+    """
+    if model_path:
+        scaling, coefs = (spark.read.parquet(f"{model_path}/{t}") for t in ("scaling_stats", "coefficients"))
+    else:
+        scaling, coefs = read_scaling_stats(spark, data_dir), read_model_coefficients(spark, data_dir)
+    model = M.collect_coefficients(coefs)
+    names = sorted({f for own in model.values() for f in own if f != M.INTERCEPT})
+    scored = M.predict(patient_table(spark, data_dir), model, _model_inputs(names, FT.collect_statistics(scaling)), "symptoms_pred")
     return scored.select("id", "gender", "race", "age_years", LABEL, "symptoms_pred")
 
 
@@ -213,6 +237,8 @@ class SeverityData:
         # The split is ranked once; statistics and every later fit read this checkpoint.
         with_split = wide.join(splits, "id", "inner").select("id", LABEL, "split", *self.columns).checkpoint()
         self.train_ids = with_split.where(F.col("split") == "train").select("id").distinct()
+        # Every labelled training row counts towards the class weights, known inputs or not.
+        self.class_counts = FT.class_counts(with_split.where(F.col("split") == "train"), LABEL)
         self.stats_table = FT.scaling_statistics(with_split.where(F.col("split") == "train"), self.scaled)
         self.stats = FT.collect_statistics(self.stats_table)
         scaled = FT.apply_scaling(with_split, self.stats)
@@ -225,8 +251,9 @@ class SeverityData:
         df = self.rows.where(F.col("split") == name)
         return df.where(F.col(LABEL).isNotNull()) if labelled else df
 
-    def fit(self, train: DataFrame) -> DataFrame:
-        counts = FT.class_counts(train, LABEL)
+    def fit(self, train: DataFrame, counts: dict[int, int] | None = None) -> DataFrame:
+        """Fit with weights that balance the given class counts, those of ``train`` by default."""
+        counts = counts or FT.class_counts(train, LABEL)
         weighted = train.withColumn("_w", FT.weight_column(counts, LABEL))
         return M.fit_logistic(weighted, self.inputs, "features", LABEL, "_w")
 
@@ -240,40 +267,40 @@ def logistic_fit(spark: SparkSession, data_dir: str, output_path: str | None = N
     """Fit the class-balanced model on the training split; save and return its coefficients.
 
     The model is saved for later scoring as two tables under ``output_path``
-    (default ``<checkpoint dir>/cohortkit/severity_fit``): ``coefficients``
+    (a fresh folder by default; it must not exist yet): ``coefficients``
     (class_label, feature, coefficient) and the training ``scaling_stats``
     (feature, n, mean, std), the same layout the stored-model scoring reads.
     """
     data = SeverityData(spark, data_dir, seed)
-    coefs = data.fit(data.split("train"))
+    coefs = data.fit(data.split("train"), data.class_counts)
     output_path = output_path or default_output(spark, "severity_fit")
-    sinks.write_version(data.stats_table, f"{output_path}/scaling_stats")
-    return spark.read.parquet(sinks.write_version(coefs, f"{output_path}/coefficients"))
+    sinks.write_table(data.stats_table, f"{output_path}/scaling_stats")
+    return sinks.write_table(coefs, f"{output_path}/coefficients")
 
 
 def severity_model(spark: SparkSession, data_dir: str, output_path: str | None = None, seed: int = SEED) -> DataFrame:
     """Split, scale, fit and predict the validation split.
 
     Saves the coefficients, the training scaling statistics and the validation
-    confusion matrix under ``output_path`` (default ``<checkpoint dir>/cohortkit/severity_model``)
+    confusion matrix under ``output_path`` (a fresh folder by default; it must not exist yet)
     and returns one row per validation patient row with its prediction and error.
     """
     output_path = output_path or default_output(spark, "severity_model")
     data = SeverityData(spark, data_dir, seed)
-    coefs = data.fit(data.split("train"))
-    sinks.write_version(coefs, f"{output_path}/coefficients")
-    sinks.write_version(data.stats_table, f"{output_path}/scaling_stats")
+    coefs = data.fit(data.split("train"), data.class_counts)
+    sinks.write_table(coefs, f"{output_path}/coefficients")
+    sinks.write_table(data.stats_table, f"{output_path}/scaling_stats")
     scored = data.predict(data.split("valid"), coefs)
     result = scored.select("id", LABEL, "symptoms_pred",
                            (F.col(LABEL) - F.col("symptoms_pred")).alias("mistakes"))
-    sinks.write_version(M.confusion_matrix(result, LABEL, "symptoms_pred"), f"{output_path}/validation_confusion")
+    sinks.write_table(M.confusion_matrix(result, LABEL, "symptoms_pred"), f"{output_path}/validation_confusion")
     return result
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The fitted model scored once on the untouched test split."""
     data = SeverityData(spark, data_dir, seed)
-    coefs = data.fit(data.split("train"))
+    coefs = data.fit(data.split("train"), data.class_counts)
     scored = data.predict(data.split("test"), coefs)
     return M.f1_summary(M.confusion_matrix(scored, LABEL, "symptoms_pred"))
 
@@ -335,6 +362,18 @@ TRAIN_TEST_SPLIT_SQL = _with_patients(_RANKED_IDS + """
 SELECT id, CASE WHEN rk <= floor(n * 0.3) THEN 'test' ELSE 'train' END AS split FROM ranked
 """)
 
+_PARTIAL_SCALE = """
+SELECT '{given}' AS given, id, gender, race, symptom_severity_cur, {columns} FROM patients"""
+_OTHER_STATISTIC = {
+    "mean": ("(SELECT mean FROM scaling_stats WHERE feature = '{c}')",
+             "(SELECT CASE WHEN stddev_pop({c}) = 0 THEN 1 ELSE stddev_pop({c}) END FROM patients)"),
+    "std": ("(SELECT avg({c}) FROM patients)", "(SELECT std FROM scaling_stats WHERE feature = '{c}')"),
+}
+SCALE_WITH_PARTIAL_STATS_SQL = _with_patients("unused AS (SELECT 1)" + " UNION ALL ".join(
+    _PARTIAL_SCALE.format(given=given, columns=", ".join(
+        f"({c} - {mean.format(c=c)}) / {std.format(c=c)} AS {c}" for c in STORED_SCALED_INPUTS))
+    for given, (mean, std) in _OTHER_STATISTIC.items()))
+
 THREE_WAY_SPLIT_SQL = _with_patients(_RANKED_IDS + """
 SELECT id, CASE WHEN rk <= floor(floor(n * 0.3) * 0.5) THEN 'valid'
                 WHEN rk <= floor(n * 0.3) THEN 'test' ELSE 'train' END AS split FROM ranked

@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -60,8 +61,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def default_output(spark: SparkSession, name: str) -> str:
-    """Default location of a job's output table: ``<checkpoint dir>/cohortkit/<name>``."""
-    return f"{checkpoint_root(spark)}/cohortkit/{name}"
+    """A fresh folder for one run's output: ``<checkpoint dir>/cohortkit/<name>-<random>``."""
+    return f"{checkpoint_root(spark)}/cohortkit/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -104,6 +104,27 @@ def write_version(df: DataFrame, path: str, batch_key: str | None = None,
     return version_dir
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as plain Parquet to a folder that does not exist yet, and read it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def require_own_output(spark: SparkSession, path: str, checkpoint_path: str) -> None:
+    """Stop a stream that would number its batches anew on an output that already holds batches.
+
+    Batches are committed under their number. A new checkpoint folder starts again at zero, so its
+    first batches would be taken for replays and skipped.
+    """
+    if not TableLog(spark, path).entries:
+        return
+    try:
+        spark.read.text(f"{checkpoint_path.rstrip('/')}/metadata")
+    except AnalysisException:
+        raise ValueError(f"the table at {path} belongs to another checkpoint folder than {checkpoint_path}; "
+                         "go on with that folder or write to a new path") from None
+
+
 def read_latest(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The newest committed version of the table at ``path``."""
     version = latest_version(spark, path)

@@ -120,6 +120,13 @@ def read_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stays")
 
 
+def read_stays_with_symptoms(spark: SparkSession, data_dir: str, marker: str = "symptom_") -> DataFrame:
+    """The stays extract with every column whose name contains ``marker``, declared or not."""
+    present = spark.read.parquet(table_path(data_dir, "stays")).schema
+    more = [f for f in present.fields if marker in f.name and f.name not in STAYS_SCHEMA.fieldNames()]
+    return spark.read.schema(T.StructType(STAYS_SCHEMA.fields + more)).parquet(table_path(data_dir, "stays"))
+
+
 def read_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "demographics")
 

@@ -79,6 +79,7 @@ def start_intake_stays_stream(spark: SparkSession, source_dir: str, output_path:
     With ``available_now`` the query processes what has landed and stops;
     otherwise it keeps running on a processing-time trigger.
     """
+    sinks.require_own_output(spark, f"{output_path}/lines", checkpoint_path)
     reader = spark.readStream.schema(INTAKE_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -119,6 +120,7 @@ def start_intake_folder_stream(spark: SparkSession, folder: str, output_path: st
     committed before its stay lines, and a batch whose stay lines are committed
     is skipped on replay.
     """
+    sinks.require_own_output(spark, f"{output_path}/lines", checkpoint_path)
     lines = raw_lines(spark, folder, suffix, stream=True)
     writer = (lines.writeStream.foreachBatch(_process_folder_batch(output_path, suffix))
               .option("checkpointLocation", checkpoint_path))

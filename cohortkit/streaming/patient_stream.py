@@ -53,6 +53,7 @@ def start_patient_features_stream(spark: SparkSession, stays_source: str, demogr
                                   as_of_year: int = AS_OF_YEAR, snapshot_every: int = SNAPSHOT_EVERY
                                   ) -> StreamingQuery:
     """Start the stream: stays Parquet files landing in ``stays_source`` update the table at ``table_path``."""
+    sinks.require_own_output(spark, table_path, checkpoint_path)
     stays = spark.readStream.schema(STAYS_SCHEMA).parquet(stays_source)
     per_id = rollup(stay_values(stays.where(F.col("id").isNotNull())), "id", PATIENT_AGGREGATES)
     registrations = distinct_rows(clean_demographics(demographics, as_of_year).select(

@@ -8,10 +8,8 @@ from cohortkit.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores="*", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    yield session
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    yield local_session(cores="*", shuffle_partitions=8, extra_conf={"spark.checkpoint.dir": folder})
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,11 @@
 """Jobs whose output is open in part: their fixed rules hold and their choices repeat."""
 
+import numpy as np
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from cohortkit.operators import features
 from cohortkit.plans import patients, severity
 from cohortkit.sources.tables import read_demographics
 from compare import duckdb_frame
@@ -33,11 +37,10 @@ def test_logistic_fit_saves_a_usable_model(spark, sf001):
     import uuid
 
     from cohortkit.session import checkpoint_root
-    from cohortkit.sources import sinks
 
     out = f"{checkpoint_root(spark)}/tests/fit-{uuid.uuid4().hex[:8]}"
     coefs = severity.logistic_fit(spark, sf001, output_path=out)
-    stats = spark.read.parquet(sinks.latest_version(spark, f"{out}/scaling_stats"))
+    stats = spark.read.parquet(f"{out}/scaling_stats")
     assert {r["feature"] for r in stats.collect()} == {
         "gaf_lv_24", "ips_duration_mean", "cgis_change_mean", "bmi_cur", "age_years"}
     rows = coefs.collect()
@@ -46,6 +49,55 @@ def test_logistic_fit_saves_a_usable_model(spark, sf001):
     intercepts = [r["coefficient"] for r in rows if r["feature"] == "intercept"]
     assert len(intercepts) == len(classes) and abs(sum(intercepts)) < 1e-9
     assert coefs.where(F.col("coefficient").isNull()).count() == 0
+    # Scoring with the saved model gives the predictions of the model job.
+    scored = severity.logistic_predict(spark, sf001, model_path=out).where("symptoms_pred IS NOT NULL")
+    valid = severity.severity_model(spark, sf001).select("id", "symptoms_pred")
+    both = scored.select("id", "symptoms_pred").join(valid.select("id").distinct(), "id", "left_semi")
+    assert sorted(both.collect()) == sorted(valid.collect())
+
+
+def test_class_weights_are_those_of_the_whole_training_split(spark, sf001):
+    data = severity.SeverityData(spark, sf001)
+    weights = {r["class_label"]: r["weight"] for r in severity.balanced_weights(spark, sf001).collect()}
+    coefs = severity.M.collect_coefficients(severity.logistic_fit(spark, sf001))
+    rows = data.split("train").select("features", severity.LABEL).toPandas()
+    x = np.column_stack([np.array(rows["features"].tolist()), np.ones(len(rows))])
+    y = rows[severity.LABEL].to_numpy()
+    beta = np.array([[coefs[k][f] for f in [*data.inputs, "intercept"]] for k in sorted(coefs)])
+    p = np.exp(x @ beta.T)
+    p /= p.sum(axis=1, keepdims=True)
+    residual = (p - np.equal.outer(y, sorted(coefs))) * np.array([weights[k] for k in y])[:, None]
+    penalty = beta.copy()
+    penalty[:, -1] = 0
+    assert np.linalg.norm(residual.T @ x + penalty) < 1e-4
+
+
+def test_symptom_columns_are_found_by_name(spark, sf0001, tmp_path):
+    stays = spark.read.parquet(f"{sf0001}/stays.parquet")
+    stays.withColumn("symptom_4", F.lit(1)).write.parquet(f"{tmp_path}/stays.parquet")
+    severity_rows = patients.symptom_severity_by_name(spark, str(tmp_path))
+    assert {r[0] for r in severity_rows.select("n_symptom_columns").distinct().collect()} == {4}
+    assert patients.pack_symptoms(spark, str(tmp_path)).where(F.size("symptoms") != 4).count() == 0
+    # The cleaned stays keep summing the three symptoms of the extract.
+    assert patients.clean_stays(spark, str(tmp_path)).exceptAll(patients.clean_stays(spark, sf0001)).count() == 0
+
+
+def test_indicators_for_one_and_for_very_many_levels(spark):
+    one = spark.createDataFrame([(1, "a"), (2, "a")], "id bigint, race string")
+    levels = features.kept_levels(features.category_levels(one, "race"))
+    assert levels == [] and features.one_hot_long(one, ["id"], "race", levels).count() == 0
+    many = spark.range(10_001).select("id", F.concat(F.lit("level"), "id").alias("race"))
+    levels = features.kept_levels(features.category_levels(many, "race"))
+    cells = features.one_hot_long(many.where("id < 20"), ["id"], "race", levels)
+    assert cells.agg(F.count("*"), F.sum("value")).first()[:] == (200_000, 19)
+
+
+def test_patient_table_is_plain_parquet_and_never_overwrites(spark, sf0001, tmp_path):
+    first = patients.patient_features(spark, sf0001, output_path=f"{tmp_path}/patients")
+    assert spark.read.parquet(f"{tmp_path}/patients").count() == first.count() > 0
+    with pytest.raises(AnalysisException):
+        patients.patient_features(spark, sf0001, output_path=f"{tmp_path}/patients")
+    assert patients.patient_features(spark, sf0001).count() == first.count()
 
 
 def test_cross_validation_folds_follow_the_fold_assignment(spark, sf001):

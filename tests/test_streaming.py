@@ -30,6 +30,9 @@ def test_intake_stream_equals_batch_load(spark, sf001):
     part = F.when(F.col("line_no") == 1, 0).otherwise(F.pmod(F.xxhash64("line_no"), F.lit(3)))
     land_in_parts(lines, part, f"{root}/src", lambda: intake_stream.start_intake_stays_stream(
         spark, f"{root}/src", f"{root}/out", f"{root}/cp"), 3)
+    # Batches are numbered by the checkpoint folder, so another one must not write to this output.
+    with pytest.raises(ValueError, match="another checkpoint folder"):
+        intake_stream.start_intake_stays_stream(spark, f"{root}/src", f"{root}/out", f"{root}/other")
     # A restart with nothing new must change nothing.
     intake_stream.start_intake_stays_stream(spark, f"{root}/src", f"{root}/out", f"{root}/cp").awaitTermination()
     assert_same_rows(intake_stream.stream_accepted(spark, f"{root}/out"), intake_jobs.INTAKE_STAYS_SQL, sf001)
