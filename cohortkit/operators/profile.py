@@ -99,27 +99,30 @@ def _box_from_quartiles(counts: DataFrame, groups: list[str], value: str) -> Dat
     )
 
 
-def exact_quantiles(counts: DataFrame, groups: list[str], value: str, probs: dict[str, float],
-                    slices: int | None = None) -> DataFrame:
-    """Exact quantiles per group (linear interpolation at position p(n-1)) from value counts.
-
-    ``counts`` holds ``groups..., value, _count``; the session needs a checkpoint
-    folder (``spark.checkpoint.dir``). The counts are range-partitioned
-    by (groups, value) into ``slices`` ordered slices, so a group with very many
-    distinct values spans many tasks. Each slice's starting rank within its group
-    comes from a table of slice sizes (at most groups + slices rows; adaptive
-    execution broadcasts it when it is small), values are ranked inside their
-    slice, and the order statistics are picked by a partial aggregation.
-    Returns ``groups..., n, <quantile names>``.
+def ordered_slices(counts: DataFrame, groups: list[str], value: str, slices: int | None = None) -> DataFrame:
+    """Value counts stored in ``slices`` slices ordered by (groups, value), each row with its ``_slice``.
+
+    A group with very many distinct values spans many slices. The session needs a
+    checkpoint folder (``spark.checkpoint.dir``).
     """
     spark = counts.sparkSession
     ensure_checkpoint_dir(spark)
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = counts.repartitionByRange(slices, *[F.col(g).asc_nulls_first() for g in groups], F.col(value))
     # Range bounds come from sampling, so the slice of a value must be fixed once
-    # and read by both uses below: the (small) value counts are checkpointed to
-    # the shared checkpoint folder with their slice ids.
-    ordered = ordered.withColumn("_slice", F.spark_partition_id()).checkpoint()
+    # for all later uses: the (small) value counts are checkpointed with their slice ids.
+    return ordered.withColumn("_slice", F.spark_partition_id()).checkpoint()
+
+
+def exact_quantiles(ordered: DataFrame, groups: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group (linear interpolation at position p(n-1)) from :func:`ordered_slices`.
+
+    Each slice's starting rank within its group comes from a table of slice sizes
+    (at most groups + slices rows; adaptive execution broadcasts it when it is
+    small), values are ranked inside their slice, and the order statistics are
+    picked by a partial aggregation.
+    Returns ``groups..., n, <quantile names>``.
+    """
     sizes = ordered.groupBy(*groups, "_slice").agg(F.sum("_count").alias("_size"))
     w_groups = Window.partitionBy(*groups)
     offsets = (sizes.withColumn("_offset", F.sum("_size").over(w_groups.orderBy("_slice")) - F.col("_size"))
@@ -159,9 +162,9 @@ def box_stats(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     works on range slices of the value counts, so no group is handled whole by
     one task.
     """
-    counts = grouped_value_counts(df, groups, value)
+    counts = ordered_slices(grouped_value_counts(df, groups, value), groups, value)
     quartiles = exact_quantiles(counts, groups, value, QUARTILES)
-    joined = join_on_groups(counts, quartiles, groups)
+    joined = join_on_groups(counts.drop("_slice"), quartiles, groups)
     return _box_from_quartiles(joined, groups, value)
 
 

@@ -180,11 +180,14 @@ def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The patient table is checkpointed once (to the shared checkpoint folder) and
     every profile reads it. The result is one long table: ``profile`` names the
-    statistic (treatment_type, frequency, share_by_severity, box, density,
-    points, histogram, pair_bins, correlation), ``variable`` the measure or
+    statistic (treatment_label, treatment_type, frequency, share_by_severity, box,
+    density, points, histogram, pair_bins, correlation), ``variable`` the measure or
     column (pairs as ``x|y``), ``group`` the severity and treatment group where
-    there is one, ``key`` the value, bin, grid point or patient id, and
-    ``value`` the number.
+    there is one (the treatment type for a patient's label), ``key`` the value, bin,
+    grid point or patient id, and ``value`` the number. ``x`` places it on the
+    measure's axis: the grid point's position or the bin's lower edge, with the
+    upper edge in ``x_upper``. Pair bins cut the range that a column's histogram covers
+    into ten.
     """
     ensure_checkpoint_dir(spark)
     patients = patient_table(spark, data_dir).checkpoint()
@@ -195,7 +198,11 @@ def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat_ws("|", F.coalesce(F.col(OUTCOME).cast("string"), F.lit("null")), F.col("treatment_type"))
 
     parts = []
-    labels = treatment_labels(patients).groupBy("treatment_type").agg(F.count(F.lit(1)).alias("n"))
+    labelled = treatment_labels(patients)
+    parts.append(labelled.select(F.lit("treatment_label").alias("profile"), F.lit("treatment_type").alias("variable"),
+                                 F.col("treatment_type").alias("group"), F.col("id").cast("string").alias("key"),
+                                 F.lit(1.0).alias("value")))
+    labels = labelled.groupBy("treatment_type").agg(F.count(F.lit(1)).alias("n"))
     parts.append(labels.select(F.lit("treatment_type").alias("profile"), F.lit("treatment_type").alias("variable"),
                                F.lit(None).cast("string").alias("group"), F.col("treatment_type").alias("key"),
                                F.col("n").cast("double").alias("value")))
@@ -207,14 +214,14 @@ def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                F.lit(None).cast("string").alias("group"),
                                F.col(OUTCOME).cast("string").alias("key"), F.col("share").alias("value")))
     box = profile.box_stats(long, COHORT_GROUPS, "value")
-    for stat in ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]:
-        parts.append(box.select(F.lit("box").alias("profile"), F.col("measure").alias("variable"),
-                                grouped(box).alias("group"), F.lit(stat).alias("key"),
-                                F.col(stat).cast("double").alias("value")))
+    statistics = F.array(*[F.struct(F.lit(stat).alias("key"), F.col(stat).cast("double").alias("value"))
+                           for stat in ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]])
+    parts.append(box.select(F.lit("box").alias("profile"), F.col("measure").alias("variable"),
+                            grouped(box).alias("group"), F.inline(statistics)))
     dens = profile.kernel_density(long, COHORT_GROUPS, "value")
     parts.append(dens.select(F.lit("density").alias("profile"), F.col("measure").alias("variable"),
                              grouped(dens).alias("group"), F.col("point").cast("string").alias("key"),
-                             F.col("density").alias("value")))
+                             F.col("density").alias("value"), "x"))
     points = profile.capped_points(long, COHORT_GROUPS, "value", ["id"], 200, 0)
     parts.append(points.select(F.lit("points").alias("profile"), F.col("measure").alias("variable"),
                                grouped(points).alias("group"), F.col("id").cast("string").alias("key"),
@@ -222,7 +229,8 @@ def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = profile.histograms(patients, NUMERIC_COLUMNS, 20)
     parts.append(hist.select(F.lit("histogram").alias("profile"), "variable",
                              F.lit(None).cast("string").alias("group"), F.col("bin").cast("string").alias("key"),
-                             F.col("count").cast("double").alias("value")))
+                             F.col("count").cast("double").alias("value"), F.col("lower").alias("x"),
+                             F.col("upper").alias("x_upper")))
     pairs = profile.pairwise_bins(patients, NUMERIC_COLUMNS, 10)
     parts.append(pairs.select(F.lit("pair_bins").alias("profile"),
                               F.concat_ws("|", "x_variable", "y_variable").alias("variable"),
@@ -236,7 +244,7 @@ def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.col("correlation").alias("value")))
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p, allowMissingColumns=True)
     return out
 
 

@@ -127,7 +127,7 @@ def test_exact_quantiles_with_a_hot_group_across_slices(spark):
     rows = [("hot", float(v)) for v in hot] + [("small", float(v)) for v in (5, 1, 3)] + [(None, 2.0), (None, 4.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     counts = PR.grouped_value_counts(df, ["g"], "v")
-    got = {r["g"]: r for r in PR.exact_quantiles(counts, ["g"], "v", PR.QUARTILES, slices=16).collect()}
+    got = {r["g"]: r for r in PR.exact_quantiles(PR.ordered_slices(counts, ["g"], "v", 16), ["g"], "v", PR.QUARTILES).collect()}
     for key, values in (("hot", hot), ("small", np.array([5.0, 1.0, 3.0])), (None, np.array([2.0, 4.0]))):
         assert got[key]["n"] == len(values)
         for name, p in PR.QUARTILES.items():

@@ -131,5 +131,15 @@ def test_cohort_profile_agrees_with_the_single_profiles(spark, sf0001):
     types = {r["key"]: r["value"] for r in section("treatment_type").collect()}
     labels = cohort.treatment_label(spark, sf0001).groupBy("treatment_type").count().collect()
     assert types == {r["treatment_type"]: float(r["count"]) for r in labels}
-    assert section("density").count() == cohort.grouped_density(spark, sf0001).count()
+    assert {(int(r["key"]), r["group"]) for r in section("treatment_label").collect()} == {
+        (r["id"], r["treatment_type"]) for r in cohort.treatment_label(spark, sf0001).collect()}
+    curves = {(r["variable"], r["group"], int(r["key"])): (r["x"], r["value"]) for r in section("density").collect()}
+    single = cohort.grouped_density(spark, sf0001).collect()
+    assert len(curves) == len(single) > 0
+    for r in single:
+        group = f"{'null' if r['symptom_severity_cur'] is None else r['symptom_severity_cur']}|{r['treatment_type']}"
+        assert curves[(r["measure"], group, r["point"])] == pytest.approx((r["x"], r["density"]))
+    bars = {(r["variable"], int(r["key"]), r["x"], r["x_upper"], r["value"]) for r in section("histogram").collect()}
+    assert bars == {(r["variable"], r["bin"], r["lower"], r["upper"], float(r["count"]))
+                    for r in cohort.histograms(spark, sf0001).collect()}
     prof.unpersist()
