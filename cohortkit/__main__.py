@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cohortkit.plans import audits, cohort, intake_jobs, merge, patients, severity
+from cohortkit.plans import audits, cohort, course, intake_jobs, merge, patients, severity
 from cohortkit.sources import sinks
 
 JOBS = {
@@ -56,6 +56,8 @@ JOBS = {
     "pairwise_bins": cohort.pairwise_bins,
     "pairwise_correlation": cohort.pairwise_correlation,
     "cohort_profile": cohort.cohort_profile,
+    "treatment_response": course.treatment_response,
+    "current_severity_features": course.current_severity_features,
     "train_test_split": severity.train_test_split,
     "three_way_split": severity.three_way_split,
     "approx_split": severity.approx_split,
@@ -76,6 +78,7 @@ JOBS = {
     "weighted_f1": severity.weighted_f1,
     "logistic_fit": severity.logistic_fit,
     "severity_model": severity.severity_model,
+    "score_new_patients": severity.score_new_patients,
     "holdout_evaluation": severity.holdout_evaluation,
     "severity_cross_validation": severity.severity_cross_validation,
     "coefficient_stability": severity.coefficient_stability,
@@ -85,6 +88,7 @@ JOBS = {
     "intake_stays": intake_jobs.intake_stays,
     "intake_registrations": intake_jobs.intake_registrations,
     "intake_quarantine": intake_jobs.intake_quarantine,
+    "archive_current_stays": intake_jobs.archive_current_stays,
     "intake_patient_features": intake_jobs.intake_patient_features,
     "patient_features_from_folder": intake_jobs.patient_features_from_folder,
     "patient_features_merge": merge.patient_features_merge,

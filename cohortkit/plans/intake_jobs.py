@@ -6,12 +6,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.operators.rollup import latest_per_key
 from cohortkit.plans.patients import build_patient_table
 from cohortkit.plans import sql_snippets as Q
 from cohortkit.session import default_output, ensure_checkpoint_dir
 from cohortkit.sources import intake, sinks
 from cohortkit.sources.intake import DEFAULT_SUFFIX, REGISTRATION_MARKER, STAY_MARKER
-from cohortkit.sources.tables import read_intake_lines
+from cohortkit.sources.tables import read_delivery_lines, read_intake_lines
 
 
 def scan_by_extension(spark: SparkSession, data_dir: str, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
@@ -72,6 +73,19 @@ def intake_patient_features(spark: SparkSession, data_dir: str, output_path: str
     return sinks.write_table(build_patient_table(stays, registrations), f"{output_path}/patients")
 
 
+def archive_current_stays(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The current version of every stay in the archive of all deliveries.
+
+    A stay delivered again is taken whole from its last recorded line (then the greatest file name and line
+    number). Lines are read by their own file's header; rejected ones go to a quarantine table.
+    """
+    output_path = output_path or default_output(spark, "archive")
+    delivered = _load(spark, intake.delivered_stay_lines(read_delivery_lines(spark, data_dir)), output_path, "deliveries")
+    # Ties on the time are decided by the columns that follow it, the file name and line number first.
+    current = latest_per_key(delivered, "stay_id", "recorded_at")
+    return current.select("stay_id", "recorded_at", "file_name", "line_no", *[name for name, _ in intake.STAY_FIELDS])
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------
@@ -129,6 +143,10 @@ def _typed_sql(marker: str, fields: list[tuple[str, str]]) -> str:
                    f"THEN try_cast({f} AS DOUBLE) END")
             values.append(f"{val} AS {name}")
             bads.append(f"({f} IS NOT NULL AND ({val}) IS NULL)")
+        elif kind == "required_time":
+            val = f"CASE WHEN regexp_full_match({f}, '{intake.TIME_PATTERN[1:-1]}') THEN try_cast({f} AS TIMESTAMP) END"
+            values.append(f"{val} AS {name}")
+            bads.append(f"({val}) IS NULL")
         elif kind == "date":
             values.append(f"{f} AS {name}")
             bads.append(f"({f} IS NOT NULL AND {Q.dmy_date(f)} IS NULL)")
@@ -147,6 +165,10 @@ r AS (SELECT file_name, CAST(line_no AS INT) AS line_no,
 INTAKE_STAYS_SQL = _typed_sql(STAY_MARKER, intake.STAY_FIELDS) + "\nSELECT * EXCLUDE (reason) FROM r WHERE reason IS NULL"
 INTAKE_REGISTRATIONS_SQL = (_typed_sql(REGISTRATION_MARKER, intake.REGISTRATION_FIELDS)
                             + "\nSELECT * EXCLUDE (reason) FROM r WHERE reason IS NULL")
+ARCHIVE_CURRENT_STAYS_SQL = (_typed_sql(STAY_MARKER, intake.DELIVERY_FIELDS).replace("intake_lines", "delivery_lines") + """
+SELECT stay_id, recorded_at, file_name, line_no, * EXCLUDE (reason, stay_id, recorded_at, file_name, line_no)
+FROM r WHERE reason IS NULL
+QUALIFY row_number() OVER (PARTITION BY stay_id ORDER BY recorded_at DESC, file_name DESC, line_no DESC) = 1""")
 INTAKE_QUARANTINE_SQL = ("SELECT * FROM (" + _typed_sql(STAY_MARKER, intake.STAY_FIELDS)
                          + " SELECT file_name, line_no, reason FROM r WHERE reason IS NOT NULL) UNION ALL SELECT * FROM ("
                          + _typed_sql(REGISTRATION_MARKER, intake.REGISTRATION_FIELDS)

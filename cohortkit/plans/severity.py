@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators import features as FT
 from cohortkit.operators import model as M
 from cohortkit.operators import sampling as S
+from cohortkit.plans.intake_jobs import intake_patient_features
 from cohortkit.plans.patients import PATIENT_COLUMNS, materialized_patient_table, patient_table
 from cohortkit.session import default_output
 from cohortkit.sources import sinks
@@ -168,6 +169,17 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 # Scoring with the stored model.
 # ---------------------------------------------------------------------------
 
+def score_patients(patients: DataFrame, coefs: DataFrame, scaling: DataFrame) -> DataFrame:
+    """Patient rows with the most probable class under a stored model; null when an input is null.
+
+    A race that the model does not know has none of its indicators.
+    """
+    model = M.collect_coefficients(coefs)
+    names = sorted({f for own in model.values() for f in own if f != M.INTERCEPT})
+    scored = M.predict(patients, model, _model_inputs(names, FT.collect_statistics(scaling)), "symptoms_pred")
+    return scored.select("id", "gender", "race", "age_years", LABEL, "symptoms_pred")
+
+
 def logistic_predict(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every patient row scored with a stored model: the most probable class.
 
@@ -175,13 +187,15 @@ def logistic_predict(spark: SparkSession, data_dir: str, model_path: str | None
     :func:`severity_model` saved to ``model_path``.
     """
     if model_path:
-        scaling, coefs = (spark.read.parquet(f"{model_path}/{t}") for t in ("scaling_stats", "coefficients"))
+        scaling, coefs = _saved_model(spark, model_path)
     else:
         scaling, coefs = read_scaling_stats(spark, data_dir), read_model_coefficients(spark, data_dir)
-    model = M.collect_coefficients(coefs)
-    names = sorted({f for own in model.values() for f in own if f != M.INTERCEPT})
-    scored = M.predict(patient_table(spark, data_dir), model, _model_inputs(names, FT.collect_statistics(scaling)), "symptoms_pred")
-    return scored.select("id", "gender", "race", "age_years", LABEL, "symptoms_pred")
+    return score_patients(patient_table(spark, data_dir), coefs, scaling)
+
+
+def _saved_model(spark: SparkSession, model_path: str) -> tuple[DataFrame, DataFrame]:
+    """Scaling statistics and coefficients that a fit saved to ``model_path``."""
+    return spark.read.parquet(f"{model_path}/scaling_stats"), spark.read.parquet(f"{model_path}/coefficients")
 
 
 def prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,6 +311,18 @@ def severity_model(spark: SparkSession, data_dir: str, output_path: str | None =
     return result
 
 
+def score_new_patients(spark: SparkSession, data_dir: str, output_path: str | None = None, seed: int = SEED) -> DataFrame:
+    """Severity predicted for the patients of the intake folder by a model fitted on the extract.
+
+    The model is saved under ``output_path`` and read back for scoring; rejected intake lines are
+    quarantined next to it. New patients never influence the model or its scaling.
+    """
+    output_path = output_path or default_output(spark, "new_patients")
+    logistic_fit(spark, data_dir, f"{output_path}/model", seed)
+    scaling, coefs = _saved_model(spark, f"{output_path}/model")
+    return score_patients(intake_patient_features(spark, data_dir, f"{output_path}/intake"), coefs, scaling)
+
+
 def holdout_evaluation(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The fitted model scored once on the untouched test split."""
     data = SeverityData(spark, data_dir, seed)

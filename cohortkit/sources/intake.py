@@ -43,6 +43,9 @@ STAY_FIELDS = [
     ("symptom_3", "int"), ("cgis_adm", "int"), ("cgis_dis", "int"), ("gaf_lv", "int"), ("height", "double"),
     ("weight", "double"),
 ]
+# Archived stay files also say which stay a line describes and when that version was recorded.
+DELIVERY_FIELDS = [("stay_id", "required_bigint"), ("recorded_at", "required_time")] + STAY_FIELDS
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 # Target columns of a registration file; the id must be present.
 REGISTRATION_FIELDS = [
     ("patient_id", "required_bigint"), ("gender", "text"), ("race", "text"), ("date_of_birth", "text"),
@@ -155,6 +158,9 @@ def _typed(text: Column, kind: str) -> tuple[Column, Column]:
     if kind == "double":
         value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
         return value, text.isNotNull() & value.isNull()
+    if kind == "required_time":
+        value = F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
+        return value, value.isNull()
     if kind == "date":
         return text, text.isNotNull() & C.parse_dmy_date(text).isNull()
     return text, F.lit(False)
@@ -196,6 +202,10 @@ def stay_lines(lines: DataFrame, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
     return typed_lines(lines, STAY_MARKER, STAY_FIELDS, suffix)
 
 
+def delivered_stay_lines(lines: DataFrame, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
+    return typed_lines(lines, STAY_MARKER, DELIVERY_FIELDS, suffix)
+
+
 def registration_lines(lines: DataFrame, suffix: str = DEFAULT_SUFFIX) -> DataFrame:
     return typed_lines(lines, REGISTRATION_MARKER, REGISTRATION_FIELDS, suffix)
 

@@ -71,6 +71,9 @@ INTAKE_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# The archive of all deliveries has the layout of the intake folder.
+DELIVERY_LINES_SCHEMA = INTAKE_LINES_SCHEMA
+
 SCALING_STATS_SCHEMA = T.StructType([
     T.StructField("feature", T.StringType()),
     T.StructField("mean", T.DoubleType()),
@@ -105,6 +108,7 @@ SCHEMAS = {
     "stays": STAYS_SCHEMA,
     "demographics": DEMOGRAPHICS_SCHEMA,
     "intake_lines": INTAKE_LINES_SCHEMA,
+    "delivery_lines": DELIVERY_LINES_SCHEMA,
     "scaling_stats": SCALING_STATS_SCHEMA,
     "model_coefficients": MODEL_COEFFICIENTS_SCHEMA,
     "patients": PATIENTS_SCHEMA,
@@ -135,6 +139,10 @@ def read_intake_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "intake_lines")
 
 
+def read_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "delivery_lines")
+
+
 def read_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scaling_stats")
 

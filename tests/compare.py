@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["stays", "demographics", "intake_lines", "scaling_stats", "model_coefficients"]
+TABLES = ["stays", "demographics", "intake_lines", "delivery_lines", "scaling_stats", "model_coefficients"]
 
 
 def data_root() -> str:

@@ -91,3 +91,30 @@ def test_coefficient_spread_quartiles(spark):
     assert len(got) == 1
     r = got[0]
     assert (r["n_models"], r["min"], r["q1"], r["median"], r["q3"], r["max"]) == (4, 1.0, 1.75, 3.0, 28.0, 100.0)
+
+
+def test_new_patients_are_scored_like_known_ones(spark, sf0001, tmp_path):
+    out = str(tmp_path / "run")
+    scored = V.score_new_patients(spark, sf0001, out)
+    coefs = M.collect_coefficients(spark.read.parquet(f"{out}/model/coefficients"))
+    stats = {r["feature"]: (r["mean"], r["std"]) for r in spark.read.parquet(f"{out}/model/scaling_stats").collect()}
+    features = [f for f in next(iter(coefs.values())) if f != M.INTERCEPT]
+    patients = spark.read.parquet(f"{out}/intake/patients").collect()
+
+    def value(row, name):
+        if name.startswith("race_"):
+            return float((row["race"] or "null") == name[len("race_"):])
+        mean, std = stats.get(name, (0.0, 1.0))
+        return None if row[name] is None else (row[name] - mean) / std
+
+    def best(row):
+        x = [value(row, f) for f in features]
+        if None in x:
+            return None
+        return max(sorted(coefs), key=lambda k: coefs[k][M.INTERCEPT] + sum(coefs[k][f] * v for f, v in zip(features, x)))
+
+    key = lambda r: tuple((v is None, v if v is not None else 0) for v in r)
+    columns = ["id", "gender", "race", "age_years", V.LABEL]
+    wanted = sorted(([*(r[c] for c in columns), best(r)] for r in patients), key=lambda r: key([*r[:2], str(r[2]), *r[3:]]))
+    found = sorted((list(r) for r in scored.collect()), key=lambda r: key([*r[:2], str(r[2]), *r[3:]]))
+    assert found == wanted and any(r[-1] is not None for r in found)
