@@ -79,6 +79,7 @@ JOBS = {
     "logistic_fit": severity.logistic_fit,
     "severity_model": severity.severity_model,
     "score_new_patients": severity.score_new_patients,
+    "severity_predictor_comparison": severity.severity_predictor_comparison,
     "holdout_evaluation": severity.holdout_evaluation,
     "severity_cross_validation": severity.severity_cross_validation,
     "coefficient_stability": severity.coefficient_stability,

@@ -16,7 +16,7 @@ from cohortkit.operators import features as FT
 from cohortkit.operators import model as M
 from cohortkit.operators import sampling as S
 from cohortkit.plans.intake_jobs import intake_patient_features
-from cohortkit.plans.patients import PATIENT_COLUMNS, materialized_patient_table, patient_table
+from cohortkit.plans.patients import PATIENT_COLUMNS, TREATMENT_FLAGS, materialized_patient_table, patient_table
 from cohortkit.session import default_output
 from cohortkit.sources import sinks
 from cohortkit.sources.tables import read_model_coefficients, read_scaling_stats
@@ -331,6 +331,44 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     return M.f1_summary(M.confusion_matrix(scored, LABEL, "symptoms_pred"))
 
 
+def _predictor_sets(data: SeverityData) -> dict[str, dict[str, Column]]:
+    """Model inputs by the question they answer: name and value of each, as they enter the model."""
+    inputs = {name: F.col(column).cast("double") for name, column in zip(data.inputs, data.columns)}
+    treatment = {n: c for n, c in inputs.items() if n in TREATMENT_FLAGS}
+    demographics = {n: c for n, c in inputs.items() if n in ("gender", "age_years") or n.startswith("race_")}
+    health = {n: c for n, c in inputs.items() if n not in treatment and n not in demographics}
+    products = {f"{t}*{n}": a * b for t, a in treatment.items() for n, b in (demographics | health).items()}
+    return {"demographics": demographics, "treatment": treatment, "health": health, "all": inputs,
+            "interactions": inputs | products}
+
+
+def severity_predictor_comparison(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """How well demographics, health history and treatment predict severity, alone and together.
+
+    One model per set of inputs, all fitted on the same training rows. Log loss and weighted F1 are taken
+    over the validation rows whose label occurs in training.
+    """
+    data = SeverityData(spark, data_dir, seed)
+    train = data.split("train").withColumn("_w", FT.weight_column(data.class_counts, LABEL)).checkpoint()
+    valid = data.split("valid").checkpoint()
+    result = []
+    for name, inputs in _predictor_sets(data).items():
+        rows = train.select(LABEL, "_w", FT.feature_array(list(inputs.values())).alias("features"))
+        model = M.collect_coefficients(M.fit_logistic(rows, list(inputs), "features", LABEL, "_w"))
+        classes, scores = M.class_scores(model, inputs)
+        known = valid.where(F.col(LABEL).isin(classes)).select(LABEL, F.array(*scores).alias("scores"))
+        best = F.array_max("scores")
+        position = lambda x: F.array_position(F.array(*[F.lit(k) for k in classes]), x)
+        total = F.aggregate("scores", F.lit(0.0), lambda acc, s: acc + F.exp(s - best))
+        loss = F.log(total) + best - F.element_at("scores", position(F.col(LABEL)).cast("int"))
+        predicted = F.element_at(F.array(*[F.lit(k) for k in classes]), F.array_position("scores", best).cast("int"))
+        scored = known.select(LABEL, loss.alias("loss"), predicted.alias("predicted"))
+        n_rows, log_loss = scored.agg(F.count(F.lit(1)), F.avg("loss")).first()
+        f1 = M.f1_summary(M.confusion_matrix(scored, LABEL, "predicted")).first()["weighted_f1"]
+        result.append((name, len(inputs), n_rows, log_loss, f1))
+    return spark.createDataFrame(result, "predictor_set string, n_inputs int, n_rows bigint, log_loss double, weighted_f1 double")
+
+
 def _cv_models(spark: SparkSession, data_dir: str, folds: int, repeats: int, seed: int, parallelism: int):
     data = SeverityData(spark, data_dir, seed)
     train = data.split("train")

@@ -118,3 +118,20 @@ def test_new_patients_are_scored_like_known_ones(spark, sf0001, tmp_path):
     wanted = sorted(([*(r[c] for c in columns), best(r)] for r in patients), key=lambda r: key([*r[:2], str(r[2]), *r[3:]]))
     found = sorted((list(r) for r in scored.collect()), key=lambda r: key([*r[:2], str(r[2]), *r[3:]]))
     assert found == wanted and any(r[-1] is not None for r in found)
+
+
+def test_predictor_sets_share_rows_and_the_full_model(spark, sf001, fitted):
+    data, _, _ = fitted
+    found = {r["predictor_set"]: r for r in V.severity_predictor_comparison(spark, sf001).collect()}
+    size = {k: r["n_inputs"] for k, r in found.items()}
+    assert size["all"] == len(data.inputs) == size["demographics"] + size["treatment"] + size["health"]
+    assert size["treatment"] == 3 and size["interactions"] == size["all"] + 3 * (size["demographics"] + size["health"])
+    assert len({r["n_rows"] for r in found.values()}) == 1
+    coefs = M.collect_coefficients(data.fit(data.split("train"), data.class_counts))
+    rows = data.split("valid").select("features", V.LABEL).toPandas()
+    classes = sorted(coefs)
+    z = np.column_stack([np.array(rows["features"].tolist()) @ [coefs[k][f] for f in data.inputs] + coefs[k][M.INTERCEPT]
+                         for k in classes])
+    chance = np.exp(z) / np.exp(z).sum(axis=1, keepdims=True)
+    own = chance[np.arange(len(rows)), [classes.index(y) for y in rows[V.LABEL]]]
+    assert found["all"]["n_rows"] == len(rows) and found["all"]["log_loss"] == pytest.approx(-np.log(own).mean(), rel=1e-6)
