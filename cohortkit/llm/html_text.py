@@ -37,6 +37,9 @@ BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent "
     "disclaimer footer header login menu modal nav navbar navigation newsletter notice pagination popup promo "
     "promoted related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Names that only describe what else a page or an article has, such as has-sidebar, tag-social or comments-open.
+DESCRIBING_STARTS = frozenset("has with without no category tag".split())
+DESCRIBING_ENDS = frozenset("open opened closed enabled disabled".split())
 
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "container"]
 # Labelled blocks: the features in the order above, then 1 for article text. Link densities are shares of
@@ -68,25 +71,35 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _NAME_WORDS = re.compile(r"[a-z]+")
 
 
+def _names_boilerplate(name: str) -> bool:
+    """Whether a single class, id or role names a container of boilerplate, and not just a trait."""
+    found = _NAME_WORDS.findall(name.split("--")[0])
+    if found and found[-1] in DESCRIBING_ENDS:
+        return False
+    start = next((i for i, word in enumerate(found) if word in DESCRIBING_STARTS), len(found))
+    return any(word in BOILERPLATE_NAMES for word in found[:start])
+
+
 def _marks_boilerplate(attributes: str) -> bool:
-    return any(word in BOILERPLATE_NAMES for found in _NAMED.findall(attributes)
-               for word in _NAME_WORDS.findall(" ".join(found).lower()))
+    return any(_names_boilerplate(name) for found in _NAMED.findall(attributes) for name in " ".join(found).lower().split())
 
 
 def flat_blocks(page: str) -> list[tuple[str, int, float, int]]:
     """Text, words, link density and container of every block of a page with text, in page order.
 
     Unclosed, crossed and truncated tags are taken as browsers do: an end tag closes everything opened
-    since its start tag, and what is never closed lasts to the end of the page.
+    since its start tag, and what is never closed lasts to the end of the page. An article inside a container
+    that only its name marks as boilerplate is an article; inside a boilerplate tag it is not.
     """
     blocks, parts, opened = [], [], []
+    # 1 in an article, -1 in boilerplate by name, -2 in boilerplate by tag.
     place, words, linked, links = 0, 0, 0, 0
 
     def end_block() -> None:
         nonlocal words, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((text, words, min(1.0, linked / words) if words else 0.0, place))
+            blocks.append((text, words, min(1.0, linked / words) if words else 0.0, max(place, -1)))
         parts.clear()
         words = linked = 0
 
@@ -124,9 +137,11 @@ def flat_blocks(page: str) -> list[tuple[str, int, float, int]]:
             while opened and (opened[-1][0] == "p" or opened[-1][0] == tag and tag in IMPLIED_ENDS):
                 place = opened.pop()[1]
             opened.append((tag, place))
-            if tag in BOILERPLATE_TAGS or tag not in ("html", "body") and _marks_boilerplate(attributes):
-                place = -1
-            elif tag in ARTICLE_TAGS and place == 0:
+            if tag in BOILERPLATE_TAGS:
+                place = -2
+            elif tag not in ("html", "body") and _marks_boilerplate(attributes):
+                place = min(place, -1)
+            elif tag in ARTICLE_TAGS and place > -2:
                 place = 1
         elif any(tag == name for name, _ in opened):
             while opened:

@@ -20,6 +20,22 @@ def test_article_text_without_boilerplate(spark):
     assert found[2].text == found[3].text == "" and len(found) == 5
 
 
+def test_articles_survive_wrappers_named_after_boilerplate(spark):
+    # Pages made up for the test.
+    story = "<p>The river rose by two metres overnight and the old bridge had to be closed to all traffic.</p>"
+    advert = "<p>Buy two pairs of shoes today and get the third pair for half of the price.</p>"
+    pages = [
+        f'<div class="layout has-sidebar"><article>{story}</article><div class="sidebar">{advert}</div></div>',
+        f'<article class="post comments-open tag-social">{story}<div class="share">{advert}</div></article>',
+        f'<div class="banner-layout"><article>{story}</article>{advert}</div>',
+        f'<div id="page" class="page--sidebar"><main>{story}</main><aside><article>{advert}</article></aside></div>',
+        f'<main>{story}</main><div class="comments"><article class="comment">{advert}</article></div>',
+    ]
+    found = html_text.extract_text(spark.createDataFrame(list(enumerate(pages)), "page_id bigint, html string").selectExpr(
+        "page_id", "'u' as url", "html")).orderBy("page_id").collect()
+    assert [r.text for r in found] == [story[3:-4]] * len(pages)
+
+
 def test_captures_are_judged_by_the_entries_of_their_time(spark):
     entries = spark.createDataFrame([
         ("block", "Bad.example", "2020-01-10", "add"), ("block", "bad.example", "2020-02-10", "remove"),
