@@ -1,14 +1,17 @@
 """Toxicity classifier that is held steady when a text mentions another group of people.
 
-A linear model over the words of a text and their beginnings. For every labelled text that mentions
+A linear model over how often the words of a text and their beginnings occur, damped by a logarithm. For every labelled text that mentions
 an identity term, the same text with the term swapped is scored too, and the fit is penalised for any
 change of the score, so that neutral mentions of a group do not look toxic.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,22 +36,38 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _BEGINNINGS = range(3, 8)
 
 
-def _features(tokens: set[str]) -> np.ndarray:
-    """Hashes of the words and of their first 3 to 7 letters."""
-    found = {f"={w}" for w in tokens} | {w[:n] for w in tokens for n in _BEGINNINGS if len(w) >= n}
-    return np.unique(np.fromiter((xxhash.xxh64_intdigest(f) for f in found), dtype=np.uint64, count=len(found)))
+# Words whose features a task remembers.
+REMEMBERED_WORDS = 1 << 17
 
 
-def _tokens(text: str) -> set[str]:
-    return set(_LETTERS.findall(text.lower()))
+def _features(word: str) -> list[int]:
+    """Hashes of a word and of its first 3 to 7 letters."""
+    return [xxhash.xxh64_intdigest(f) for f in ("=" + word, *(word[:n] for n in _BEGINNINGS if len(word) >= n))]
 
 
-def _swapped(tokens: set[str], terms) -> list[set[str]]:
+def _tokens(text: str) -> Counter[str]:
+    return Counter(_LETTERS.findall(text.lower()))
+
+
+def _counted(tokens: Counter[str], features=_features) -> Counter[int]:
+    """How often each feature occurs."""
+    found = Counter()
+    for word, n in tokens.items():
+        for feature in features(word):
+            found[feature] += n
+    return found
+
+
+def _swapped(tokens: Counter[str], terms) -> list[Counter[str]]:
     """The words with every identity term replaced, once by the next of its kind and once by a neutral word."""
     following = {t: kind[(i + 1) % len(kind)] for kind in terms for i, t in enumerate(kind)}
-    if not tokens & following.keys():
+    if not tokens.keys() & following.keys():
         return []
-    return [{following.get(t, t) for t in tokens}, {NEUTRAL if t in following else t for t in tokens}]
+    swaps = [Counter(), Counter()]
+    for word, n in tokens.items():
+        swaps[0][following.get(word, word)] += n
+        swaps[1][NEUTRAL if word in following else word] += n
+    return swaps
 
 
 @dataclass
@@ -59,12 +78,18 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
+    def values(self, texts: list[str | None]) -> np.ndarray:
+        weights = dict(zip(self.keys.tolist(), self.weights.tolist()))
+
+        @lru_cache(REMEMBERED_WORDS)
+        def chosen(word: str) -> list[int]:
+            return [f for f in _features(word) if f in weights]
+
+        return np.array([self.intercept + sum(weights[f] * np.log2(1 + n) for f, n in _counted(_tokens(t or ""), chosen).items())
+                         for t in texts], dtype=float)
+
     def value(self, text: str | None) -> float:
-        found = _features(_tokens(text or ""))
-        if not len(found) or not len(self.keys):
-            return self.intercept
-        at = np.minimum(np.searchsorted(self.keys, found), len(self.keys) - 1)
-        return self.intercept + float(self.weights[at[self.keys[at] == found]].sum())
+        return float(self.values([text])[0])
 
     def score(self, text: Column) -> Column:
         """Probability that a text is toxic, as a column expression."""
@@ -72,73 +97,92 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def scores(texts: pa.Array) -> pa.Array:
-            found = np.array([model.value(t) for t in texts.to_pylist()], dtype=float)
-            return pa.array(1 / (1 + np.exp(-np.clip(found, -500, 500))))
+            return pa.array(1 / (1 + np.exp(-np.clip(model.values(texts.to_pylist()), -500, 500))))
 
         return scores(text)
 
 
-def _fit(rows: list[np.ndarray], y: np.ndarray, swaps: list[tuple[int, np.ndarray]], chosen: float,
+# A text's features, sorted, with their damped counts.
+_Row = tuple[np.ndarray, np.ndarray]
+
+
+def _fit(rows: list[_Row], y: np.ndarray, swaps: list[tuple[int, _Row]], chosen: float, most_features: int,
          steady: float, ridge: float, steps: int) -> ToxicityModel:
     """Weights by accelerated gradient steps.
 
-    Features whose presence goes with the toxic label (chi-squared of at least ``chosen``) take part.
+    The ``most_features`` features that go best with the toxic label take part: those with the largest squared
+    correlation times the number of texts (the chi-squared statistic, for counts), if it is at least ``chosen``.
     ``swaps`` holds the features of swapped texts with the row they come from.
     """
-    keys, at = np.unique(np.concatenate(rows), return_inverse=True)
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    toxic, clean = y.sum(), (1 - y).sum()
-    a, c = np.bincount(at, y[owner], len(keys)), np.bincount(at, 1 - y[owner], len(keys))
-    chi = len(y) * (a * (clean - c) - (toxic - a) * c) ** 2 / np.maximum(
-        (a + c) * (len(y) - a - c) * toxic * clean, 1e-9)
-    keys = keys[(chi >= chosen) & (a * clean > c * toxic)]
-
-    def matrix(sets: list[np.ndarray]) -> np.ndarray:
-        return np.array([np.isin(keys, s) for s in sets], dtype=np.float32).reshape(len(sets), len(keys))
-
-    x = np.column_stack([matrix(rows), np.ones(len(rows), np.float32)])
-    change = np.column_stack([matrix([s for _, s in swaps]), np.ones(len(swaps), np.float32)]) - x[[i for i, _ in swaps]]
+    keys, at = np.unique(np.concatenate([k for k, _ in rows]), return_inverse=True)
+    owner, counts = np.repeat(np.arange(len(rows)), [len(k) for k, _ in rows]), np.concatenate([c for _, c in rows])
+    total, squares = np.bincount(at, counts, len(keys)), np.bincount(at, counts ** 2, len(keys))
+    together = np.bincount(at, counts * y[owner], len(keys)) - total * y.mean()
+    chi = len(y) * together ** 2 / np.maximum((squares - total ** 2 / len(y)) * len(y) * y.var(), 1e-9)
+    rank = np.lexsort((keys, -chi))
+    keys = np.sort(keys[rank[(chi >= chosen)[rank] & (together > 0)[rank]][:most_features]])
+
+    def matrix(found: list[_Row]) -> np.ndarray:
+        x = np.zeros((len(found), len(keys) + 1), dtype=np.float32)
+        x[:, -1] = 1
+        for i, (own, counts) in enumerate(found):
+            at = np.searchsorted(own, keys)
+            held = np.flatnonzero(np.append(own, np.uint64(0))[at] == keys)
+            x[i, held] = counts[at[held]]
+        return x
+
+    def stretch(x: np.ndarray) -> float:
+        """Largest eigenvalue of x'x, a little above."""
+        square = (x.T @ x).astype(float)
+        return float(np.linalg.eigvalsh(square)[-1]) * 1.001
+
+    x = matrix(rows)
+    change = matrix([s for _, s in swaps]) - x[[i for i, _ in swaps]]
     pull = np.r_[np.full(len(keys), ridge), 0.0]
-    most = 0.25 * np.linalg.norm(x, 2) ** 2 / len(y) + ridge
+    most = 0.25 * stretch(x) / len(y) + ridge
     if len(swaps):
-        most += steady * np.linalg.norm(change, 2) ** 2 / len(swaps)
-    w = ahead = np.zeros(x.shape[1])
+        most += steady * stretch(change) / len(swaps)
+    w = ahead = np.zeros(x.shape[1], dtype=np.float32)
+    pull, y = pull.astype(np.float32), y.astype(np.float32)
     speed = 1.0
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
         slope = x.T @ (p - y) / len(y) + pull * ahead
         if len(swaps):
             slope += steady * (change.T @ (change @ ahead)) / len(swaps)
-        new, faster = ahead - slope / most, (1 + np.sqrt(1 + 4 * speed * speed)) / 2
+        new, faster = ahead - slope / most, (1 + math.sqrt(1 + 4 * speed * speed)) / 2
         ahead, w, speed = new + (speed - 1) / faster * (new - w), new, faster
-    return ToxicityModel(keys, w[:-1], float(w[-1]))
+    return ToxicityModel(keys, w[:-1].astype(float), float(w[-1]))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fold: int = 5, held_out: int = 0, per_class: int = 3000,
-                 terms=IDENTITY_TERMS, steady: float = 10.0, chosen: float = 30.0, ridge: float = 1e-3,
-                 steps: int = 400) -> ToxicityModel:
+                 terms=IDENTITY_TERMS, steady: float = 10.0, chosen: float = 0.0, most_features: int = 2000,
+                 ridge: float = 1e-3, steps: int = 400) -> ToxicityModel:
     """Fit on at most ``per_class`` labelled documents of each class outside the held-out fold.
 
-    ``steady`` weighs the squared change of the score when identity terms are swapped. If a class
+    ``steady`` weighs the squared change of the score when identity terms are swapped. The bound
+    ``most_features`` keeps the fit's matrix small; the ridge penalty decides among them. If a class
     has no text, every score is the share of toxic labels (0.5 without any).
     """
     sample = labelled_sample(docs, labels, "toxic", fold, held_out, per_class)
 
     def read_features(batches):
         for batch in batches:
-            sets, y, swap = [], [], []
+            sets, times, y, swap = [], [], [], []
             for text, label in zip(batch["text"].to_pylist(), batch["y"].to_pylist()):
                 tokens = _tokens(text)
                 for n, own in enumerate([tokens, *_swapped(tokens, terms)]):
-                    sets.append(_features(own).tobytes())
+                    counts = sorted(_counted(own).items())
+                    sets.append(np.array([f for f, _ in counts], dtype=np.uint64).tobytes())
+                    times.append(np.log2(1 + np.array([n for _, n in counts], dtype=np.float32)).tobytes())
                     y.append(label)
                     swap.append(n)
-            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), pa.array(y, pa.int32()), pa.array(swap, pa.int32())],
-                                             ["found", "y", "swap"])
+            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), pa.array(times, pa.binary()), pa.array(y, pa.int32()),
+                                              pa.array(swap, pa.int32())], ["found", "times", "y", "swap"])
 
     rows, y, swaps = [], [], []
-    for r in sample.mapInArrow(read_features, "found binary, y int, swap int").toLocalIterator():
-        found = np.frombuffer(r.found, dtype=np.uint64)
+    for r in sample.mapInArrow(read_features, "found binary, times binary, y int, swap int").toLocalIterator():
+        found = np.frombuffer(r.found, dtype=np.uint64), np.frombuffer(r.times, dtype=np.float32)
         if r.swap:
             swaps.append((len(rows) - 1, found))
         else:
@@ -147,7 +191,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fold: int = 5, held_out: in
     if len(set(y)) < 2:
         share = (sum(y) + 1) / (len(y) + 2)
         return ToxicityModel(np.array([], np.uint64), np.array([]), float(np.log(share / (1 - share))))
-    return _fit(rows, np.array(y), swaps, chosen, steady, ridge, steps)
+    return _fit(rows, np.array(y), swaps, chosen, most_features, steady, ridge, steps)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

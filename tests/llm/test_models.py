@@ -74,6 +74,14 @@ def test_neutral_mentions_of_a_group_do_not_look_toxic(spark, make_docs):
     assert steady.value("what an idiot") > steady.value("muslims at the market")
 
 
+def test_few_labels_and_repeated_words_tell_toxic_texts(spark, make_docs):
+    # Sentences made up for the test; a single "silly" is harmless, a repeated one is not.
+    texts = [f"story{i} about town {('silly market', 'silly silly silly market')[i % 2]}" for i in range(24)]
+    labels = spark.createDataFrame([(i + 1, i % 2) for i in range(24)], "doc_id bigint, toxic int")
+    model = toxicity.fit_toxicity(make_docs(texts), labels)
+    assert model.value("silly silly silly town") > 0 > model.value("a silly town")
+
+
 def test_text_scores_are_exact_where_stated_and_beat_the_baseline(spark, data):
     found = pitman_yor.document_scores(spark, data).toPandas()
     texts = {r.doc_id: (r.text or "").encode().lower().split() + [b""] for r in read(spark, data, "documents").collect()}
