@@ -1,11 +1,17 @@
 """Language-model scores from a hierarchical Pitman-Yor model.
 
 Restaurants for contexts share parents. A text's context is its most frequent letter beyond ASCII, which
-tells languages and scripts apart; its words are customers of that context's restaurant. The tables there
+tells languages and scripts apart. Within it every word has a restaurant for the words that follow it; a text
+starts after the end of another. The tables there are the customers of the context's restaurant, whose tables
 are the customers of one restaurant for all words, whose base distribution mixes an equal chance for every
 known word and one unknown word with the word's spelling. Spelling has a restaurant for every context of up
-to three preceding bytes, each below the one that drops its oldest byte. Gibbs sweeps reseat all customers,
-and predictive probabilities are averaged over the kept sweeps.
+to three preceding bytes, each below the one that drops its oldest byte. A sweep seats the customers of the
+previous words, then Gibbs sweeps reseat all others, whose predictive probabilities are averaged over the kept
+sweeps.
+
+A word's chance after another is own + leave * chance in the context. Its logarithm is the sum of those of
+leave, which only depends on the previous word, of the chance in the context, and, for pairs that were
+learned, of a gain. So texts meet words and pairs in separate joins.
 
 Contexts of bytes tell them apart by their lowest five bits, which keeps all letters apart, so the spelling
 table has a fixed greatest size (32^3 * 256 cells). Everything that grows with the corpus - words, counts,
@@ -21,7 +27,8 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.common import read, remainder, stored, words
@@ -149,6 +156,87 @@ def count_words(docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n"), F.collect_list(F.when(F.col("n") > 0, F.struct("context", "n"))).alias("held"))
 
 
+def neighbours(context: int, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Previous word, word and number of the text for all words and ends of texts of one context.
+
+    Words are numbered like ``xxhash64(context, word)`` of Spark.
+    """
+    seed = xxhash.xxh64_intdigest(context.to_bytes(8, "little"), 42)
+    tokens, sizes, known = [b""], [], {}
+    for text in texts:
+        own = words(text)
+        tokens += own
+        tokens.append(b"")
+        sizes.append(len(own) + 1)
+    place = np.fromiter((known.setdefault(t, len(known)) for t in tokens), dtype=np.int64, count=len(tokens))
+    ids = np.array([xxhash.xxh64_intdigest(w, seed) for w in known], dtype=np.uint64).view(np.int64)[place]
+    return ids[:-1], ids[1:], np.repeat(np.arange(len(texts)), sizes)
+
+
+def pair_key(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for a word after another."""
+    word = word.view(np.uint64)
+    return previous ^ ((word << np.uint64(1)) | (word >> np.uint64(63))).view(np.int64)
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """previous, word, pair and n of all neighbours in the rows with ``learn``, counted in each batch before the shuffle."""
+    def each(batches):
+        for batch in batches:
+            texts: dict[int, list[bytes | None]] = {}
+            for text in batch["text"].cast(pa.binary()).to_pylist():
+                texts.setdefault(context_of(text), []).append(text)
+            for context, own in texts.items():
+                previous, word, _ = neighbours(context, own)
+                pair, at, n = np.unique(pair_key(previous, word), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (previous[at], word[at], pair, n)],
+                                                 ["previous", "word", "pair", "n"])
+
+    found = docs.filter("learn").select("text").mapInArrow(each, "previous bigint, word bigint, pair bigint, n bigint")
+    return found.groupBy("pair").agg(F.max("previous").alias("previous"), F.max("word").alias("word"), F.sum("n").alias("n"))
+
+
+def seat_pairs(pairs: DataFrame, places: DataFrame) -> tuple[DataFrame, float]:
+    """Tables of every pair, and the discount; ``places`` has context and id of every word in its contexts.
+
+    The sweep starts with one table for each pair, which gives the chances in the context.
+    """
+    seen = pairs.agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
+    discount = discount_of(seen.once, seen.twice)
+    before = places.join(pairs.groupBy(F.col("word").alias("id")).agg(F.count("*").alias("tables")), "id")
+    whole = before.groupBy("context").agg(F.sum("tables").alias("whole"))
+    chance = before.join(F.broadcast(whole), "context").select(F.col("id").alias("word"), (F.col("tables") / F.col("whole")).alias("chance"))
+    rooms = pairs.groupBy("previous").agg(F.count("*").alias("dishes"))
+
+    def each(batches):
+        for batch in batches:
+            tables = seat(batch["n"].to_numpy(), batch["appeal"].to_numpy(), discount, batch["pair"].to_numpy().view(np.uint64), 0)
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("previous", "word", "pair", "n")), pa.array(tables)],
+                                             ["previous", "word", "pair", "n", "tables"])
+
+    several = pairs.filter("n > 1").join(chance, "word").join(rooms, "previous").select(
+        "previous", "word", "pair", "n", ((STRENGTH + discount * F.col("dishes")) * F.col("chance")).alias("appeal"))
+    alone = pairs.filter("n = 1").select("previous", "word", "pair", "n", F.lit(1.0).alias("tables"))
+    return stored(several.mapInArrow(each, "previous bigint, word bigint, pair bigint, n bigint, tables double").unionAll(alone)), discount
+
+
+def _with_tables(counts: DataFrame, seated: DataFrame, discount: float) -> DataFrame:
+    """Counted words whose customers in each context are the tables of the previous words' restaurants.
+
+    ``held`` gets the customers as n, the count as seen, the tables of the words that follow as room, and what
+    that restaurant leaves to the context as leave.
+    """
+    places = counts.select("word", F.explode("held").alias("h")).select(
+        "word", "h.context", F.col("h.n").alias("seen"), F.xxhash64("h.context", "word").alias("id"))
+    served = seated.groupBy(F.col("word").alias("id")).agg(F.sum("tables").cast("bigint").alias("n"))
+    room = seated.groupBy(F.col("previous").alias("id")).agg(F.sum("tables").alias("room"))
+    held = places.join(served, "id").join(room, "id").withColumn(
+        "leave", (STRENGTH + discount * F.col("room")) / (STRENGTH + F.col("seen"))).groupBy("word").agg(
+        F.collect_list(F.struct("context", "n", "seen", "room", "leave")).alias("held"))
+    nothing = F.array().cast(held.schema["held"].dataType)
+    return counts.select("word", "n").join(held, "word", "left").select("word", "n", F.coalesce("held", nothing).alias("held"))
+
+
 @dataclass
 class _State:
     """What all tasks know of the last sweep: spelling, tables of each context and of the word restaurant."""
@@ -186,7 +274,8 @@ class WordModel:
     """Scored words with the corpus totals.
 
     ``table`` has word, n, parent (probability in the word restaurant) and own (what each context adds);
-    a word's probability in a context is own + escape * parent.
+    a word's probability in a context is own + escape * parent. With it stand the tables of the words that follow
+    (room) and the share that they leave to the context (leave).
     """
 
     table: DataFrame
@@ -199,10 +288,11 @@ class WordModel:
 def fit_words(counts: DataFrame, sweeps: int = 3, burn_in: int = 1, draws: int = 3) -> WordModel:
     """Sample the model over counted words and average every word's probabilities."""
     spread = counts.sparkSession.sparkContext.broadcast
-    total = counts.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("v"), F.count_if(F.col("n") == 1).alias("once"),
-                       F.count_if(F.col("n") == 2).alias("twice")).first()
+    customers = F.aggregate("held", F.lit(0).cast("bigint"), lambda sum, h: sum + h["n"])
+    total = counts.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("v"), F.count_if(customers == 1).alias("once"),
+                       F.count_if(customers == 2).alias("twice")).first()
     contexts = counts.select(F.explode("held").alias("h"), "word").groupBy("h.context").agg(
-        F.sum("h.n").alias("n"), F.count("*").alias("words"), F.sum(F.when(F.length("word") == 0, F.col("h.n"))).alias("texts")).toPandas()
+        F.sum("h.n").alias("n"), F.count("*").alias("words"), F.sum(F.when(F.length("word") == 0, F.col("h.seen"))).alias("texts")).toPandas()
 
     def by_context(column: str) -> np.ndarray:
         return np.bincount(contexts["context"].astype(int), contexts[column].fillna(0).astype(float), CONTEXTS)
@@ -245,39 +335,90 @@ def fit_words(counts: DataFrame, sweeps: int = 3, burn_in: int = 1, draws: int =
                 _, _, _, context, count, seated, _, chance = model.reseat(batch, chances, sweeps + draw)
                 parent = parent + chance / draws
                 own = own + (count - model.discount * seated) / (STRENGTH + model.context_customers[context]) / draws
-            pairs = pa.StructArray.from_arrays([pa.array(context), pa.array(own, pa.float64())], ["key", "value"])
+            held = batch["held"].flatten()
+            pairs = pa.StructArray.from_arrays([pa.array(context), pa.array(own, pa.float64()), held.field(3), held.field(4)],
+                                               ["key", "value", "room", "leave"])
             offsets = batch["held"].offsets
             offsets = pa.array(offsets.to_numpy() - offsets[0].as_py(), pa.int32())
             yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(parent), pa.ListArray.from_arrays(offsets, pairs)],
                                              ["word", "n", "parent", "own"])
 
-    table = stored(keyed.mapInArrow(average, "word binary, n bigint, parent double, own array<struct<key bigint, value double>>"))
+    table = stored(keyed.mapInArrow(average, "word binary, n bigint, parent double, own array<struct<key bigint, value double, room double, leave double>>"))
     texts = by_context("texts")
     return WordModel(table, total.n or 0, total.v,
                      (STRENGTH + state.discount * state.context_tables) / (STRENGTH + state.context_customers),
                      np.log10((texts + 1) / (texts.sum() + CONTEXTS)))
 
 
+def _frequent(band: Column, table: DataFrame, most: int) -> int:
+    """Least band of counts that still belongs to the ``most`` most frequent rows."""
+    held, least = 0, 1 << 20
+    for row in table.groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect():
+        held += row["count"]
+        if held > most:
+            break
+        least = row.band
+    return least
+
+
+def pair_gains(seated: DataFrame, model: WordModel, discount: float) -> DataFrame:
+    """pair, n and gain: log10 of what having been learned adds to the chance of a word after another."""
+    escape = F.array(*[F.lit(float(e)) for e in model.escape])
+    places = stored(model.table.select("word", "parent", F.explode("own").alias("o")).select(
+        F.xxhash64("o.key", "word").alias("id"), "o.room", (F.col("o.value") + F.get(escape, F.col("o.key").cast("int")) * F.col("parent")).alias("chance")))
+    return seated.join(places.select(F.col("id").alias("previous"), "room"), "previous").join(
+        places.select(F.col("id").alias("word"), "chance"), "word").select("pair", "n", F.log10(
+            1 + (F.col("n") - discount * F.col("tables")) / ((STRENGTH + discount * F.col("room")) * F.col("chance"))).alias("gain"))
+
+
+def add_gains(numbered: DataFrame, gains: DataFrame, band: Column, frequent: int) -> DataFrame:
+    """row and gain: the sum over all neighbours in a text. The most frequent pairs are looked up in every task."""
+    least = _frequent(band, gains, frequent)
+    common = gains.filter(band >= least).orderBy("pair").select("pair", "gain").toPandas()
+    shared = numbered.sparkSession.sparkContext.broadcast(
+        (np.append(common["pair"].to_numpy(dtype=np.int64), np.iinfo(np.int64).max), np.append(common["gain"].to_numpy(dtype=float), 0.0)))
+
+    def each(batches):
+        keys, values = shared.value
+        for batch in batches:
+            texts: dict[int, list[tuple[int, bytes | None]]] = {}
+            for row, text in zip(batch["row"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
+                texts.setdefault(context_of(text), []).append((row, text))
+            for context, own in texts.items():
+                rows = np.array([row for row, _ in own])
+                previous, word, owner = neighbours(context, [text for _, text in own])
+                pair = pair_key(previous, word)
+                at = np.searchsorted(keys, pair)
+                known = keys[at] == pair
+                sums = np.bincount(owner, values[at] * known, len(own))
+                # The sums travel under the row's number, a key that no other row has.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([rows, rows[owner[~known]]])), pa.array(np.concatenate([rows, pair[~known]])),
+                     pa.array(np.concatenate([sums, np.zeros((~known).sum())]))], ["row", "pair", "sum"])
+
+    parts = numbered.select("row", "text").mapInArrow(each, "row bigint, pair bigint, sum double")
+    return parts.join(gains.filter(band < least).select("pair", "gain"), "pair", "left").groupBy("row").agg(
+        F.sum(F.col("sum") + F.coalesce("gain", F.lit(0.0))).alias("gain"))
+
+
 def score_texts(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
     """Score every text by the model learned from the rows with ``learn``.
 
     ``docs`` has doc_id, text and learn. Returns for every row doc_id, learn, n_tokens (words and one end),
     n_known (tokens seen in learning), train_tokens, base_score (add-one unigram) and score (this model, with
     the chance of the text's context), both log10 probabilities of the text. A null text is an empty one. The
-    ``frequent`` most frequent words are looked up in every task; only the others are shuffled and joined, so
+    ``frequent`` most frequent words and pairs are looked up in every task; only the others are shuffled and joined, so
     no join key is hot.
     """
     docs = docs.select("doc_id", "text", F.coalesce("learn", F.lit(True)).alias("learn"))
-    model = fit_words(stored(count_words(docs)))
+    counts = stored(count_words(docs))
+    places = counts.select("word", F.explode("held").alias("h")).select("h.context", F.xxhash64("h.context", "word").alias("id"))
+    seated, discount = seat_pairs(stored(count_pairs(docs)), places)
+    model = fit_words(stored(_with_tables(counts, seated, discount)))
     table = model.table.withColumn("base", F.log10((F.col("n") + 1) / F.lit(float(model.tokens + model.distinct + 1))))
     # Bands of counts, eight for each doubling: the frequent words are whole bands that together fit.
     band = F.floor(8 * F.log2(F.col("n") + 1))
-    held, least = 0, 1 << 20
-    for row in table.groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect():
-        held += row["count"]
-        if held > frequent:
-            break
-        least = row.band
+    least = _frequent(band, table, frequent)
     common = table.filter(band >= least).toArrow().combine_chunks()
     known = {w: i for i, w in enumerate(common["word"].to_pylist())}
     counts = np.column_stack([common["n"].to_numpy() > 0, common["base"].to_numpy()]).reshape(-1, 2)
@@ -288,7 +429,8 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
     chances = np.outer(common["parent"].to_numpy(), np.append(model.escape[used], 1.0))
     for own in common["own"].chunks:
         pairs = own.flatten()
-        chances[np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy())), column[pairs.field(0).to_numpy()]] += pairs.field(1).to_numpy()
+        at = np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy())), column[pairs.field(0).to_numpy()]
+        chances[at] = (chances[at] + pairs.field(1).to_numpy()) * pairs.field(3).to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(
         (known, np.vstack([counts, np.zeros(2)]), np.vstack([np.log10(chances), np.zeros(len(used) + 1)]).astype(np.float32)))
 
@@ -317,15 +459,18 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
     parts = numbered.select("row", "text").mapInArrow(
         look_up, "row bigint, word binary, times bigint, context bigint, tokens double, seen double, base_sum double, score_sum double")
     escape = F.array(*[F.lit(float(e)) for e in model.escape])
-    own = F.aggregate("own", F.lit(0.0), lambda total, x: total + F.when(x["key"] == F.col("context"), x["value"]).otherwise(0.0))
+    own, left = (F.aggregate("own", F.lit(none), lambda found, x: F.when(x["key"] == F.col("context"), x[field]).otherwise(found))
+                 for field, none in (("value", 0.0), ("leave", 1.0)))
     each = lambda column: F.coalesce(F.col("times") * column, F.lit(0.0))
     scored = parts.join(table.filter(band < least), "word", "left").groupBy("row").agg(
         F.sum("tokens").cast("bigint").alias("n_tokens"),
         F.sum(F.col("seen") + each((F.col("n") > 0).cast("double"))).cast("bigint").alias("n_known"),
         F.sum(F.col("base_sum") + each(F.col("base"))).alias("base_score"),
-        F.sum(F.col("score_sum") + each(F.log10(own + F.get(escape, F.col("context").cast("int")) * F.col("parent")))).alias("score"))
-    return numbered.select("row", "doc_id", "learn").join(scored, "row").select(
-        "doc_id", "learn", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+        F.sum(F.col("score_sum") + each(F.log10((own + F.get(escape, F.col("context").cast("int")) * F.col("parent")) * left))).alias("score"))
+    gains = add_gains(numbered, stored(pair_gains(seated, model, discount)), band, frequent)
+    return numbered.select("row", "doc_id", "learn").join(scored, "row").join(gains, "row").select(
+        "doc_id", "learn", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score",
+        (F.col("score") + F.col("gain")).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,3 +105,16 @@ def test_text_scores_do_not_depend_on_which_words_are_shuffled(spark, make_docs)
     assert np.allclose([r.score for r in all_held], [r.score for r in none_held], rtol=1e-4)
     assert [r.n_tokens for r in none_held] == [4, 1, 1, 4, 301]
     assert pitman_yor.score_texts(docs.limit(0)).count() == 0
+
+
+def test_word_order_counts_and_texts_share_a_chance_of_one(spark, make_docs):
+    # Sentences made up for the test.
+    learned = ["the old dog sees a small cat", "a small cat sees the old dog"] * 20
+    docs = make_docs([*learned, "the old dog sees a small cat", "cat the small sees old a dog"]).selectExpr(
+        "doc_id", "text", "doc_id <= 40 as learn")
+    scores = {r.doc_id: r.score for r in pitman_yor.score_texts(docs).collect()}
+    assert scores[41] > scores[42] + 3
+    # Different texts share a chance of one.
+    docs = make_docs([*["b a", "a b", "a a", "b b b"] * 5, "", "a", "b", "a a", "a b"]).selectExpr("doc_id", "text", "doc_id <= 20 as learn")
+    chance = {r.doc_id - 20: 10 ** r.score for r in pitman_yor.score_texts(docs).collect() if r.doc_id > 20}
+    assert 0 < sum(chance.values()) < 1
