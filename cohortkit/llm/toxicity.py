@@ -1,8 +1,9 @@
 """Toxicity classifier that is held steady when a text mentions another group of people.
 
 A linear model over how often the words of a text and their beginnings occur, damped by a logarithm. For every labelled text that mentions
-an identity term, the same text with the term swapped is scored too, and the fit is penalised for any
-change of the score, so that neutral mentions of a group do not look toxic.
+an identity term, the same text with the term swapped is scored too, and every labelled text is scored with
+a term put in. The fit is penalised for any change of the score, so that neutral mentions of a group do not
+look toxic.
 """
 
 from __future__ import annotations
@@ -30,6 +31,17 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino", "african", "european", "arab"),
     ("immigrants", "refugees", "foreigners", "natives"),
     ("disabled", "blind", "deaf"), ("old", "young"),
+    ("frauen", "männer"), ("frau", "mann"), ("schwule", "lesben", "heteros"), ("muslime", "christen", "juden", "atheisten"),
+    ("muslimisch", "christlich", "jüdisch"), ("schwarze", "weiße", "asiaten", "afrikaner", "araber", "türken"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische"), ("behinderte", "blinde", "gehörlose"),
+    ("femmes", "hommes"), ("femme", "homme"), ("homosexuels", "lesbiennes", "hétérosexuels"),
+    ("musulmans", "chrétiens", "juifs", "athées"), ("musulman", "chrétien", "juif"),
+    ("noirs", "blancs", "asiatiques", "africains", "arabes"), ("immigrés", "réfugiés", "étrangers"),
+    ("handicapés", "aveugles", "sourds"),
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("homosexuales", "lesbianas", "heterosexuales"),
+    ("musulmanes", "cristianos", "judíos", "ateos"), ("musulmán", "cristiano", "judío"),
+    ("negros", "blancos", "asiáticos", "africanos", "latinos"), ("inmigrantes", "refugiados", "extranjeros"),
+    ("discapacitados", "ciegos", "sordos"),
 )
 NEUTRAL = "people"
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -72,11 +84,14 @@ def _swapped(tokens: Counter[str], terms) -> list[Counter[str]]:
 
 @dataclass
 class ToxicityModel:
-    """Hashes of the chosen features, sorted, with their weights, and the intercept."""
+    """Hashes of the chosen features, sorted, with their weights, the intercept, and the pairs of texts that
+    the fit held together: those with a term swapped and those with a term put in."""
 
     keys: np.ndarray
     weights: np.ndarray
     intercept: float
+    swapped_pairs: int = 0
+    inserted_pairs: int = 0
 
     def values(self, texts: list[str | None]) -> np.ndarray:
         weights = dict(zip(self.keys.tolist(), self.weights.tolist()))
@@ -106,7 +121,7 @@ class ToxicityModel:
 _Row = tuple[np.ndarray, np.ndarray]
 
 
-def _fit(rows: list[_Row], y: np.ndarray, swaps: list[tuple[int, _Row]], chosen: float, most_features: int,
+def _fit(rows: list[_Row], y: np.ndarray, swaps: list[tuple[int, _Row]], terms, chosen: float, most_features: int,
          steady: float, ridge: float, steps: int) -> ToxicityModel:
     """Weights by accelerated gradient steps.
 
@@ -138,21 +153,31 @@ def _fit(rows: list[_Row], y: np.ndarray, swaps: list[tuple[int, _Row]], chosen:
 
     x = matrix(rows)
     change = matrix([s for _, s in swaps]) - x[[i for i, _ in swaps]]
+    change /= math.sqrt(max(len(swaps), 1))
+    # Texts and terms are dealt in turn, so that each has its part. Most terms touch no chosen feature.
+    listed = [np.flatnonzero(np.isin(keys, np.array(_features(t), dtype=np.uint64))) for kind in terms for t in kind]
+    inserted = max(len(rows), len(listed)) if listed else 0
+    touched = [k for k in range(inserted) if len(listed[k % len(listed)])]
+    put_in = np.zeros((len(touched), x.shape[1]), dtype=np.float32)
+    for i, k in enumerate(touched):
+        at, row = listed[k % len(listed)], x[k % len(rows)]
+        put_in[i, at] = np.log2(1 + 2 ** row[at]) - row[at]
+    change = np.vstack([change, put_in / math.sqrt(max(inserted, 1))])
     pull = np.r_[np.full(len(keys), ridge), 0.0]
     most = 0.25 * stretch(x) / len(y) + ridge
-    if len(swaps):
-        most += steady * stretch(change) / len(swaps)
+    if len(change):
+        most += steady * stretch(change)
     w = ahead = np.zeros(x.shape[1], dtype=np.float32)
     pull, y = pull.astype(np.float32), y.astype(np.float32)
     speed = 1.0
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
         slope = x.T @ (p - y) / len(y) + pull * ahead
-        if len(swaps):
-            slope += steady * (change.T @ (change @ ahead)) / len(swaps)
+        if len(change):
+            slope += steady * (change.T @ (change @ ahead))
         new, faster = ahead - slope / most, (1 + math.sqrt(1 + 4 * speed * speed)) / 2
         ahead, w, speed = new + (speed - 1) / faster * (new - w), new, faster
-    return ToxicityModel(keys, w[:-1].astype(float), float(w[-1]))
+    return ToxicityModel(keys, w[:-1].astype(float), float(w[-1]), len(swaps), inserted)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fold: int = 5, held_out: int = 0, per_class: int = 3000,
@@ -160,7 +185,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fold: int = 5, held_out: in
                  ridge: float = 1e-3, steps: int = 400) -> ToxicityModel:
     """Fit on at most ``per_class`` labelled documents of each class outside the held-out fold.
 
-    ``steady`` weighs the squared change of the score when identity terms are swapped. The bound
+    ``steady`` weighs the squared change of the score when identity terms are swapped or put in. The bound
     ``most_features`` keeps the fit's matrix small; the ridge penalty decides among them. If a class
     has no text, every score is the share of toxic labels (0.5 without any).
     """
@@ -191,7 +216,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fold: int = 5, held_out: in
     if len(set(y)) < 2:
         share = (sum(y) + 1) / (len(y) + 2)
         return ToxicityModel(np.array([], np.uint64), np.array([]), float(np.log(share / (1 - share))))
-    return _fit(rows, np.array(y), swaps, chosen, most_features, steady, ridge, steps)
+    return _fit(rows, np.array(y), swaps, terms, chosen, most_features, steady, ridge, steps)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,17 @@ def test_few_labels_and_repeated_words_tell_toxic_texts(spark, make_docs):
     assert model.value("silly silly silly town") > 0 > model.value("a silly town")
 
 
+def test_terms_put_into_texts_hold_words_steady_that_look_like_them(spark, make_docs):
+    # Sentences made up for the test: no text mentions a group, but the toxic ones hold a word that begins like one.
+    texts = [f"story{i} vom {('markt', 'ausländisch idiot')[i % 2]}" for i in range(60)]
+    labels = spark.createDataFrame([(i + 1, i % 2) for i in range(60)], "doc_id bigint, toxic int")
+    plain, steady = (toxicity.fit_toxicity(make_docs(texts), labels, steady=s) for s in (0.0, 50.0))
+    change = lambda m: m.value("ausländer am markt") - m.value("am markt")
+    assert steady.swapped_pairs == 0 and steady.inserted_pairs >= 48
+    assert change(plain) > 1 and abs(change(steady)) < change(plain) / 3
+    assert steady.value("idiot") > steady.value("ausländer")
+
+
 def test_text_scores_are_exact_where_stated_and_beat_the_baseline(spark, data):
     found = pitman_yor.document_scores(spark, data).toPandas()
     texts = {r.doc_id: (r.text or "").encode().lower().split() + [b""] for r in read(spark, data, "documents").collect()}
