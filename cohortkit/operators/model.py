@@ -1,6 +1,5 @@
-"""Multinomial logistic regression: fitting with MLlib (polished by Newton steps
-computed as distributed passes), scoring with plain column expressions, and
-evaluation (confusion matrix, weighted F1).
+"""Multinomial logistic regression: fitting in distributed passes, scoring with
+plain column expressions, and evaluation (confusion matrix, weighted F1).
 
 A fitted model is a small table ``(class_label, feature, coefficient)`` with an
 ``intercept`` row per class. Scoring turns that table into one linear expression
@@ -10,16 +9,16 @@ shipping a model object or calling Python.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.operators.fitting import fit_together
+from cohortkit.session import ensure_checkpoint_dir
+
 INTERCEPT = "intercept"
-# A fit is only returned when its gradient norm is below this.
+# Fits aim at a gradient norm below the first, and are only returned below the second.
+FIT_TOLERANCE = 1e-7
 CONVERGED = 1e-4
 
 COEFFICIENT_SCHEMA = T.StructType([
@@ -73,120 +72,38 @@ def predict(df: DataFrame, model: dict[int, dict[str, float]], inputs: dict[str,
     return df.withColumn(output, argmax_class(classes, scores, [inputs[f] for f in used]))
 
 
-def _partition_newton_terms(k: int, d: int, coef: np.ndarray):
-    """A ``mapInPandas`` function: per partition, the objective's loss, gradient and Hessian terms.
-
-    ``coef`` is the (k, d + 1) matrix of coefficients with the intercept last.
-    Yields one row per partition, so only model-sized arrays leave a task.
-    """
+def fit_logistic(train: DataFrame, feature_names: list[str], features_col: str, label: str,
+                 weight_col: str | None = None, c: float = 1.0) -> DataFrame:
+    """Fit a multinomial logistic regression and return its coefficient table.
 
-    def run(batches):
-        size = k * (d + 1)
-        loss, grad, hess = 0.0, np.zeros(size), np.zeros((size, size))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.hstack([np.stack(pdf["_features"].to_numpy()), np.ones((len(pdf), 1))])
-            y = pdf["_label"].to_numpy().astype(int)
-            w = pdf["_weight"].to_numpy()
-            z = x @ coef.T
-            z -= z.max(axis=1, keepdims=True)
-            p = np.exp(z)
-            p /= p.sum(axis=1, keepdims=True)
-            loss -= float(np.sum(w * np.log(np.maximum(p[np.arange(len(y)), y], 1e-300))))
-            r = p.copy()
-            r[np.arange(len(y)), y] -= 1.0
-            grad += ((w[:, None] * r).T @ x).ravel()
-            for a in range(k):
-                for b in range(k):
-                    c = w * p[:, a] * ((1.0 if a == b else 0.0) - p[:, b])
-                    hess[a * (d + 1):(a + 1) * (d + 1), b * (d + 1):(b + 1) * (d + 1)] += (x * c[:, None]).T @ x
-        yield pd.DataFrame({"terms": [np.concatenate([[loss], grad, hess.ravel()]).tolist()]})
-
-    return run
-
-
-def _objective_terms(data: DataFrame, k: int, d: int, coef: np.ndarray, reg: float):
-    """Loss, gradient and Hessian of the penalised objective, summed over all partitions by Spark."""
-    parts = data.mapInPandas(_partition_newton_terms(k, d, coef), "terms array<double>")
-    summed = parts.select(F.posexplode("terms").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect()
-    size = k * (d + 1)
-    vec = np.zeros(1 + size + size * size)
-    for r in summed:
-        vec[r["i"]] = r["v"]
-    penalised = np.zeros(size, dtype=bool)
-    penalised.reshape(k, d + 1)[:, :d] = True
-    flat = coef.ravel()
-    loss = vec[0] + 0.5 * reg * float(np.sum(flat[penalised] ** 2))
-    grad = vec[1:1 + size] + reg * np.where(penalised, flat, 0.0)
-    hess = vec[1 + size:].reshape(size, size) + reg * np.diag(penalised.astype(float))
-    return loss, grad, hess
-
-
-def newton_refine(data: DataFrame, coef: np.ndarray, reg: float, max_steps: int = 25, grad_tol: float = 1e-7):
-    """Polish coefficients near the optimum with Newton steps; returns (coef, gradient norm).
-
-    Each step is one distributed pass over ``data`` (columns ``_features``,
-    ``_label`` as a class index, ``_weight``). The objective is flat along equal
-    shifts of all intercepts, so the step is the minimum-norm solution and the
-    intercepts are re-centred to sum to zero. A step is kept only if it lowers
-    the objective.
+    Minimises ``sum_i w_i * (-log p_i) + ||W||^2 / (2C)`` (intercepts unpenalised), the classic
+    weighted-loss-plus-L2 objective, to a gradient norm below FIT_TOLERANCE. Classes absent from
+    ``train`` get no model row. ``features_col`` holds array<double>.
     """
-    k, width = coef.shape
-    d = width - 1
-    loss, grad, hess = _objective_terms(data, k, d, coef, reg)
-    for _ in range(max_steps):
-        if np.linalg.norm(grad) < grad_tol:
-            break
-        step = np.linalg.lstsq(hess, grad, rcond=None)[0]
-        trial = coef - step.reshape(k, width)
-        trial[:, d] -= trial[:, d].mean()
-        t_loss, t_grad, t_hess = _objective_terms(data, k, d, trial, reg)
-        if t_loss > loss + 1e-12 * max(1.0, abs(loss)):
-            break
-        coef, loss, grad, hess = trial, t_loss, t_grad, t_hess
-    return coef, float(np.linalg.norm(grad))
+    weight = F.col(weight_col) if weight_col else F.lit(1.0)
+    return fit_logistic_group(train, feature_names, features_col, label, [weight], c).drop("model")
 
 
-def fit_logistic(train: DataFrame, feature_names: list[str], features_col: str, label: str,
-                 weight_col: str | None = None, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-7,
-                 refine_steps: int = 25) -> DataFrame:
-    """Fit a multinomial logistic regression and return its coefficient table.
+def fit_logistic_group(train: DataFrame, feature_names: list[str], features_col: str, label: str,
+                       weights: list[Column], c: float = 1.0) -> DataFrame:
+    """Fit one regression per weight column, all in the same passes over ``train``.
 
-    Minimises ``sum_i w_i * (-log p_i) + ||W||^2 / (2C)`` (intercepts unpenalised),
-    the classic weighted-loss-plus-L2 objective. MLlib minimises the weighted
-    mean loss plus ``regParam / 2 * ||W||^2``, so ``regParam = 1 / (C * sum w)``;
-    its L-BFGS result is then polished by up to ``refine_steps`` Newton steps on
-    the unscaled objective, which L-BFGS alone cannot resolve to a small
-    gradient once the weighted sum grows large. Labels are indexed densely
-    (classes absent from ``train`` get no model row) and mapped back in the
-    returned table. ``features_col`` holds array<double>.
+    Returns the coefficient tables with the number of their ``model``, from 0.
     """
-    spark = train.sparkSession
-    stats = train.agg(F.sum(F.col(weight_col) if weight_col else F.lit(1.0)).alias("w"),
-                      F.collect_set(label).alias("classes")).collect()[0]
-    classes = sorted(stats["classes"])
+    ensure_checkpoint_dir(train.sparkSession)
+    classes = sorted(r[0] for r in train.select(label).distinct().collect())
     if len(classes) < 2:
         raise ValueError("need at least two classes to fit a classifier")
     index = F.array_position(F.array(*[F.lit(k) for k in classes]), F.col(label)) - 1
-    data = train.select(F.col(features_col).alias("_features"), index.cast("double").alias("_label"),
-                        (F.col(weight_col) if weight_col else F.lit(1.0)).cast("double").alias("_weight"))
-    lr = LogisticRegression(featuresCol="_vector", labelCol="_label", weightCol="_weight",
-                            family="multinomial", regParam=1.0 / (c * stats["w"]), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
-    model = lr.fit(data.withColumn("_vector", array_to_vector("_features")))
-    coef = np.hstack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()[:, None]])
-    if refine_steps > 0:
-        coef, slope = newton_refine(data, coef, 1.0 / c, refine_steps)
-        if not slope < CONVERGED:
-            raise ArithmeticError(f"the fit has not converged: gradient norm {slope:g} after {refine_steps} steps")
-    d = len(feature_names)
-    rows = []
-    for i, k in enumerate(classes):
-        rows.append((int(k), INTERCEPT, float(coef[i, d])))
-        for j, name in enumerate(feature_names):
-            rows.append((int(k), name, float(coef[i, j])))
-    return spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
+    rows = train.select(F.col(features_col).alias("features"), index.cast("int").alias("label"),
+                        F.array(*[w.cast("double") for w in weights]).alias("weights")).checkpoint()
+    coef, known, slopes = fit_together(rows, len(classes), 1.0 / c, FIT_TOLERANCE)
+    if not (slopes < CONVERGED).all():
+        raise ArithmeticError(f"the fit has not converged: gradient norm {slopes.max():g}")
+    names = [*feature_names, INTERCEPT]
+    found = [(m, int(k), name, float(coef[m, i, j])) for m in range(len(weights)) for i, k in enumerate(classes)
+             if known[m, i] for j, name in enumerate(names)]
+    return train.sparkSession.createDataFrame(found, T.StructType([T.StructField("model", T.IntegerType()), *COEFFICIENT_SCHEMA]))
 
 
 def confusion_matrix(df: DataFrame, actual: str, predicted: str) -> DataFrame:
@@ -210,31 +127,31 @@ def confusion_matrix(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     return grid.select("actual", "predicted", count.cast("long").alias("count"))
 
 
-def f1_summary(confusion: DataFrame) -> DataFrame:
-    """One row from a confusion matrix: rows used, accuracy and support-weighted F1.
+def f1_summary(confusion: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows used, accuracy and support-weighted F1 of a confusion matrix, or of each one told apart by ``by``.
 
     F1 of a label is 2TP / (2TP + FP + FN), 0 when that is 0/0. Both measures are
     null when no row was used.
     """
     # Each cell counts towards its actual label's support and its predicted
     # label's total; one aggregation over the (labels^2) cells gives both.
-    per_label = confusion.select(F.inline(F.array(
+    per_label = confusion.select(*by, F.inline(F.array(
         F.struct(F.col("actual").alias("label"), F.col("count").alias("support"),
                  F.when(F.col("actual") == F.col("predicted"), F.col("count")).otherwise(0).alias("tp"),
                  F.lit(0).cast("long").alias("pred_total")),
         F.struct(F.col("predicted").alias("label"), F.lit(0).cast("long").alias("support"),
-                 F.lit(0).cast("long").alias("tp"), F.col("count").alias("pred_total"))))).groupBy("label").agg(
+                 F.lit(0).cast("long").alias("tp"), F.col("count").alias("pred_total"))))).groupBy(*by, "label").agg(
         F.sum("support").alias("support"), F.sum("tp").alias("tp"), F.sum("pred_total").alias("pred_total"))
     fp = F.col("pred_total") - F.col("tp")
     fn = F.col("support") - F.col("tp")
     denom = 2 * F.col("tp") + fp + fn
     f1 = F.when(denom > 0, 2 * F.col("tp") / denom).otherwise(F.lit(0.0))
     total = F.sum("support")
-    return per_label.agg(
+    return per_label.groupBy(*by).agg(
         total.cast("long").alias("n_rows"),
         F.when(total > 0, F.sum("tp") / total).alias("accuracy"),
         F.when(total > 0, F.sum(f1 * F.col("support")) / total).alias("weighted_f1"),
-    ).select(F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), "accuracy", "weighted_f1")
+    ).select(*by, F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), "accuracy", "weighted_f1")
 
 
 def coefficient_spread(coefs: DataFrame) -> DataFrame:

@@ -7,17 +7,25 @@ statistics, class counts and coefficients. Rows stay on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortkit.operators import estimators as E
 from cohortkit.operators import features as FT
 from cohortkit.operators import model as M
 from cohortkit.operators import sampling as S
+from cohortkit.operators.fitting import class_log_odds
 from cohortkit.plans.intake_jobs import intake_patient_features
 from cohortkit.plans.patients import PATIENT_COLUMNS, TREATMENT_FLAGS, materialized_patient_table, patient_table
-from cohortkit.session import default_output
+from cohortkit.session import default_output, ensure_checkpoint_dir
 from cohortkit.sources import sinks
 from cohortkit.sources.tables import read_model_coefficients, read_scaling_stats
 
@@ -229,8 +237,10 @@ class SeverityData:
     (indicators get positional names, since levels may differ only in case).
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, seed: int = SEED):
-        patients = materialized_patient_table(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, seed: int = SEED, patients: DataFrame | None = None):
+        """``patients`` is a patient table that is already written; without it, that of ``data_dir`` is built."""
+        ensure_checkpoint_dir(spark)
+        patients = materialized_patient_table(spark, data_dir) if patients is None else patients
         levels = FT.kept_levels(FT.category_levels(patients, "race"))
         race_names = [FT.indicator_name("race", lv) for lv in levels]
         race_cols = [f"_race{i}" for i in range(len(levels))]
@@ -369,43 +379,139 @@ def severity_predictor_comparison(spark: SparkSession, data_dir: str, seed: int
     return spark.createDataFrame(result, "predictor_set string, n_inputs int, n_rows bigint, log_loss double, weighted_f1 double")
 
 
-def _cv_models(spark: SparkSession, data_dir: str, folds: int, repeats: int, seed: int, parallelism: int):
+def _models(data: SeverityData) -> dict[str, E.Estimator]:
+    """The kinds of model compared: a bar to beat, linear ones, and one that combines inputs."""
+    forest = RandomForestClassifier(featuresCol="vector", labelCol=LABEL, numTrees=20, maxDepth=8, bootstrap=False, seed=SEED)
+    return {"majority": E.MostFrequentLabel(LABEL), "logistic": E.BalancedLogistic(LABEL, data.inputs),
+            "linear": E.NearestLabel(LABEL, E.Ridge(LABEL)), "nonlinear": E.NearestLabel(LABEL, forest)}
+
+
+def _ordered(rows: DataFrame) -> DataFrame:
+    """Stored rows with vectors for Spark ML, dealt and ordered by content: its trees depend on the order of rows."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.withColumn("vector", array_to_vector("features")).repartition(parts, "id")
+            .sortWithinPartitions("id", LABEL, "features").checkpoint())
+
+
+def _f1(scored: DataFrame) -> tuple[int, float]:
+    summary = M.f1_summary(M.confusion_matrix(scored, LABEL, "prediction")).first()
+    return summary["n_rows"], summary["weighted_f1"]
+
+
+def model_selection(spark: SparkSession, data_dir: str, output_path: str | None = None, seed: int = SEED) -> DataFrame:
+    """Compare kinds of model on the validation split and score the best one once on the test split.
+
+    The chosen model is saved to ``<output_path>/model`` (a fresh folder by default). The test split takes no part in
+    fitting or choosing.
+    """
     data = SeverityData(spark, data_dir, seed)
-    train = data.split("train")
-    # Folds are dealt over every training id (as the fold assignment job does);
-    # rows with a missing label or input then simply take no part.
+    train, valid, test = (_ordered(data.split(name)) for name in ("train", "valid", "test"))
+    models = _models(data) | {"logistic": E.BalancedLogistic(LABEL, data.inputs, data.class_counts)}
+    fitted = {name: estimator.fit(train) for name, estimator in models.items()}
+    scores = {name: (_f1(model.transform(train))[1], *_f1(model.transform(valid))) for name, model in fitted.items()}
+    chosen = min(scores, key=lambda name: (-(scores[name][2] or 0), name))
+    n_test, test_f1 = _f1(fitted[chosen].transform(test))
+    fitted[chosen].save(f"{output_path or default_output(spark, 'model_selection')}/model")
+    return spark.createDataFrame(
+        [(name, n_valid, n_test, train_f1, valid_f1, name == chosen, test_f1 if name == chosen else None)
+         for name, (train_f1, n_valid, valid_f1) in scores.items()],
+        "model string, n_valid bigint, n_test bigint, train_f1 double, valid_f1 double, chosen boolean, test_f1 double")
+
+
+def _with_folds(data: SeverityData, folds: int, repeats: int, seed: int) -> DataFrame:
+    """Training rows with one column per repeat that names their fold.
+
+    Folds are dealt over every training id (as the fold assignment job does); rows with a missing label or input
+    then simply take no part.
+    """
     assignment = S.repeated_kfold(data.train_ids, folds, repeats, seed)
     wide = assignment.groupBy("id").pivot("repeat", list(range(1, repeats + 1))).agg(F.first("fold"))
     wide = wide.select("id", *[F.col(str(r)).alias(f"_fold{r}") for r in range(1, repeats + 1)])
-    rows = train.join(wide, "id", "inner").checkpoint()
-
-    def run(rf):
-        r, f = rf
-        fold_col = F.col(f"_fold{r}")
-        coefs = data.fit(rows.where(fold_col != f))
-        held = data.predict(rows.where(fold_col == f), coefs)
-        score = M.f1_summary(M.confusion_matrix(held, LABEL, "symptoms_pred")).collect()[0]
-        return r, f, score["n_rows"], score["weighted_f1"], coefs.collect()
-
-    jobs = [(r, f) for r in range(1, repeats + 1) for f in range(1, folds + 1)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(run, jobs))
+    return data.split("train").join(wide, "id", "inner").checkpoint()
+
+
+def _fold_models(data: SeverityData, rows: DataFrame, folds: int, repeats: int) -> DataFrame:
+    """Coefficients of the logistic model without each fold, all fitted in the same passes over the rows."""
+    by_fold = rows.select(LABEL, F.inline(F.array(*[
+        F.struct(F.lit(r).alias("repeat"), F.col(f"_fold{r}").alias("fold")) for r in range(1, repeats + 1)])))
+    held = {(r, f, k): n for r, f, k, n in by_fold.groupBy("repeat", "fold", LABEL).count().collect()}
+    total = FT.class_counts(rows, LABEL)
+    weights = []
+    for r, f in _fold_numbers(folds, repeats):
+        left = {k: n - held.get((r, f, k), 0) for k, n in total.items()}
+        balanced = FT.weight_column({k: n for k, n in left.items() if n}, LABEL)
+        weights.append(F.when(F.col(f"_fold{r}") == f, 0.0).otherwise(balanced))
+    return M.fit_logistic_group(rows, data.inputs, "features", LABEL, weights)
+
+
+def _fold_numbers(folds: int, repeats: int) -> list[tuple[int, int]]:
+    return [(r, f) for r in range(1, repeats + 1) for f in range(1, folds + 1)]
+
+
+def _held_out_classes(rows: DataFrame, inputs: list[str], coefs: DataFrame, folds: int, repeats: int) -> DataFrame:
+    """Rows by repeat, fold, actual and predicted class, each row predicted by the models that have not seen it."""
+    table = coefs.toPandas()
+    classes = np.array(sorted(table["class_label"].unique()))
+    wide = table.pivot(index=["model", "class_label"], columns="feature", values="coefficient").reindex(
+        pd.MultiIndex.from_product([range(folds * repeats), classes]))[[*inputs, M.INTERCEPT]]
+    coef = wide.fillna(0).to_numpy().reshape(folds * repeats, len(classes), -1)
+    known = wide[M.INTERCEPT].notna().to_numpy().reshape(coef.shape[:2])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            x = np.hstack([batch["features"].flatten().to_numpy().reshape(n, -1), np.ones((n, 1))])
+            best = classes[class_log_odds(x, coef, known).argmax(axis=2)]
+            for r in range(repeats):
+                fold = batch[f"_fold{r + 1}"].to_numpy()
+                cells = np.column_stack([np.full(n, r + 1), fold, batch[LABEL].to_numpy(), best[np.arange(n), r * folds + fold - 1]])
+                found, times = np.unique(cells, axis=0, return_counts=True)
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int32()) for c in found.T), pa.array(times)],
+                                                 ["repeat", "fold", "actual", "predicted", "count"])
+
+    cells = rows.select("features", LABEL, *[f"_fold{r}" for r in range(1, repeats + 1)]).mapInArrow(
+        score, "repeat int, fold int, actual int, predicted int, count bigint")
+    return cells.groupBy("repeat", "fold", "actual", "predicted").agg(F.sum("count").alias("count"))
 
 
 def severity_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5, repeats: int = 5,
-                              seed: int = SEED, parallelism: int = 8) -> DataFrame:
-    """Weighted F1 of the model on each held-out fold of repeated k-fold cross-validation."""
-    results = _cv_models(spark, data_dir, folds, repeats, seed, parallelism)
-    return spark.createDataFrame([(r, f, n, f1) for r, f, n, f1, _ in results],
-                                 "repeat int, fold int, n_rows bigint, weighted_f1 double")
+                              seed: int = SEED) -> DataFrame:
+    """Weighted F1 of the model on each held-out fold of repeated k-fold cross-validation.
+
+    The number of passes over the rows doesn't grow with the number of folds.
+    """
+    data = SeverityData(spark, data_dir, seed)
+    rows = _with_folds(data, folds, repeats, seed)
+    cells = _held_out_classes(rows, data.inputs, _fold_models(data, rows, folds, repeats), folds, repeats)
+    return M.f1_summary(cells, ("repeat", "fold")).select("repeat", "fold", "n_rows", "weighted_f1")
 
 
 def coefficient_stability(spark: SparkSession, data_dir: str, folds: int = 5, repeats: int = 5,
-                          seed: int = SEED, parallelism: int = 8) -> DataFrame:
+                          seed: int = SEED) -> DataFrame:
     """Spread of every class's coefficients across the cross-validation fits."""
-    results = _cv_models(spark, data_dir, folds, repeats, seed, parallelism)
-    rows = [(c["class_label"], c["feature"], c["coefficient"]) for *_, coefs in results for c in coefs]
-    return M.coefficient_spread(spark.createDataFrame(rows, M.COEFFICIENT_SCHEMA))
+    data = SeverityData(spark, data_dir, seed)
+    return M.coefficient_spread(_fold_models(data, _with_folds(data, folds, repeats, seed), folds, repeats))
+
+
+def cross_validate(data: SeverityData, estimator: E.Estimator, folds: int = 5, repeats: int = 1, seed: int = SEED,
+                   parallelism: int = 4) -> list[tuple[int, int, int, float]]:
+    """Repeat, fold, rows and weighted F1 of any estimator on each held-out fold of the training split."""
+    rows = _ordered(_with_folds(data, folds, repeats, seed))
+
+    def run(held: tuple[int, int]) -> tuple[int, int, int, float]:
+        fold = F.col(f"_fold{held[0]}")
+        return *held, *_f1(estimator.fit(rows.where(fold != held[1])).transform(rows.where(fold == held[1])))
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        return list(pool.map(run, _fold_numbers(folds, repeats)))
+
+
+def model_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = SEED) -> DataFrame:
+    """Weighted F1 of every kind of model on each held-out fold: whether one is better by more than chance."""
+    data = SeverityData(spark, data_dir, seed)
+    found = [(name, *score[1:]) for name, estimator in _models(data).items()
+             for score in cross_validate(data, estimator, folds, seed=seed)]
+    return spark.createDataFrame(found, "model string, fold int, n_rows bigint, weighted_f1 double")
 
 
 # ---------------------------------------------------------------------------

@@ -101,7 +101,7 @@ def test_patient_table_is_plain_parquet_and_never_overwrites(spark, sf0001, tmp_
 
 
 def test_cross_validation_folds_follow_the_fold_assignment(spark, sf001):
-    cv = severity.severity_cross_validation(spark, sf001, folds=3, repeats=2, parallelism=8).collect()
+    cv = severity.severity_cross_validation(spark, sf001, folds=3, repeats=2).collect()
     assert len(cv) == 6 and all(0.0 <= r["weighted_f1"] <= 1.0 for r in cv)
     data = severity.SeverityData(spark, sf001)
     used = data.split("train").select("id")
