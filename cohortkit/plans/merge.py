@@ -1,19 +1,11 @@
 """Incremental upkeep of the patient table: merge newly recorded stays by id
 instead of rebuilding the table from every stay.
 
-Per patient id the job keeps a state table of the running aggregates: maxima,
-and the sums and counts behind the two means, so means merge exactly. A run
-takes the stays recorded in one time window, rolls them up per id (a partial
-aggregation), combines them with the previous state of just those ids and
-re-aggregates by id: ids seen for the first time are inserted, known ids
-updated. The touched ids' state and patient rows (the finished state joined with
-the cleaned registrations) are committed as change versions of keyed tables
-(:func:`cohortkit.sources.sinks.upsert_keyed`), with a full snapshot every few
-runs, so a run costs in proportion to the ids it touches.
-
-Each run is committed under a key naming its window, in both the state and the
-patient table, so running a window again (after a failure, say) changes
-nothing.
+Each time window of recorded stays is rolled up once per patient id and stored:
+the maxima, and the sums and counts behind the two means, so means merge exactly.
+The patient table is the union of the stored rollups, merged by id and joined with
+the cleaned registrations. No stay is read twice, and a window that is already
+stored, after a failure say, is not stored again.
 """
 
 from __future__ import annotations
@@ -28,7 +20,7 @@ from cohortkit.plans.patients import (AS_OF_YEAR, PATIENT_AGGREGATES, PATIENT_CO
                                       stay_values)
 from cohortkit.session import scratch_path
 from cohortkit.sources import sinks
-from cohortkit.sources.tables import PATIENTS_SCHEMA, read_demographics, read_stays
+from cohortkit.sources.tables import read_demographics, read_stays
 
 MEAN_OUTPUTS = [out for out, how, _ in PATIENT_AGGREGATES if how == "mean"]
 
@@ -45,16 +37,15 @@ def partial_state(stays: DataFrame) -> DataFrame:
     return values.groupBy("id").agg(*aggs)
 
 
-def merge_states(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Combine two per-id states (one shuffle on id, combined map-side)."""
-    both = batch if previous is None else previous.unionByName(batch)
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per id from those of several windows (one shuffle on id, combined map-side)."""
     aggs = []
     for out, how, _ in PATIENT_AGGREGATES:
         if how == "mean":
             aggs += [F.sum(f"{out}__sum").alias(f"{out}__sum"), F.sum(f"{out}__n").alias(f"{out}__n")]
         else:
             aggs.append(F.max(out).alias(out))
-    return both.groupBy("id").agg(*aggs)
+    return states.groupBy("id").agg(*aggs)
 
 
 def finish_state(state: DataFrame) -> DataFrame:
@@ -74,7 +65,8 @@ def _ntz(t: dt.datetime):
 
 
 def window_key(lo: dt.datetime | None, hi: dt.datetime | None) -> str:
-    return f"[{lo.isoformat() if lo else ''},{hi.isoformat() if hi else ''})"
+    """A window's name, fit for a folder."""
+    return "_".join(t.strftime("%Y%m%dT%H%M%S.%f") if t else "open" for t in (lo, hi))
 
 
 def time_windows(cutoffs: list[dt.datetime]) -> list[tuple[dt.datetime | None, dt.datetime | None]]:
@@ -85,38 +77,22 @@ def time_windows(cutoffs: list[dt.datetime]) -> list[tuple[dt.datetime | None, d
     return list(zip(bounds[:-1], bounds[1:]))
 
 
-def merge_window(stays: DataFrame, demographics: DataFrame, output_path: str, lo: dt.datetime | None,
-                 hi: dt.datetime | None, as_of_year: int = AS_OF_YEAR,
-                 snapshot_every: int = sinks.SNAPSHOT_EVERY) -> DataFrame:
-    """Merge the stays recorded in [lo, hi) into the patient table at ``output_path``; return the table.
+def store_window(stays: DataFrame, output_path: str, lo: dt.datetime | None, hi: dt.datetime | None) -> None:
+    """Roll up the stays recorded in [lo, hi) per id and store the result, unless it is stored already."""
+    inside = F.lit(True)
+    if lo is not None:
+        inside = inside & (F.col("recorded_at") >= _ntz(lo))
+    if hi is not None:
+        inside = inside & (F.col("recorded_at") < _ntz(hi))
+    sinks.write_once(partial_state(stays.where(inside)), f"{output_path}/rollups/window={window_key(lo, hi)}")
 
-    Only the ids with stays in the window are touched: their previous state is
-    read, combined with the window's partial rollup, and committed (state and
-    patient rows) as a change under the window's key. Running a window that is
-    already committed changes nothing.
-    """
-    spark = stays.sparkSession
-    state_path, table_path = f"{output_path}/state", f"{output_path}/patients"
-    key = window_key(lo, hi)
-    if key not in sinks.keyed_batches(sinks.TableLog(spark, table_path)):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("recorded_at") >= _ntz(lo))
-        if hi is not None:
-            cond = cond & (F.col("recorded_at") < _ntz(hi))
-        partial = partial_state(stays.where(cond))
-        schema = partial.schema
-        touched = partial.select("id")
-        state_log = sinks.TableLog(spark, state_path)
-        if key not in sinks.keyed_batches(state_log):
-            previous = sinks.read_keyed(spark, state_path, schema, ["id"], state_log).join(touched, "id", "left_semi")
-            sinks.upsert_keyed(merge_states(previous, partial), state_path, schema, ["id"], key, snapshot_every)
-        state = sinks.read_keyed(spark, state_path, schema, ["id"]).join(touched, "id", "left_semi")
-        registrations = clean_demographics(demographics, as_of_year).select(
-            F.col("patient_id").alias("id"), "gender", "race", "age_years")
-        table = finish_state(state).join(distinct_rows(registrations), "id", "inner").select(*PATIENT_COLUMNS)
-        sinks.upsert_keyed(table, table_path, PATIENTS_SCHEMA, ["id"], key, snapshot_every)
-    return sinks.read_keyed(spark, table_path, PATIENTS_SCHEMA, ["id"])
+
+def merged_patients(spark: SparkSession, output_path: str, demographics: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """The patient table over all windows stored so far."""
+    state = merge_states(spark.read.parquet(f"{output_path}/rollups"))
+    registrations = clean_demographics(demographics, as_of_year).select(
+        F.col("patient_id").alias("id"), "gender", "race", "age_years")
+    return finish_state(state).join(distinct_rows(registrations), "id", "inner").select(*PATIENT_COLUMNS)
 
 
 def default_cutoffs(stays: DataFrame, parts: int = 4) -> list[dt.datetime]:
@@ -128,16 +104,15 @@ def default_cutoffs(stays: DataFrame, parts: int = 4) -> list[dt.datetime]:
 
 def patient_features_merge(spark: SparkSession, data_dir: str, cutoffs: list[dt.datetime] | None = None,
                            output_path: str | None = None, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    """Build the patient table window by window, merging each into the last.
+    """Build the patient table window by window, and write it.
 
     Without ``cutoffs`` the stays are cut into four windows of about equal size
     by recording time; without ``output_path`` a fresh folder under the
-    checkpoint folder is used. Returns the table after the last window.
+    checkpoint folder is used. A later run with the same path adds only new windows.
     """
     stays, demographics = read_stays(spark, data_dir), read_demographics(spark, data_dir)
     cutoffs = default_cutoffs(stays) if cutoffs is None else cutoffs
     output_path = output_path or scratch_path(spark, "patients_merge")
-    table = None
     for lo, hi in time_windows(cutoffs):
-        table = merge_window(stays, demographics, output_path, lo, hi, as_of_year)
-    return table
+        store_window(stays, output_path, lo, hi)
+    return sinks.write_table(merged_patients(spark, output_path, demographics, as_of_year), f"{output_path}/patients")

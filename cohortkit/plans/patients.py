@@ -149,8 +149,8 @@ def patient_features(spark: SparkSession, data_dir: str, output_path: str | None
                      as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Build the patient feature table, write it and read it back.
 
-    The table is plain Parquet in ``output_path``, which must not exist yet; without one, every run
-    writes a fresh folder, so that a result still in use is never touched.
+    The table is plain Parquet in ``output_path``, in place of an earlier one; without a path, every run
+    writes a fresh folder.
     """
     return sinks.write_table(patient_table(spark, data_dir, as_of_year), output_path or default_output(spark, "patients"))
 

@@ -291,7 +291,7 @@ def logistic_fit(spark: SparkSession, data_dir: str, output_path: str | None = N
     """Fit the class-balanced model on the training split; save and return its coefficients.
 
     The model is saved for later scoring as two tables under ``output_path``
-    (a fresh folder by default; it must not exist yet): ``coefficients``
+    (a fresh folder by default): ``coefficients``
     (class_label, feature, coefficient) and the training ``scaling_stats``
     (feature, n, mean, std), the same layout the stored-model scoring reads.
     """
@@ -302,15 +302,17 @@ def logistic_fit(spark: SparkSession, data_dir: str, output_path: str | None = N
     return sinks.write_table(coefs, f"{output_path}/coefficients")
 
 
-def severity_model(spark: SparkSession, data_dir: str, output_path: str | None = None, seed: int = SEED) -> DataFrame:
+def severity_model(spark: SparkSession, data_dir: str, output_path: str | None = None, seed: int = SEED,
+                   patients: DataFrame | None = None) -> DataFrame:
     """Split, scale, fit and predict the validation split.
 
     Saves the coefficients, the training scaling statistics and the validation
-    confusion matrix under ``output_path`` (a fresh folder by default; it must not exist yet)
-    and returns one row per validation patient row with its prediction and error.
+    confusion matrix under ``output_path`` (a fresh folder by default)
+    and returns one row per validation patient row with its prediction and error. ``patients`` is a patient
+    table that is already written; without it, that of ``data_dir`` is built.
     """
     output_path = output_path or default_output(spark, "severity_model")
-    data = SeverityData(spark, data_dir, seed)
+    data = SeverityData(spark, data_dir, seed, patients)
     coefs = data.fit(data.split("train"), data.class_counts)
     sinks.write_table(coefs, f"{output_path}/coefficients")
     sinks.write_table(data.stats_table, f"{output_path}/scaling_stats")

@@ -1,228 +1,84 @@
-"""Versioned Parquet tables.
+"""Plain Parquet outputs that are complete whenever they can be seen.
 
-A table is a folder holding one sub-folder per written version and a commit log
-(``_commits``, JSON lines written by Spark in append mode). Writing never
-deletes anything: a new version goes into a fresh folder, and only once Spark
-has committed that folder is a log entry appended that makes it current. A
-reader takes the newest committed version, so a job that dies half-way leaves
-the previous version in force, and a re-run simply commits again.
-
-Log entries may carry a batch key, which lets incremental jobs skip a batch
-they have already applied.
+A table is written beside its place and moved there once Spark has finished it, so a failed run leaves no half-written
+table, and a folder that exists needs no further proof that it is whole. Nothing is deleted: a table that is replaced
+is moved aside under a name that readers of its parent folder skip. Moving a folder must be one step in the file system,
+as in HDFS; on an object store use a table format instead.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("batch_key", T.StringType()),
-    T.StructField("committed_at_ms", T.LongType()),
-])
-
-
-def _log_path(path: str) -> str:
-    return f"{path.rstrip('/')}/_commits"
-
-
-def commit_log(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table's commit log as a DataFrame, or None when nothing was committed yet."""
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).json(_log_path(path))
-    except AnalysisException:
-        return None
-
-
-class TableLog:
-    """The commit entries of one table, read once (one small job; one entry per write)."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        log = commit_log(spark, path)
-        rows = log.collect() if log is not None else []
-        self.entries = sorted(rows, key=lambda r: (r["seq"], r["committed_at_ms"]))
 
-    def latest(self) -> str | None:
-        """Folder of the newest committed version, or None."""
-        return self.entries[-1]["path"] if self.entries else None
+def _place(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system of a path, and the path as it knows it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
-    def keys(self) -> set[str]:
-        """Batch keys of every committed version."""
-        return {r["batch_key"] for r in self.entries if r["batch_key"] is not None}
 
-    def path_for(self, batch_key: str) -> str | None:
-        """Folder of the first committed version carrying ``batch_key``, or None."""
-        return next((r["path"] for r in self.entries if r["batch_key"] == batch_key), None)
+def _beside(path: str, purpose: str) -> str:
+    """A fresh name next to ``path`` that readers of the parent folder skip."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    # With an equals sign, readers would take the folder for a partition in spite of the underscore.
+    return f"{parent}{slash}_{purpose}-{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}"
 
-    def first_paths_per_key(self) -> list[str]:
-        """One folder per batch key (the first commit of each), plus every unkeyed version."""
-        seen, paths = set(), []
-        for r in self.entries:
-            key = r["batch_key"] if r["batch_key"] is not None else f"#{r['seq']}"
-            if key not in seen:
-                seen.add(key)
-                paths.append(r["path"])
-        return paths
 
-    def next_seq(self) -> int:
-        return self.entries[-1]["seq"] + 1 if self.entries else 1
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    files, place = _place(spark, target)
+    files.mkdirs(place.getParent())
+    if not files.rename(_place(spark, source)[1], place):
+        raise OSError(f"could not move {source} to {target}")
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest committed version, or None."""
-    return TableLog(spark, path).latest()
+def table_exists(spark: SparkSession, path: str) -> bool:
+    files, place = _place(spark, path)
+    return files.exists(place)
 
 
-def committed_batch_keys(spark: SparkSession, path: str) -> set[str]:
-    """Batch keys of every committed version (a small set: one per write)."""
-    return TableLog(spark, path).keys()
-
-
-def write_version(df: DataFrame, path: str, batch_key: str | None = None,
-                  partition_by: list[str] | None = None, log: TableLog | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``path`` and commit it.
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the Parquet table at ``path``, in place of an earlier one, and read it back.
 
-    ``log`` is the table's commit log as already read by the caller, if any.
-    Returns the folder of the new version.
+    The earlier table stays beside the new one as ``_replaced-<name>-<number>``. A folder that holds anything but a
+    table is refused.
     """
     spark = df.sparkSession
-    seq = (log or TableLog(spark, path)).next_seq()
-    version_dir = f"{path.rstrip('/')}/v{seq:08d}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(version_dir)
-    commit = spark.createDataFrame([(seq, version_dir, batch_key, int(time.time() * 1000))], COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").json(_log_path(path))
-    return version_dir
-
-
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as plain Parquet to a folder that does not exist yet, and read it back."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    files, place = _place(spark, path)
+    earlier = files.exists(place)
+    if earlier:
+        names = [entry.getPath().getName() for entry in files.listStatus(place)]
+        if not all(name.startswith(("part-", "_SUCCESS", ".part-", "._SUCCESS")) for name in names):
+            raise ValueError(f"{path} holds more than a table; choose another output path")
+    fresh = _beside(path, "new")
+    df.write.parquet(fresh)
+    if earlier:
+        _move(spark, path, _beside(path, "replaced"))
+    _move(spark, fresh, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a whole table is there, so that a batch run twice counts once."""
+    if not table_exists(df.sparkSession, path):
+        fresh = _beside(path, "new")
+        df.write.parquet(fresh)
+        _move(df.sparkSession, fresh, path)
 
 
 def require_own_output(spark: SparkSession, path: str, checkpoint_path: str) -> None:
     """Stop a stream that would number its batches anew on an output that already holds batches.
 
-    Batches are committed under their number. A new checkpoint folder starts again at zero, so its
+    Batches are written under their number. A new checkpoint folder starts again at zero, so its
     first batches would be taken for replays and skipped.
     """
-    if not TableLog(spark, path).entries:
+    if not table_exists(spark, path):
         return
     try:
         spark.read.text(f"{checkpoint_path.rstrip('/')}/metadata")
     except AnalysisException:
         raise ValueError(f"the table at {path} belongs to another checkpoint folder than {checkpoint_path}; "
                          "go on with that folder or write to a new path") from None
-
-
-def read_latest(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The newest committed version of the table at ``path``."""
-    version = latest_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no committed version of the table at {path}")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version)
-
-
-def version_for_key(spark: SparkSession, path: str, batch_key: str) -> str | None:
-    """Folder of the first committed version carrying ``batch_key``, or None."""
-    return TableLog(spark, path).path_for(batch_key)
-
-
-def read_all_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Union of every committed version, one per batch key, for append-only tables.
-
-    Each batch is committed at most once under its key, so a replayed batch is
-    never counted twice.
-    """
-    paths = TableLog(spark, path).first_paths_per_key()
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-# ---------------------------------------------------------------------------
-# Keyed tables: snapshots plus change versions in one commit log.
-# ---------------------------------------------------------------------------
-
-SNAPSHOT, CHANGE = "snapshot", "change"
-SNAPSHOT_EVERY = 10
-
-
-def _split_key(entry) -> tuple[str, str]:
-    kind, _, key = (entry["batch_key"] or "").partition(":")
-    return kind, key
-
-
-def keyed_batches(log: TableLog) -> set[str]:
-    """Batch keys committed to a keyed table, as snapshot or as change."""
-    return {_split_key(e)[1] for e in log.entries if e["batch_key"]}
-
-
-def _since_snapshot(log: TableLog):
-    """(newest snapshot path or None, change paths committed after it, first commit per batch)."""
-    last, seen, changes = None, set(), []
-    for e in log.entries:
-        kind, key = _split_key(e)
-        if key in seen:
-            continue
-        seen.add(key)
-        if kind == SNAPSHOT:
-            last, changes = e["path"], []
-        elif kind == CHANGE:
-            changes.append(e["path"])
-    return last, changes
-
-
-def read_keyed(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
-               log: TableLog | None = None) -> DataFrame:
-    """The current rows of a keyed table: the newest snapshot with the keys of later changes replaced.
-
-    For each key present in a change version, the rows of the latest such
-    version win. A change never removes a key's rows, it replaces them.
-    """
-    log = log or TableLog(spark, path)
-    base, changes = _since_snapshot(log)
-    table = spark.read.schema(schema).parquet(base) if base else spark.createDataFrame([], schema)
-    if not changes:
-        return table
-    delta = None
-    for order, change in enumerate(changes):
-        part = spark.read.schema(schema).parquet(change).withColumn("_order", F.lit(order))
-        delta = part if delta is None else delta.unionByName(part)
-    newest = delta.groupBy(*keys).agg(F.max("_order").alias("_order"))
-    latest_rows = delta.join(newest, [*keys, "_order"], "inner").select(*schema.fieldNames())
-    return table.join(newest.select(*keys), keys, "left_anti").unionByName(latest_rows)
-
-
-def upsert_keyed(rows: DataFrame, path: str, schema: T.StructType, keys: list[str], batch_key: str,
-                 snapshot_every: int = SNAPSHOT_EVERY) -> bool:
-    """Replace the rows of the keys in ``rows`` as batch ``batch_key``; a no-op when already committed.
-
-    Usually only ``rows`` is written (a change version, costing what the batch
-    changed); every ``snapshot_every`` batches the whole current table is
-    written as a snapshot, which bounds what readers combine. Returns True when
-    it wrote.
-    """
-    spark = rows.sparkSession
-    log = TableLog(spark, path)
-    if batch_key in keyed_batches(log):
-        return False
-    _, changes = _since_snapshot(log)
-    if len(changes) + 1 >= snapshot_every:
-        current = read_keyed(spark, path, schema, keys, log).join(rows.select(*keys).distinct(), keys, "left_anti")
-        write_version(current.unionByName(rows.select(*schema.fieldNames())), path,
-                      batch_key=f"{SNAPSHOT}:{batch_key}", log=log)
-    else:
-        write_version(rows.select(*schema.fieldNames()), path, batch_key=f"{CHANGE}:{batch_key}", log=log)
-    return True

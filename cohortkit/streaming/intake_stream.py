@@ -3,15 +3,14 @@
 The intake lines arrive as a stream of Parquet files holding ``(file_name,
 line_no, line)`` rows, in any batches, with each file's header line arriving no
 later than its other lines. Each micro-batch is parsed, typed and validated by
-the same rules as the batch load (:mod:`cohortkit.sources.intake`), with the
-headers seen so far kept as a small snapshot table (one row per file) that each
-batch replaces by a new version.
-
-Exactly once: every write of a micro-batch is committed under its batch id in a
-versioned table (:mod:`cohortkit.sources.sinks`). Spark replays the last batch
-after a restart with the same id and the same files, and the replay finds its
-writes already committed, so no line is lost or repeated. Source progress lives
-in the query's checkpoint folder.
+the same rules as the batch load (:mod:`cohortkit.sources.intake`). It adds the
+headers it brings to a table with one row per file, which later batches read.
+
+Exactly once: every write of a micro-batch goes to a folder named by the batch
+(:mod:`cohortkit.sources.sinks`). Spark replays the last batch after a restart
+with the same number and the same files, and the replay finds its folders
+written, so no line is lost or repeated. Source progress lives in the query's
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -28,9 +27,6 @@ from cohortkit.sources.intake import (DEFAULT_SUFFIX, REGISTRATION_FIELDS, REGIS
                                       STAY_MARKER)
 from cohortkit.sources.tables import INTAKE_LINES_SCHEMA
 
-HEADER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
-                              T.StructField("line", T.StringType())])
-
 
 def _typed_schema(fields) -> T.StructType:
     kinds = {"int": T.IntegerType(), "bigint": T.LongType(), "required_bigint": T.LongType(),
@@ -44,28 +40,14 @@ STAY_LINES_SCHEMA = _typed_schema(STAY_FIELDS)
 
 
 def _process_batch(output_path: str, marker: str, fields, suffix: str):
-    headers_path = f"{output_path}/_headers"
-    lines_path = f"{output_path}/lines"
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        key = str(batch_id)
         selected = intake.with_suffix(batch, suffix).persist(StorageLevel.MEMORY_AND_DISK)
-        # The header table is one small snapshot (a row per file), replaced by a
-        # new committed version whenever a batch brings header lines. Headers
-        # are committed before lines, so a replay after a crash between the two
-        # finds them and goes on to the lines.
-        if key not in sinks.committed_batch_keys(spark, headers_path):
-            previous = sinks.latest_version(spark, headers_path)
-            new_headers = selected.where(F.col("line_no") == 1).select("file_name", "line_no", "line")
-            known = (spark.read.schema(HEADER_SCHEMA).parquet(previous).unionByName(new_headers)
-                     if previous else new_headers)
-            sinks.write_version(known.dropDuplicates(["file_name"]).coalesce(1), headers_path, batch_key=key)
-        if key not in sinks.committed_batch_keys(spark, lines_path):
-            headers = spark.read.schema(HEADER_SCHEMA).parquet(sinks.version_for_key(spark, headers_path, key))
-            body = selected.where(F.col("line_no") > 1)
-            typed = intake.typed_lines(headers.unionByName(body), marker, fields, suffix)
-            sinks.write_version(typed, lines_path, batch_key=key)
+        # Headers are written before lines, so a replay after a crash between the two goes on to the lines.
+        sinks.write_once(selected.where(F.col("line_no") == 1), f"{output_path}/headers/batch={batch_id}")
+        headers = batch.sparkSession.read.schema(INTAKE_LINES_SCHEMA).parquet(f"{output_path}/headers")
+        body = selected.where(F.col("line_no") > 1)
+        typed = intake.typed_lines(headers.select(*body.columns).unionByName(body), marker, fields, suffix)
+        sinks.write_once(typed, f"{output_path}/lines/batch={batch_id}")
         selected.unpersist()
 
     return process
@@ -92,16 +74,12 @@ def start_intake_stays_stream(spark: SparkSession, source_dir: str, output_path:
 
 def _process_folder_batch(output_path: str, suffix: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        key = str(batch_id)
-        if key in sinks.committed_batch_keys(spark, f"{output_path}/lines"):
-            return
         lines = number_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        stays = intake.typed_lines(lines, STAY_MARKER, STAY_FIELDS, suffix)
         registrations = intake.typed_lines(lines, REGISTRATION_MARKER, REGISTRATION_FIELDS, suffix)
-        sinks.write_version(intake.rejected(registrations), f"{output_path}/registration_quarantine", batch_key=key)
-        sinks.write_version(intake.accepted(registrations), f"{output_path}/registrations", batch_key=key)
-        sinks.write_version(stays, f"{output_path}/lines", batch_key=key)
+        for name, table in (("registration_quarantine", intake.rejected(registrations)),
+                            ("registrations", intake.accepted(registrations)),
+                            ("lines", intake.typed_lines(lines, STAY_MARKER, STAY_FIELDS, suffix))):
+            sinks.write_once(table, f"{output_path}/{name}/batch={batch_id}")
         lines.unpersist()
 
     return process
@@ -116,9 +94,7 @@ def start_intake_folder_stream(spark: SparkSession, folder: str, output_path: st
     rules as the batch load. Stay lines (accepted and quarantined) go to
     ``<output_path>/lines`` (read them with :func:`stream_accepted` and
     :func:`stream_quarantine`); registrations and their quarantine get tables of
-    their own. The registrations and registration quarantine of a batch are
-    committed before its stay lines, and a batch whose stay lines are committed
-    is skipped on replay.
+    their own.
     """
     sinks.require_own_output(spark, f"{output_path}/lines", checkpoint_path)
     lines = raw_lines(spark, folder, suffix, stream=True)
@@ -129,8 +105,8 @@ def start_intake_folder_stream(spark: SparkSession, folder: str, output_path: st
 
 
 def stream_lines(spark: SparkSession, output_path: str) -> DataFrame:
-    """Every typed line the stream has committed (``reason`` null when accepted)."""
-    return sinks.read_all_versions(spark, f"{output_path}/lines", STAY_LINES_SCHEMA)
+    """Every typed line the stream has written (``reason`` null when accepted)."""
+    return spark.read.schema(STAY_LINES_SCHEMA).parquet(f"{output_path}/lines").select(*STAY_LINES_SCHEMA.fieldNames())
 
 
 def stream_accepted(spark: SparkSession, output_path: str) -> DataFrame:

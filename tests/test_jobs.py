@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortkit.operators import features
@@ -92,12 +91,10 @@ def test_indicators_for_one_and_for_very_many_levels(spark):
     assert cells.agg(F.count("*"), F.sum("value")).first()[:] == (200_000, 19)
 
 
-def test_patient_table_is_plain_parquet_and_never_overwrites(spark, sf0001, tmp_path):
-    first = patients.patient_features(spark, sf0001, output_path=f"{tmp_path}/patients")
-    assert spark.read.parquet(f"{tmp_path}/patients").count() == first.count() > 0
-    with pytest.raises(AnalysisException):
-        patients.patient_features(spark, sf0001, output_path=f"{tmp_path}/patients")
-    assert patients.patient_features(spark, sf0001).count() == first.count()
+def test_patient_table_is_plain_parquet_and_replaces_an_earlier_one(spark, sf0001, tmp_path):
+    for _ in range(2):
+        table = patients.patient_features(spark, sf0001, output_path=f"{tmp_path}/patients")
+        assert spark.read.parquet(f"{tmp_path}/patients").count() == table.count() > 0
 
 
 def test_cross_validation_folds_follow_the_fold_assignment(spark, sf001):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.plans import intake_jobs, merge, patients
 from cohortkit.session import checkpoint_root
+from cohortkit.sources import sinks
 from cohortkit.sources.tables import read_demographics, read_intake_lines, read_stays
 from cohortkit.streaming import intake_stream, patient_stream
 from compare import assert_same_rows
@@ -41,28 +42,33 @@ def test_intake_stream_equals_batch_load(spark, sf001):
     assert_same_rows(intake_stream.stream_quarantine(spark, f"{root}/out"), quarantine_sql, sf001)
 
 
-@pytest.mark.parametrize("snapshot_every", [10, 2])
-def test_patient_stream_equals_batch_table(spark, sf001, snapshot_every):
+def test_patient_stream_equals_batch_table(spark, sf001):
     root = fresh(spark, "stream")
     stays = read_stays(spark, sf001)
     part = F.pmod(F.xxhash64(*stays.columns), F.lit(4))
     demo = read_demographics(spark, sf001)
     land_in_parts(stays, part, f"{root}/src", lambda: patient_stream.start_patient_features_stream(
-        spark, f"{root}/src", demo, f"{root}/patients", f"{root}/cp", snapshot_every=snapshot_every), 4)
+        spark, f"{root}/src", demo, f"{root}/patients", f"{root}/cp"), 4)
     assert_same_rows(patient_stream.current_patients(spark, f"{root}/patients"), patients.PATIENT_FEATURES_SQL, sf001)
 
 
-@pytest.mark.parametrize("snapshot_every", [10, 2])
-def test_merge_repeated_window_is_a_no_op(spark, sf001, snapshot_every):
+def test_merge_stores_a_repeated_window_once(spark, sf001):
     root = fresh(spark, "merge")
     stays, demo = read_stays(spark, sf001), read_demographics(spark, sf001)
-    cutoffs = merge.default_cutoffs(stays, 3)
-    windows = merge.time_windows(cutoffs)
-    merge.merge_window(stays, demo, root, *windows[0], snapshot_every=snapshot_every)
-    merge.merge_window(stays, demo, root, *windows[1], snapshot_every=snapshot_every)
-    merge.merge_window(stays, demo, root, *windows[0], snapshot_every=snapshot_every)
-    merge.merge_window(stays, demo, root, *windows[1], snapshot_every=snapshot_every)
-    last = merge.merge_window(stays, demo, root, *windows[2], snapshot_every=snapshot_every)
-    assert_same_rows(last, patients.PATIENT_FEATURES_SQL, sf001)
-
-
+    windows = merge.time_windows(merge.default_cutoffs(stays, 3))
+    for i in (0, 1, 0, 1, 2):
+        merge.store_window(stays, root, *windows[i])
+    assert_same_rows(merge.merged_patients(spark, root, demo), patients.PATIENT_FEATURES_SQL, sf001)
+
+
+def test_a_table_replaces_only_an_earlier_table(spark, tmp_path):
+    path = f"{tmp_path}/out/part=1"
+    sinks.write_table(spark.range(5), path)
+    assert sinks.write_table(spark.range(3), path).count() == spark.read.parquet(f"{tmp_path}/out").count() == 3
+    sinks.write_once(spark.range(9), path)
+    assert spark.read.parquet(path).count() == 3
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "report.txt").write_text("kept")
+    with pytest.raises(ValueError, match="more than a table"):
+        sinks.write_table(spark.range(3), f"{tmp_path}/notes")
+    assert (tmp_path / "notes" / "report.txt").read_text() == "kept"
