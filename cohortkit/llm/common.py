@@ -31,12 +31,6 @@ def remainder(key: str, divisor: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % F.lit(divisor)
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is not in the stored table ``ids``; rows without a doc_id stay."""
-    listed = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    return docs.join(listed, "doc_id", "left_anti")
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, fold: int, held_out: int,
                     per_class: int) -> DataFrame:
     """Texts of at most ``per_class`` labelled documents of each class outside the held-out fold.

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import read, stored, without_ids, words
+from cohortkit.llm.common import BROADCAST_IDS, read, stored, words
 from cohortkit.llm.components import connected_components
 
 SEED = 42
@@ -185,6 +185,24 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep the document with the smallest doc_id of every near-duplicate group; rows without a doc_id stay."""
-    found = near_duplicates(docs, shingle_words, max_distance)
-    return without_ids(docs, stored(found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()))
+    """Keep one row of every near-duplicate group: that with the smallest doc_id, rows without one last.
+
+    Rows are told apart by id and text, so texts that share an id, or have none, are judged one by one;
+    of rows that repeat both, one stays.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_distance).select(
+        F.col("doc_id").alias("_row"), F.col("component_id").alias("group")).distinct()
+    rows = stored(groups.join(keyed.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times")), "_row"))
+    first = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first"))
+    kept = _without(keyed, stored(rows.join(first, "group").filter(F.col("_row") != F.col("first")).select("_row")))
+    repeated = stored(rows.filter("times > 1").select("_row"))
+    if not repeated.isEmpty():
+        kept = _without(kept, repeated).unionAll(kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).select(kept.columns))
+    return kept.drop("_row")
+
+
+def _without(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows whose key is not listed; a short list is sent to every executor, a long one joined by a shuffle."""
+    listed = F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows
+    return keyed.join(listed, "_row", "left_anti").select(keyed.columns)

@@ -45,7 +45,7 @@ def test_groups_equal_brute_force_with_and_without_split_shards(spark, make_docs
         found = simhash.near_duplicates(docs, largest_tree=largest_tree).collect()
         assert [r.component_id for r in sorted(found)] == wanted
     kept = simhash.drop_near_duplicates(docs.unionByName(docs.limit(1).withColumn("doc_id", F.lit(None).cast("bigint"))))
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, *sorted(set(wanted))]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == sorted(set(wanted))
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
@@ -94,3 +94,35 @@ def test_benchmark_items_are_found_in_long_documents(spark, make_docs):
     assert {(r.doc_id, r.item_id) for r in blocks.collect()} == set(found)
     assert sorted(r.doc_id for r in decontaminate.drop_contaminated(make_docs(texts), benchmark).collect()) == [2, 4, 5, 6]
     assert decontaminate.benchmark_leaks(make_docs(texts), benchmark.limit(0)).count() == 0
+
+
+def test_items_of_any_length_equal_a_search_over_all_pairs(spark, make_docs):
+    random.seed(3)
+    text = lambda n: " ".join(random.choice(["ab", "cd", "ef", "Gh", "ij", "漢字"]) for _ in range(n))
+    texts = [text(random.randrange(60)) for _ in range(150)]
+    items = [(i, text(random.choice((0, 1, 2, 3, 4, 5, 6, 9, 12)))) for i in range(60)]
+    split = lambda t: t.lower().replace("漢字", "漢 字").split()
+    wanted = set()
+    for item_id, item in items:
+        words = split(item)
+        size = min(len(words), 5)
+        shingles = {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} if words else set()
+        for doc_id, doc in enumerate(texts, 1):
+            own = split(doc)
+            held = shingles & {tuple(own[i:i + size]) for i in range(len(own) - size + 1)}
+            if shingles and len(held) >= 0.8 * len(shingles) - 1e-9:
+                wanted.add((doc_id, item_id))
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = decontaminate.benchmark_leaks(make_docs(texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == wanted and any(len(split(items[i][1])) == 1 for _, i in wanted)
+
+
+def test_stages_judge_every_row_whatever_its_id(spark, make_docs):
+    item = " ".join(f"item{i}" for i in range(12))
+    docs = make_docs([f"see {item}", "clean text", item, "other words entirely", None]).selectExpr(
+        "CASE WHEN doc_id > 2 THEN NULL ELSE 1 END AS doc_id", "text", "lang", "source", "n_chars")
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    assert sorted(r.text or "" for r in decontaminate.drop_contaminated(docs, benchmark).collect()) == ["", "clean text", "other words entirely"]
+    kept = simhash.drop_near_duplicates(docs.unionAll(docs).unionAll(docs.selectExpr("7 AS doc_id", "text", "lang", "source", "n_chars")))
+    assert kept.columns == docs.columns
+    assert sorted(r.text or "" for r in kept.collect()) == sorted(["", "clean text", item, f"see {item}", "other words entirely"])
