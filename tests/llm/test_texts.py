@@ -36,6 +36,25 @@ def test_articles_survive_wrappers_named_after_boilerplate(spark):
     assert [r.text for r in found] == [story[3:-4]] * len(pages)
 
 
+def test_articles_without_article_tags_and_with_misleading_names(spark):
+    # Pages made up for the test.
+    first = "The river rose by two metres overnight and the old bridge had to be closed to all traffic."
+    second = "Engineers expect that repairs will take three weeks and cost the small town more than a new bridge."
+    menu = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport</a></ul>"
+    pages = {
+        f"<body>{menu}<div class='content'><h1>Bridge closed</h1><p>{first}</p><p>{second}</p></div><footer>Imprint</footer></body>":
+            ["Bridge closed", first, second],
+        f"<article><header><h1>Bridge closed</h1></header><p class='notice-period'>{first}</p><section id='social-history'><p>{second}</p>"
+        "</section><div class='share-buttons'>Send this to a friend</div></article>": ["Bridge closed", first, second],
+        f"<article><p>{first}</p><p>The height is <math><mi>h</mi><mo>=</mo><mn>2</mn><annotation>h=2</annotation></math> metres"
+        "<script>track()</script> today.</p></article>": [first, "The height is h=2 metres today."],
+    }
+    table = spark.createDataFrame(list(enumerate(pages)), "page_id bigint, html string").selectExpr("page_id", "'u' as url", "html", "1 as text")
+    found = html_text.extract_text(table.unionAll(table)).orderBy("page_id").collect()
+    assert [r.text for r in found] == ["\n".join(lines) for lines in pages.values() for _ in range(2)]
+    assert html_text.extract_text(table.limit(0)).count() == 0
+
+
 def test_captures_are_judged_by_the_entries_of_their_time(spark):
     entries = spark.createDataFrame([
         ("block", "Bad.example", "2020-01-10", "add"), ("block", "bad.example", "2020-02-10", "remove"),
