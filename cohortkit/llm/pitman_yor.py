@@ -372,7 +372,10 @@ def pair_gains(seated: DataFrame, model: WordModel, discount: float) -> DataFram
 
 
 def add_gains(numbered: DataFrame, gains: DataFrame, band: Column, frequent: int) -> DataFrame:
-    """row and gain: the sum over all neighbours in a text. The most frequent pairs are looked up in every task."""
+    """row and gain: the sum over all neighbours in a text. The most frequent pairs are looked up in every task.
+
+    Equal texts share a row; what they sum up is divided by their number.
+    """
     least = _frequent(band, gains, frequent)
     common = gains.filter(band >= least).orderBy("pair").select("pair", "gain").toPandas()
     shared = numbered.sparkSession.sparkContext.broadcast(
@@ -391,14 +394,16 @@ def add_gains(numbered: DataFrame, gains: DataFrame, band: Column, frequent: int
                 at = np.searchsorted(keys, pair)
                 known = keys[at] == pair
                 sums = np.bincount(owner, values[at] * known, len(own))
-                # The sums travel under the row's number, a key that no other row has.
+                # The sums travel under small numbers, which are no pairs and spread them over all tasks.
+                missing = int((~known).sum())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([rows, rows[owner[~known]]])), pa.array(np.concatenate([rows, pair[~known]])),
-                     pa.array(np.concatenate([sums, np.zeros((~known).sum())]))], ["row", "pair", "sum"])
+                    [pa.array(np.concatenate([rows, rows[owner[~known]]])), pa.array(np.concatenate([np.arange(len(own)), pair[~known]])),
+                     pa.array(np.concatenate([sums, np.zeros(missing)])), pa.array(np.arange(len(own) + missing) < len(own))],
+                    ["row", "pair", "sum", "whole"])
 
-    parts = numbered.select("row", "text").mapInArrow(each, "row bigint, pair bigint, sum double")
+    parts = numbered.select("row", "text").mapInArrow(each, "row bigint, pair bigint, sum double, whole boolean")
     return parts.join(gains.filter(band < least).select("pair", "gain"), "pair", "left").groupBy("row").agg(
-        F.sum(F.col("sum") + F.coalesce("gain", F.lit(0.0))).alias("gain"))
+        (F.sum(F.col("sum") + F.coalesce("gain", F.lit(0.0))) / F.count_if("whole")).alias("gain"))
 
 
 def score_texts(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
@@ -406,7 +411,8 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
 
     ``docs`` has doc_id, text and learn. Returns for every row doc_id, learn, n_tokens (words and one end),
     n_known (tokens seen in learning), train_tokens, base_score (add-one unigram) and score (this model, with
-    the chance of the text's context), both log10 probabilities of the text. A null text is an empty one. The
+    the chance of the text's context), both log10 probabilities of the text. A null text is an empty one; repeated
+    rows, and null or repeated ids, are scored one by one. The
     ``frequent`` most frequent words and pairs are looked up in every task; only the others are shuffled and joined, so
     no join key is hot.
     """
@@ -437,36 +443,38 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
     def look_up(batches):
         known, counts, chances = shared.value
         for batch in batches:
-            rows, keys, times, places, sums = [], [], [], [], []
-            for row, text in zip(batch["row"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
+            rows, keys, times, contexts, sums = [], [], [], [], []
+            for place, (row, text) in enumerate(zip(batch["row"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist())):
                 tokens, context = words(text) + [b""], context_of(text)
                 at = np.fromiter(map(known.get, tokens, repeat(-1)), dtype=np.int64, count=len(tokens))
                 rare = Counter(tokens[i] for i in np.flatnonzero(at < 0))
-                # The sums travel under a key that is no word, since it holds a space, and that no other row has.
+                # The sums travel under a key that is no word, since it holds a space, and that few rows have.
                 rows += [row] * (len(rare) + 1)
-                keys += [b" %d" % row, *rare]
+                keys += [b" %d" % place, *rare]
                 times += [0, *rare.values()]
-                places += [context] * (len(rare) + 1)
+                contexts += [context] * (len(rare) + 1)
                 score = chances[at, column[context]].sum(dtype=np.float64) + model_prior[context]
                 sums += [(len(tokens), *counts[at].sum(axis=0), score)] + [(0, 0.0, 0.0, 0.0)] * len(rare)
             sums = np.array(sums, dtype=float).reshape(-1, 4)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows, pa.int64()), pa.array(keys, pa.binary()), pa.array(times, pa.int64()), pa.array(places, pa.int64())]
+                [pa.array(rows, pa.int64()), pa.array(keys, pa.binary()), pa.array(times, pa.int64()), pa.array(contexts, pa.int64())]
                 + [pa.array(c) for c in sums.T], ["row", "word", "times", "context", "tokens", "seen", "base_sum", "score_sum"])
 
     model_prior = model.prior
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    # A text's score depends on nothing else, so equal texts share a row and divide what they sum up.
+    numbered = docs.withColumn("row", F.xxhash64("text"))
     parts = numbered.select("row", "text").mapInArrow(
         look_up, "row bigint, word binary, times bigint, context bigint, tokens double, seen double, base_sum double, score_sum double")
     escape = F.array(*[F.lit(float(e)) for e in model.escape])
     own, left = (F.aggregate("own", F.lit(none), lambda found, x: F.when(x["key"] == F.col("context"), x[field]).otherwise(found))
                  for field, none in (("value", 0.0), ("leave", 1.0)))
     each = lambda column: F.coalesce(F.col("times") * column, F.lit(0.0))
+    equal = F.count_if(F.col("tokens") > 0)
     scored = parts.join(table.filter(band < least), "word", "left").groupBy("row").agg(
-        F.sum("tokens").cast("bigint").alias("n_tokens"),
-        F.sum(F.col("seen") + each((F.col("n") > 0).cast("double"))).cast("bigint").alias("n_known"),
-        F.sum(F.col("base_sum") + each(F.col("base"))).alias("base_score"),
-        F.sum(F.col("score_sum") + each(F.log10((own + F.get(escape, F.col("context").cast("int")) * F.col("parent")) * left))).alias("score"))
+        (F.sum("tokens") / equal).cast("bigint").alias("n_tokens"),
+        (F.sum(F.col("seen") + each((F.col("n") > 0).cast("double"))) / equal).cast("bigint").alias("n_known"),
+        (F.sum(F.col("base_sum") + each(F.col("base"))) / equal).alias("base_score"),
+        (F.sum(F.col("score_sum") + each(F.log10((own + F.get(escape, F.col("context").cast("int")) * F.col("parent")) * left))) / equal).alias("score"))
     gains = add_gains(numbered, stored(pair_gains(seated, model, discount)), band, frequent)
     return numbered.select("row", "doc_id", "learn").join(scored, "row").join(gains, "row").select(
         "doc_id", "learn", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score",

@@ -118,6 +118,17 @@ def test_text_scores_do_not_depend_on_which_words_are_shuffled(spark, make_docs)
     assert pitman_yor.score_texts(docs.limit(0)).count() == 0
 
 
+def test_repeated_and_repartitioned_rows_keep_their_scores(spark, make_docs):
+    docs = make_docs([f"a{i % 3} b c{i}" * (1 + i % 4) for i in range(40)] + ["a1 b", "a1 b", None]).selectExpr(
+        "nullif(doc_id, 2) as doc_id", "text", "doc_id % 5 > 0 as learn")
+    once = pitman_yor.score_texts(docs, frequent=10).collect()
+    dealt = pitman_yor.score_texts(docs.repartition(7), frequent=10).collect()
+    key = lambda r: (r.doc_id or 0, r.n_tokens)
+    assert np.allclose([r.score for r in sorted(once, key=key)], [r.score for r in sorted(dealt, key=key)])
+    sizes = {r.doc_id: len((r.text or "").split()) + 1 for r in docs.collect()}
+    assert len(dealt) == 43 and all(r.n_tokens == sizes[r.doc_id] for r in dealt)
+
+
 def test_word_order_counts_and_texts_share_a_chance_of_one(spark, make_docs):
     # Sentences made up for the test.
     learned = ["the old dog sees a small cat", "a small cat sees the old dog"] * 20
