@@ -7,6 +7,7 @@ never calls into Python per row. Bad text gives null instead of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -171,6 +172,12 @@ def row_reduce(cols: list[ColumnOrName], how: str = "any") -> Column:
         raise ValueError(f"unknown row reducer {how!r}; choose one of {sorted(ROW_REDUCERS)}") from None
 
 
+def row_fold(cols: list[ColumnOrName], start: Column, step: Callable[[Column, Column], Column],
+             finish: Callable[[Column], Column] | None = None) -> Column:
+    """Row-wise reduction by any rule: ``step`` takes what was found so far and the next value, in column order."""
+    return F.aggregate(F.array(*[_col(c) for c in cols]), start, step, finish)
+
+
 def rule_flag(conditions: list[Column]) -> Column:
     """1 when every condition holds, else 0; a null condition counts as not holding."""
     cond = reduce(lambda a, b: a & b, conditions)

@@ -17,6 +17,7 @@ Design notes for large inputs:
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -185,6 +186,38 @@ def approx_box_stats(df: DataFrame, groups: list[str], value: str, accuracy: int
     return _box_from_quartiles(join_on_groups(counts, stats, groups), groups, value)
 
 
+# Size of quantile sketches: ranks are off by about 0.3% of a group at most, and exact below this many values.
+SKETCH_SIZE = 1024
+# Points at which a sketch's distribution is read; every value of a smaller group is among them.
+CURVE_POINTS = 1000
+
+
+def quantile_sketches(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Count and quantile sketch of each group's non-null values, small enough to store and merge later."""
+    return df.where(F.col(value).isNotNull()).groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double(F.col(value).cast("double"), SKETCH_SIZE).alias("sketch"))
+
+
+def box_stats_from_sketches(sketches: DataFrame, groups: list[str]) -> DataFrame:
+    """Box-plot statistics from any number of stored sketches per group; ``n`` is exact.
+
+    Quartiles and whiskers are values of the group; their ranks and the number of outliers are as exact as the sketches.
+    """
+    merged = sketches.groupBy(*groups).agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    at = lambda shares: F.kll_sketch_get_quantile_double("sketch", F.array(*map(F.lit, shares)))
+    known = merged.select(*groups, "n", at(QUARTILES.values()).alias("_q"), at([i / CURVE_POINTS for i in range(1, CURVE_POINTS + 1)]).alias("_curve"))
+    q1, median, q3 = (F.col("_q")[i] for i in range(3))
+    low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+
+    def rows(beyond: Callable[[Column], Column]) -> Column:
+        return F.ceil(F.col("n") * F.size(F.filter("_curve", beyond)) / CURVE_POINTS - 1e-6)
+
+    return known.select(*groups, "n", q1.alias("q1"), median.alias("median"), q3.alias("q3"),
+                        F.array_min(F.filter("_curve", lambda v: v >= low)).alias("whisker_low"),
+                        F.array_max(F.filter("_curve", lambda v: v <= high)).alias("whisker_high"),
+                        (rows(lambda v: v < low) + F.col("n") - rows(lambda v: v <= high)).alias("n_outliers"))
+
+
 def _group_spread(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     v = F.col(value)
     stats = df.where(v.isNotNull()).groupBy(*groups).agg(

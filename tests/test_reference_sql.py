@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cohortkit.plans import audits, cohort, course, intake_jobs, merge, patients, severity
+from cohortkit.plans import audits, cohort, course, intake_jobs, merge, outcome, patients, severity
 from compare import assert_same_rows
 
 PAIRS = {
@@ -37,6 +37,7 @@ for _name in ["scan_by_extension", "scan_by_header", "scan_csv", "intake_stays",
 
 for _name in ["treatment_response", "current_severity_features"]:
     PAIRS[_name] = (getattr(course, _name), getattr(course, _name.upper() + "_SQL"))
+PAIRS["severity_measure_check"] = (outcome.severity_measure_check, outcome.SEVERITY_MEASURE_CHECK_SQL)
 PAIRS["archive_current_stays"] = (intake_jobs.archive_current_stays, intake_jobs.ARCHIVE_CURRENT_STAYS_SQL)
 
 # The messy copy of the tables (nulls, repeats, repeated keys) for the queries
@@ -45,7 +46,8 @@ ODD = ["patient_features", "clean_stays", "clean_demographics", "patient_rollup"
        "latest_stay_versions", "missing_value_audit", "parse_failure_audit", "duplicate_audit", "hbp_code_map",
        "treatment_label", "category_frequencies", "grouped_box_stats", "histograms", "pairwise_correlation",
        "three_way_split", "logistic_predict", "intake_stays", "intake_quarantine",
-       "treatment_response", "current_severity_features", "archive_current_stays"]
+       "treatment_response", "current_severity_features", "archive_current_stays",
+       "severity_measure_check"]
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))

@@ -3,6 +3,7 @@
 import os
 import uuid
 
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from cohortkit.plans import intake_jobs, merge, patients
 from cohortkit.session import checkpoint_root
 from cohortkit.sources import sinks
 from cohortkit.sources.tables import read_demographics, read_intake_lines, read_stays
-from cohortkit.streaming import intake_stream, patient_stream
+from cohortkit.streaming import box_stream, intake_stream, patient_stream
 from compare import assert_same_rows
 
 
@@ -72,3 +73,26 @@ def test_a_table_replaces_only_an_earlier_table(spark, tmp_path):
     with pytest.raises(ValueError, match="more than a table"):
         sinks.write_table(spark.range(3), f"{tmp_path}/notes")
     assert (tmp_path / "notes" / "report.txt").read_text() == "kept"
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_box_stats_stream_stays_within_its_rank_error(spark, sf001, parts):
+    root = fresh(spark, "boxes")
+    stays = read_stays(spark, sf001)
+    land_in_parts(stays, F.pmod(F.xxhash64("stay_id"), F.lit(parts)), f"{root}/src", lambda: box_stream.start_stay_box_stats_stream(
+        spark, f"{root}/src", f"{root}/out", f"{root}/cp"), parts)
+    groups = box_stream.stay_measures(stays).dropna(subset=["value"]).toPandas().groupby(box_stream.GROUPS, dropna=False)["value"]
+    values = {tuple(None if k != k else k for k in key): np.sort(v.to_numpy()) for key, v in groups}
+    found = box_stream.current_box_stats(spark, f"{root}/out").collect()
+    assert {(r.measure, r.treatment_type, r.symptom_severity) for r in found} == set(values)
+    for r in found:
+        own = values[r.measure, r.treatment_type, r.symptom_severity]
+        n, slack = len(own), max(0.01 * len(own), 1)
+        assert r.n == n
+        for value, p in ((r.q1, 0.25), (r.median, 0.5), (r.q3, 0.75)):
+            first, last = np.searchsorted(own, value) + 1, np.searchsorted(own, value, "right")
+            assert first <= last and first - slack <= p * (n - 1) + 1 <= last + slack
+        low, high = r.q1 - 1.5 * (r.q3 - r.q1), r.q3 + 1.5 * (r.q3 - r.q1)
+        assert r.whisker_low in own and r.whisker_low >= low and ((own >= low) & (own < r.whisker_low)).sum() <= slack
+        assert r.whisker_high in own and r.whisker_high <= high and ((own <= high) & (own > r.whisker_high)).sum() <= slack
+        assert abs(r.n_outliers - ((own < low) | (own > high)).sum()) <= 2 * slack
