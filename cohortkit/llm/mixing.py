@@ -1,9 +1,10 @@
 """Mixing sources to target weights by entropy balancing.
 
 Document rates stay as close as possible (in relative entropy) to their base rates while every source
-reaches its target number of words. The best rates are exponentially tilted, base * exp(lambda), with
-one multiplier for each source; Newton steps on the convex dual find the multipliers, each step
-aggregating the corpus once. Rates are then rounded to whole copies.
+reaches its target number of words. The best rates are exponentially tilted by what a document adds to the
+constraint, base * exp(lambda * size), with one multiplier for each source: a few long documents change less
+than many short ones. Newton steps on the convex dual find the multipliers, each step aggregating the words
+of every source by document size. Rates are then rounded to whole copies.
 """
 
 from __future__ import annotations
@@ -41,26 +42,45 @@ def source_targets(sizes: DataFrame, weights=(3, 1, 2), share: float = 1.5, most
         full, level = state.full, (total - (state.held or 0.0)) / state.open
 
 
-def balanced_rates(docs: DataFrame, targets: DataFrame, most: float = MOST_COPIES, steps: int = 30,
+def balanced_rates(docs: DataFrame, targets: DataFrame, most: float = MOST_COPIES, steps: int = 60,
                    tolerance: float = 1e-9) -> DataFrame:
     """Add to ``docs`` (source, size, base) the tilted rate that brings each source to its target.
 
-    A rate is at most ``most``. The words of equal base rates in a source are summed first, since
-    they share their rate; the multipliers stay distributed, one row for each source.
+    A rate is at most ``most``; a source whose target needs that of every document gets it. Documents of equal size and
+    base rate share their rate, so they are counted first; the multipliers, per mean size of the source's words, stay
+    distributed, one row for each source. A Newton step that leaves the interval known to hold the multiplier is
+    replaced by its middle.
     """
-    groups = stored(docs.groupBy("source", "base").agg(F.sum("size").alias("size")))
-    tilt = targets.select(F.col("source").alias("of"), "target", F.lit(0.0).alias("tilt"))
-    rate = F.least(F.lit(float(most)), F.col("base") * F.exp("tilt"))
+    groups = stored(docs.filter("size > 0").groupBy("source", "base", "size").agg(F.count("*").alias("n")))
+    scales = groups.groupBy(F.col("source").alias("of")).agg(
+        (F.sum(F.col("n") * F.col("size") * F.col("size")) / F.sum(F.col("n") * F.col("size"))).alias("scale"),
+        F.sum(F.col("n") * F.col("size")).alias("words"))
+    named = targets.select(F.col("source").alias("source_name"), "target")
+    full = F.col("target") >= most * F.col("words") * (1 - 1e-12)
+    tilt = stored(scales.join(named, F.col("of").eqNullSafe(F.col("source_name"))).select(
+        "of", "scale", "target", full.alias("full"), F.lit(0.0).alias("tilt"), F.lit(-1e6).alias("low"), F.lit(1e6).alias("high")))
+    exponent = F.least(F.lit(700.0), F.col("tilt") * F.col("size") / F.col("scale"))
+    rate = F.when(F.col("full"), F.lit(float(most))).otherwise(F.least(F.lit(float(most)), F.col("base") * F.exp(exponent)))
     for _ in range(steps):
-        taken = F.sum(F.col("size") * rate)
-        slope = F.sum(F.when(rate < most, F.col("size") * rate).otherwise(0.0))
-        tilt = stored(groups.join(tilt, F.col("source").eqNullSafe(F.col("of"))).groupBy("of", "target", "tilt").agg(
-            taken.alias("taken"), slope.alias("slope")).select("of", "target", (F.col("tilt") + F.when(
-                F.col("slope") > 0, F.greatest(F.lit(-3.0), F.least(F.lit(3.0), (F.col("target") - F.col("taken")) / F.col("slope")))
-            ).when(F.col("taken") > F.col("target"), -0.25).otherwise(0.0)).alias("tilt"), (F.abs(F.col("target") - F.col("taken")) / (F.col("target") + 1)).alias("off")))
-        if not (tilt.agg(F.max("off")).first()[0] or 0) > tolerance:
+        words = F.col("n") * F.col("size") * rate
+        state = groups.join(tilt, F.col("source").eqNullSafe(F.col("of"))).groupBy(*tilt.columns).agg(
+            F.sum(words).alias("taken"), F.sum(F.when(rate < most, words * F.col("size") / F.col("scale")).otherwise(0.0)).alias("slope"))
+        over = F.col("taken") > F.col("target")
+        state = state.withColumns({"low": F.when(over, F.col("low")).otherwise(F.col("tilt")),
+                                   "high": F.when(over, F.col("tilt")).otherwise(F.col("high"))})
+        # Steps are taken on the logarithm of the words, which is closer to a straight line.
+        newton = F.col("tilt") + F.log(F.col("target") / F.col("taken")) * F.col("taken") / F.col("slope")
+        middle = F.when(F.col("high") == 1e6, 2 * F.abs("tilt") + 1).when(F.col("low") == -1e6, -2 * F.abs("tilt") - 1).otherwise(
+            (F.col("low") + F.col("high")) / 2)
+        good = (F.col("slope") > 0) & (F.col("taken") > 0) & (F.col("target") > 0) & (newton > F.col("low")) & (newton < F.col("high"))
+        off = F.when(F.col("full"), 0.0).otherwise(F.abs(F.col("target") - F.col("taken")) / (F.col("target") + 1))
+        state = stored(state.withColumn("off", off).withColumn("next", F.when(F.col("off") <= tolerance, F.col("tilt")).when(good, newton).otherwise(middle)))
+        tilt = state.select("of", "scale", "target", "full", F.col("next").alias("tilt"), "low", "high")
+        if not (state.agg(F.max("off")).first()[0] or 0) > tolerance:
             break
-    return docs.join(tilt.select("of", "target", "tilt"), F.col("source").eqNullSafe(F.col("of"))).withColumn("rate", rate).drop("of", "tilt")
+    everything = docs.join(named, F.col("source").eqNullSafe(F.col("source_name"))).drop("source_name")
+    return everything.join(tilt.drop("target"), F.col("source").eqNullSafe(F.col("of")), "left").withColumn(
+        "rate", F.when(F.col("size") > 0, rate).otherwise(0.0)).drop("of", "scale", "full", "tilt", "low", "high")
 
 
 def copies(rates: DataFrame, together: int = ROUNDED_TOGETHER) -> DataFrame:

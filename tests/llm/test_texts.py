@@ -1,5 +1,7 @@
 """Page texts, URL filters and mixes on made-up rows."""
 
+import math
+
 import pytest
 
 from cohortkit.llm import html_text, mixing, url_filters
@@ -87,3 +89,19 @@ def test_mix_reaches_the_targets_of_all_sources(spark):
     assert ((by["taken"] - by["target"]).abs() <= 0.03 * by["target"] + 1).all()
     assert mixing.mix(docs).toPandas().sort_values("doc_id")["taken"].tolist() == found.sort_values("doc_id")["taken"].tolist()
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_rates_are_tilted_by_size_as_a_direct_search_finds(spark):
+    sizes = {"up": [1, 2, 5, 5, 40, 300], "down": [10, 20, 30, 900], "full": [3, 4], "none": [0, 7]}
+    targets = {"up": 500.0, "down": 200.0, "full": 14.0, "none": 0.0}
+    docs = spark.createDataFrame([(s, n, 1.0) for s, own in sizes.items() for n in own], "source string, size bigint, base double")
+    found = mixing.balanced_rates(docs, spark.createDataFrame(list(targets.items()), "source string, target double")).collect()
+    rates = {(r.source, r["size"]): r.rate for r in found}
+    for source, own in sizes.items():
+        rate = lambda tilt: [min(2.0, math.exp(min(tilt * n, 700))) for n in own]
+        low, high = -100.0, 100.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if sum(n * r for n, r in zip(own, rate(middle))) < targets[source] else (low, middle)
+        assert [rates[source, n] for n in own if n] == pytest.approx([r for n, r in zip(own, rate(high)) if n], abs=1e-5)
+    assert rates["up", 300] > rates["up", 5] > 1 > rates["down", 10] > rates["down", 900]
