@@ -55,6 +55,7 @@ JOBS = {
     "approx_box_stats": cohort.approx_box_stats,
     "grouped_density": cohort.grouped_density,
     "binned_density": cohort.binned_density,
+    "series_density": cohort.series_density,
     "grouped_points": cohort.grouped_points,
     "histograms": cohort.histograms,
     "pairwise_bins": cohort.pairwise_bins,
@@ -71,6 +72,7 @@ JOBS = {
     "scale_with_partial_stats": severity.scale_with_partial_stats,
     "stay_length_by_treatment": cohort.stay_length_by_treatment,
     "race_one_hot": severity.race_one_hot,
+    "registration_indicators": severity.registration_indicators,
     "binary_columns": severity.binary_columns,
     "training_scaling_stats": severity.training_scaling_stats,
     "apply_scale": severity.apply_scale,

@@ -2,20 +2,21 @@
 standardisation statistics and their application, class weights, and feature
 vectors.
 
-Fitted state (category levels, column statistics, class counts) is small by
-construction, bounded by the number of columns, categories or classes, so it is
+Fitted state (the levels of a model's inputs, column statistics, class counts) is
+small by construction, bounded by the number of inputs or classes, so it is
 collected once and applied to the rows as literal expressions: no join, no
-broadcast of data-sized tables.
+broadcast of data-sized tables. Free text has levels without such a bound; they
+stay in a table of numbered levels, and rows hold the numbers of theirs.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.session import ensure_checkpoint_dir
+
 
 def category_levels(df: DataFrame, column: str) -> list[str | None]:
     """Distinct values of a column in byte order, null (if present) last."""
@@ -52,13 +53,66 @@ def one_hot_columns(df: DataFrame, column: str, levels: list[str | None],
     return df.withColumns({name: indicator(column, lv) for name, lv in zip(names, levels)})
 
 
-def one_hot_long(df: DataFrame, keys: list[str], column: str, levels: list[str | None]) -> DataFrame:
-    """Indicators in long form: one row per distinct (keys, value) and level."""
-    pairs = df.select(*keys, column).distinct()
-    listed = F.from_json(F.lit(json.dumps(levels)), "array<string>")
-    return pairs.withColumn("_level", F.explode(listed)).select(
-        *keys, column, F.concat(F.lit(f"{column}_"), F.coalesce("_level", F.lit("null"))).alias("column_name"),
-        F.col(column).eqNullSafe(F.col("_level")).cast("int").alias("value"))
+# Levels that share a row when every patient meets all of them.
+LEVEL_BLOCK = 1000
+# Text of levels that is sent to every executor; more of it is joined by a shuffle.
+BROADCAST_LEVEL_BYTES = 8_000_000
+
+
+def numbered_levels(df: DataFrame, columns: list[str], drop_first: bool = True, slices: int | None = None) -> DataFrame:
+    """The levels of text columns as a table: column_name, level and number.
+
+    Numbers run from 0 through the columns as listed, within a column in byte order with null last; with ``drop_first``
+    the smallest non-null level of each column is left out. Levels are ranked in ``slices`` ordered slices, so columns
+    with as many levels as rows stay distributed. The session needs a checkpoint folder (``spark.checkpoint.dir``).
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    order = ["_column", F.col("level").asc_nulls_last()]
+    levels = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_column"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level"))
+        for i, c in enumerate(columns)]))).distinct()
+    # Range bounds come from sampling, so the slice of a level is fixed once for its size and its ranks.
+    sliced = levels.repartitionByRange(slices or int(spark.conf.get("spark.sql.shuffle.partitions")), *order).withColumn(
+        "_slice", F.spark_partition_id()).checkpoint()
+    if drop_first:
+        first = sliced.groupBy("_column").agg(F.min("level").alias("_first"))
+        sliced = sliced.join(F.broadcast(first), "_column").where("level IS NULL OR level > _first")
+    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_slice", (F.sum("_size").over(Window.partitionBy(F.lit(0)).orderBy("_slice")) - F.col("_size")).alias("_offset"))
+    rank = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
+    return sliced.join(F.broadcast(offsets), "_slice").select(
+        "column_name", "level", (F.col("_offset") + rank - 1).alias("number"))
+
+
+def one_hot_long(df: DataFrame, keys: list[str], column: str, levels: DataFrame) -> DataFrame:
+    """Indicators in long form: one row per distinct (keys, value) and level of :func:`numbered_levels`.
+
+    Rows meet the levels in blocks, so neither the plan nor the driver holds a list of them.
+    """
+    own = levels.where(F.col("column_name") == column).select("level", F.floor(F.col("number") / LEVEL_BLOCK).alias("_block"))
+    span = own.agg(F.min("_block"), F.max("_block"), F.sum(F.octet_length("level").cast("long") + 16)).first()
+    blocks = own.groupBy("_block").agg(F.collect_list(F.struct("level")).alias("_levels"))
+    if (span[2] or 0) <= BROADCAST_LEVEL_BYTES:
+        blocks = F.broadcast(blocks)
+    numbers = F.sequence(F.lit(span[0]).cast("long"), F.lit(span[1]).cast("long"))
+    pairs = df.select(*keys, column).distinct().withColumn("_block", F.explode(numbers))
+    return pairs.join(blocks, "_block").select(*keys, column, F.inline("_levels")).select(
+        *keys, column, F.concat(F.lit(f"{column}_"), F.coalesce("level", F.lit("null"))).alias("column_name"),
+        F.col(column).eqNullSafe(F.col("level")).cast("int").alias("value"))
+
+
+def sparse_indicators(df: DataFrame, columns: list[str], levels: DataFrame, name: str = "indices") -> DataFrame:
+    """Add ``name``: the ascending numbers of the levels that a row has, the places of the ones in its indicator vector.
+
+    Levels missing from ``levels``, such as those left out or first seen later, have no place. A row holds one number per column
+    at most, however many levels there are.
+    """
+    for i, column in enumerate(columns):
+        own = levels.where(F.col("column_name") == column).select(F.col("level").alias(f"_level{i}"), F.col("number").alias(f"_at{i}"))
+        df = df.join(own, F.col(column).cast("string").eqNullSafe(F.col(f"_level{i}")), "left").drop(f"_level{i}")
+    places = [f"_at{i}" for i in range(len(columns))]
+    return df.withColumn(name, F.sort_array(F.array_compact(F.array(*places)))).drop(*places)
 
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)

@@ -277,6 +277,48 @@ def binned_kernel_density(df: DataFrame, groups: list[str], value: str, grid: in
     return _density_from_points(points, stats, groups, grid, bandwidth_factor)
 
 
+# Terms of the series and reach of a cell in bandwidths: what is left out is below 1e-15 of a value's kernel.
+SERIES_TERMS = 20
+SERIES_REACH = 9.0
+
+
+def series_kernel_density(df: DataFrame, groups: list[str], value: str, grid: int = 100,
+                          bandwidth_factor: float = 0.2) -> DataFrame:
+    """The curves of :func:`kernel_density` by a fast Gauss transform, equal up to rounding.
+
+    A cell as wide as the bandwidth is summed up by the moments of its values around its centre. A grid point takes the
+    series of each cell within reach, so after one pass that combines map-side the work follows the number of
+    cells, not that of distinct values.
+    """
+    stats = _group_spread(df, groups, value).withColumn("_h", F.lit(bandwidth_factor) * F.col("_sd"))
+    rows = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_x"))
+    placed = join_on_groups(rows, stats, groups).withColumn("_u", (F.col("_x") - F.col("_min")) / F.col("_h")).withColumn(
+        "_cell", F.floor("_u")).withColumn("_s", F.col("_u") - F.col("_cell") - 0.5)
+    term, moments = F.exp(-F.col("_s") * F.col("_s") / 2), []
+    for k in range(SERIES_TERMS):
+        moments.append((F.sum(term) / math.factorial(k)).alias(f"_m{k}"))
+        term = term * F.col("_s")
+    shape = ["_n", "_min", "_max", "_h"]
+    cells = placed.groupBy(*groups, "_cell").agg(*moments, *[F.first(c).alias(c) for c in shape])
+    step = (F.col("_max") - F.col("_min")) / F.col("_h") / (grid - 1)
+    centre = F.col("_cell") + 0.5
+    first = F.greatest(F.ceil((centre - SERIES_REACH) / step), F.lit(0))
+    last = F.least(F.floor((centre + SERIES_REACH) / step), F.lit(grid - 1))
+    near = cells.where(first <= last).withColumn("point", F.explode(F.sequence(first, last))).withColumn(
+        "_t", F.col("point") * step - centre)
+    series = F.lit(0.0)
+    for k in reversed(range(SERIES_TERMS)):
+        series = series * F.col("_t") + F.col(f"_m{k}")
+    # Grid points that no cell reaches have a density of zero.
+    points = stats.select(*groups, *shape, F.explode(F.expr(f"sequence(0L, {grid - 1}L)")).alias("point"),
+                          F.lit(0.0).alias("_k"))
+    found = near.select(*groups, *shape, "point", (F.exp(-F.col("_t") * F.col("_t") / 2) * series).alias("_k")).unionByName(points)
+    return found.groupBy(*groups, "point").agg(F.sum("_k").alias("_k"), *[F.first(c).alias(c) for c in shape]).select(
+        *groups, F.col("point").cast("int").alias("point"),
+        (F.col("_min") + F.col("point") * (F.col("_max") - F.col("_min")) / (grid - 1)).alias("x"),
+        (F.col("_k") / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))).alias("density"))
+
+
 def capped_points(df: DataFrame, groups: list[str], value: str, order_cols: list[str], cap: int = 200,
                   seed: int = 0) -> DataFrame:
     """At most ``cap`` rows with a non-null value per group, chosen repeatably.

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cohortkit.functions import cleaning as C
 from cohortkit.operators import audit
 from cohortkit.plans import sql_snippets as Q
-from cohortkit.sources.tables import (STAY_HISTORY_FLAGS, STAY_SYMPTOMS, STAY_TREATMENT_FLAGS, read_demographics,
-                                      read_stays)
+from cohortkit.sources.tables import (STAY_HISTORY_FLAGS, STAY_SYMPTOMS, STAY_TREATMENT_FLAGS, read_all_columns,
+                                      read_demographics, read_stays)
 
 # Valid ranges of the scored stay columns.
 SCORE_RANGES = {"cgis_adm": (1, 7), "cgis_dis": (1, 7), "gaf_lv": (1, 9)}
@@ -35,8 +35,8 @@ def stay_rules() -> dict:
 
 def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and blank text in every column of the raw stays and registrations."""
-    return audit.missing_values(read_stays(spark, data_dir), "stays").unionByName(
-        audit.missing_values(read_demographics(spark, data_dir), "demographics"))
+    return audit.missing_values(read_all_columns(spark, data_dir, "stays"), "stays").unionByName(
+        audit.missing_values(read_all_columns(spark, data_dir, "demographics"), "demographics"))
 
 
 def parse_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,8 @@ def parse_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeats and conflicting repeats of the stay and registration keys."""
-    return audit.duplicate_profile(read_stays(spark, data_dir), "stay_id", "stays").unionByName(
-        audit.duplicate_profile(read_demographics(spark, data_dir), "patient_id", "demographics"))
+    return audit.duplicate_profile(read_all_columns(spark, data_dir, "stays"), "stay_id", "stays").unionByName(
+        audit.duplicate_profile(read_all_columns(spark, data_dir, "demographics"), "patient_id", "demographics"))
 
 
 def hbp_code_map(spark: SparkSession, data_dir: str) -> DataFrame:

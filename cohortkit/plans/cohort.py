@@ -155,6 +155,11 @@ def binned_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.binned_kernel_density(_treated_long(spark, data_dir), COHORT_GROUPS, "value")
 
 
+def series_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact density curves for measures with very many distinct values, from moments of narrow cells."""
+    return profile.series_kernel_density(_treated_long(spark, data_dir), COHORT_GROUPS, "value")
+
+
 def grouped_points(spark: SparkSession, data_dir: str, cap: int = 200, seed: int = 0) -> DataFrame:
     """A capped, repeatable sample of individual values per severity and treatment group."""
     return profile.capped_points(_treated_long(spark, data_dir), COHORT_GROUPS, "value", ["id"], cap, seed)

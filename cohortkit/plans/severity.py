@@ -27,10 +27,11 @@ from cohortkit.plans.intake_jobs import intake_patient_features
 from cohortkit.plans.patients import PATIENT_COLUMNS, TREATMENT_FLAGS, materialized_patient_table, patient_table
 from cohortkit.session import default_output, ensure_checkpoint_dir
 from cohortkit.sources import sinks
-from cohortkit.sources.tables import read_model_coefficients, read_scaling_stats
+from cohortkit.sources.tables import read_demographics, read_model_coefficients, read_scaling_stats
 
 LABEL = "symptom_severity_cur"
 SEED = 0
+REGISTRATION_TEXTS = ["gender", "race", "resident_status"]
 # Inputs of the stored severity model, in vector order: five standardised
 # measures, then flags and race indicators taken as they are.
 STORED_SCALED_INPUTS = ["gaf_lv_24", "ips_duration_mean", "cgis_change_mean", "bmi_cur", "age_years"]
@@ -90,8 +91,20 @@ def severity_class_counts(spark: SparkSession, data_dir: str, seed: int = SEED)
 def race_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race as indicator rows per distinct (id, race), leaving the smallest level out."""
     patients = materialized_patient_table(spark, data_dir)
-    levels = FT.kept_levels(FT.category_levels(patients, "race"))
-    return FT.one_hot_long(patients, ["id"], "race", levels)
+    return FT.one_hot_long(patients, ["id"], "race", FT.numbered_levels(patients, ["race"]))
+
+
+def registration_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The free text of every distinct registration as a sparse indicator vector.
+
+    Every spelling of gender, race and resident status is a level of its own, so that a model can learn from text that
+    no recoding rule covers. ``size`` is the length of the vector and ``indices`` the places of its ones.
+    """
+    rows = read_demographics(spark, data_dir).select("patient_id", *REGISTRATION_TEXTS).distinct()
+    levels = FT.numbered_levels(rows, REGISTRATION_TEXTS)
+    size = levels.count()
+    return FT.sparse_indicators(rows, REGISTRATION_TEXTS, levels).select(
+        "patient_id", *REGISTRATION_TEXTS, F.lit(size).cast("long").alias("size"), "indices")
 
 
 def _candidate_numeric(patients: DataFrame) -> list[str]:
@@ -648,6 +661,19 @@ BINARY_COLUMNS_SQL = _with_patients("x AS (SELECT 1)\n" + " UNION ALL ".join(
     f"coalesce(sum(DISTINCT {c}) = 1, false) AS sum_distinct_is_one FROM patients"
     for c in [c for c in PATIENT_COLUMNS if c not in ("id", "race")]))
 
+REGISTRATION_INDICATORS_SQL = """
+WITH r AS (SELECT DISTINCT patient_id, gender, race, resident_status FROM demographics),
+l AS (SELECT DISTINCT 0 AS c, gender AS level FROM r UNION ALL SELECT DISTINCT 1, race FROM r
+      UNION ALL SELECT DISTINCT 2, resident_status FROM r),
+k AS (SELECT c, level, row_number() OVER (ORDER BY c, level NULLS LAST) - 1 AS number FROM l
+      WHERE level IS NULL OR level > (SELECT min(level) FROM l AS o WHERE o.c = l.c))
+SELECT patient_id, gender, race, resident_status, (SELECT count(*) FROM k) AS size,
+       list_filter([g.number, a.number, s.number], lambda x: x IS NOT NULL) AS indices
+FROM r LEFT JOIN k AS g ON g.c = 0 AND g.level IS NOT DISTINCT FROM gender
+  LEFT JOIN k AS a ON a.c = 1 AND a.level IS NOT DISTINCT FROM race
+  LEFT JOIN k AS s ON s.c = 2 AND s.level IS NOT DISTINCT FROM resident_status
+"""
+
 RACE_ONE_HOT_SQL = _with_patients("""
 pairs AS (SELECT DISTINCT id, race FROM patients),
 levels AS (SELECT DISTINCT race AS level FROM patients),

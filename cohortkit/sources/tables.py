@@ -120,6 +120,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` with every column that any of its files has, declared or not."""
+    return spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name))
+
+
 def read_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stays")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from cohortkit.operators import audit
+from cohortkit.plans import audits
 
 
 def test_missing_values_counts_blank_text(spark):
@@ -33,3 +34,15 @@ def test_value_map_keeps_null_and_exact_text(spark):
     got = {r["raw"]: (r["value"], r["n_rows"]) for r in
            audit.value_map(df, "t", lambda c: F.upper(c), "value").collect()}
     assert got == {"Yes": ("YES", 2), "yes ": ("YES ", 1), None: (None, 1)}
+
+
+def test_audits_cover_columns_that_no_schema_declares(spark, sf0001, tmp_path):
+    stays = spark.read.parquet(f"{sf0001}/stays.parquet").limit(1)
+    twice = stays.withColumn("ward", F.lit("a")).unionAll(stays.withColumn("ward", F.lit(" ")))
+    twice.write.parquet(f"{tmp_path}/stays.parquet")
+    stays.write.mode("append").parquet(f"{tmp_path}/stays.parquet")
+    spark.read.parquet(f"{sf0001}/demographics.parquet").write.parquet(f"{tmp_path}/demographics.parquet")
+    ward = audits.missing_value_audit(spark, str(tmp_path)).where("column_name = 'ward'").first()
+    assert (ward.table_name, ward.n_rows, ward.n_null, ward.n_blank) == ("stays", 3, 1, 1)
+    repeats = audits.duplicate_audit(spark, str(tmp_path)).where("table_name = 'stays'").first()
+    assert (repeats.n_rows, repeats.n_distinct_rows, repeats.n_keys, repeats.n_keys_conflicting) == (3, 3, 1, 1)

@@ -83,14 +83,32 @@ def test_symptom_columns_are_found_by_name(spark, sf0001, tmp_path):
 
 def test_indicators_for_one_and_for_very_many_levels(spark):
     one = spark.createDataFrame([(1, "a"), (2, "a")], "id bigint, race string")
-    levels = features.kept_levels(features.category_levels(one, "race"))
-    assert levels == [] and features.one_hot_long(one, ["id"], "race", levels).count() == 0
+    levels = features.numbered_levels(one, ["race"])
+    assert levels.count() == 0 and features.one_hot_long(one, ["id"], "race", levels).count() == 0
     many = spark.range(10_001).select("id", F.concat(F.lit("level"), "id").alias("race"))
-    levels = features.kept_levels(features.category_levels(many, "race"))
+    levels = features.numbered_levels(many, ["race"])
     cells = features.one_hot_long(many.where("id < 20"), ["id"], "race", levels)
     assert cells.agg(F.count("*"), F.sum("value")).first()[:] == (200_000, 19)
 
 
+def test_sparse_indicators_hold_the_places_of_a_rows_levels(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "b", "x"), (2, None, "y"), (3, "a", "y"), (4, "B", None), (5, "é", "x")],
+                                 "id int, race string, ward string")
+    levels = features.numbered_levels(rows, ["race", "ward"], slices=3)
+    # Left out: "B" and "x", the smallest of their columns.
+    assert [tuple(r) for r in levels.orderBy("number").collect()] == [
+        ("race", "a", 0), ("race", "b", 1), ("race", "é", 2), ("race", None, 3), ("ward", "y", 4), ("ward", None, 5)]
+    new = rows.unionAll(spark.createDataFrame([(6, "later", "y")], rows.schema))
+    found = features.sparse_indicators(new, ["race", "ward"], levels)
+    assert {r.id: r.indices for r in found.collect()} == {1: [1], 2: [3, 4], 3: [0, 4], 4: [5], 5: [2], 6: [4]}
+    # The long form is the same whether levels are sent to every executor or met in a shuffle.
+    whole = features.one_hot_long(rows, ["id"], "race", levels).collect()
+    monkeypatch.setattr(features, "BROADCAST_LEVEL_BYTES", 0)
+    monkeypatch.setattr(features, "LEVEL_BLOCK", 2)
+    assert sorted(whole, key=repr) == sorted(features.one_hot_long(rows, ["id"], "race", levels).collect(), key=repr)
+    assert len(whole) == 5 * 4 and sum(r.value for r in whole) == 4
+
+
 def test_patient_table_is_plain_parquet_and_replaces_an_earlier_one(spark, sf0001, tmp_path):
     for _ in range(2):
         table = patients.patient_features(spark, sf0001, output_path=f"{tmp_path}/patients")

@@ -29,6 +29,16 @@ def test_binned_density_within_one_percent(long):
         assert abs(approx[k][1] - d) <= 0.01 * peak[k[:3]]
 
 
+def test_series_density_equals_the_exact_one_with_many_values_and_far_outliers(spark):
+    rows = spark.range(4000).selectExpr("id % 2 AS g", "CASE WHEN id < 4 THEN 1e3 * id ELSE sin(id) * id / 1000 END AS v").unionAll(
+        spark.createDataFrame([(5, 1.0), (6, 2.0), (6, 2.0), (7, None), (8, -1.0), (8, 1.0)], "g bigint, v double"))
+    exact = {(r.g, r.point): (r.x, r.density) for r in PR.kernel_density(rows, ["g"], "v").collect()}
+    series = {(r.g, r.point): (r.x, r.density) for r in PR.series_kernel_density(rows, ["g"], "v").collect()}
+    assert exact.keys() == series.keys() == {(g, p) for g in (0, 1, 8) for p in range(100)}
+    for k, (x, density) in exact.items():
+        assert series[k] == (pytest.approx(x), pytest.approx(density, rel=1e-9, abs=1e-12))
+
+
 def test_approx_box_stats_ranks(long):
     values = {}
     for r in long.where("value IS NOT NULL").collect():

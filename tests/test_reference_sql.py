@@ -27,7 +27,7 @@ for _name in ["treatment_label", "treated_cohort", "unpivot_treatments", "untrea
               "treatment_overlap_check", "category_frequencies", "share_by_severity", "grouped_box_stats",
               "grouped_density", "histograms", "pairwise_bins", "pairwise_correlation", "treatment_severity_table"]:
     PAIRS[_name] = (getattr(cohort, _name), getattr(cohort, _name.upper() + "_SQL"))
-for _name in ["train_test_split", "three_way_split", "severity_class_counts", "race_one_hot", "binary_columns",
+for _name in ["train_test_split", "three_way_split", "severity_class_counts", "race_one_hot", "registration_indicators", "binary_columns",
               "training_scaling_stats", "apply_scale", "balanced_weights", "feature_matrix", "logistic_predict",
               "prediction_error", "confusion_matrix", "weighted_f1"]:
     PAIRS[_name] = (getattr(severity, _name), getattr(severity, _name.upper() + "_SQL"))
@@ -37,6 +37,7 @@ for _name in ["scan_by_extension", "scan_by_header", "scan_csv", "intake_stays",
 
 for _name in ["treatment_response", "current_severity_features"]:
     PAIRS[_name] = (getattr(course, _name), getattr(course, _name.upper() + "_SQL"))
+PAIRS["series_density"] = (cohort.series_density, cohort.GROUPED_DENSITY_SQL)
 PAIRS["severity_measure_check"] = (outcome.severity_measure_check, outcome.SEVERITY_MEASURE_CHECK_SQL)
 PAIRS["archive_current_stays"] = (intake_jobs.archive_current_stays, intake_jobs.ARCHIVE_CURRENT_STAYS_SQL)
 
@@ -47,7 +48,7 @@ ODD = ["patient_features", "clean_stays", "clean_demographics", "patient_rollup"
        "treatment_label", "category_frequencies", "grouped_box_stats", "histograms", "pairwise_correlation",
        "three_way_split", "logistic_predict", "intake_stays", "intake_quarantine",
        "treatment_response", "current_severity_features", "archive_current_stays",
-       "severity_measure_check"]
+       "severity_measure_check", "race_one_hot", "registration_indicators", "series_density"]
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
