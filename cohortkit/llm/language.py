@@ -27,7 +27,9 @@ START = "▁"
 LONGEST_RUN = 32
 # Words whose probabilities a task remembers at a time.
 REMEMBERED = 400_000
-_LETTERS = re.compile(r"[^\W\d_]+")
+# Signs that regular expressions take for word characters although they are numbers, such as fractions and Roman numerals.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_LETTERS = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
 _BASE = np.uint64(0x100000001B3)
 
 

@@ -41,6 +41,11 @@ def test_forward_sum_covers_every_segmentation():
     assert np.isclose(counts[1], 2 * 0.25 * 0.2 / wanted)
 
 
+def test_number_signs_are_no_letters():
+    assert language.letter_runs("½ ² Ⅷ 12_3 ٣") == []
+    assert language.letter_runs("x²y Été 一") == ["▁x", "▁y", "▁été", "▁一"]
+
+
 def test_odd_texts_have_a_defined_language(spark, make_docs):
     docs = make_docs(["the cat sat", None, "", "123 !?", "x" * 100_000, "the the"])
     model = language.fit_languages(docs, ["▁the", "t", "h", "e", "▁"])
