@@ -27,9 +27,7 @@ START = "▁"
 LONGEST_RUN = 32
 # Words whose probabilities a task remembers at a time.
 REMEMBERED = 400_000
-# Signs that regular expressions take for word characters although they are numbers, such as fractions and Roman numerals.
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-_LETTERS = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
+_WORD_SIGNS = re.compile(r"[^\W\d_]+")
 _BASE = np.uint64(0x100000001B3)
 
 
@@ -47,7 +45,9 @@ def load_pieces(path: str | None = None) -> list[str]:
 
 def letter_runs(text: str | None) -> list[str]:
     """Runs of letters in lower case, each with the mark of a word's start, long ones in slices."""
-    runs = _LETTERS.findall(text.lower()) if text else []
+    runs = _WORD_SIGNS.findall(text.lower()) if text else []
+    if runs and not "".join(runs).isalpha():  # number signs, such as fractions and Roman numerals, are no letters
+        runs = [part for r in runs for part in "".join(c if c.isalpha() else " " for c in r).split()]
     if runs and max(map(len, runs)) > LONGEST_RUN:
         return [s for r in runs for s in [START + r[:LONGEST_RUN]] + [
             r[i:i + LONGEST_RUN] for i in range(LONGEST_RUN, len(r), LONGEST_RUN)]]
