@@ -1,8 +1,9 @@
 """Multinomial logistic regressions, fitted together in passes over the rows that serve all of them.
 
-Newton's method finds each step by conjugate gradients. These need only products of the Hessian with a vector, which a
-pass over the rows gives without ever forming the matrix: what a task sends grows in proportion to the inputs. Models
-that differ only in the weights of the rows, such as those of cross-validation, share every pass.
+Newton's method needs few steps. Where models have few inputs, the pass that gives the gradient also gives the whole
+Hessian, so that a step takes one pass. Where they have many, conjugate gradients find the step from products of the
+Hessian with a vector, which a pass gives without ever forming the matrix: what a task sends grows in proportion to the
+inputs. Models that differ only in the weights of the rows, such as those of cross-validation, share every pass.
 """
 
 from __future__ import annotations
@@ -20,6 +21,14 @@ NEWTON_STEPS = 50
 # A Newton step is exact enough when its residual is this share of the gradient.
 STEP_ACCURACY = 0.01
 SAMPLE_ROWS = 4096
+# Numbers that a task may send for the Hessians of all models; beyond it, steps come from conjugate gradients.
+HESSIAN_TERMS = 500_000
+# Passes that give the Hessian in any case.
+HESSIAN_PASSES = 3
+# Rows whose products of inputs are held at a time.
+HESSIAN_ROWS = 500
+# A gradient over many rows can't be told from 0 below this share of their number.
+ROUNDING = 1e-13
 
 
 def block_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -38,13 +47,50 @@ def class_log_odds(x: np.ndarray, coef: np.ndarray, known: np.ndarray) -> np.nda
 
 def _slope_terms(coef: np.ndarray, known: np.ndarray, x: np.ndarray, label: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Loss of each model over some rows, then its gradient."""
+    return _terms(coef, known, x, label, weights)[0]
+
+
+def _terms(coef: np.ndarray, known: np.ndarray, x: np.ndarray, label: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Loss and gradient of each model over some rows, and the chance of every class."""
     scores = class_log_odds(x, coef, known)
-    total = np.exp(scores).sum(axis=2, keepdims=True)
-    residual = np.exp(scores) / total
+    chance = np.exp(scores)
+    total = chance.sum(axis=2, keepdims=True)
+    chance /= total
     loss = np.log(total[:, :, 0]) - scores[np.arange(len(x)), :, label]
+    residual = chance.copy()
     residual[np.arange(len(x)), :, label] -= 1
     slope = (weights[:, :, None] * residual).reshape(len(x), -1).T @ x
-    return np.concatenate([(weights * np.where(weights > 0, loss, 0)).sum(axis=0), slope.ravel()])
+    return np.concatenate([(weights * np.where(weights > 0, loss, 0)).sum(axis=0), slope.ravel()]), chance
+
+
+def _curved_terms(coef: np.ndarray, known: np.ndarray, x: np.ndarray, label: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Loss and gradient of each model over some rows, then its Hessian once per pair of classes and pair of inputs."""
+    (a, b), (i, j) = np.triu_indices(coef.shape[1]), np.triu_indices(coef.shape[2])
+    slope, hessian = 0, np.zeros((len(coef) * len(a), len(i)))
+    columns = np.ascontiguousarray(x.T)
+    for start in range(0, len(x), HESSIAN_ROWS):
+        part = slice(start, start + HESSIAN_ROWS)
+        terms, chance = _terms(coef, known, x[part], label[part], weights[part])
+        slope = slope + terms
+        spread = (weights[part, :, None] * chance[:, :, a] * ((a == b) - chance[:, :, b])).reshape(len(chance), -1)
+        if len(hessian) < coef.shape[2]:
+            # Few models with many inputs: a product of matrices each is less work than all pairs of inputs.
+            for row, share in zip(hessian, spread.T):
+                row += ((columns[:, part] * share) @ x[part])[i, j]
+        else:
+            hessian += spread.T @ (columns[i, part] * columns[j, part]).T
+    return np.concatenate([slope, hessian.ravel()])
+
+
+def _whole_hessians(terms: np.ndarray, shape: tuple[int, int, int]) -> np.ndarray:
+    """The Hessian of each model, by class and input, from its distinct numbers."""
+    n_models, n_classes, n_inputs = shape
+    (a, b), (i, j) = np.triu_indices(n_classes), np.triu_indices(n_inputs)
+    blocks = np.zeros((len(a), n_models, n_inputs, n_inputs))
+    blocks[:, :, i, j] = blocks[:, :, j, i] = terms.reshape(n_models, len(a), len(i)).transpose(1, 0, 2)
+    whole = np.zeros((n_models, n_classes, n_inputs, n_classes, n_inputs))
+    whole[:, a, :, b, :] = whole[:, b, :, a, :] = blocks
+    return whole.reshape(n_models, n_classes * n_inputs, -1)
 
 
 def _product_terms(coef: np.ndarray, known: np.ndarray, direction: np.ndarray, x: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -56,22 +102,6 @@ def _product_terms(coef: np.ndarray, known: np.ndarray, direction: np.ndarray, x
     return ((change.reshape(len(x), -1)).T @ x).ravel()
 
 
-def _hessians(coef: np.ndarray, known: np.ndarray, x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The whole Hessian of each model's loss, for a few rows on the driver."""
-    chance = np.exp(class_log_odds(x, coef, known))
-    chance /= chance.sum(axis=2, keepdims=True)
-    n_classes, n_inputs = coef.shape[1:]
-    result = []
-    for p, w in zip(chance.transpose(1, 0, 2), weights.T):
-        spread = (p[:, :, None] * x[:, None, :]).reshape(len(x), -1)
-        hessian = -(spread * w[:, None]).T @ spread
-        for c in range(n_classes):
-            own = slice(c * n_inputs, (c + 1) * n_inputs)
-            hessian[own, own] += (x * (w * p[:, c])[:, None]).T @ x
-        result.append(hessian)
-    return np.stack(result)
-
-
 def _summed(rows: DataFrame, size: int, terms: Callable[..., np.ndarray]) -> np.ndarray:
     """The sum of ``terms`` over all rows; each task sends one vector."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,14 +139,17 @@ def _conjugate_gradients(product: Callable[[np.ndarray], np.ndarray], guess: Cal
 
 
 def _newton(coef: np.ndarray, known: np.ndarray, state: Callable, solve: Callable, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
-    """Newton steps from ``coef`` on, halved while they raise the loss; returns coefficients and gradient norms."""
-    loss, slope = state(coef)
+    """Newton steps from ``coef`` on, halved while they raise the loss; returns coefficients and gradient norms.
+
+    ``state`` gives loss and gradient, and whatever else ``solve`` needs to find a step.
+    """
+    loss, slope, *more = state(coef)
     share = np.ones((len(coef), 1, 1))
     for _ in range(NEWTON_STEPS):
         norm = np.sqrt(_dot(slope, slope))
         if (norm < tolerance).all():
             break
-        step = solve(coef, np.where(norm < tolerance, 0, slope))
+        step = solve(coef, np.where(norm < tolerance, 0, slope), *more)
         for _ in range(20):
             trial = coef - share * step
             # Equal shifts of all intercepts change nothing; they are kept at a sum of 0.
@@ -127,7 +160,7 @@ def _newton(coef: np.ndarray, known: np.ndarray, state: Callable, solve: Callabl
             if not worse.any():
                 break
             share = np.where(worse[:, None, None], share / 2, share)
-        coef, (loss, slope) = trial, found
+        coef, (loss, slope, *more) = trial, found
         share = np.minimum(2 * share, 1)
     return coef, np.sqrt(_dot(slope, slope)).ravel()
 
@@ -151,26 +184,54 @@ def fit_together(rows: DataFrame, n_classes: int, penalty: float, tolerance: flo
     if not sample:
         sample = rows.limit(1).toArrow().to_batches()
     x, label, weights = block_arrays(sample[0])
-    weights = weights * n_rows / len(x)
+    # Against few rows the penalty weighs more, which keeps the start from following chance patterns of the sample.
+    grown = weights * n_rows / len(x)
     start = np.zeros((n_models, n_classes, x.shape[1]))
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 0
+    size = n_models + start.size
+    scale = np.abs(grown).sum(axis=0).mean() / n_classes
     # Keeps the rough Hessian solvable where the sample leaves a direction open.
-    floor = np.diag(np.tile(ridge + 1e-3 * np.abs(weights).sum(axis=0).mean() / n_classes, n_classes))
-
-    def state(sums: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return sums[:n_models] + (ridge * at ** 2).sum(axis=(1, 2)) / 2, sums[n_models:].reshape(at.shape) + ridge * at
-
-    def roughly(at: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        inverse = np.linalg.inv(_hessians(at, known, x, weights) + floor)
-        return lambda slope: (inverse @ slope.reshape(n_models, -1, 1)).reshape(slope.shape)
+    floor = np.diag(np.tile(ridge + 1e-3 * scale, n_classes))
+    # Closes the directions that change no chance: equal shifts of all intercepts, and the intercepts of unknown classes.
+    last = np.zeros((n_models, n_classes, x.shape[1]))
+    last[:, :, -1] = known
+    last = last.reshape(n_models, -1)
+    unknown = np.zeros_like(start)
+    unknown[:, :, -1] = ~known
+    closed = np.diag(np.tile(ridge, n_classes)) + scale * (
+        last[:, :, None] * last[:, None, :] + np.eye(last.shape[1]) * unknown.reshape(n_models, 1, -1))
+
+    def state(sums: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        found = sums[:n_models] + (ridge * at ** 2).sum(axis=(1, 2)) / 2, sums[n_models:size].reshape(at.shape) + ridge * at
+        return found if len(sums) == size else (*found, _whole_hessians(sums[size:], at.shape))
+
+    def step(hessian: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        return np.linalg.solve(hessian, slope.reshape(n_models, -1, 1)).reshape(slope.shape)
 
     def solve(at: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        inverse = np.linalg.inv(_whole_hessians(_curved_terms(at, known, x, label, grown)[size:], at.shape) + floor)
         product = lambda v: _summed(rows, v.size, lambda x, _, w: _product_terms(at, known, v, x, w)).reshape(v.shape) + ridge * v
-        return _conjugate_gradients(product, roughly(at), slope)
-
-    start, _ = _newton(start, known, lambda at: state(_slope_terms(at, known, x, label, weights), at),
-                       lambda at, slope: roughly(at)(slope), 1e-3 * n_rows ** 0.5)
-    coef, norm = _newton(start, known, lambda at: state(_summed(rows, n_models + at.size, lambda *block: _slope_terms(at, known, *block)), at),
-                         solve, tolerance)
+        return _conjugate_gradients(product, lambda left: (inverse @ left.reshape(n_models, -1, 1)).reshape(left.shape), slope)
+
+    start, _ = _newton(start, known, lambda at: state(_curved_terms(at, known, x, label, weights), at),
+                       lambda _, slope, hessian: step(hessian + closed, slope), 1e-3 * len(x) ** 0.5)
+    pairs = n_models * (n_classes * (n_classes + 1) // 2) * (x.shape[1] * (x.shape[1] + 1) // 2)
+    if pairs > HESSIAN_TERMS:
+        full = lambda at: state(_summed(rows, size, lambda *block: _slope_terms(at, known, *block)), at)
+    else:
+        solve = lambda _, slope, hessian: step(hessian + closed, slope)
+        norms, hessian = [], None
+
+        def full(at: np.ndarray) -> tuple[np.ndarray, ...]:
+            nonlocal hessian
+            # Near the optimum the Hessian hardly changes: it is taken anew only while steps with the last one gain little.
+            if len(norms) < HESSIAN_PASSES or norms[-1] > norms[-2] / 10:
+                loss, slope, hessian = state(_summed(rows, size + pairs, lambda *block: _curved_terms(at, known, *block)), at)
+            else:
+                loss, slope = state(_summed(rows, size, lambda *block: _slope_terms(at, known, *block)), at)
+            norms.append(np.sqrt(_dot(slope, slope)).max())
+            return loss, slope, hessian
+
+    coef, norm = _newton(start, known, full, solve, max(tolerance, ROUNDING * n_rows))
     return coef, known, norm

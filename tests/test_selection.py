@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from cohortkit.operators import estimators as E
+from cohortkit.operators import fitting
 from cohortkit.operators import model as M
 from cohortkit.plans import severity as V
 
@@ -50,6 +51,26 @@ def test_models_fitted_together_equal_models_fitted_alone(rows):
     assert {r.class_label for r in both if r.model == 1} == {0, 1, 2}
 
 
+def test_a_fit_takes_few_passes_and_wide_models_reach_the_same_optimum(spark, monkeypatch):
+    # Made-up rows, more than the start is fitted on; the second weight leaves a class out.
+    x = [F.randn(i).alias(f"x{i}") for i in range(4)]
+    df = spark.range(12000).select("id", *x).select(F.array("x0", "x1", "x2", "x3").alias("features"), F.expr(
+        "int(x0 + x1 > 1) + int(x2 - x3 + pmod(hash(id), 5) / 5 > 1)").alias("y")).localCheckpoint()
+    weights = [F.lit(1.0), F.when(F.col("y") == 2, 0.0).otherwise(2.0)]
+    passes = []
+    summed = fitting._summed
+    monkeypatch.setattr(fitting, "_summed", lambda *args: passes.append(1) or summed(*args))
+
+    def fit():
+        found = M.fit_logistic_group(df, ["a", "b", "c", "d"], "features", "y", weights).collect()
+        return {(r.model, r.class_label, r.feature): r.coefficient for r in found}
+
+    few = fit()
+    assert len(passes) <= 10 and len(few) == 5 * (3 + 2)
+    monkeypatch.setattr(fitting, "HESSIAN_TERMS", 0)
+    assert fit() == pytest.approx(few, abs=1e-6)
+
+
 def test_folds_scored_in_one_pass_equal_folds_scored_one_by_one(spark, sf0001):
     data = V.SeverityData(spark, sf0001)
     single = V.cross_validate(data, E.BalancedLogistic(V.LABEL, data.inputs), folds=3, repeats=2)
