@@ -71,6 +71,14 @@ def test_a_fit_takes_few_passes_and_wide_models_reach_the_same_optimum(spark, mo
     assert fit() == pytest.approx(few, abs=1e-6)
 
 
+def test_kinds_of_model_share_the_dealt_rows(spark, sf0001, monkeypatch):
+    dealt, with_folds = [], V._with_folds
+    monkeypatch.setattr(V, "_with_folds", lambda *args: dealt.append(1) or with_folds(*args))
+    monkeypatch.setattr(V, "_models", lambda data: {k: E.MostFrequentLabel(V.LABEL) for k in ("one", "other")})
+    found = V.model_cross_validation(spark, sf0001, folds=2).collect()
+    assert len(dealt) == 1 and sorted((r.model, r.fold) for r in found) == [("one", 1), ("one", 2), ("other", 1), ("other", 2)]
+
+
 def test_folds_scored_in_one_pass_equal_folds_scored_one_by_one(spark, sf0001):
     data = V.SeverityData(spark, sf0001)
     single = V.cross_validate(data, E.BalancedLogistic(V.LABEL, data.inputs), folds=3, repeats=2)
