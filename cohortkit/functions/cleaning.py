@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # A day/month/two-digit-year date: day and month with one or two digits.
-DMY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+DMY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 # A four-digit-year ISO date with two-digit month and day.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Plain decimal number text, optional sign and exponent (no spaces: strip them first).
@@ -92,7 +92,7 @@ def parse_dmy_date(c: ColumnOrName, pivot: int = CENTURY_PIVOT) -> Column:
     and 20yy agree on leap years for every yy except 00, which stays in 2000.
     """
     text = _col(c)
-    in_2000s = F.try_to_date(F.regexp_replace(text, DMY_PATTERN, "20$3-$2-$1"), "yyyy-M-d")
+    in_2000s = F.regexp_replace(text, DMY_PATTERN, "20$3-$2-$1").try_cast("date")
     yy = F.substring(text, -2, 2).cast("int")
     return F.when(text.rlike(DMY_PATTERN),
                   F.when(yy >= pivot, F.add_months(in_2000s, -1200)).otherwise(in_2000s))

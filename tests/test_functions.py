@@ -42,6 +42,12 @@ def test_parse_dmy_date_pivot_and_invalid(spark):
                    None, None, None, None, None, None, None]
 
 
+def test_dmy_dates_need_no_date_formatter_and_no_further_line(spark):
+    assert column_values(spark, ["1/2/03\n", "1/2/03 ", "0/2/03", "1/13/03", "1/2/03"], C.parse_dmy_date) == [None] * 4 + [dt.date(2003, 2, 1)]
+    plan = spark.createDataFrame([("1/2/03",)], "c string").select(C.parse_dmy_date("c"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "yyyy-M-d" not in plan
+
+
 def test_parse_iso_date(spark):
     got = column_values(spark, ["1980-12-31", "1975-2-3", "02/03/1975", "2001-02-29", None], C.parse_iso_date)
     assert got == [dt.date(1980, 12, 31), None, None, None, None]
