@@ -1,9 +1,12 @@
 """Per-entity rollups and de-duplication.
 
-All of these are hash aggregations, so Spark combines rows map-side before the
-shuffle: a key that holds a large share of all rows (such as a catch-all
-registration number) is reduced to one partial row per input partition and never
-lands whole in a single task.
+Rollups combine rows before the shuffle: a key that holds a large share of all
+rows (such as a catch-all registration number) is reduced to one partial row per
+input partition and never lands whole in a single task.
+
+Where nearly every row has a key of its own, that would only make a task hold all
+rows that it scans. Such rows are dealt out by their key first, so that a task
+holds one shuffle partition, however large the files are.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 
 AGGREGATES = {"max": F.max, "min": F.min, "mean": F.avg, "sum": F.sum, "count": F.count}
+TASKS_PER_PARTITION = 4
 
 
 def rollup(df: DataFrame, key: str | list[str], specs: list[tuple[str, str, str]]) -> DataFrame:
@@ -31,9 +35,17 @@ def rollup(df: DataFrame, key: str | list[str], specs: list[tuple[str, str, str]
     return df.groupBy(*keys).agg(*aggs)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows equal in every column (nulls equal to nulls) collapse to one."""
-    return df.distinct()
+def _dealt_by(df: DataFrame, key: list[str]) -> DataFrame:
+    """Rows with equal keys in one task; more tasks than a shuffle has, since each will hold all its rows at once."""
+    return df.repartition(TASKS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def distinct_rows(df: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Rows equal in every column (nulls equal to nulls) collapse to one.
+
+    ``key`` names columns that few rows share; rows are then dealt out by them before they are compared.
+    """
+    return (_dealt_by(df, key) if key else df).distinct()
 
 
 def one_row_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:

@@ -180,7 +180,7 @@ def patient_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays extract without exact repeats; later re-exports are kept."""
-    return distinct_rows(read_stays(spark, data_dir))
+    return distinct_rows(read_stays(spark, data_dir), ["stay_id", "recorded_at"])
 
 
 def latest_stay_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,10 @@ def test_stays_scanned_at_most_once_per_plan(spark, sf001, name):
     jobs = {**LAZY_JOBS, "binned_density": cohort.binned_density, "three_way_split": severity.three_way_split}
     plan = physical(jobs[name](spark, sf001))
     assert plan.count("stays.parquet") <= 1
+
+
+@pytest.mark.parametrize("job", [patients.distinct_stays])
+def test_stays_are_dealt_out_before_they_are_compared(spark, sf001, job):
+    """Nearly all stays differ: a task that compared them before the shuffle would hold all that it scans."""
+    above, exchange, below = physical(job(spark, sf001)).partition("Exchange hashpartitioning(stay_id")
+    assert exchange and "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
