@@ -68,9 +68,9 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataF
 
     Rows tied on the key and ``order_col`` are expected to be identical; among
     true ties the largest row in column order wins, so the result is repeatable.
-    Uses ``max(struct(order_col, ...))``, a partial aggregation.
+    A key is expected to have few versions: all of them meet in one task.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys and c != order_col]
-    picked = df.groupBy(*keys).agg(F.max(F.struct(order_col, *rest)).alias("_row"))
+    picked = _dealt_by(df, keys).groupBy(*keys).agg(F.max(F.struct(order_col, *rest)).alias("_row"))
     return picked.select(*[(F.col(c) if c in keys else F.col(f"_row.{c}")).alias(c) for c in df.columns])

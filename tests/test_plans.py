@@ -67,7 +67,7 @@ def test_stays_scanned_at_most_once_per_plan(spark, sf001, name):
     assert plan.count("stays.parquet") <= 1
 
 
-@pytest.mark.parametrize("job", [patients.distinct_stays])
+@pytest.mark.parametrize("job", [patients.distinct_stays, patients.latest_stay_versions])
 def test_stays_are_dealt_out_before_they_are_compared(spark, sf001, job):
     """Nearly all stays differ: a task that compared them before the shuffle would hold all that it scans."""
     above, exchange, below = physical(job(spark, sf001)).partition("Exchange hashpartitioning(stay_id")
