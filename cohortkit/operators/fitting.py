@@ -23,8 +23,8 @@ STEP_ACCURACY = 0.01
 SAMPLE_ROWS = 4096
 # Numbers that a task may send for the Hessians of all models; beyond it, steps come from conjugate gradients.
 HESSIAN_TERMS = 500_000
-# Passes that give the Hessian in any case.
-HESSIAN_PASSES = 3
+# The Hessian is taken anew until the gradient, by row, is below this: then it is near enough to that of the optimum.
+NEAR = 1e-5
 # Rows whose products of inputs are held at a time.
 HESSIAN_ROWS = 500
 # A gradient over many rows can't be told from 0 below this share of their number.
@@ -226,7 +226,7 @@ def fit_together(rows: DataFrame, n_classes: int, penalty: float, tolerance: flo
         def full(at: np.ndarray) -> tuple[np.ndarray, ...]:
             nonlocal hessian
             # Near the optimum the Hessian hardly changes: it is taken anew only while steps with the last one gain little.
-            if len(norms) < HESSIAN_PASSES or norms[-1] > norms[-2] / 10:
+            if len(norms) < 2 or norms[-1] > min(NEAR * n_rows, norms[-2] / 10):
                 loss, slope, hessian = state(_summed(rows, size + pairs, lambda *block: _curved_terms(at, known, *block)), at)
             else:
                 loss, slope = state(_summed(rows, size, lambda *block: _slope_terms(at, known, *block)), at)

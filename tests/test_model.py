@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortkit.operators import fitting
 from cohortkit.operators import model as M
 from cohortkit.plans import severity as V
 
@@ -135,3 +136,16 @@ def test_predictor_sets_share_rows_and_the_full_model(spark, sf001, fitted):
     chance = np.exp(z) / np.exp(z).sum(axis=1, keepdims=True)
     own = chance[np.arange(len(rows)), [classes.index(y) for y in rows[V.LABEL]]]
     assert found["all"]["n_rows"] == len(rows) and found["all"]["log_loss"] == pytest.approx(-np.log(own).mean(), rel=1e-6)
+
+
+def test_models_fitted_together_need_few_passes(spark, monkeypatch):
+    # Made-up rows with three classes that depend on two inputs, and four models that each leave out a fold.
+    rows = spark.range(0, 200_000, 1, 8).select(F.randn(1).alias("a"), F.randn(2).alias("b"), F.rand(3).alias("u"), (F.col("id") % 4).alias("fold"))
+    label = F.when(F.col("u") < 1 / (1 + F.exp(6 * F.col("a") + 6)), 0).when(F.col("b") > 0.5 + F.col("u"), 1).otherwise(2)
+    weights = F.array(*[F.when(F.col("fold") == k, 0.0).otherwise(F.when(label == 0, 5.0).otherwise(1.0)) for k in range(4)])
+    stored = rows.select(F.array("a", "b").alias("features"), label.alias("label"), weights.alias("weights")).checkpoint()
+    passes, summed = [], fitting._summed
+    monkeypatch.setattr(fitting, "_summed", lambda rows, size, terms: passes.append(size) or summed(rows, size, terms))
+    _, _, slopes = fitting.fit_together(stored, 3, 1.0, M.FIT_TOLERANCE)
+    assert (slopes < M.FIT_TOLERANCE).all()
+    assert len(passes) <= 5
