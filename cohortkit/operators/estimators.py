@@ -9,6 +9,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +58,17 @@ class LogisticModel:
     inputs: list[str]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        values = {name: F.get("features", F.lit(i)) for i, name in enumerate(self.inputs)}
-        return M.predict(rows, M.collect_coefficients(self.coefficients), values, "prediction")
+        """Add the most probable class, the lowest of equals, from one product of matrices per batch of rows."""
+        model = M.collect_coefficients(self.coefficients)
+        classes = np.array(sorted(model), dtype=np.int32)
+        coef = np.array([[model[k][name] for name in (*self.inputs, M.INTERCEPT)] for k in sorted(model)])
+
+        def best(features: pa.Array) -> pa.Array:
+            x = features.flatten().to_numpy().reshape(len(features), -1)
+            return pa.array(classes[(x @ coef[:, :-1].T + coef[:, -1]).argmax(axis=1)])
+
+        # Spark repeats a deterministic function in every filter on its result.
+        return rows.withColumn("prediction", F.arrow_udf(best, "int").asNondeterministic()("features"))
 
     def save(self, path: str) -> None:
         self.coefficients.write.parquet(path)

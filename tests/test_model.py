@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.operators import fitting
+from cohortkit.operators import estimators, fitting
 from cohortkit.operators import model as M
 from cohortkit.plans import severity as V
 
@@ -149,3 +149,11 @@ def test_models_fitted_together_need_few_passes(spark, monkeypatch):
     _, _, slopes = fitting.fit_together(stored, 3, 1.0, M.FIT_TOLERANCE)
     assert (slopes < M.FIT_TOLERANCE).all()
     assert len(passes) <= 5
+
+
+def test_logistic_model_scores_each_row_once(spark):
+    coefs = spark.createDataFrame([(2, "x", 1.0), (2, "intercept", 0.0), (5, "x", -1.0), (5, "intercept", 0.0)], M.COEFFICIENT_SCHEMA)
+    rows = spark.createDataFrame([([1.0],), ([0.0],), ([-1.0],)], "features array<double>")
+    scored = estimators.LogisticModel(coefs, ["x"]).transform(rows).where(F.col("prediction").isNotNull())
+    assert [(r.features, r.prediction) for r in scored.collect()] == [([1.0], 2), ([0.0], 2), ([-1.0], 5)]
+    assert scored._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
