@@ -35,7 +35,7 @@ def rollup(df: DataFrame, key: str | list[str], specs: list[tuple[str, str, str]
     return df.groupBy(*keys).agg(*aggs)
 
 
-def _dealt_by(df: DataFrame, key: list[str]) -> DataFrame:
+def dealt_by(df: DataFrame, key: list[str]) -> DataFrame:
     """Rows with equal keys in one task; more tasks than a shuffle has, since each will hold all its rows at once."""
     return df.repartition(TASKS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
@@ -45,7 +45,7 @@ def distinct_rows(df: DataFrame, key: list[str] | None = None) -> DataFrame:
 
     ``key`` names columns that few rows share; rows are then dealt out by them before they are compared.
     """
-    return (_dealt_by(df, key) if key else df).distinct()
+    return (dealt_by(df, key) if key else df).distinct()
 
 
 def one_row_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
@@ -72,5 +72,5 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataF
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys and c != order_col]
-    picked = _dealt_by(df, keys).groupBy(*keys).agg(F.max(F.struct(order_col, *rest)).alias("_row"))
+    picked = dealt_by(df, keys).groupBy(*keys).agg(F.max(F.struct(order_col, *rest)).alias("_row"))
     return picked.select(*[(F.col(c) if c in keys else F.col(f"_row.{c}")).alias(c) for c in df.columns])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions import cleaning as C
-from cohortkit.operators.rollup import distinct_rows, latest_per_key
+from cohortkit.operators.rollup import dealt_by, distinct_rows, latest_per_key
 from cohortkit.plans import sql_snippets as Q
 from cohortkit.plans.cohort import treatment_type
 from cohortkit.plans.patients import (AS_OF_YEAR, CLEAN_DEMOGRAPHICS_SQL, CLEAN_STAYS_SQL, LATEST_STAY_VERSIONS_SQL,
@@ -41,7 +41,8 @@ def next_stays(stays: DataFrame, columns: list[str]) -> DataFrame:
     before = F.lag("admission").over(Window.partitionBy("id").orderBy("admission"))
     lent = days.select("id", before.alias("admission"), "stay", F.lit(True).alias("lent")).where(F.col("admission").isNotNull())
     order = Window.partitionBy("id", "admission").orderBy("stay.admission", "stay.stay_id")
-    return (row.withColumn("lent", F.lit(False)).unionByName(lent).withColumn("following", F.lead("stay").over(order))
+    shared = dealt_by(row.withColumn("lent", F.lit(False)).unionByName(lent), ["id", "admission"])
+    return (shared.withColumn("following", F.lead("stay").over(order))
             .where(~F.col("lent") & F.col("following").isNotNull()).select("id", "stay", "following"))
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortkit.plans import audits, cohort, intake_jobs, patients, severity
+from cohortkit.plans import audits, cohort, course, intake_jobs, patients, severity
 
 LAZY_JOBS = {
     "patient_table": patients.patient_table,
@@ -72,3 +72,10 @@ def test_stays_are_dealt_out_before_they_are_compared(spark, sf001, job):
     """Nearly all stays differ: a task that compared them before the shuffle would hold all that it scans."""
     above, exchange, below = physical(job(spark, sf001)).partition("Exchange hashpartitioning(stay_id")
     assert exchange and "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
+
+
+def test_days_are_dealt_out_before_stays_are_ordered(spark):
+    stays = spark.createDataFrame([(1, 10, "2020-01-01"), (1, 11, "2020-01-01"), (1, 12, "2020-02-01")], "id long, stay_id long, admission string")
+    following = course.next_stays(stays, [])
+    assert "REPARTITION_BY_NUM" in physical(following)
+    assert sorted((r.stay.stay_id, r.following.stay_id) for r in following.collect()) == [(10, 11), (11, 12)]
