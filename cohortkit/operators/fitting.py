@@ -20,22 +20,34 @@ from pyspark.sql import functions as F
 NEWTON_STEPS = 50
 # A Newton step is exact enough when its residual is this share of the gradient.
 STEP_ACCURACY = 0.01
-SAMPLE_ROWS = 4096
+SAMPLE_ROWS = 65_536
+# Rows of the sample that are kept where models have many inputs.
+FEW_ROWS = 4096
 # Numbers that a task may send for the Hessians of all models; beyond it, steps come from conjugate gradients.
 HESSIAN_TERMS = 500_000
 # The Hessian is taken anew until the gradient, by row, is below this: then it is near enough to that of the optimum.
 NEAR = 1e-5
-# Rows whose products of inputs are held at a time.
-HESSIAN_ROWS = 500
+# Rows whose chances and products of inputs are held at a time.
+BLOCK_ROWS = 500
 # A gradient over many rows can't be told from 0 below this share of their number.
 ROUNDING = 1e-13
 
 
-def block_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def given_weights(batch: pa.RecordBatch) -> np.ndarray:
+    """The weights that rows bring along, one per model."""
+    return batch["weights"].flatten().to_numpy().reshape(batch.num_rows, -1)
+
+
+def block_arrays(batch: pa.RecordBatch, weigh: Callable[[pa.RecordBatch], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features with a last column of ones, label numbers and one weight per model, of a batch of rows."""
     n = batch.num_rows
     features = batch["features"].flatten().to_numpy().reshape(n, -1)
-    return np.hstack([features, np.ones((n, 1))]), batch["label"].to_numpy(), batch["weights"].flatten().to_numpy().reshape(n, -1)
+    return np.hstack([features, np.ones((n, 1))]), batch["label"].to_numpy(), weigh(batch)
+
+
+def blocks(n_rows: int) -> list[slice]:
+    """Stretches of rows whose chances fit the caches of a core."""
+    return [slice(start, start + BLOCK_ROWS) for start in range(0, n_rows, BLOCK_ROWS)]
 
 
 def class_log_odds(x: np.ndarray, coef: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -47,7 +59,7 @@ def class_log_odds(x: np.ndarray, coef: np.ndarray, known: np.ndarray) -> np.nda
 
 def _slope_terms(coef: np.ndarray, known: np.ndarray, x: np.ndarray, label: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Loss of each model over some rows, then its gradient."""
-    return _terms(coef, known, x, label, weights)[0]
+    return sum(_terms(coef, known, x[part], label[part], weights[part])[0] for part in blocks(len(x)))
 
 
 def _terms(coef: np.ndarray, known: np.ndarray, x: np.ndarray, label: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,8 +80,7 @@ def _curved_terms(coef: np.ndarray, known: np.ndarray, x: np.ndarray, label: np.
     (a, b), (i, j) = np.triu_indices(coef.shape[1]), np.triu_indices(coef.shape[2])
     slope, hessian = 0, np.zeros((len(coef) * len(a), len(i)))
     columns = np.ascontiguousarray(x.T)
-    for start in range(0, len(x), HESSIAN_ROWS):
-        part = slice(start, start + HESSIAN_ROWS)
+    for part in blocks(len(x)):
         terms, chance = _terms(coef, known, x[part], label[part], weights[part])
         slope = slope + terms
         spread = (weights[part, :, None] * chance[:, :, a] * ((a == b) - chance[:, :, b])).reshape(len(chance), -1)
@@ -102,13 +113,13 @@ def _product_terms(coef: np.ndarray, known: np.ndarray, direction: np.ndarray, x
     return ((change.reshape(len(x), -1)).T @ x).ravel()
 
 
-def _summed(rows: DataFrame, size: int, terms: Callable[..., np.ndarray]) -> np.ndarray:
+def _summed(rows: DataFrame, size: int, terms: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
     """The sum of ``terms`` over all rows; each task sends one vector."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
         for batch in batches:
             if batch.num_rows:
-                total += terms(*block_arrays(batch))
+                total += terms(batch)
         yield pa.RecordBatch.from_pydict({"terms": [total]})
 
     return rows.mapInArrow(run, "terms array<double>").select(Summarizer.sum(array_to_vector("terms"))).first()[0].toArray()
@@ -171,67 +182,81 @@ def fit_together(rows: DataFrame, n_classes: int, penalty: float, tolerance: flo
     Each minimises the weighted log loss plus half the penalty times the sum of squared coefficients, intercepts
     excepted. Returns coefficients by model, class and input (the intercept last), which classes each model knows,
     and the norm of each gradient. A class whose rows have no weight in a model is unknown to it.
-
-    A sample of about SAMPLE_ROWS rows gives the start and a rough Hessian, which only shorten the way: gradients,
-    and so the models, rest on all rows.
     """
     totals = rows.groupBy("label").agg(F.count("*"), Summarizer.sum(array_to_vector("weights"))).collect()
-    n_rows, n_models = sum(n for _, n, _ in totals), len(totals[0][2])
-    known = np.zeros((n_models, n_classes), dtype=bool)
+    known = np.zeros((len(totals[0][2]), n_classes), dtype=bool)
     for label, _, weights in totals:
         known[:, label] = weights.toArray() > 0
+    coef, norm = fit_weighted(rows, sum(n for _, n, _ in totals), known, given_weights, penalty, tolerance)
+    return coef, known, norm
+
+
+def fit_weighted(rows: DataFrame, n_rows: int, known: np.ndarray, weigh: Callable[[pa.RecordBatch], np.ndarray],
+                 penalty: float, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Fit the models of :func:`fit_together` where ``weigh`` finds the weights of a batch of the stored ``rows``.
+
+    ``known`` tells which classes each model knows. A sample of about SAMPLE_ROWS rows gives one start for all models
+    and a rough Hessian, which only shorten the way: gradients, and so the models, rest on all rows.
+    """
+    n_models, n_classes = known.shape
     sample = rows.sample(min(1.0, SAMPLE_ROWS / n_rows), seed=0).toArrow().combine_chunks().to_batches()
     if not sample:
         sample = rows.limit(1).toArrow().to_batches()
-    x, label, weights = block_arrays(sample[0])
-    # Against few rows the penalty weighs more, which keeps the start from following chance patterns of the sample.
+    x, label, weights = block_arrays(sample[0], weigh)
+    n_inputs = x.shape[1]
+    pairs = n_models * (n_classes * (n_classes + 1) // 2) * (n_inputs * (n_inputs + 1) // 2)
+    if pairs > HESSIAN_TERMS:
+        x, label, weights = (a[::-(-len(a) // FEW_ROWS)] for a in (x, label, weights))
     grown = weights * n_rows / len(x)
-    start = np.zeros((n_models, n_classes, x.shape[1]))
-    ridge = np.full(x.shape[1], penalty)
+    ridge = np.full(n_inputs, penalty)
     ridge[-1] = 0
-    size = n_models + start.size
+    size = n_models + known.size * n_inputs
     scale = np.abs(grown).sum(axis=0).mean() / n_classes
     # Keeps the rough Hessian solvable where the sample leaves a direction open.
     floor = np.diag(np.tile(ridge + 1e-3 * scale, n_classes))
-    # Closes the directions that change no chance: equal shifts of all intercepts, and the intercepts of unknown classes.
-    last = np.zeros((n_models, n_classes, x.shape[1]))
-    last[:, :, -1] = known
-    last = last.reshape(n_models, -1)
-    unknown = np.zeros_like(start)
-    unknown[:, :, -1] = ~known
-    closed = np.diag(np.tile(ridge, n_classes)) + scale * (
-        last[:, :, None] * last[:, None, :] + np.eye(last.shape[1]) * unknown.reshape(n_models, 1, -1))
+
+    def closed(known: np.ndarray) -> np.ndarray:
+        """Closes the directions that change no chance: equal shifts of all intercepts, and the intercepts of unknown classes."""
+        last, unknown = np.zeros((2, *known.shape, n_inputs))
+        last[:, :, -1], unknown[:, :, -1] = known, ~known
+        last = last.reshape(len(known), -1)
+        return np.diag(np.tile(ridge, n_classes)) + scale * (
+            last[:, :, None] * last[:, None, :] + np.eye(last.shape[1]) * unknown.reshape(len(known), 1, -1))
 
     def state(sums: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-        found = sums[:n_models] + (ridge * at ** 2).sum(axis=(1, 2)) / 2, sums[n_models:size].reshape(at.shape) + ridge * at
+        n, size = len(at), len(at) + at.size
+        found = sums[:n] + (ridge * at ** 2).sum(axis=(1, 2)) / 2, sums[n:size].reshape(at.shape) + ridge * at
         return found if len(sums) == size else (*found, _whole_hessians(sums[size:], at.shape))
 
-    def step(hessian: np.ndarray, slope: np.ndarray) -> np.ndarray:
-        return np.linalg.solve(hessian, slope.reshape(n_models, -1, 1)).reshape(slope.shape)
+    def steps(known: np.ndarray) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+        closing = closed(known)
+        return lambda _, slope, hessian: np.linalg.solve(hessian + closing, slope.reshape(len(slope), -1, 1)).reshape(slope.shape)
 
     def solve(at: np.ndarray, slope: np.ndarray) -> np.ndarray:
         inverse = np.linalg.inv(_whole_hessians(_curved_terms(at, known, x, label, grown)[size:], at.shape) + floor)
-        product = lambda v: _summed(rows, v.size, lambda x, _, w: _product_terms(at, known, v, x, w)).reshape(v.shape) + ridge * v
+        product = lambda v: _summed(rows, v.size, lambda batch: _product_terms(at, known, v, *block_arrays(batch, weigh)[::2])).reshape(v.shape) + ridge * v
         return _conjugate_gradients(product, lambda left: (inverse @ left.reshape(n_models, -1, 1)).reshape(left.shape), slope)
 
-    start, _ = _newton(start, known, lambda at: state(_curved_terms(at, known, x, label, weights), at),
-                       lambda _, slope, hessian: step(hessian + closed, slope), 1e-3 * len(x) ** 0.5)
-    pairs = n_models * (n_classes * (n_classes + 1) // 2) * (x.shape[1] * (x.shape[1] + 1) // 2)
+    # One model with the mean weights starts them all. Against few rows the penalty weighs more, which keeps the start from
+    # following chance patterns of the sample.
+    mean, any_known = weights.mean(axis=1, keepdims=True), known.any(axis=0, keepdims=True)
+    start, _ = _newton(np.zeros((1, n_classes, n_inputs)), any_known, lambda at: state(_curved_terms(at, any_known, x, label, mean), at),
+                       steps(any_known), 1e-3 * len(x) ** 0.5)
+    start = np.where(known[:, :, None], start, 0)
     if pairs > HESSIAN_TERMS:
-        full = lambda at: state(_summed(rows, size, lambda *block: _slope_terms(at, known, *block)), at)
+        full = lambda at: state(_summed(rows, size, lambda batch: _slope_terms(at, known, *block_arrays(batch, weigh))), at)
     else:
-        solve = lambda _, slope, hessian: step(hessian + closed, slope)
+        solve = steps(known)
         norms, hessian = [], None
 
         def full(at: np.ndarray) -> tuple[np.ndarray, ...]:
             nonlocal hessian
             # Near the optimum the Hessian hardly changes: it is taken anew only while steps with the last one gain little.
             if len(norms) < 2 or norms[-1] > min(NEAR * n_rows, norms[-2] / 10):
-                loss, slope, hessian = state(_summed(rows, size + pairs, lambda *block: _curved_terms(at, known, *block)), at)
+                loss, slope, hessian = state(_summed(rows, size + pairs, lambda batch: _curved_terms(at, known, *block_arrays(batch, weigh))), at)
             else:
-                loss, slope = state(_summed(rows, size, lambda *block: _slope_terms(at, known, *block)), at)
+                loss, slope = state(_summed(rows, size, lambda batch: _slope_terms(at, known, *block_arrays(batch, weigh))), at)
             norms.append(np.sqrt(_dot(slope, slope)).max())
             return loss, slope, hessian
 
-    coef, norm = _newton(start, known, full, solve, max(tolerance, ROUNDING * n_rows))
-    return coef, known, norm
+    return _newton(start, known, full, solve, max(tolerance, ROUNDING * n_rows))

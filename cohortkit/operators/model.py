@@ -9,11 +9,13 @@ shipping a model object or calling Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.operators.fitting import fit_together
+from cohortkit.operators.fitting import fit_together, fit_weighted
 from cohortkit.session import ensure_checkpoint_dir
 
 INTERCEPT = "intercept"
@@ -97,13 +99,43 @@ def fit_logistic_group(train: DataFrame, feature_names: list[str], features_col:
     index = F.array_position(F.array(*[F.lit(k) for k in classes]), F.col(label)) - 1
     rows = train.select(F.col(features_col).alias("features"), index.cast("int").alias("label"),
                         F.array(*[w.cast("double") for w in weights]).alias("weights")).checkpoint()
-    coef, known, slopes = fit_together(rows, len(classes), 1.0 / c, FIT_TOLERANCE)
+    return _coefficient_tables(train.sparkSession, feature_names, classes, *fit_together(rows, len(classes), 1.0 / c, FIT_TOLERANCE))
+
+
+def fit_logistic_folds(train: DataFrame, feature_names: list[str], features_col: str, label: str,
+                       held_out: list[tuple[str, int]], counts: dict[int, int], left: list[dict[int, int]], c: float = 1.0) -> DataFrame:
+    """Fit one class-balanced regression without each fold, all in the same passes over the stored rows of ``train``.
+
+    ``held_out`` names the column and number of each fold, ``counts`` has the rows of every class and ``left`` those
+    outside each fold. Returns the same as :func:`fit_logistic_group`; the weights are found in each pass, so that
+    no rows with a weight per model are stored.
+    """
+    classes = sorted(counts)
+    if len(classes) < 2:
+        raise ValueError("need at least two classes to fit a classifier")
+    columns = list(dict.fromkeys(column for column, _ in held_out))
+    place, number = [columns.index(column) for column, _ in held_out], np.array([fold for _, fold in held_out])
+    balanced = np.array([[sum(own.values()) / (len(own) * own[k]) if k in own else 0.0 for own in left] for k in classes])
+
+    def weigh(batch: pa.RecordBatch) -> np.ndarray:
+        folds = np.column_stack([batch[column].to_numpy() for column in columns])
+        return balanced[batch["label"].to_numpy()] * (folds[:, place] != number)
+
+    index = F.array_position(F.array(*[F.lit(k) for k in classes]), F.col(label)) - 1
+    rows = train.select(F.col(features_col).alias("features"), index.cast("int").alias("label"), *columns)
+    known = balanced.T > 0
+    coef, slopes = fit_weighted(rows, sum(counts.values()), known, weigh, 1.0 / c, FIT_TOLERANCE)
+    return _coefficient_tables(train.sparkSession, feature_names, classes, coef, known, slopes)
+
+
+def _coefficient_tables(spark: SparkSession, feature_names: list[str], classes: list[int], coef: np.ndarray, known: np.ndarray,
+                        slopes: np.ndarray) -> DataFrame:
     if not (slopes < CONVERGED).all():
         raise ArithmeticError(f"the fit has not converged: gradient norm {slopes.max():g}")
     names = [*feature_names, INTERCEPT]
-    found = [(m, int(k), name, float(coef[m, i, j])) for m in range(len(weights)) for i, k in enumerate(classes)
+    found = [(m, int(k), name, float(coef[m, i, j])) for m in range(len(coef)) for i, k in enumerate(classes)
              if known[m, i] for j, name in enumerate(names)]
-    return train.sparkSession.createDataFrame(found, T.StructType([T.StructField("model", T.IntegerType()), *COEFFICIENT_SCHEMA]))
+    return spark.createDataFrame(found, T.StructType([T.StructField("model", T.IntegerType()), *COEFFICIENT_SCHEMA]))
 
 
 def confusion_matrix(df: DataFrame, actual: str, predicted: str) -> DataFrame:

@@ -40,32 +40,37 @@ def exact_rank(df: DataFrame, hash_col: str, tie_cols: list[str], partition_cols
 
     Without ``weight_col``, ``_rank`` is the 1-based row rank and ``_n`` the row
     count. With it, each row stands for that many consecutive ranks: ``_rank``
-    is the last of them and ``_n`` the total weight.
+    is the last of them and ``_n`` the total weight. ``df`` is read twice, for the
+    bucket sizes and for the ranking, so callers store what is costly in it.
     """
     parts = list(partition_cols or [])
-    weight = F.col(weight_col) if weight_col else F.lit(1)
-    # The keyed rows feed both the bucket sizes and the ranking; checkpointing them
-    # once (they are far smaller than the tables they come from) keeps their
-    # upstream, such as a scan of every stay, from running twice.
-    ensure_checkpoint_dir(df.sparkSession)
-    bucketed = (df.withColumn("_bucket", F.substring(F.col(hash_col), 1, bucket_chars))
-                .withColumn("_weight", weight.cast("long"))).checkpoint()
-    sizes = bucketed.groupBy(*parts, "_bucket").agg(F.sum("_weight").alias("_size"))
+    bucketed = df.withColumn("_bucket", F.substring(F.col(hash_col), 1, bucket_chars))
+    size = F.sum(F.col(weight_col).cast("long")) if weight_col else F.count(F.lit(1))
+    sizes = bucketed.groupBy(*parts, "_bucket").agg(size.alias("_size"))
     w_order = Window.partitionBy(*parts).orderBy("_bucket")
+    # A number for each bucket and the hash as bytes keep the rows that are shuffled and sorted small.
     offsets = (sizes.withColumn("_offset", F.sum("_size").over(w_order) - F.col("_size"))
                .withColumn("_n", F.sum("_size").over(Window.partitionBy(*parts)))
+               .withColumn("_slot", F.row_number().over(Window.orderBy(*parts, "_bucket")))
                .drop("_size"))
-    joined = bucketed.join(F.broadcast(offsets), [*parts, "_bucket"], "inner")
-    w_in = (Window.partitionBy(*parts, "_bucket").orderBy(F.col(hash_col), *[F.col(c) for c in tie_cols])
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (joined.withColumn("_rank", F.col("_offset") + F.sum("_weight").over(w_in))
-            .drop("_bucket", "_offset", "_weight"))
+    joined = (bucketed.join(F.broadcast(offsets), [*parts, "_bucket"], "inner").drop("_bucket")
+              .withColumn(hash_col, F.unhex(hash_col)))
+    w_in = Window.partitionBy("_slot").orderBy(F.col(hash_col), *[F.col(c) for c in tie_cols])
+    rank = (F.sum(F.col(weight_col).cast("long")).over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            if weight_col else F.row_number().over(w_in))
+    return joined.withColumn("_rank", F.col("_offset") + rank).drop("_slot", "_offset")
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """Rows to rank, checkpointed so that what they come from, such as a scan of every stay, runs once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def ranked_ids(df: DataFrame, id_col: str = "id", seed: int = 0, extra: list[Column] | None = None,
                partition_cols: list[str] | None = None) -> DataFrame:
     """Distinct ids with their seeded rank and the id count (``_rank``, ``_n``)."""
-    ids = df.select(id_col, *(partition_cols or [])).distinct()
+    ids = _stored(df.select(id_col, *(partition_cols or [])).distinct())
     ids = ids.withColumn("_h", seeded_md5(seed, *(extra or []), F.col(id_col)))
     return exact_rank(ids, "_h", [id_col], partition_cols).drop("_h")
 
@@ -106,7 +111,7 @@ def repeated_kfold(df: DataFrame, folds: int = 5, repeats: int = 5, seed: int =
     number and dealt round-robin, so fold sizes differ by at most one and the
     assignment changes between repeats.
     """
-    ids = df.select(id_col).distinct().withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    ids = _stored(df.select(id_col).distinct()).withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
     ids = ids.withColumn("_h", seeded_md5(seed, F.col("repeat"), F.col(id_col)))
     ranked = exact_rank(ids, "_h", [id_col], ["repeat"])
     fold = ((F.col("_rank") - 1) % folds + 1).cast("int")
@@ -123,7 +128,7 @@ def sample_fraction(df: DataFrame, fraction: float = 0.3, seed: int = 0, chunk:
     """
     cols = df.columns
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    keyed = distinct.withColumn("_h", F.md5(F.concat_ws(":", F.lit(str(seed)), F.to_json(F.struct(*cols)))))
+    keyed = _stored(distinct.withColumn("_h", F.md5(F.concat_ws(":", F.lit(str(seed)), F.to_json(F.struct(*cols))))))
     ranked = exact_rank(keyed, "_h", cols, weight_col="_copies")
     first_rank = F.col("_rank") - F.col("_copies")
     take = F.greatest(F.least(floor_fraction(F.col("_n"), fraction) - first_rank, F.col("_copies")), F.lit(0))

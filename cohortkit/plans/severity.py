@@ -22,7 +22,7 @@ from cohortkit.operators import estimators as E
 from cohortkit.operators import features as FT
 from cohortkit.operators import model as M
 from cohortkit.operators import sampling as S
-from cohortkit.operators.fitting import class_log_odds
+from cohortkit.operators.fitting import blocks, class_log_odds
 from cohortkit.plans.intake_jobs import intake_patient_features
 from cohortkit.plans.patients import PATIENT_COLUMNS, TREATMENT_FLAGS, materialized_patient_table, patient_table
 from cohortkit.session import default_output, ensure_checkpoint_dir
@@ -440,9 +440,9 @@ def _with_folds(data: SeverityData, folds: int, repeats: int, seed: int) -> Data
     then simply take no part.
     """
     assignment = S.repeated_kfold(data.train_ids, folds, repeats, seed)
-    wide = assignment.groupBy("id").pivot("repeat", list(range(1, repeats + 1))).agg(F.first("fold"))
-    wide = wide.select("id", *[F.col(str(r)).alias(f"_fold{r}") for r in range(1, repeats + 1)])
-    return data.split("train").join(wide, "id", "inner").checkpoint()
+    wide = assignment.groupBy("id").agg(*[
+        F.max(F.when(F.col("repeat") == r, F.col("fold"))).alias(f"_fold{r}") for r in range(1, repeats + 1)])
+    return data.split("train").select("id", LABEL, "features").join(wide, "id", "inner").checkpoint()
 
 
 def _fold_models(data: SeverityData, rows: DataFrame, folds: int, repeats: int) -> DataFrame:
@@ -451,12 +451,10 @@ def _fold_models(data: SeverityData, rows: DataFrame, folds: int, repeats: int)
         F.struct(F.lit(r).alias("repeat"), F.col(f"_fold{r}").alias("fold")) for r in range(1, repeats + 1)])))
     held = {(r, f, k): n for r, f, k, n in by_fold.groupBy("repeat", "fold", LABEL).count().collect()}
     total = FT.class_counts(rows, LABEL)
-    weights = []
-    for r, f in _fold_numbers(folds, repeats):
-        left = {k: n - held.get((r, f, k), 0) for k, n in total.items()}
-        balanced = FT.weight_column({k: n for k, n in left.items() if n}, LABEL)
-        weights.append(F.when(F.col(f"_fold{r}") == f, 0.0).otherwise(balanced))
-    return M.fit_logistic_group(rows, data.inputs, "features", LABEL, weights)
+    left = [{k: n - held.get((r, f, k), 0) for k, n in total.items() if n > held.get((r, f, k), 0)}
+            for r, f in _fold_numbers(folds, repeats)]
+    held_out = [(f"_fold{r}", f) for r, f in _fold_numbers(folds, repeats)]
+    return M.fit_logistic_folds(rows, data.inputs, "features", LABEL, held_out, total, left)
 
 
 def _fold_numbers(folds: int, repeats: int) -> list[tuple[int, int]]:
@@ -476,13 +474,18 @@ def _held_out_classes(rows: DataFrame, inputs: list[str], coefs: DataFrame, fold
         for batch in batches:
             n = batch.num_rows
             x = np.hstack([batch["features"].flatten().to_numpy().reshape(n, -1), np.ones((n, 1))])
-            best = classes[class_log_odds(x, coef, known).argmax(axis=2)]
+            best = np.concatenate([class_log_odds(x[part], coef, known).argmax(axis=2) for part in blocks(n)] or [np.zeros((0, len(coef)), int)])
             for r in range(repeats):
                 fold = batch[f"_fold{r + 1}"].to_numpy()
-                cells = np.column_stack([np.full(n, r + 1), fold, batch[LABEL].to_numpy(), best[np.arange(n), r * folds + fold - 1]])
-                found, times = np.unique(cells, axis=0, return_counts=True)
-                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int32()) for c in found.T), pa.array(times)],
-                                                 ["repeat", "fold", "actual", "predicted", "count"])
+                actual = np.searchsorted(classes, batch[LABEL].to_numpy())
+                cells = ((fold - 1) * len(classes) + actual) * len(classes) + best[np.arange(n), r * folds + fold - 1]
+                times = np.bincount(cells)
+                found = np.flatnonzero(times)
+                rest, predicted = np.divmod(found, len(classes))
+                fold, actual = np.divmod(rest, len(classes))
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c, pa.int32()) for c in (np.full(len(found), r + 1), fold + 1, classes[actual], classes[predicted])),
+                     pa.array(times[found])], ["repeat", "fold", "actual", "predicted", "count"])
 
     cells = rows.select("features", LABEL, *[f"_fold{r}" for r in range(1, repeats + 1)]).mapInArrow(
         score, "repeat int, fold int, actual int, predicted int, count bigint")

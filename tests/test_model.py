@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.operators import estimators, fitting
+from cohortkit.operators import estimators, features, fitting
 from cohortkit.operators import model as M
 from cohortkit.plans import severity as V
 
@@ -157,3 +157,19 @@ def test_logistic_model_scores_each_row_once(spark):
     scored = estimators.LogisticModel(coefs, ["x"]).transform(rows).where(F.col("prediction").isNotNull())
     assert [(r.features, r.prediction) for r in scored.collect()] == [([1.0], 2), ([0.0], 2), ([-1.0], 5)]
     assert scored._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_models_without_a_fold_store_no_weights_and_equal_weighted_ones(spark, monkeypatch):
+    # Made-up rows; the third class is rare, so that a model may not know it.
+    rows = spark.range(0, 600, 1, 3).select(F.array(F.randn(1), F.randn(2)).alias("features"), (F.col("id") % 3).cast("int").alias("_fold1"),
+                                            F.when(F.col("id") == 5, 9).when(F.rand(3) < 0.4, 2).otherwise(4).alias("y")).checkpoint()
+    count = lambda df: {r.y: r["count"] for r in df.groupBy("y").count().collect()}
+    left = [count(rows.where(F.col("_fold1") != f)) for f in range(3)]
+    weights = [F.when(F.col("_fold1") == f, 0.0).otherwise(F.coalesce(features.weight_column(own, "y"), F.lit(0.0))) for f, own in enumerate(left)]
+    table = lambda found: {(r.model, r.class_label, r.feature): r.coefficient for r in found.collect()}
+    wanted = table(M.fit_logistic_group(rows, ["a", "b"], "features", "y", weights))
+    stored = []
+    checkpoint = type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda df, *args: stored.append(df.columns) or checkpoint(df, *args))
+    found = table(M.fit_logistic_folds(rows, ["a", "b"], "features", "y", [("_fold1", f) for f in range(3)], count(rows), left))
+    assert stored == [] and found == pytest.approx(wanted, abs=1e-6) and {m for m, k, _ in found if k == 9} == {0, 1}
