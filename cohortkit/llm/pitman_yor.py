@@ -152,7 +152,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                      pa.array(np.fromiter(counts.values(), dtype=np.int64, count=len(counts)) * learn)], ["context", "word", "n"])
 
     found = docs.select("text", "learn").mapInArrow(each, "context bigint, word binary, n bigint")
-    return found.groupBy("context", "word").agg(F.sum("n").alias("n")).groupBy("word").agg(
+    return found.repartition("word").groupBy("context", "word").agg(F.sum("n").alias("n")).groupBy("word").agg(
         F.sum("n").alias("n"), F.collect_list(F.when(F.col("n") > 0, F.struct("context", "n"))).alias("held"))
 
 
@@ -180,7 +180,7 @@ def pair_key(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def count_pairs(docs: DataFrame) -> DataFrame:
-    """previous, word, pair and n of all neighbours in the rows with ``learn``, counted in each batch before the shuffle."""
+    """previous, word and n of all neighbours in the rows with ``learn``, counted in each batch before the shuffle."""
     def each(batches):
         for batch in batches:
             texts: dict[int, list[bytes | None]] = {}
@@ -188,18 +188,19 @@ def count_pairs(docs: DataFrame) -> DataFrame:
                 texts.setdefault(context_of(text), []).append(text)
             for context, own in texts.items():
                 previous, word, _ = neighbours(context, own)
-                pair, at, n = np.unique(pair_key(previous, word), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (previous[at], word[at], pair, n)],
-                                                 ["previous", "word", "pair", "n"])
+                _, at, n = np.unique(pair_key(previous, word), return_index=True, return_counts=True)
+                order = np.argsort(previous[at])  # rows that share a word compress well
+                yield pa.RecordBatch.from_arrays([pa.array(c[order]) for c in (previous[at], word[at], n)], ["previous", "word", "n"])
 
-    found = docs.filter("learn").select("text").mapInArrow(each, "previous bigint, word bigint, pair bigint, n bigint")
-    return found.groupBy("pair").agg(F.max("previous").alias("previous"), F.max("word").alias("word"), F.sum("n").alias("n"))
+    found = docs.filter("learn").select("text").mapInArrow(each, "previous bigint, word bigint, n bigint")
+    return found.repartition("previous", "word").groupBy("previous", "word").agg(F.sum("n").alias("n"))
 
 
 def seat_pairs(pairs: DataFrame, places: DataFrame) -> tuple[DataFrame, float]:
     """Tables of every pair, and the discount; ``places`` has context and id of every word in its contexts.
 
-    The sweep starts with one table for each pair, which gives the chances in the context.
+    The sweep starts with one table for each pair, which gives the chances in the context. A pair that was seen once
+    keeps that table, so only the others are stored again.
     """
     seen = pairs.agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
     discount = discount_of(seen.once, seen.twice)
@@ -210,14 +211,15 @@ def seat_pairs(pairs: DataFrame, places: DataFrame) -> tuple[DataFrame, float]:
 
     def each(batches):
         for batch in batches:
-            tables = seat(batch["n"].to_numpy(), batch["appeal"].to_numpy(), discount, batch["pair"].to_numpy().view(np.uint64), 0)
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("previous", "word", "pair", "n")), pa.array(tables)],
-                                             ["previous", "word", "pair", "n", "tables"])
+            keys = pair_key(batch["previous"].to_numpy(), batch["word"].to_numpy()).view(np.uint64)
+            tables = seat(batch["n"].to_numpy(), batch["appeal"].to_numpy(), discount, keys, 0)
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("previous", "word", "n")), pa.array(tables)],
+                                             ["previous", "word", "n", "tables"])
 
     several = pairs.filter("n > 1").join(chance, "word").join(rooms, "previous").select(
-        "previous", "word", "pair", "n", ((STRENGTH + discount * F.col("dishes")) * F.col("chance")).alias("appeal"))
-    alone = pairs.filter("n = 1").select("previous", "word", "pair", "n", F.lit(1.0).alias("tables"))
-    return stored(several.mapInArrow(each, "previous bigint, word bigint, pair bigint, n bigint, tables double").unionAll(alone)), discount
+        "previous", "word", "n", ((STRENGTH + discount * F.col("dishes")) * F.col("chance")).alias("appeal"))
+    alone = pairs.filter("n = 1").select("previous", "word", "n", F.lit(1.0).alias("tables"))
+    return stored(several.mapInArrow(each, "previous bigint, word bigint, n bigint, tables double")).unionAll(alone), discount
 
 
 def _with_tables(counts: DataFrame, seated: DataFrame, discount: float) -> DataFrame:
@@ -361,23 +363,42 @@ def _frequent(band: Column, table: DataFrame, most: int) -> int:
     return least
 
 
-def pair_gains(seated: DataFrame, model: WordModel, discount: float) -> DataFrame:
-    """pair, n and gain: log10 of what having been learned adds to the chance of a word after another."""
+def pair_gains(seated: DataFrame, model: WordModel, discount: float, band: Column, frequent: int) -> tuple[DataFrame, DataFrame]:
+    """pair and gain: log10 of what having been learned adds to the chance of a word after another.
+
+    Returns the ``frequent`` most frequent pairs and all others. Words that many pairs share are looked up in every
+    task, so that only pairs with a rare word are shuffled to meet it.
+    """
     escape = F.array(*[F.lit(float(e)) for e in model.escape])
     places = stored(model.table.select("word", "parent", F.explode("own").alias("o")).select(
         F.xxhash64("o.key", "word").alias("id"), "o.room", (F.col("o.value") + F.get(escape, F.col("o.key").cast("int")) * F.col("parent")).alias("chance")))
-    return seated.join(places.select(F.col("id").alias("previous"), "room"), "previous").join(
-        places.select(F.col("id").alias("word"), "chance"), "word").select("pair", "n", F.log10(
+    followed = F.floor(8 * F.log2(F.col("room") + 1))
+    shared = followed >= _frequent(followed, places, frequent)
+
+    def meet(pairs: DataFrame, key: str, column: str) -> DataFrame:
+        common, rare = (places.filter(part).select(F.col("id").alias(key), column) for part in (shared, ~shared))
+        found = pairs.join(F.broadcast(common), key, "left")
+        return found.filter(F.col(column).isNotNull()).unionByName(
+            found.filter(F.col(column).isNull()).drop(column).join(rare, key))
+
+    def gains(pairs: DataFrame) -> DataFrame:
+        word = F.col("word")
+        pair = F.col("previous").bitwiseXOR(F.shiftleft(word, 1).bitwiseOR(F.shiftrightunsigned(word, 63)))  # as pair_key
+        return pairs.select(pair.alias("pair"), F.log10(
             1 + (F.col("n") - discount * F.col("tables")) / ((STRENGTH + discount * F.col("room")) * F.col("chance"))).alias("gain"))
 
+    least = _frequent(band, seated, frequent)
+    top = F.broadcast(seated.filter(band >= least)).join(places.select(F.col("id").alias("previous"), "room"), "previous")
+    top = F.broadcast(top).join(places.select(F.col("id").alias("word"), "chance"), "word")
+    return gains(top), gains(meet(meet(seated.filter(band < least), "previous", "room"), "word", "chance"))
+
 
-def add_gains(numbered: DataFrame, gains: DataFrame, band: Column, frequent: int) -> DataFrame:
+def add_gains(numbered: DataFrame, frequent: DataFrame, others: DataFrame) -> DataFrame:
     """row and gain: the sum over all neighbours in a text. The most frequent pairs are looked up in every task.
 
     Equal texts share a row; what they sum up is divided by their number.
     """
-    least = _frequent(band, gains, frequent)
-    common = gains.filter(band >= least).orderBy("pair").select("pair", "gain").toPandas()
+    common = frequent.orderBy("pair").toPandas()
     shared = numbered.sparkSession.sparkContext.broadcast(
         (np.append(common["pair"].to_numpy(dtype=np.int64), np.iinfo(np.int64).max), np.append(common["gain"].to_numpy(dtype=float), 0.0)))
 
@@ -402,7 +423,7 @@ def add_gains(numbered: DataFrame, gains: DataFrame, band: Column, frequent: int
                     ["row", "pair", "sum", "whole"])
 
     parts = numbered.select("row", "text").mapInArrow(each, "row bigint, pair bigint, sum double, whole boolean")
-    return parts.join(gains.filter(band < least).select("pair", "gain"), "pair", "left").groupBy("row").agg(
+    return parts.join(others, "pair", "left").groupBy("row").agg(
         (F.sum(F.col("sum") + F.coalesce("gain", F.lit(0.0))) / F.count_if("whole")).alias("gain"))
 
 
@@ -420,7 +441,8 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
     counts = stored(count_words(docs))
     places = counts.select("word", F.explode("held").alias("h")).select("h.context", F.xxhash64("h.context", "word").alias("id"))
     seated, discount = seat_pairs(stored(count_pairs(docs)), places)
-    model = fit_words(stored(_with_tables(counts, seated, discount)))
+    counts = stored(_with_tables(counts, seated, discount))
+    model = fit_words(counts)
     table = model.table.withColumn("base", F.log10((F.col("n") + 1) / F.lit(float(model.tokens + model.distinct + 1))))
     # Bands of counts, eight for each doubling: the frequent words are whole bands that together fit.
     band = F.floor(8 * F.log2(F.col("n") + 1))
@@ -475,7 +497,7 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
         (F.sum(F.col("seen") + each((F.col("n") > 0).cast("double"))) / equal).cast("bigint").alias("n_known"),
         (F.sum(F.col("base_sum") + each(F.col("base"))) / equal).alias("base_score"),
         (F.sum(F.col("score_sum") + each(F.log10((own + F.get(escape, F.col("context").cast("int")) * F.col("parent")) * left))) / equal).alias("score"))
-    gains = add_gains(numbered, stored(pair_gains(seated, model, discount)), band, frequent)
+    gains = add_gains(numbered, *pair_gains(seated, model, discount, band, frequent))
     return numbered.select("row", "doc_id", "learn").join(scored, "row").join(gains, "row").select(
         "doc_id", "learn", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score",
         (F.col("score") + F.col("gain")).alias("score"))

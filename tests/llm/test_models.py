@@ -1,12 +1,14 @@
 """Learned operators on texts made up for the tests, and their held-out accuracy on the test tables."""
 
 import os
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from cohortkit.llm import language, pitman_yor, quality, toxicity
 from cohortkit.llm.common import read
+from cohortkit.session import checkpoint_root
 
 
 @pytest.fixture(scope="module")
@@ -134,6 +136,17 @@ def test_repeated_and_repartitioned_rows_keep_their_scores(spark, make_docs):
     assert len(dealt) == 43 and all(r.n_tokens == sizes[r.doc_id] for r in dealt)
 
 
+def test_pairs_of_words_are_stored_once(spark, make_docs):
+    # Words drawn at random for the test: nearly every pair of neighbours is new.
+    drawn = np.random.default_rng(1).integers(0, 2000, (1000, 100))
+    docs = make_docs([" ".join(f"w{i}" for i in text) for text in drawn]).selectExpr("doc_id", "text", "true as learn")
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.rglob("part-*"))
+    pitman_yor.score_texts(docs, frequent=100)
+    stored = sum(p.stat().st_size for p in set(folder.rglob("part-*")) - before)
+    assert stored < 40 * drawn.size
+
+
 def test_word_order_counts_and_texts_share_a_chance_of_one(spark, make_docs):
     # Sentences made up for the test.
     learned = ["the old dog sees a small cat", "a small cat sees the old dog"] * 20
