@@ -2,7 +2,8 @@
 
 import pytest
 
-from cohortkit.sources import intake
+from cohortkit.plans import intake_jobs
+from cohortkit.sources import intake, sinks
 
 HEADER = ("id,date_of_admission,date_of_discharge,medical_history_dia,medical_history_hbp,medical_history_ren,"
           "medical_history_tum,medical_history_sud,medical_history_anx,medical_history_mood,trt_adt,trt_ssr,"
@@ -60,3 +61,17 @@ def test_header_routing_errors(spark):
     same = intake.files_like_first_with_marker(
         lines_frame(spark, {"b.csv": ["gender,id"], "a.csv": ["id,gender"], "c.csv": ["gender,id\r"]}), "gender")
     assert sorted(r["file_name"] for r in same.collect()) == ["a.csv"]
+
+
+def test_quarantine_picks_from_lines_that_are_already_parsed(spark, tmp_path, monkeypatch):
+    # Made-up lines: a file that is both kinds, a null line, and a rejected line that comes twice.
+    lines = lines_frame(spark, {"both.csv": ["id,trt_adt,patient_id,gender", "1,1,x,F", "y,1,2,M", None, "1"],
+                                "stays.csv": [HEADER, GOOD, "8,3/1/00"]})
+    lines.unionAll(lines.where("file_name = 'stays.csv' AND line_no = 3")).write.parquet(f"{tmp_path}/intake_lines.parquet")
+    plans, write = [], sinks.write_table
+    monkeypatch.setattr(sinks, "write_table", lambda df, path: plans.append(df._jdf.queryExecution().toString()) or write(df, path))
+    found = intake_jobs.intake_quarantine(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert sorted(tuple(r) for r in found) == [
+        ("both.csv", 2, "bad_value"), ("both.csv", 3, "bad_value"), ("both.csv", 4, "blank"), ("both.csv", 4, "blank"),
+        ("both.csv", 5, "field_count"), ("both.csv", 5, "field_count"), ("stays.csv", 3, "field_count"), ("stays.csv", 3, "field_count")]
+    assert len(plans) == 1 and "regexp_extract_all" not in plans[0]
