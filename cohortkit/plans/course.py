treatment_response: shuffle fewer and narrower rows to find the next stay

Symptom: For 0.09 GB of stays, 592 MB were written to shuffles and read back.
Evidence: 273 MB were whole stays, shuffled to find their latest version though four values of them are used. The rest were three more shuffles: stays to days, days to patients, and then all stays a second time together with the successors of each day's last stay.
Fix: Stays are cleaned before the shuffle and only the values in use take part in it. Next stays are found in two shuffles, by day and by patient. A patient's task still gets one stay per day at most. The plan no longer needs a checkpoint.
Effect: at 1 GB of input CPU 1631 -> 510 s, shuffle 6.18 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.65 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 772 -> 302 MB; at 6 GB of input CPU 3659 -> 1544 s, shuffle 36.72 -> 16.15 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 3.93 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 839 -> 302 MB; with hot keys, at 1 GB of input CPU 886 -> 592 s, shuffle 6.18 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.65 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 772 -> 302 MB.

@@ -16,34 +16,40 @@ from cohortkit.plans import sql_snippets as Q
 from cohortkit.plans.cohort import treatment_type
 from cohortkit.plans.patients import (AS_OF_YEAR, CLEAN_DEMOGRAPHICS_SQL, CLEAN_STAYS_SQL, LATEST_STAY_VERSIONS_SQL,
                                       clean_demographics, stay_values)
-from cohortkit.session import ensure_checkpoint_dir
-from cohortkit.sources.tables import read_demographics, read_stays
+from cohortkit.sources.tables import STAY_SYMPTOMS, read_demographics, read_stays
 
 STAY_TREATMENTS = ["treatment_conv", "treatment_aug", "treatment_adt_only"]
 HISTORY_MONTHS = 24
 
 
-def dated_stays(stays: DataFrame) -> DataFrame:
-    """The latest version of every stay with a patient id and an admission date, with its cleaned values."""
-    latest = latest_per_key(stays.drop("discharge_note"), "stay_id", "recorded_at")
-    values = stay_values(latest.where(F.col("id").isNotNull())).where(F.col("admission").isNotNull())
-    return values.withColumn("treatment_type", treatment_type(STAY_TREATMENTS))
+def dated_stays(stays: DataFrame, columns: list[str]) -> DataFrame:
+    """The latest version of every stay with a patient id and an admission date, with the named columns.
+
+    These may be columns of the extract or cleaned values. Only they are shuffled to compare a stay's versions.
+    """
+    values = stay_values(stays).withColumn("treatment_type", treatment_type(STAY_TREATMENTS))
+    latest = latest_per_key(values.select("stay_id", "recorded_at", "id", "admission", *columns), "stay_id", "recorded_at")
+    return latest.where(F.col("id").isNotNull() & F.col("admission").isNotNull())
 
 
 def next_stays(stays: DataFrame, columns: list[str]) -> DataFrame:
     """Each stay that has a successor, with the patient's next stay by admission and stay_id as ``following``.
 
-    ``stays`` is read twice and should be stored. Stays are ordered within a patient's day; the day's last
-    one finds its successor in the first stay of the patient's next day, which is lent to the earlier day.
+    Stays are first ordered within a patient's day, where all but the day's last one find their successor. The last
+    one takes along the day's first stay, which is the successor of the last stay of the patient's day before.
     """
-    row = stays.select("id", "admission", F.struct("admission", "stay_id", *columns).alias("stay"))
-    days = row.groupBy("id", "admission").agg(F.min("stay").alias("stay"))
-    before = F.lag("admission").over(Window.partitionBy("id").orderBy("admission"))
-    lent = days.select("id", before.alias("admission"), "stay", F.lit(True).alias("lent")).where(F.col("admission").isNotNull())
-    order = Window.partitionBy("id", "admission").orderBy("stay.admission", "stay.stay_id")
-    shared = dealt_by(row.withColumn("lent", F.lit(False)).unionByName(lent), ["id", "admission"])
-    return (shared.withColumn("following", F.lead("stay").over(order))
-            .where(~F.col("lent") & F.col("following").isNotNull()).select("id", "stay", "following"))
+    # Each field stays a column of its own until the end, so that Spark shuffles only those that are used.
+    fields = ["admission", "stay_id", *columns]
+    in_day = Window.partitionBy("id", "admission").orderBy("stay_id")
+    days = dealt_by(stays.select("id", *fields), ["id", "admission"]).withColumn("ends_day", F.lead("admission").over(in_day).isNull())
+    days = days.select("*", *[F.when(F.col("ends_day"), F.first(c).over(in_day)).otherwise(F.lead(c).over(in_day)).alias(f"other_{c}")
+                              for c in fields])
+    # Only the last stays of a patient's days meet in one task; the others stay apart by day.
+    by_day = Window.partitionBy("id", F.when(~F.col("ends_day"), F.col("admission"))).orderBy("admission")
+    found = days.select("id", *fields, *[F.when(F.col("ends_day"), F.lead(f"other_{c}").over(by_day)).otherwise(F.col(f"other_{c}"))
+                                         .alias(f"next_{c}") for c in fields])
+    return found.where(F.col("next_admission").isNotNull()).select(
+        "id", F.struct(*fields).alias("stay"), F.struct(*[F.col(f"next_{c}").alias(c) for c in fields]).alias("following"))
 
 
 def treatment_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +57,8 @@ def treatment_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A pair of stays counts when the severity of both is known.
     """
-    ensure_checkpoint_dir(spark)
-    stays = dated_stays(read_stays(spark, data_dir)).select(
-        "id", "stay_id", "admission", "symptom_severity", F.coalesce("treatment_type", F.lit("none")).alias("treatment_type"))
-    pairs = next_stays(stays.checkpoint(), ["symptom_severity", "treatment_type"])
+    columns = ["symptom_severity", "treatment_type"]
+    pairs = next_stays(dated_stays(read_stays(spark, data_dir), columns).fillna("none", ["treatment_type"]), columns)
     change = F.col("following.symptom_severity") - F.col("stay.symptom_severity")
     known = pairs.select("stay.treatment_type", F.col("stay.symptom_severity").alias("severity_before"),
                          change.alias("change")).where(F.col("change").isNotNull())
@@ -68,7 +72,8 @@ def current_severity_features(spark: SparkSession, data_dir: str, as_of_year: in
     is_set = lambda name: C.row_any([name])
     severity = F.when(is_set("symptom_3") == 1, 3).when(is_set("symptom_2") == 1, 2).when(
         is_set("symptom_1") == 1, 1).otherwise(0)
-    days = dated_stays(read_stays(spark, data_dir)).groupBy("id", "admission").agg(
+    columns = [*STAY_SYMPTOMS, "treatment_type", "medical_history_dia", "hbp", "medical_history_ren", "history_mh", "gaf_lv"]
+    days = dated_stays(read_stays(spark, data_dir), columns).groupBy("id", "admission").agg(
         F.max(F.struct("stay_id", severity.alias("severity"), "treatment_type")).alias("last"),
         F.count(F.lit(1)).alias("n"), F.max(is_set("medical_history_dia")).alias("dia"), F.max(is_set("hbp")).alias("hbp"),
         F.max(is_set("medical_history_ren")).alias("ren"), F.max("history_mh").alias("mh"), F.max("gaf_lv").alias("gaf"))

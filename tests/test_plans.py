@@ -79,3 +79,20 @@ def test_days_are_dealt_out_before_stays_are_ordered(spark):
     following = course.next_stays(stays, [])
     assert "REPARTITION_BY_NUM" in physical(following)
     assert sorted((r.stay.stay_id, r.following.stay_id) for r in following.collect()) == [(10, 11), (11, 12)]
+
+
+def test_treatment_response_shuffles_only_what_it_needs(spark, sf001):
+    plan = physical(course.treatment_response(spark, sf001))
+    # Versions of a stay, stays of a day, days of a patient, and the groups of the result.
+    assert plan.count("Exchange hashpartitioning") == 4 and plan.count("stays.parquet") == 1
+    assert "weight" not in plan and "date_of_discharge" not in plan
+
+
+def test_next_stays_with_full_days_and_missing_values(spark):
+    # Made-up stays: (patient, stay, day of admission, severity).
+    rows = [(1, 5, "d1", 3), (1, 2, "d1", None), (1, 9, "d1", 1), (1, 1, "d2", None), (1, 8, "d3", 2), (1, 3, "d3", 0),
+            (2, 4, "d1", 1), (3, 6, "d2", None), (3, 7, "d4", 2)]
+    stays = spark.createDataFrame(rows, "id long, stay_id long, admission string, severity int")
+    found = sorted((r.id, *r.stay, *r.following) for r in course.next_stays(stays, ["severity"]).collect())
+    assert [(r[0], r[2], r[3], r[5], r[6]) for r in found] == [
+        (1, 2, None, 5, 3), (1, 5, 3, 9, 1), (1, 9, 1, 1, None), (1, 1, None, 3, 0), (1, 3, 0, 8, 2), (3, 6, None, 7, 2)]
